@@ -12,6 +12,7 @@ shuffle no more than any other. Lineage does not grow: a lost block is rebuilt f
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -67,7 +68,7 @@ class _State(NamedTuple):
 
     items: np.ndarray
     before: np.ndarray | None = None
-    totals: Totals | None = None
+    totals: Totals = Totals(0, 0, 0, 0.0, 0.0)
 
 
 class BlockedMatrix(RatingMatrix):
@@ -129,10 +130,12 @@ class BlockedMatrix(RatingMatrix):
         ]
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        if self.is_empty():
+            return [replace(fit, iteration=fit.iteration + 1) for fit in fits]
         trials = [fit.trial for fit in fits]
         n_items = len(self._item_ids)
         shuffled = 8 * self._tasks * n_items * sum(sums_width(t.params.width) for t in trials)
-        slices = max(1, min(n_items, math.ceil(shuffled / _SLICE_BYTES), task_count(self._spark)))
+        slices = min(n_items, math.ceil(shuffled / _SLICE_BYTES), task_count(self._spark))
         bounds = np.linspace(0, n_items, slices + 1).astype(int)
         fixed = self._broadcast([fit.state.items for fit in fits])
         solved = (

@@ -57,7 +57,7 @@ class JoinedMatrix(RatingMatrix):
 
     def _join(self, cells: DataFrame, side: str, vectors: DataFrame, name: str, how: str):
         hot = self._hot[side]
-        vectors = vectors.select(hot.key, F.col("features").alias(name))
+        vectors = vectors.select(*hot.keys, F.col("features").alias(name))
         return cells.join(hot.replicate(vectors), hot.columns, how)
 
     def _half_step(self, trial: Trial, side: str, fixed: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ class JoinedMatrix(RatingMatrix):
             *hot.columns, "n", "features", weight.alias("weight"), target.alias("target")
         )
         sums = equation_sums(params.width, "n", "weight", "target")
-        equations = sum_salted(hot.cluster(terms), hot, sums, params.width)
+        equations = sum_salted(terms.repartition(*hot.columns), hot, sums, params.width)
         shared = 0.0
         if params.implicit:
             shared = np.array(fixed.agg(gram_sum(params.width)).first().gram, dtype=float)

@@ -169,7 +169,7 @@ class RatingMatrix(ABC):
         n = F.when(F.col("prediction").isNotNull(), F.col("n"))
         error = F.col("spread") + n * (F.col("total") / n - F.col("prediction")) ** 2
         return (
-            self.scored_cells(fits)
+            self.scored_cells(fits, parts)
             .groupBy("fit", "part")
             .agg(
                 F.sum("n").alias("n_ratings"),

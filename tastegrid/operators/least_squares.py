@@ -50,10 +50,10 @@ def sum_salted(rows: DataFrame, hot: HotKeys, sums: Sequence[Column], width: int
     A partial sum is some twenty times larger than a rating. Where an id has only a rating or two
     per input partition, combining before the shuffle would inflate the data.
     """
-    if not hot.values:
-        return rows.groupBy(hot.key).agg(*sums)
     pieces = rows.groupBy(*hot.columns).agg(*sums)
-    return pieces.groupBy(hot.key).agg(
+    if not hot.hashes:
+        return pieces
+    return pieces.groupBy(*hot.keys).agg(
         F.sum("n").alias("n"),
         componentwise("sum(gram[{j}])", triangle(width)).alias("gram"),
         componentwise("sum(rhs[{j}])", width).alias("rhs"),
@@ -71,8 +71,8 @@ def normal_equations(ratings: DataFrame, fixed: DataFrame, side: str, width: int
     fixed = checked_factors(fixed.select(fixed_key, "features"), width)
     if side == "user" and not ratings.isStreaming and fits_broadcast(fixed, vector_bytes(width)):
         hot = HotKeys.find(ratings, key)
-        clustered = hot.cluster(hot.split(ratings)).join(F.broadcast(fixed), fixed_key)
-        return sum_salted(clustered, hot, equation_sums(width), width)
+        joined = hot.split(ratings).repartition(*hot.columns).join(F.broadcast(fixed), fixed_key)
+        return sum_salted(joined, hot, equation_sums(width), width)
     joined = lookup(ratings, fixed, fixed_key, "inner", vector_bytes(width))
     return joined.groupBy(key).agg(*equation_sums(width))
 

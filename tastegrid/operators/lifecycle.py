@@ -1,6 +1,7 @@
 """A model over time: resuming a fit, continuing from old vectors, and replacing what is in service."""
 
 from dataclasses import asdict, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def fit_resumably(
 
     Args:
         ratings: Valid ratings, the same in every run.
-        path: The folder of saved iterations. State made with other parameters raises ValueError.
+        path: The folder of saved iterations. State made with other parameters or another number
+            of ratings raises ValueError.
         params: What to fit.
         stop_after: End this run after that iteration, for example to fit a time slot.
 
@@ -33,20 +35,24 @@ def fit_resumably(
         The saved log of all runs so far: ``(iteration, run_no, mse)``.
     """
     spark = ratings.sparkSession
-    versions, log, items = Versions(spark, path), [], None
+    versions, log, items, n_ratings = Versions(spark, path), [], None, None
     if versions.last_number():
         saved = versions.get()
         if saved.notes["params"] != asdict(params) or "log" not in saved.notes:
             raise ValueError(f"{path} holds another fit, with parameters {saved.notes['params']}")
-        log, items = saved.notes["log"], model_of(saved).item_factors
+        log, n_ratings = saved.notes["log"], saved.notes["n_ratings"]
+        items = model_of(saved).item_factors
     done, last_run, _ = log[-1] if log else (0, 0, None)
     last = params.iterations if stop_after is None else min(stop_after, params.iterations)
     if done < last:
-        with open_matrix(ratings, [Trial(replace(params, iterations=last))]) as matrix:
+        with open_matrix(ratings, [Trial(params)]) as matrix:
             matrix.require_ratings()
-            for fit in matrix.iterate(matrix.start(items, done)[0]):
-                log = [*log, (fit.iteration, last_run + 1, matrix.totals(fit).mse)]
-                save_model(replace(matrix.model(fit), params=params), path, log=log)
+            for fit in islice(matrix.iterate(*matrix.start(items, done)), last - done):
+                totals = matrix.totals(fit)
+                if n_ratings not in (None, totals.n_ratings):
+                    raise ValueError(f"{path} holds a fit of {n_ratings} other ratings")
+                log.append((fit.iteration, last_run + 1, totals.mse))
+                save_model(matrix.model(fit), path, log=log, n_ratings=totals.n_ratings)
         log = versions.get().notes["log"]
     return small_table(spark, log, "iteration int, run_no int, mse double")
 

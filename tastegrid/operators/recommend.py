@@ -113,13 +113,6 @@ def explain_predictions(
     greatest = top_matches(queries, terms, width, k, within="owner", decimals=6)
 
     reason = F.struct("place", "because_item_id", F.col("score").alias("contribution"), "prediction")
-    pair = F.struct(*PAIR).alias("pair")
     reasons = cut_lineage(greatest.groupBy(*PAIR).agg(F.collect_list(reason).alias("reasons")))
-    explained = lookup(
-        requests.dropna(subset=PAIR).select("*", pair),
-        reasons.select(pair, "reasons"),
-        "pair",
-        "inner",
-        vector_bytes(6 * k),
-    )
+    explained = lookup(requests, reasons, PAIR, "inner", vector_bytes(6 * k))
     return explained.select(*requests.columns, F.inline("reasons"))

@@ -146,6 +146,10 @@ def _typed(search: _Search, candidates: DataFrame) -> DataFrame:
     return checked_factors(candidates, search.width).withColumn(search.candidate, as_long)
 
 
+def _skip(search: _Search) -> Column:
+    return F.collect_set(F.col(search.candidate).cast("long")).alias("skip")
+
+
 def _against_broadcast(
     search: _Search, queries: DataFrame, candidates: DataFrame, exclude: DataFrame | None = None
 ) -> DataFrame:
@@ -157,9 +161,8 @@ def _against_broadcast(
     if exclude is not None:
         # Only candidates can be skipped, so no list is longer than the broadcast table.
         known = F.broadcast(candidates.select(search.candidate))
-        skipped = exclude.join(known, search.candidate, "left_semi").groupBy(*search.keys)
-        lists = skipped.agg(F.collect_set(F.col(search.candidate).cast("long")).alias("skip"))
-        queries = queries.join(lists, search.keys, "left")
+        skipped = exclude.join(known, search.candidate, "left_semi")
+        queries = queries.join(skipped.groupBy(*search.keys).agg(_skip(search)), search.keys, "left")
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors = shared.value
@@ -173,7 +176,7 @@ def _against_broadcast(
     return queries.repartition(task_count(spark), *search.keys).mapInArrow(score_batches, search.schema)
 
 
-def _piece(count: str, *keys: str | Column) -> Column:
+def _piece(count: str, *keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.col(count))
 
 
@@ -181,6 +184,29 @@ def _every_piece(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
+def _with_cell_sizes(
+    queries: DataFrame, candidates: DataFrame, within: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Give both tables their ``cell``, and the numbers of ``blocks`` and ``shards`` that it needs."""
+    cell = F.col(within) if within else F.lit(0)
+    roles = [
+        table.withColumns({"cell": cell, "is_query": F.lit(table is queries)})
+        for table in (queries, candidates)
+    ]
+    counts = (F.count_if("is_query"), F.count_if(~F.col("is_query")))
+    limits = (_block_rows(queries), group_rows(queries.sparkSession))
+    pieces = (F.greatest(F.ceil(count / limit), F.lit(1)) for count, limit in zip(counts, limits))
+    both = DataFrame.union(*(table.select("cell", "is_query") for table in roles))
+    if within is None:
+        blocks, shards = map(F.lit, both.agg(*pieces).first())
+    else:
+        sizes = both.groupBy("cell").agg(*pieces).toDF("cell", "blocks", "shards")
+        large = cut_lineage(sizes.where("blocks > 1 OR shards > 1"))
+        roles = [lookup(table, large, "cell") for table in roles]
+        blocks, shards = (F.coalesce(name, F.lit(1)) for name in ("blocks", "shards"))
+    return tuple(table.withColumns({"blocks": blocks, "shards": shards}) for table in roles)
+
+
 def _against_tiles(
     search: _Search,
     queries: DataFrame,
@@ -189,19 +215,9 @@ def _against_tiles(
     within: str | None = None,
 ) -> DataFrame:
     spark, tile = queries.sparkSession, ["cell", "block", "shard"]
-    shard_rows, cell = group_rows(spark), F.col(within) if within else F.lit(0)
-    queries = checked_factors(queries, search.width).withColumn("is_query", F.lit(True))
-    candidates = _typed(search, candidates).withColumn("is_query", F.lit(False))
-    queries, candidates = (table.withColumn("cell", cell) for table in (queries, candidates))
-
-    sizes = queries.unionByName(candidates, allowMissingColumns=True).groupBy("cell").agg(
-        F.ceil(F.count_if("is_query") / _block_rows(queries)).alias("blocks"),
-        F.ceil(F.count_if(~F.col("is_query")) / shard_rows).alias("shards"),
-    )
-    large = cut_lineage(sizes.where("blocks > 1 OR shards > 1"))
-    at_least_one = {name: F.greatest(name, F.lit(1)) for name in ("blocks", "shards")}
-    queries, candidates = (
-        lookup(table, large, "cell").withColumns(at_least_one) for table in (queries, candidates)
+    shard_rows = group_rows(spark)
+    queries, candidates = _with_cell_sizes(
+        checked_factors(queries, search.width), _typed(search, candidates), within
     )
     candidates = candidates.withColumn("shard", _piece("shards", search.candidate))
     queries = queries.withColumn("block", _piece("blocks", *search.keys))
@@ -209,11 +225,10 @@ def _against_tiles(
     if exclude is not None:
         # One list per query and shard, so no list is longer than a shard.
         homes = candidates.select(search.candidate, "cell", "shard")
-        skipped = lookup(exclude.select(*search.keys, search.candidate), homes, search.candidate, "inner")
-        lists = skipped.groupBy(*search.keys, "cell", "shard").agg(
-            F.collect_set(F.col(search.candidate).cast("long")).alias("skip")
-        )
-        queries = queries.join(lists, [*search.keys, "cell", "shard"], "left")
+        pairs = exclude.select(*search.keys, search.candidate)
+        keys = [*search.keys, "cell", "shard"]
+        lists = lookup(pairs, homes, search.candidate, "inner").groupBy(*keys).agg(_skip(search))
+        queries = queries.join(lists, keys, "left")
     candidates = candidates.withColumn("block", _every_piece("blocks"))
 
     def score_tiles(batch: pa.RecordBatch, ids: np.ndarray):

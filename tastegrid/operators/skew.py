@@ -22,56 +22,54 @@ def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key column that have too many rows for one task, and how to salt them."""
+    """The keys that have too many rows for one task, by their hashes, and how to salt them."""
 
-    key: str
-    values: tuple[int, ...]
+    keys: tuple[str, ...]
+    hashes: tuple[int, ...]
     pieces: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Spot the hot values in a sample. The sample affects balance only, never a result."""
+    def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
+        """Spot the hot keys in a sample. The sample affects balance only, never a result."""
         spark = rows.sparkSession
         fraction = min(1.0, 100 / group_rows(spark))
-        counts = rows.select(key).dropna().sample(fraction, seed=1).groupBy(key).count()
+        counts = rows.select(*keys).sample(fraction, seed=1).groupBy(F.xxhash64(*keys)).count()
         hot = counts.where(F.col("count") > fraction * group_rows(spark))
         heaviest = hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
-        return cls(key, tuple(row[key] for row in heaviest), 4 * task_count(spark))
+        return cls(keys, tuple(row[0] for row in heaviest), 4 * task_count(spark))
 
     @property
     def salt(self) -> str:
         """The name of the salt column."""
-        return f"{self.key}_salt"
+        return "_".join([*self.keys, "salt"])
 
     @property
     def columns(self) -> list[str]:
-        """The key and its salt, to join or group on."""
-        return [self.key, self.salt]
+        """What to join or group on: the key and, if any key is hot, the salt."""
+        return [*self.keys, self.salt] if self.hashes else list(self.keys)
+
+    def _if_hot(self, value: Column | int) -> Column:
+        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), value).otherwise(0)
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Salt the rows of hot and null keys; all others get salt 0.
+        """Salt the rows of hot keys; all others get salt 0.
 
         The salt is the input partition. That also separates identical rows and, unlike a random
         number, is the same when a lost task is run again.
         """
-        is_hot = F.col(self.key).isNull() | F.col(self.key).isin(*self.values)
-        salt = F.when(is_hot, F.spark_partition_id() % self.pieces).otherwise(0)
-        return rows.withColumn(self.salt, salt)
-
-    def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle salted rows so that each key, or each piece of a hot key, is in one task."""
-        return rows.repartition(*(self.columns if self.values else [self.key]))
+        salt = self._if_hot(F.spark_partition_id() % self.pieces)
+        return rows.withColumn(self.salt, salt) if self.hashes else rows
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet what :meth:`split` made."""
-        last = F.when(F.col(self.key).isin(*self.values), self.pieces - 1).otherwise(0)
-        return table.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last)))
+        salts = F.sequence(F.lit(0), self._if_hot(self.pieces - 1))
+        return table.withColumn(self.salt, F.explode(salts)) if self.hashes else table
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "left",
     row_bytes: int = NARROW_ROW_BYTES,
 ) -> DataFrame:
@@ -80,12 +78,13 @@ def lookup(
     The table is broadcast if it is counted to be small. Otherwise both sides are shuffled with hot
     keys salted. As the table is read more than once, it should be stored or checkpointed.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, row_bytes):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         # The trigger's size limit already bounds every key of a micro-batch.
-        return rows.join(table, key, how)
-    hot = HotKeys.find(rows, key)
+        return rows.join(table, keys, how)
+    hot = HotKeys.find(rows, *keys)
     return hot.split(rows).join(hot.replicate(table), hot.columns, how).drop(hot.salt)
 
 

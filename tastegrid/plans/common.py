@@ -19,13 +19,13 @@ WITH kept AS (
 ), events AS (
     SELECT DISTINCT * FROM rating_feed
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND isfinite(rating)
-), users AS (
+), users AS MATERIALIZED (
     SELECT user_id, features AS u FROM user_factors
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
-), items AS (
+), items AS MATERIALIZED (
     SELECT item_id, features AS v FROM item_factors
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
-), newest_updates AS (
+), newest_updates AS MATERIALIZED (
     SELECT * FROM user_factor_updates
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY run_no DESC) = 1
