@@ -1,10 +1,12 @@
 """Moving between Arrow batches and NumPy arrays inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
     """A column of equally long vectors as a matrix with one row per vector."""
@@ -32,9 +34,7 @@ def count_within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def rebatch(
-    batches: Iterable[pa.RecordBatch], rows: int, keys: Iterable[str] = ()
-) -> Iterator[pa.RecordBatch]:
+def rebatch(batches: Iterable[pa.RecordBatch], rows: int, keys: Sequence[str] = ()) -> Batches:
     """Gather batches into ones of about ``rows`` rows, keeping adjacent equal keys together."""
     held, held_rows, wanted = [], 0, rows
     for batch in batches:

@@ -3,14 +3,14 @@
 A ``gram`` is always the lower triangle of a symmetric matrix, row by row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-# Systems solved together. More would fall out of the processor's cache.
-_STRIP = 2000
+# Terms summed and systems solved together. More would fall out of the processor's cache.
+_TERMS, _STRIP = 16000, 2000
 # Without a penalty, a pivot below this share of its diagonal entry is rounding noise.
 _SINGULAR = 1e-10
 
@@ -34,21 +34,27 @@ def run_sums(
     length, so that each such class is a single batched matrix product.
     """
     width = fixed.shape[1]
-    lower = np.ravel_multi_index(np.tril_indices(width), (width, width))
+    lower, starts = np.flatnonzero(np.tri(width)), np.cumsum(sizes) - sizes
     gram, rhs = np.empty((len(sizes), len(lower))), np.empty((len(sizes), width))
-    starts = np.cumsum(sizes) - sizes
-    size_class = np.ceil(3 * np.log2(sizes))
-    for members in (np.flatnonzero(size_class == value) for value in np.unique(size_class)):
+    for members in _similar_runs(sizes):
         steps = np.arange(sizes[members].max())
         inside = steps < sizes[members, None]
         terms = starts[members, None] + steps * inside
-        x = fixed.take(rows[terms], axis=0)
-        products = (x * (weight[terms] * inside)[..., None]).mT @ x
+        x = fixed.take(rows.take(terms), axis=0)
+        products = (x * (weight.take(terms) * inside)[..., None]).mT @ x
         gram[members] = products.reshape(len(members), -1).take(lower, axis=1)
-        rhs[members] = ((target[terms] * inside)[:, None] @ x)[:, 0]
+        rhs[members] = ((target.take(terms) * inside)[:, None] @ x)[:, 0]
     return gram, rhs
 
 
+def _similar_runs(sizes: np.ndarray) -> Iterator[np.ndarray]:
+    size_class = np.ceil(3 * np.log2(sizes))
+    for value in np.unique(size_class):
+        members = np.flatnonzero(size_class == value)
+        step = max(1, _TERMS // (sizes[members].max() + 8))
+        yield from (members[at : at + step] for at in range(0, len(members), step))
+
+
 def explained(gram: np.ndarray, rhs: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """By how much each vector lowers its summed squared error, compared with predicting 0."""
     a, b = np.tril_indices(vectors.shape[1])

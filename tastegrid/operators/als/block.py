@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tastegrid.functions.batches import runs
 from tastegrid.functions.ridge import gram_of, run_sums, triangle
-from tastegrid.operators.als.matrix import Trial, cell_terms
+from tastegrid.operators.als.matrix import Parts, Trial, cell_terms
 from tastegrid.operators.least_squares import ridge_for
 
 
@@ -67,6 +67,10 @@ class Block(NamedTuple):
         """The id of each user row."""
         return self.user_id[runs(self.user)[0]]
 
+    def in_parts(self, parts: Parts) -> np.ndarray:
+        """Which cells belong to one of the parts."""
+        return np.logical_or.reduce([self.part == part for part in parts])
+
     def cell_columns(self, cells: np.ndarray | slice) -> dict[str, np.ndarray]:
         """Some cells with the columns that they were packed from."""
         names = "user_id", "item_id", "part", "n", "total", "spread"
@@ -77,7 +81,7 @@ class Block(NamedTuple):
 
         ``items`` has a row per catalogue item, all zero if the trial does not learn from it.
         """
-        cells = np.flatnonzero(np.isin(self.part, trial.parts))
+        cells = np.flatnonzero(self.in_parts(trial.parts))
         users, n, gram, rhs = self._sums(trial, cells, self.user, self.item, items)
         if trial.params.implicit:
             gram += gram_of(items)
@@ -90,7 +94,7 @@ class Block(NamedTuple):
 
         The extra last row counts the users and sums their outer products.
         """
-        cells = self.by_item[np.isin(self.part, trial.parts)[self.by_item]]
+        cells = self.by_item[self.in_parts(trial.parts).take(self.by_item)].astype(np.intp)
         items, *share = self._sums(trial, cells, self.item, self.user, users)
         sums[items] += np.column_stack(share)
         solved = users[~np.isnan(users[:, 0])]
@@ -98,8 +102,7 @@ class Block(NamedTuple):
 
     def _sums(self, trial, cells, own, other, fixed):
         """Normal equations for each row ``own`` among ``cells``, which are ordered by that row."""
-        starts, sizes = runs(own[cells])
-        n = self.n[cells]
-        weight, target = cell_terms(trial.params, n, self.total[cells])
-        gram, rhs = run_sums(sizes, other[cells], weight, target, fixed)
-        return own[cells[starts]], np.add.reduceat(n, starts), gram, rhs
+        own, other, n, total = (column.take(cells) for column in (own, other, self.n, self.total))
+        starts, sizes = runs(own)
+        weight, target = cell_terms(trial.params, n.astype(float), total)
+        return own[starts], np.add.reduceat(n, starts), *run_sums(sizes, other, weight, target, fixed)

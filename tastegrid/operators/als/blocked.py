@@ -11,9 +11,9 @@ shuffle no more than any other. Lineage does not grow: a lost block is rebuilt f
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,9 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import rebatch, to_lists, to_matrix
+from tastegrid.functions.batches import Batches, rebatch, to_lists, to_matrix
 from tastegrid.functions.ridge import explained
-from tastegrid.model import Model
+from tastegrid.model import AlsParams, Model
 from tastegrid.operators.als.block import Block, split_sums, sums_width
 from tastegrid.operators.als.matrix import (
     Fit,
@@ -120,14 +120,19 @@ class BlockedMatrix(RatingMatrix):
 
     def start(self, item_factors: DataFrame | None = None, iteration: int = 0) -> list[Fit]:
         items = self._spark.createDataFrame(pa.table({"item_id": self._item_ids}))
-        vectors = {}
-        for params in {trial.params for trial in self.trials}:
+        # Without a shuffle, Spark would work out the hashes while it plans, in a single thread.
+        items = items.repartition(self._tasks)
+
+        @cache
+        def vectors(params: AlsParams) -> np.ndarray:
             table = start_vectors(items, params, item_factors).toArrow().sort_by("item_id")
-            vectors[params] = to_matrix(table["features"].combine_chunks(), params.width)
-        return [
-            Fit(trial, iteration, _State(vectors[trial.params] * self._is_rated(trial)[:, None]))
-            for trial in self.trials
-        ]
+            return to_matrix(table["features"].combine_chunks(), params.width)
+
+        def state(trial: Trial) -> _State:
+            shared = replace(trial.params, reg=0.0, weighted_reg=False, iterations=0)
+            return _State(vectors(shared) * self._is_rated(trial)[:, None])
+
+        return [Fit(trial, iteration, state(trial)) for trial in self.trials]
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
         if self.is_empty():
@@ -187,8 +192,6 @@ class BlockedMatrix(RatingMatrix):
         self._blocks.unpersist()
 
 
-Batches = Iterator[pa.RecordBatch]
-
 _PARTIAL_SUMS = "fit int, slice int, sums binary"
 _SOLVED_SLICES = (
     "fit long, slice long, vectors binary, explained double, n_users long, user_length double"
@@ -266,7 +269,7 @@ def _score_cells(
 ) -> Batches:
     for block in _unpack(batches):
         for index, (trial, before, after) in enumerate(zip(trials, fixed.value, items.value)):
-            cells = np.isin(block.part, parts[index]) if parts else slice(None)
+            cells = block.in_parts(parts[index]) if parts else slice(None)
             users = block.solve_users(trial, before)
             prediction = np.einsum("nk,nk->n", users[block.user[cells]], after[block.item[cells]])
             yield pa.record_batch(

@@ -7,7 +7,6 @@ its share of the users into one dense tile.
 """
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import count_within
+from tastegrid.functions.batches import Batches, count_within
 from tastegrid.operators.cleaning import latest_ratings
+from tastegrid.operators.search import rounded
 from tastegrid.operators.skew import lookup, number_rows, top_per_group
 from tastegrid.settings import group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
@@ -54,8 +54,7 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     sums = _tile_sums(entries, tiling).where(F.col("n_common") >= min_common)
 
     both_ways = sums.selectExpr("stack(2, a, b, b, a) AS (own, other)", "n_common", "cosine")
-    rounded = F.rint(F.col("cosine") * 10.0**_DECIMALS) + 0.0
-    lists = top_per_group(both_ways, ["own"], [rounded.desc(), "other"], k)
+    lists = top_per_group(both_ways, ["own"], [rounded("cosine", _DECIMALS).desc(), "other"], k)
     for position, name in (("own", "item_id"), ("other", "similar_item_id")):
         lists = lookup(lists, items.select("position", "item_id").toDF(position, name), position)
     return lists.select("item_id", "place", "similar_item_id", "n_common", "cosine")
@@ -78,25 +77,24 @@ def _tile_sums(entries: DataFrame, tiling: _Tiling) -> DataFrame:
     segments = cut_lineage(entries.groupBy("user_id", "band").agg(segment))
     rows = segments.toDF("user_id", "row_band", "rows")
     columns = segments.toDF("user_id", "column_band", "columns")
-    shard = F.pmod(F.xxhash64("user_id"), F.lit(tiling.shards)).alias("shard")
     meetings = rows.join(columns, "user_id").where("row_band <= column_band")
-    meetings = meetings.select("row_band", "column_band", shard, "rows", "columns")
+    # Pieces of work are numbered without gaps, so that they can be dealt out to tasks in turn.
+    tile = F.expr("column_band * (column_band + 1) div 2 + row_band")
+    piece = tile * tiling.shards + F.pmod(F.xxhash64("user_id"), F.lit(tiling.shards))
+    dealt = meetings.withColumn("task", (piece % tasks).cast("int")).drop("user_id")
 
-    def sum_tile(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        yield _sum_tile(tiling, key[0].as_py(), key[1].as_py(), batches)
+    def sum_tile(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        yield _sum_tile(tiling, key[1].as_py(), key[2].as_py(), batches)
 
-    tile = ["row_band", "column_band", "shard"]
-    sums = meetings.repartition(tasks, *tile).groupBy(*tile)
-    sums = sums.applyInArrow(sum_tile, "a long, b long, n_common long, cosine double")
+    pieces = dealt.repartitionById(tasks, "task").groupBy("task", "row_band", "column_band")
+    sums = pieces.applyInArrow(sum_tile, "a long, b long, n_common long, cosine double")
     if tiling.shards == 1:
         return sums
     return sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in ("n_common", "cosine")))
 
 
 def _sum_tile(
-    tiling: _Tiling, row_band: int, column_band: int, batches: Iterator[pa.RecordBatch]
+    tiling: _Tiling, row_band: int, column_band: int, batches: Batches
 ) -> pa.RecordBatch:
     shape = tiling.slots, tiling.slots
     common, cosine = np.zeros(shape, dtype=np.int64), np.zeros(shape)

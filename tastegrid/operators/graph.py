@@ -1,6 +1,5 @@
 """The ratings as a graph between users and items: its dense core and its components."""
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -9,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import rebatch
+from tastegrid.functions.batches import Batches, rebatch
 from tastegrid.model import PAIR, stack_sides
 from tastegrid.operators.skew import fits_broadcast, lookup
 from tastegrid.settings import group_rows, task_count
@@ -105,7 +104,7 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return named.withColumn(column, F.coalesce("name", column)).drop("name")
 
 
-def _local_roots(batch_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(batch_rows: int, batches: Batches) -> Batches:
     """Offer each node the least-hashed node that a bounded batch of edges connects it to."""
     for batch in rebatch(batches, batch_rows):
         a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)

@@ -4,14 +4,14 @@ The sums are ordinary Spark aggregates, so no id's ratings are ever gathered in
 row per id goes to Python, where whole Arrow batches are solved at once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import to_lists, to_matrix
+from tastegrid.functions.batches import Batches, to_lists, to_matrix
 from tastegrid.functions.ridge import Ridge, explained, triangle
 from tastegrid.functions.vectors import componentwise, vector_bytes
 from tastegrid.model import AlsParams, id_column, other_side
@@ -86,7 +86,7 @@ def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float =
     width = len(ridge.penalty)
     kept = equations.drop("gram", "rhs").schema
 
-    def solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve_batches(batches: Batches) -> Batches:
         for batch in batches:
             gram = to_matrix(batch["gram"], triangle(width)) + shared_gram
             rhs = to_matrix(batch["rhs"], width)

@@ -24,10 +24,9 @@ def backtest(
     count, and only for them are lists made.
     """
     liked = later.where(F.col("rating") >= min_rating).select(*PAIR).distinct()
-    liked = lookup(liked, model.user_factors.select("user_id"), "user_id", "left_semi")
-    # Counting the pairs keeps Spark from dropping the aggregation that shrinks a repeated pair.
-    known = history.groupBy(*PAIR).count()
-    liked = cut_lineage(liked.join(known, PAIR, "left").where("count IS NULL").drop("count"))
+    liked = cut_lineage(lookup(liked, model.user_factors.select("user_id"), "user_id", "left_semi"))
+    known = cut_lineage(lookup(history.select(*PAIR), liked, PAIR, "left_semi").distinct())
+    liked = liked.join(known, PAIR, "left_anti")
     return ranking_quality(recommend_items(model, k, seen=history, users=liked), liked, k)
 
 

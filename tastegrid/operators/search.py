@@ -1,8 +1,8 @@
 """Scoring one table of vectors against another without joining their rows.
 
 A small table of candidates is broadcast as one matrix. A large one is cut into shards and the
-queries into blocks, and each tile of a block and a shard is a matrix product of bounded size. Either
-way only the wanted pairs ever become rows.
+queries into blocks, and each tile of a block and a shard is a matrix product of bounded size.
+Either way only the wanted pairs ever become rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import rebatch, runs, to_matrix
+from tastegrid.functions.batches import Batches, rebatch, runs, to_matrix
 from tastegrid.functions.ranking import best_matches
 from tastegrid.functions.vectors import vector_bytes
 from tastegrid.operators.factors import checked_factors
@@ -23,9 +23,10 @@ from tastegrid.sources.storage import cut_lineage
 
 # The rows of an Arrow batch of results.
 _RESULT_ROWS = 100_000
+_TILE = ("cell", "block", "shard")
 
-# A scorer takes queries, candidates and banned pairs, and yields (query row, candidate row, values).
-Scorer = Callable[[np.ndarray, np.ndarray, tuple | None], Iterable[tuple[np.ndarray, ...]]]
+# Arrays of query rows, of candidate rows, and of each value that was computed for these pairs.
+Scored = Iterable[tuple[np.ndarray, ...]]
 
 
 def top_matches(
@@ -48,10 +49,9 @@ def top_matches(
         width: The length of the vectors.
         k: The length of a list.
         exclude: Query keys and candidate ids that must not be paired, in place of ``skip``.
-        within: A column of both tables. A query then only meets candidates with the same value, and
-            may be repeated with several values.
+        within: An integer column of both tables. A query only meets candidates with its value.
         decimals: Compare scores after rounding them to this many decimals.
-        recall: Below 1, trade about this share of the true matches for speed.
+        recall: Below 1, stop early enough to find about this share of the true matches.
 
     Returns:
         The query keys, ``place`` from 1, the candidate id and ``score``.
@@ -59,25 +59,28 @@ def top_matches(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError(f"k must be at least 1 and recall in (0, 1], got {k} and {recall}")
 
-    def scorer(query_vectors, candidate_vectors, banned):
+    def scorer(query_vectors, candidate_vectors, banned) -> Scored:
         found = best_matches(query_vectors, candidate_vectors, k, banned, decimals, recall)
         yield found.query, found.candidate, found.score, (found.place + 1).astype(np.int32)
 
     values = {"score": "double", "place": "int"}
     search = _Search.of(queries, candidates, width, scorer, values, within)
+    queries, candidates = search.checked(queries, candidates)
     if within is None and fits_broadcast(candidates, vector_bytes(width)):
         found = _against_broadcast(search, queries, candidates, exclude)
     else:
-        per_tile = _against_tiles(search, queries, candidates, exclude, within).drop("place")
-        score = F.col("score") if decimals is None else F.rint(F.col("score") * 10.0**decimals)
-        found = top_per_group(per_tile, search.keys, [(score + 0.0).desc(), search.candidate], k)
+        tiling = _Tiling.of(queries, candidates, within)
+        found = _against_tiles(search, tiling, exclude)
+        if tiling.is_sharded:
+            order = [rounded("score", decimals).desc(), search.candidate]
+            found = top_per_group(found.drop("place"), search.keys, order, k)
     return found.select(*search.keys, "place", search.candidate, "score")
 
 
 def all_scores(queries: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """The dot product ``score`` of every query with every candidate."""
 
-    def scorer(query_vectors, candidate_vectors, _banned):
+    def scorer(query_vectors, candidate_vectors, _banned) -> Scored:
         step = max(1, _RESULT_ROWS // len(candidate_vectors))
         for start in range(0, len(query_vectors), step):
             scores = query_vectors[start : start + step] @ candidate_vectors.T
@@ -85,9 +88,15 @@ def all_scores(queries: DataFrame, candidates: DataFrame, width: int) -> DataFra
             yield start + query, candidate, scores.ravel()
 
     search = _Search.of(queries, candidates, width, scorer, {"score": "double"})
+    queries, candidates = search.checked(queries, candidates)
     if fits_broadcast(candidates, vector_bytes(width)):
         return _against_broadcast(search, queries, candidates)
-    return _against_tiles(search, queries, candidates)
+    return _against_tiles(search, _Tiling.of(queries, candidates))
+
+
+def rounded(score: str, decimals: int | None) -> Column:
+    """A sort key on which scores tie exactly where they do after rounding inside a task."""
+    return F.col(score) if decimals is None else F.rint(F.col(score) * 10.0**decimals) + 0.0
 
 
 class _Search(NamedTuple):
@@ -98,7 +107,7 @@ class _Search(NamedTuple):
     values: list[str]
     schema: str
     width: int
-    scorer: Scorer
+    scorer: Callable[[np.ndarray, np.ndarray, tuple | None], Scored]
 
     @classmethod
     def of(cls, queries, candidates, width, scorer, values, within=None) -> "_Search":
@@ -109,7 +118,17 @@ class _Search(NamedTuple):
         schema = f"{queries.select(*keys).schema.toDDL()}, {candidate} long, {added}"
         return cls(keys, candidate, list(values), schema, width, scorer)
 
-    def score(self, queries, skip, ids, candidates) -> Iterable[tuple[np.ndarray, ...]]:
+    def checked(self, queries: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both tables with the vector lengths and the id type that tasks rely on."""
+        candidates = candidates.withColumn(self.candidate, F.col(self.candidate).cast("long"))
+        return checked_factors(queries, self.width), checked_factors(candidates, self.width)
+
+    def with_skips(self, queries: DataFrame, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        """Give each query the list of its excluded candidates."""
+        skip = F.collect_set(F.col(self.candidate).cast("long")).alias("skip")
+        return queries.join(pairs.groupBy(*keys).agg(skip), keys, "left")
+
+    def score(self, queries, skip: pa.ListArray | None, ids, candidates) -> Scored:
         """Run the scorer on candidates that are sorted by their ``ids``."""
         if skip is None:
             return self.scorer(queries, candidates, None)
@@ -118,65 +137,106 @@ class _Search(NamedTuple):
         present = ids[row] == skipped
         return self.scorer(queries, candidates, (query[present], row[present]))
 
-    def emit(self, queries: pa.RecordBatch, ids: np.ndarray, scored) -> Iterator[pa.RecordBatch]:
+    def score_tiles(self, batch: pa.RecordBatch, ids: np.ndarray) -> Scored:
+        """Score a batch of whole tiles, each with its candidates first and then its queries."""
+        vectors, skip = to_matrix(batch["features"], self.width), _skip_of(batch)
+        starts, lengths = runs(*(batch[name].to_numpy() for name in _TILE))
+        n_queries = np.add.reduceat(batch["is_query"].to_numpy(zero_copy_only=False), starts)
+        for start, middle, end in zip(starts, starts + lengths - n_queries, starts + lengths):
+            if start < middle < end:
+                own, met = slice(middle, end), slice(start, middle)
+                scored = self.score(vectors[own], skip and skip[own], ids[met], vectors[met])
+                yield from ((middle + query, start + row, *rest) for query, row, *rest in scored)
+
+    def emit(self, queries: pa.RecordBatch, ids: np.ndarray, scored: Scored) -> Batches:
         """Gather scored pairs into batches, replacing row numbers by keys and ids."""
-        held, held_rows = [], 0
-        for piece in scored:
-            held.append(piece)
-            held_rows += len(piece[0])
-            if held_rows >= _RESULT_ROWS // 2:
-                yield self._batch(queries, ids, held)
-                held, held_rows = [], 0
-        if held_rows:
-            yield self._batch(queries, ids, held)
-
-    def _batch(self, queries, ids, pieces) -> pa.RecordBatch:
-        query, row, *values = map(np.concatenate, zip(*pieces))
-        columns = [*queries.select(self.keys).take(query).columns, ids[row], *values]
-        return pa.record_batch(columns, names=[*self.keys, self.candidate, *self.values])
+        for pieces in _in_lots(scored):
+            query, row, *values = map(np.concatenate, zip(*pieces))
+            columns = [*queries.select(self.keys).take(query).columns, ids[row], *values]
+            yield pa.record_batch(columns, names=[*self.keys, self.candidate, *self.values])
 
 
-def _block_rows(table: DataFrame) -> int:
-    """The most queries in a tile. Shards are longer, as each one repeats the queries' results."""
-    return max(1, group_rows(table.sparkSession) // 16)
+def _skip_of(batch: pa.RecordBatch) -> pa.ListArray | None:
+    return batch["skip"] if "skip" in batch.column_names else None
 
 
-def _typed(search: _Search, candidates: DataFrame) -> DataFrame:
-    as_long = F.col(search.candidate).cast("long")
-    return checked_factors(candidates, search.width).withColumn(search.candidate, as_long)
+def _in_lots(scored: Scored) -> Iterator[list]:
+    held, held_rows = [], 0
+    for piece in scored:
+        held.append(piece)
+        held_rows += len(piece[0])
+        if held_rows >= _RESULT_ROWS // 2:
+            yield held
+            held, held_rows = [], 0
+    if held_rows:
+        yield held
 
 
-def _skip(search: _Search) -> Column:
-    return F.collect_set(F.col(search.candidate).cast("long")).alias("skip")
+def _block_rows(table: DataFrame) -> int:
+    """The most queries in a tile. Shards are longer, as each one repeats the queries' results."""
+    return max(1, group_rows(table.sparkSession) // 16)
 
 
 def _against_broadcast(
     search: _Search, queries: DataFrame, candidates: DataFrame, exclude: DataFrame | None = None
 ) -> DataFrame:
+    """Score against candidates that were counted to fit the broadcast limit."""
     spark, block_rows = queries.sparkSession, _block_rows(queries)
-    table = _typed(search, candidates).toArrow().sort_by(search.candidate)
+    table = candidates.toArrow().sort_by(search.candidate)
     matrix = to_matrix(table["features"].combine_chunks(), search.width)
     shared = spark.sparkContext.broadcast((table[search.candidate].to_numpy(), matrix))
-    queries = checked_factors(queries, search.width)
     if exclude is not None:
         # Only candidates can be skipped, so no list is longer than the broadcast table.
         known = F.broadcast(candidates.select(search.candidate))
-        skipped = exclude.join(known, search.candidate, "left_semi")
-        queries = queries.join(skipped.groupBy(*search.keys).agg(_skip(search)), search.keys, "left")
+        pairs = exclude.join(known, search.candidate, "left_semi")
+        queries = search.with_skips(queries, pairs, search.keys)
 
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_batches(batches: Batches) -> Batches:
         ids, vectors = shared.value
         for batch in rebatch(batches, block_rows):
             if len(ids):
-                skip = batch["skip"] if "skip" in batch.column_names else None
                 own = to_matrix(batch["features"], search.width)
-                yield from search.emit(batch, ids, search.score(own, skip, ids, vectors))
+                yield from search.emit(batch, ids, search.score(own, _skip_of(batch), ids, vectors))
 
     # A row costs far more here than its bytes suggest, so even a small table gets every core.
-    return queries.repartition(task_count(spark), *search.keys).mapInArrow(score_batches, search.schema)
+    spread = queries.repartition(task_count(spark), *search.keys)
+    return spread.mapInArrow(score_batches, search.schema)
+
 
+class _Tiling(NamedTuple):
+    """Both tables with each row's ``cell`` and the ``blocks`` and ``shards`` that it is cut into."""
 
-def _piece(count: str, *keys: str) -> Column:
+    queries: DataFrame
+    candidates: DataFrame
+    is_sharded: bool
+
+    @classmethod
+    def of(cls, queries: DataFrame, candidates: DataFrame, within: str | None = None) -> "_Tiling":
+        cell = F.col(within) if within else F.lit(0)
+        tables = [
+            table.withColumns({"cell": cell, "is_query": F.lit(is_query)})
+            for table, is_query in ((queries, True), (candidates, False))
+        ]
+        rows = DataFrame.union(*(table.select("cell", "is_query") for table in tables))
+        spark = rows.sparkSession
+        pieces = [
+            F.ceil(F.count_if("is_query") / _block_rows(rows)).alias("blocks"),
+            F.ceil(F.count_if(~F.col("is_query")) / group_rows(spark)).alias("shards"),
+        ]
+        if within is None:
+            blocks, shards = (max(1, count) for count in rows.agg(*pieces).first())
+            # With few tiles, smaller blocks give every core one.
+            blocks = max(blocks, task_count(spark) // shards)
+            sizes, is_sharded = {"blocks": F.lit(blocks), "shards": F.lit(shards)}, shards > 1
+        else:
+            large = cut_lineage(rows.groupBy("cell").agg(*pieces).where("blocks > 1 OR shards > 1"))
+            tables = [lookup(table, large, "cell") for table in tables]
+            sizes = {name: F.greatest(name, F.lit(1)) for name in ("blocks", "shards")}
+            is_sharded = not large.where("shards > 1").isEmpty()
+        return cls(*(table.withColumns(sizes) for table in tables), is_sharded)
+
+
+def _own_piece(count: str, *keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.col(count))
 
 
@@ -184,78 +244,32 @@ def _every_piece(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def _with_cell_sizes(
-    queries: DataFrame, candidates: DataFrame, within: str | None
-) -> tuple[DataFrame, DataFrame]:
-    """Give both tables their ``cell``, and the numbers of ``blocks`` and ``shards`` that it needs."""
-    cell = F.col(within) if within else F.lit(0)
-    roles = [
-        table.withColumns({"cell": cell, "is_query": F.lit(table is queries)})
-        for table in (queries, candidates)
-    ]
-    counts = (F.count_if("is_query"), F.count_if(~F.col("is_query")))
-    limits = (_block_rows(queries), group_rows(queries.sparkSession))
-    pieces = (F.greatest(F.ceil(count / limit), F.lit(1)) for count, limit in zip(counts, limits))
-    both = DataFrame.union(*(table.select("cell", "is_query") for table in roles))
-    if within is None:
-        blocks, shards = map(F.lit, both.agg(*pieces).first())
-    else:
-        sizes = both.groupBy("cell").agg(*pieces).toDF("cell", "blocks", "shards")
-        large = cut_lineage(sizes.where("blocks > 1 OR shards > 1"))
-        roles = [lookup(table, large, "cell") for table in roles]
-        blocks, shards = (F.coalesce(name, F.lit(1)) for name in ("blocks", "shards"))
-    return tuple(table.withColumns({"blocks": blocks, "shards": shards}) for table in roles)
-
-
-def _against_tiles(
-    search: _Search,
-    queries: DataFrame,
-    candidates: DataFrame,
-    exclude: DataFrame | None = None,
-    within: str | None = None,
-) -> DataFrame:
-    spark, tile = queries.sparkSession, ["cell", "block", "shard"]
-    shard_rows = group_rows(spark)
-    queries, candidates = _with_cell_sizes(
-        checked_factors(queries, search.width), _typed(search, candidates), within
-    )
-    candidates = candidates.withColumn("shard", _piece("shards", search.candidate))
-    queries = queries.withColumn("block", _piece("blocks", *search.keys))
+def _against_tiles(search: _Search, tiling: _Tiling, exclude: DataFrame | None = None) -> DataFrame:
+    """Score each block of a cell's queries against each shard of its candidates."""
+    spark = tiling.queries.sparkSession
+    tasks, batch_rows = task_count(spark), group_rows(spark)
+    candidates = tiling.candidates.withColumn("shard", _own_piece("shards", search.candidate))
+    queries = tiling.queries.withColumn("block", _own_piece("blocks", *search.keys))
     queries = queries.withColumn("shard", _every_piece("shards"))
     if exclude is not None:
         # One list per query and shard, so no list is longer than a shard.
         homes = candidates.select(search.candidate, "cell", "shard")
         pairs = exclude.select(*search.keys, search.candidate)
-        keys = [*search.keys, "cell", "shard"]
-        lists = lookup(pairs, homes, search.candidate, "inner").groupBy(*keys).agg(_skip(search))
-        queries = queries.join(lists, keys, "left")
+        pairs = lookup(pairs, homes, search.candidate, "inner")
+        queries = search.with_skips(queries, pairs, [*search.keys, "cell", "shard"])
     candidates = candidates.withColumn("block", _every_piece("blocks"))
 
-    def score_tiles(batch: pa.RecordBatch, ids: np.ndarray):
-        vectors = to_matrix(batch["features"], search.width)
-        skip = batch["skip"] if "skip" in batch.column_names else None
-        starts, lengths = runs(*(batch[name].to_numpy() for name in tile))
-        is_query = batch["is_query"].to_numpy(zero_copy_only=False)
-        ends = starts + lengths
-        for start, middle, end in zip(starts, ends - np.add.reduceat(is_query, starts), ends):
-            if start < middle < end:
-                own, met = slice(middle, end), slice(start, middle)
-                skipped = None if skip is None else skip[own]
-                for query, row, *values in search.score(vectors[own], skipped, ids[met], vectors[met]):
-                    yield middle + query, start + row, *values
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, shard_rows, tile):
+    def score_batches(batches: Batches) -> Batches:
+        for batch in rebatch(batches, batch_rows, _TILE):
             ids = batch[search.candidate].fill_null(0).to_numpy()
-            yield from search.emit(batch, ids, score_tiles(batch, ids))
+            yield from search.emit(batch, ids, search.score_tiles(batch, ids))
 
     # The tiles of a cell are dealt out in turn; hashing would leave some tasks several of them.
-    tasks = task_count(spark)
-    task = F.pmod(F.hash("cell") + F.col("block") * F.col("shards") + F.col("shard"), F.lit(tasks))
+    task = F.expr(f"int(pmod(hash(cell) + block * shards + shard, {tasks}))")
     return (
         queries.unionByName(candidates, allowMissingColumns=True)
-        .repartitionById(tasks, task.cast("int"))
-        .sortWithinPartitions(*tile, "is_query", search.candidate)
+        .repartitionById(tasks, task)
         .drop("blocks", "shards")
+        .sortWithinPartitions(*_TILE, "is_query", search.candidate)
         .mapInArrow(score_batches, search.schema)
     )

@@ -1,24 +1,27 @@
-"""Neighbours and segments in the space of fitted vectors."""
+"""Nearest neighbours in the space of fitted vectors."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import to_lists, to_matrix
+from tastegrid.functions.batches import Batches, rebatch, to_lists, to_matrix
 from tastegrid.functions.ranking import best_matches
-from tastegrid.functions.vectors import componentwise, distance, dot, vector_bytes
+from tastegrid.functions.vectors import componentwise, dot
 from tastegrid.model import id_column
 from tastegrid.operators.search import top_matches
 from tastegrid.operators.skew import top_per_group
-from tastegrid.settings import broadcast_bytes, task_count
+from tastegrid.settings import group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
 
+# The vectors whose true neighbours calibrate an approximate search.
+_PILOTS = 300
+# The most numbers in the broadcast matrix of pivots: 64 MB.
+_PIVOT_VALUES = 8 << 20
+
 
 def directions(factors: DataFrame, width: int) -> DataFrame:
     """Scale ``features`` to length 1, leaving out all-zero vectors."""
@@ -45,69 +48,73 @@ def nearest_by_cosine(factors: DataFrame, side: str, width: int, k: int = 10) ->
 
 
 def approx_nearest_by_cosine(
-    factors: DataFrame, side: str, width: int, k: int = 10, probes: int = 6
+    factors: DataFrame, side: str, width: int, k: int = 10, recall: float = 0.92
 ) -> DataFrame:
     """Like :func:`nearest_by_cosine`, but comparing only vectors that lie close together.
 
-    Pivots drawn from the data divide the sphere into cells, and each vector is compared with the
-    members of its ``probes`` nearest cells. The work grows with n to the power of 1.5. Six probes
-    find about 90% of the true neighbours of evenly spread vectors at rank 10, and more of clustered
-    ones.
+    Pivots drawn from the data divide the sphere into cells. Each vector looks for neighbours in its
+    nearest cell and is offered as one in its few nearest, so the work grows with n to the power of
+    1.5. How many cells that takes to find ``recall`` of the true neighbours is measured first, by
+    an exact search for a few hundred vectors.
     """
-    key = id_column(side)
-    unit = cut_lineage(directions(factors, width).repartition(task_count(factors.sparkSession), key))
-    wanted = math.isqrt(unit.count()) // 4
-    n_cells = min(wanted, broadcast_bytes(unit.sparkSession) // vector_bytes(width))
-    if n_cells <= probes:
+    key, spark = id_column(side), factors.sparkSession
+    unit = cut_lineage(directions(factors, width).repartition(task_count(spark), key))
+    n_vectors = unit.count()
+    if n_vectors <= _PILOTS:
         return _neighbours(unit, unit, key, width, k)
-    pivots = unit.select("features").distinct().orderBy(F.xxhash64("features")).limit(n_cells)
-    located = cut_lineage(_with_nearest_cells(unit, pivots, width, probes))
-    queries = located.select(key, "features", F.explode("cells").alias("region"))
+    hashed = unit.withColumn("hash", F.xxhash64("features"))
+    pivots = _draw_pivots(hashed, min(math.isqrt(n_vectors), _PIVOT_VALUES // width), width)
+    probes = _probes_needed(unit, key, pivots, k, recall)
+    located = cut_lineage(_with_nearest_cells(hashed, pivots, probes))
+    queries = located.select(key, "features", F.col("cells")[0].alias("region"))
     # Ties go to the smaller id, so of many equal vectors only the first k + 1 can be listed.
-    listable = top_per_group(located, ["features"], [key], k + 1)
-    members = listable.select(key, "features", F.col("cells")[0].alias("region"))
-    found = cut_lineage(_neighbours(queries, members, key, width, k, within="region"))
+    listable = top_per_group(located, ["hash"], [key], k + 1)
+    offers = listable.select(key, "features", F.explode("cells").alias("region"))
+    found = cut_lineage(_neighbours(queries, offers, key, width, k, within="region"))
 
-    # Vectors whose cells hold too few others are compared with all of them instead.
-    short = cut_lineage(unit.join(found.where(F.col("place") == k), key, "left_anti"))
-    if short.isEmpty():
+    # Vectors whose cell holds too few others are compared with all of them instead.
+    full = found.where(F.col("place") == k)
+    if full.count() == n_vectors:
         return found
+    short = cut_lineage(unit.join(full, key, "left_anti"))
     return found.join(short, key, "left_anti").union(_neighbours(short, unit, key, width, k))
 
 
-def _with_nearest_cells(unit: DataFrame, pivots: DataFrame, width: int, probes: int) -> DataFrame:
-    matrix = to_matrix(pivots.toArrow()["features"].combine_chunks(), width)
-    shared = unit.sparkSession.sparkContext.broadcast(matrix)
+def _matrix_of(bounded: DataFrame, width: int) -> np.ndarray:
+    return to_matrix(bounded.select("features").toArrow()["features"].combine_chunks(), width)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = best_matches(to_matrix(batch["features"], width), shared.value, probes)
-            cells = nearest.candidate.astype(np.int32).reshape(batch.num_rows, -1)
-            yield batch.append_column("cells", to_lists(cells))
 
-    return unit.mapInArrow(locate, f"{unit.schema.toDDL()}, cells array<int>")
+def _draw_pivots(hashed: DataFrame, count: int, width: int) -> Broadcast:
+    """Share up to ``count`` distinct vectors, drawn by their hash."""
+    drawn = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(count))
+    pivots = _matrix_of(hashed.join(drawn, "hash").dropDuplicates(["hash"]), width)
+    return hashed.sparkSession.sparkContext.broadcast(np.unique(pivots, axis=0))
 
 
-def taste_segments(
-    user_factors: DataFrame, width: int, segments: int = 16, seed: int = 42
-) -> tuple[DataFrame, DataFrame]:
-    """Cluster users by k-means.
+def _probes_needed(unit: DataFrame, key: str, pivots: Broadcast, k: int, recall: float) -> int:
+    """In how many cells vectors must be offered for pilots to meet ``recall`` of their neighbours."""
+    width, batch_rows = pivots.value.shape[1], group_rows(unit.sparkSession)
+    pilots = _matrix_of(unit.orderBy(F.xxhash64(key)).limit(_PILOTS), width)
 
-    Returns:
-        The members ``(user_id, segment, distance)`` and the centres ``(segment, n_users, centre)``.
-        A centre is exactly the mean of its members, and ``distance`` is measured from it.
-    """
-    points = user_factors.repartition(task_count(user_factors.sparkSession), "user_id")
-    points = cut_lineage(points).withColumn("point", array_to_vector("features"))
-    if points.isEmpty():
-        labelled = points.withColumn("segment", F.lit(0))
-    else:
-        means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
-        labelled = means.setMaxIter(50).setTol(0.01).fit(points).transform(points)
-    labelled = cut_lineage(labelled.drop("point"))
-    centre = componentwise("avg(features[{j}])", width).alias("centre")
-    centres = cut_lineage(labelled.groupBy("segment").agg(F.count("*").alias("n_users"), centre))
-    members = labelled.join(F.broadcast(centres), "segment").select(
-        "user_id", "segment", distance("features", "centre", width).alias("distance")
-    )
-    return members, centres
+    def measure(batches: Batches) -> Batches:
+        homes = best_matches(pilots, pivots.value, 1).candidate
+        for batch in rebatch(batches, batch_rows):
+            vectors = to_matrix(batch["features"], width)
+            found = best_matches(pilots, vectors, k + 1)
+            nearness = (pivots.value @ vectors[row] for row in found.candidate)
+            probes = [1 + (near > near[home]).sum() for near, home in zip(nearness, homes[found.query])]
+            yield pa.record_batch({"pilot": found.query, "cosine": found.score, "probes": probes})
+
+    measured = unit.mapInArrow(measure, "pilot long, cosine double, probes long")
+    others = top_per_group(measured, ["pilot"], [F.desc("cosine")], k + 1).where("place > 1")
+    return others.agg(F.percentile_approx("probes", recall)).first()[0]
+
+
+def _with_nearest_cells(unit: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:
+    def locate(batches: Batches) -> Batches:
+        for batch in batches:
+            vectors = to_matrix(batch["features"], pivots.value.shape[1])
+            cells = best_matches(vectors, pivots.value, probes).candidate.astype(np.int32)
+            yield batch.append_column("cells", to_lists(cells.reshape(batch.num_rows, -1)))
+
+    return unit.mapInArrow(locate, f"{unit.schema.toDDL()}, cells array<int>")

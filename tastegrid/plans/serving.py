@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.model import PAIR
-from tastegrid.operators import corating, recommend, scoring, similarity
+from tastegrid.operators import corating, recommend, scoring, segments, similarity
 from tastegrid.operators.als import fit_als
 from tastegrid.plans.common import CLEANED_TABLES_SQL, output_folder
 from tastegrid.sources.storage import cut_lineage
@@ -144,6 +144,6 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_taste_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put each user into one of sixteen taste segments, and publish the segments' centres."""
     users = Tables(spark, data_dir).model().user_factors
-    members, centres = similarity.taste_segments(users, STORED_RANK)
+    members, centres = segments.taste_segments(users, STORED_RANK)
     publish(centres, output_folder(spark, output))
     return members

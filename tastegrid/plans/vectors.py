@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.model import SIDES, id_column, other_side, stack_sides
 from tastegrid.operators import factors, least_squares
 from tastegrid.plans.common import CLEANED_TABLES_SQL, output_folder
+from tastegrid.settings import task_count
 from tastegrid.sources.tables import STORED_RANK, Tables
 from tastegrid.sources.versions import publish, published_or
 
@@ -12,8 +13,13 @@ from tastegrid.sources.versions import publish, published_or
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every rated user and item its repeatable start vector."""
     ratings = Tables(spark, data_dir).ratings()
-    ids = {side: ratings.select(id_column(side)).distinct() for side in SIDES}
-    return stack_sides(*(factors.init_factors(ids[side], side) for side in SIDES))
+
+    def start(side: str) -> DataFrame:
+        # Hashing dominates, and ids are so small that Spark would pack them into very few tasks.
+        ids = ratings.select(id_column(side)).distinct()
+        return factors.init_factors(ids.repartition(task_count(spark), *ids.columns), side)
+
+    return stack_sides(*map(start, SIDES))
 
 
 START_VECTORS_SQL = f"""{CLEANED_TABLES_SQL},

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.lines import LINE_END, prediction_fields, prediction_line, rating_line
 from tastegrid.settings import group_rows
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _unescape(text: Column) -> Column:

@@ -14,11 +14,11 @@ from tastegrid.sources.versions import ROWS, Versions
 
 Trigger = Mapping[str, Any] | None
 
-# State can far exceed the heap, so it goes to RocksDB unless the session says otherwise.
+# State can far exceed the heap, so it goes to RocksDB unless the session names a provider.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -99,7 +99,8 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     # A query copies the session's settings when it starts, so they can be taken back afterwards.
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = () if spark.conf.get(_PROVIDER, None) else _STATE_DEFAULTS
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_DEFAULTS[name])
     try:

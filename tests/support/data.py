@@ -37,14 +37,14 @@ BAD_LINES = {
         '"1","2","3.0","4"',
         "\t1,2,3.0,4",
         "+,2,3.0,4",
-        "١,2,3.0,4",
+        "\u0661,2,3.0,4",
         "9223372036854775808,2,3.0,4",
         "userid,movieid,rating,timestamp",
         "userId,movieId,rating,timestamp ",
-        "﻿userId,movieId,rating,timestamp",
-        "﻿1,2,3.0,4",
+        "\ufeffuserId,movieId,rating,timestamp",
+        "\ufeff1,2,3.0,4",
     ],
-    "bad_item": ["1,,3.0,4", "1,m2,3.0,4", "1,2 2,3.0,4", "1, 2,3.0,4"],
+    "bad_item": ["1,,3.0,4", "1,m2,3.0,4", "1,2 2,3.0,4", "1,\u00a02,3.0,4"],
     "bad_rating": [f"1,2,{text},4" for text in ("", "NaN", "Infinity", "1e999", ".", "3d", "0x1p2")],
     "bad_ts": ["1,2,3.0,", "1,2,3.0,4.5", "1,2,3.0,4\u0085", "1,2,3.0,-9223372036854775809"],
 }
@@ -177,7 +177,7 @@ def write_odd_tables(folder: Path) -> Data:
     header = "userId,movieId,rating,timestamp"
     files = {
         "plain.csv": [header, *text_lines(300), header, *["2,3,4.5,18"] * 5],
-        "_a b+c%20=ö:.dat.gz": ["﻿1,2,3.0,4", *ODD_RATING_LINES, *text_lines(100)],
+        "_a b+c%20=ö:.dat.gz": ["\ufeff1,2,3.0,4", *ODD_RATING_LINES, *text_lines(100)],
         "007": [line for lines in BAD_LINES.values() for line in lines] + text_lines(50),
         "header.csv": [header],
     }
