@@ -14,7 +14,7 @@ def vector_bytes(width: int) -> int:
 
 
 def componentwise(template: str, width: int) -> Column:
-    """The vector whose component ``j`` is the SQL expression ``template`` with ``{j}`` filled in."""
+    """The vector whose components are the SQL expression ``template`` with ``{j}`` filled in."""
     return F.expr(f"array({', '.join(template.format(j=j) for j in range(width))})")
 
 

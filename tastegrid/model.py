@@ -34,6 +34,12 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     return labelled(users, "user").unionByName(labelled(items, "item"))
 
 
+def one_side(stacked: DataFrame, side: str) -> DataFrame:
+    """One of the two tables that :func:`stack_sides` combined."""
+    rows = stacked.where(F.col("side") == side).drop("side")
+    return rows.withColumnRenamed("id", id_column(side))
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """What alternating least squares minimises, and for how long.

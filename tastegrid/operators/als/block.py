@@ -105,4 +105,5 @@ class Block(NamedTuple):
         own, other, n, total = (column.take(cells) for column in (own, other, self.n, self.total))
         starts, sizes = runs(own)
         weight, target = cell_terms(trial.params, n.astype(float), total)
-        return own[starts], np.add.reduceat(n, starts), *run_sums(sizes, other, weight, target, fixed)
+        gram, rhs = run_sums(sizes, other, weight, target, fixed)
+        return own[starts], np.add.reduceat(n, starts), gram, rhs

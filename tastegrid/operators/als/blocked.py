@@ -223,7 +223,8 @@ def _sum_items(
     for index, sums in enumerate(totals):
         slices = [sums[a:b].tobytes() + sums[-1].tobytes() for a, b in zip(bounds, bounds[1:])]
         numbers = np.arange(len(slices), dtype=np.int32)
-        yield pa.record_batch({"fit": np.full_like(numbers, index), "slice": numbers, "sums": slices})
+        fit = np.full_like(numbers, index)
+        yield pa.record_batch({"fit": fit, "slice": numbers, "sums": slices})
 
 
 def _solve_items(trials: Sequence[Trial], batches: Batches) -> Batches:

@@ -25,7 +25,8 @@ def baseline_errors(ratings: DataFrame, damping: float = 10) -> DataFrame:
         left_over = F.col(before) - F.coalesce("offset", F.lit(0.0))
         errors = lookup(errors, offsets, key).withColumn(after, left_over).drop("offset")
     per_split = errors.groupBy("split").agg(
-        F.count("*").alias("n_ratings"), *(F.avg(F.col(name) ** 2).alias(name) for name in BASELINES)
+        F.count("*").alias("n_ratings"),
+        *(F.avg(F.col(name) ** 2).alias(name) for name in BASELINES),
     )
     report = per_split.unpivot(["split", "n_ratings"], list(BASELINES), "baseline", "mse")
     return report.select("baseline", "split", "n_ratings", "mse")

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.batches import Batches
 from tastegrid.model import PAIR
 
 
@@ -28,7 +30,16 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     Copies are equal in all columns. With ``arrived_at`` in the key, a watermark on that column
     expires a stream's state.
     """
-    return feed.dropDuplicates(["event_id", "arrived_at"] if feed.isStreaming else ["event_id"])
+    if not feed.isStreaming:
+        return feed.dropDuplicates(["event_id"])
+    # On a stream Spark would shuffle every copy, and a much repeated event would swamp one task.
+    thinned = feed.mapInArrow(_drop_copies_within_batches, feed.schema)
+    return thinned.dropDuplicates(["event_id", "arrived_at"])
+
+
+def _drop_copies_within_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
 
 
 def latest_ratings(ratings: DataFrame, order: Sequence[str] = ("ts", "rating")) -> DataFrame:

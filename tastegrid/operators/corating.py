@@ -124,7 +124,7 @@ def _sum_tile(
 
 
 def _products(rows: pa.ListArray, columns: pa.ListArray, slots: int):
-    """The outer products of paired segments as (flat tile cell, product), a bounded lot at a time."""
+    """The outer products of paired segments as (flat tile cell, product), in bounded lots."""
     row_slot, row_value = (field.to_numpy() for field in rows.flatten().flatten())
     column_slot, column_value = (field.to_numpy() for field in columns.flatten().flatten())
     lengths = columns.value_lengths().to_numpy().astype(np.int64)

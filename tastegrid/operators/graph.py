@@ -77,10 +77,10 @@ def rating_components(ratings: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)`` for edges ``(a, b)``, with equal labels exactly for connected nodes.
 
-    Randomised contraction (Boegeholz et al., 2020): every node is renamed to the node with the least
-    hash that it is known to be connected to, until no edge joins two names. Even a long chain
-    shrinks by a constant factor per pass. Each task looks beyond direct neighbours, through all the
-    edges that it holds, so typical graphs take two passes.
+    Randomised contraction (Boegeholz et al., 2020): every node is renamed to the least-hashed node
+    that it is known to be connected to, until no edge joins two names. Even a long chain shrinks by
+    a constant factor per pass. Each task looks beyond direct neighbours, through all the edges that
+    it holds, so typical graphs take two passes.
     """
     labels, batch_rows = None, 4 * group_rows(edges.sparkSession)
     for attempt in count():

@@ -91,8 +91,11 @@ def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float =
             gram = to_matrix(batch["gram"], triangle(width)) + shared_gram
             rhs = to_matrix(batch["rhs"], width)
             vectors = ridge.solve(batch["n"].to_numpy(), gram, rhs)
-            solved = batch.drop_columns(["gram", "rhs"]).append_column("features", to_lists(vectors))
-            yield solved.append_column("explained", pa.array(explained(gram, rhs, vectors)))
+            yield (
+                batch.drop_columns(["gram", "rhs"])
+                .append_column("features", to_lists(vectors))
+                .append_column("explained", pa.array(explained(gram, rhs, vectors)))
+            )
 
     schema = f"{kept.toDDL()}, features array<double>, explained double"
     return equations.mapInArrow(solve_batches, schema)

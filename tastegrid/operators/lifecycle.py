@@ -1,4 +1,4 @@
-"""A model over time: resuming a fit, continuing from old vectors, and replacing what is in service."""
+"""A model over time: resuming a fit, continuing from old vectors, and replacing it in service."""
 
 from dataclasses import asdict, replace
 from itertools import islice
@@ -22,7 +22,7 @@ def fit_resumably(
     """Fit with the model saved to ``path`` after every iteration, continuing what is there.
 
     Vectors, parameters and progress are one atomic version, so a half-written iteration is ignored
-    and a complete one is never repeated. When the fit is done, the newest version is the final model.
+    and a complete one is never repeated. In the end, the newest version is the final model.
 
     Args:
         ratings: Valid ratings, the same in every run.

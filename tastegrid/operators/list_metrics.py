@@ -36,7 +36,8 @@ def ranking_quality(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFram
     Each is averaged over the users in ``liked``, a table of distinct pairs.
     """
     ideal_gain = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
-    users = liked.join(lists, PAIR, "left").groupBy("user_id").agg(
+    placed = liked.join(lists, PAIR, "left")
+    users = placed.groupBy("user_id").agg(
         F.count("*").alias("liked"),
         F.count("place").alias("hits"),
         F.coalesce(F.sum(1 / F.log2(F.col("place") + 1)), F.lit(0.0)).alias("gain"),
@@ -71,8 +72,10 @@ def churn(model: Model, new_user_factors: DataFrame, k: int = 10) -> DataFrame:
     both = cut_lineage(old.join(new, "user_id"))
     vectors = both.unpivot("user_id", ["old", "new"], "age", "features")
     lists = top_matches(vectors, model.factors("item"), model.params.width, k)
-    items = lists.repartition("user_id").groupBy(*PAIR).agg(F.count("*").alias("n"), F.max("place").alias("worst"))
-    overlap = items.where("n = 2").groupBy("user_id").agg(
+    # Both aggregations share this one shuffle.
+    items = lists.repartition("user_id").groupBy(*PAIR)
+    shared = items.agg(F.count("*").alias("n"), F.max("place").alias("worst")).where("n = 2")
+    overlap = shared.groupBy("user_id").agg(
         F.count("*").cast("int").alias("n_shared"), (F.min("worst") == 1).alias("same_first")
     )
     moved = both.select("user_id", distance("old", "new", model.params.width).alias("distance"))

@@ -1,4 +1,4 @@
-"""Prediction error. Every function takes ratings with a ``prediction``, null where there is none."""
+"""Prediction error. Every function takes ratings with a ``prediction``, which may be null."""
 
 from collections.abc import Sequence
 
@@ -31,7 +31,7 @@ def mean_squared_error(pairs: DataFrame) -> DataFrame:
     copies = F.col("copies") if "copies" in pairs.columns else F.lit(1)
     n = F.sum(F.when(error().isNotNull(), copies))
     mse = F.sum(copies * error() * error()) / n
-    return pairs.agg(F.coalesce(n, F.lit(0)).alias("n"), mse.alias("mse"), F.sqrt(mse).alias("rmse"))
+    return pairs.agg(F.coalesce(n, F.lit(0)), mse, F.sqrt(mse)).toDF("n", "mse", "rmse")
 
 
 def error_summary(scored: DataFrame) -> DataFrame:

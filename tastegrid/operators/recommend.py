@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ridge import triangle
 from tastegrid.functions.vectors import componentwise, dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, AlsParams, Model
-from tastegrid.operators.least_squares import normal_equations, ridge_for, solve, update_user_factors
+from tastegrid.operators.least_squares import (
+    normal_equations,
+    ridge_for,
+    solve,
+    update_user_factors,
+)
 from tastegrid.operators.profile import rater_counts
 from tastegrid.operators.search import top_matches
 from tastegrid.operators.skew import lookup
@@ -45,7 +50,7 @@ def recommend_items(
 
 
 def recommend_users(model: Model, k: int = 100, *, seen: DataFrame | None = None) -> DataFrame:
-    """``(item_id, place, user_id, score)``: each item's best audience, leaving out ``seen`` pairs."""
+    """``(item_id, place, user_id, score)``: each item's best audience, without ``seen`` pairs."""
     users, items = map(model.factors, SIDES)
     lists = top_matches(items, users, model.params.width, k, exclude=seen)
     return lists.withColumn("score", model.mean + F.col("score"))
@@ -91,28 +96,39 @@ def explain_predictions(
         The requests' columns, ``place``, ``because_item_id``, ``contribution`` and ``prediction``.
         Requests for an item without a vector or a user without ratings give no rows.
     """
-    width, size = params.width, vector_bytes(params.width)
-    asked = lookup(requests.select(*PAIR).dropna().distinct(), item_factors, "item_id", "inner", size)
     askers = cut_lineage(requests.select("user_id").distinct())
     history = lookup(ratings, askers, "user_id", "left_semi")
+    queries = _request_directions(requests, history, item_factors, params)
+    terms = _rated_terms(history, item_factors, params.width)
+    greatest = top_matches(queries, terms, params.width, k, within="owner", decimals=6)
 
-    equations = cut_lineage(normal_equations(history, item_factors, "user", width))
+    reason = F.expr("struct(place, because_item_id, score AS contribution, prediction)")
+    reasons = cut_lineage(greatest.groupBy(*PAIR).agg(F.collect_list(reason).alias("reasons")))
+    explained = lookup(requests, reasons, PAIR, "inner", vector_bytes(6 * k))
+    return explained.select(*requests.columns, F.inline("reasons"))
+
+
+def _request_directions(
+    requests: DataFrame, history: DataFrame, item_factors: DataFrame, params: AlsParams
+) -> DataFrame:
+    """Per distinct requested pair: ``inverse(A) y`` as ``features``, and the ``prediction``."""
+    width = params.width
+    pairs = requests.select(*PAIR).dropna().distinct()
+    wanted = item_factors.select("item_id", F.col("features").alias("rhs"))
+    asked = lookup(pairs, wanted, "item_id", "inner", vector_bytes(width))
+    equations = normal_equations(history, item_factors, "user", width)
+    equations = cut_lineage(equations.withColumnRenamed("rhs", "rated"))
     systems = lookup(asked, equations, "user_id", "inner", vector_bytes(triangle(width) + width))
-    systems = systems.withColumnsRenamed({"rhs": "rated"}).withColumnRenamed("features", "rhs")
-    queries = solve(systems, ridge_for(params, "user")).select(
-        *PAIR, dot("features", "rated", width).alias("prediction"), "features"
-    )
+    prediction = dot("features", "rated", width).alias("prediction")
+    solved = solve(systems, ridge_for(params, "user")).select(*PAIR, prediction, "features")
+    return cut_lineage(solved).withColumn("owner", F.col("user_id"))
+
 
+def _rated_terms(history: DataFrame, item_factors: DataFrame, width: int) -> DataFrame:
+    """Per rated pair: the sum of ``rating * x`` as ``features``."""
     totals = history.groupBy(*PAIR).agg(F.sum("rating").alias("total"))
-    terms = lookup(totals, item_factors, "item_id", "inner", size).select(
+    return lookup(totals, item_factors, "item_id", "inner", vector_bytes(width)).select(
         F.col("user_id").alias("owner"),
         F.col("item_id").alias("because_item_id"),
         componentwise("total * features[{j}]", width).alias("features"),
     )
-    queries = cut_lineage(queries).withColumn("owner", F.col("user_id"))
-    greatest = top_matches(queries, terms, width, k, within="owner", decimals=6)
-
-    reason = F.struct("place", "because_item_id", F.col("score").alias("contribution"), "prediction")
-    reasons = cut_lineage(greatest.groupBy(*PAIR).agg(F.collect_list(reason).alias("reasons")))
-    explained = lookup(requests, reasons, PAIR, "inner", vector_bytes(6 * k))
-    return explained.select(*requests.columns, F.inline("reasons"))

@@ -13,8 +13,8 @@ from tastegrid.operators.skew import lookup, repeat_rows
 def predict(model: Model, rows: DataFrame, cold_start: str = "null") -> DataFrame:
     """Add ``prediction`` to a table or stream with ``user_id`` and ``item_id``. Nothing is clipped.
 
-    Where an id is null or has no vector, ``cold_start`` decides: "null" predicts null, "drop" leaves
-    the row out, and "neutral" predicts from the mean and whichever offset is known.
+    Where an id is null or has no vector, ``cold_start`` decides: "null" predicts null, "drop"
+    leaves the row out, and "neutral" predicts from the mean and whichever offset is known.
     """
     if cold_start not in ("null", "drop", "neutral"):
         raise ValueError(f"cold_start must be 'null', 'drop' or 'neutral', got {cold_start!r}")

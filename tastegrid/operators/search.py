@@ -204,7 +204,7 @@ def _against_broadcast(
 
 
 class _Tiling(NamedTuple):
-    """Both tables with each row's ``cell`` and the ``blocks`` and ``shards`` that it is cut into."""
+    """Both tables with each row's ``cell`` and that cell's numbers of ``blocks`` and ``shards``."""
 
     queries: DataFrame
     candidates: DataFrame

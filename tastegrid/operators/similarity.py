@@ -92,7 +92,7 @@ def _draw_pivots(hashed: DataFrame, count: int, width: int) -> Broadcast:
 
 
 def _probes_needed(unit: DataFrame, key: str, pivots: Broadcast, k: int, recall: float) -> int:
-    """In how many cells vectors must be offered for pilots to meet ``recall`` of their neighbours."""
+    """In how many cells to offer vectors so that pilots meet ``recall`` of their neighbours."""
     width, batch_rows = pivots.value.shape[1], group_rows(unit.sparkSession)
     pilots = _matrix_of(unit.orderBy(F.xxhash64(key)).limit(_PILOTS), width)
 
@@ -102,7 +102,8 @@ def _probes_needed(unit: DataFrame, key: str, pivots: Broadcast, k: int, recall:
             vectors = to_matrix(batch["features"], width)
             found = best_matches(pilots, vectors, k + 1)
             nearness = (pivots.value @ vectors[row] for row in found.candidate)
-            probes = [1 + (near > near[home]).sum() for near, home in zip(nearness, homes[found.query])]
+            wanted = homes[found.query]
+            probes = [1 + (near > near[cell]).sum() for near, cell in zip(nearness, wanted)]
             yield pa.record_batch({"pilot": found.query, "cosine": found.score, "probes": probes})
 
     measured = unit.mapInArrow(measure, "pilot long, cosine double, probes long")

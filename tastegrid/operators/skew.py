@@ -105,9 +105,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     A window would sort a whole group in one task. Here rows are sorted in ranges that cut through
     large groups, and only the sizes of the ranges are summed up in order.
     """
+    # Identical rows are told apart by their input partition. They compress so well that Spark
+    # would merge their ranges again if it were left to choose the number.
     ranged = cut_lineage(
         rows.withColumn("source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "source")
+        .repartitionByRange(task_count(rows.sparkSession), *keys, *order, "source")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,

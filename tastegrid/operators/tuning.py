@@ -105,7 +105,7 @@ def fit_with_offsets(
     regs: Sequence[float] = (6.0, 12.0, 24.0),
     base: AlsParams = AlsParams(rank=8, offset_reg=3.0),
 ) -> Model:
-    """Fit tastes and offsets around the mean of the train split. Validation picks among ``regs``."""
+    """Fit tastes and offsets around the train split's mean. Validation picks among ``regs``."""
     ratings = ratings.where(split_number() != TEST)
     train = ratings.where(split_number() == TRAIN)
     (mean,) = train.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()

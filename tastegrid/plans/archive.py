@@ -34,7 +34,9 @@ FROM judged GROUP BY file_name
 """
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish every unreadable line with its file, number and reason, ready for repair."""
     bad = parsing.bad_lines(Tables(spark, data_dir).raw("rating_lines"))
     return publish(bad, output_folder(spark, output))
@@ -72,7 +74,7 @@ def train_and_report_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_count_and_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the files and show 100 actual and predicted ratings, with the line count and the error."""
+    """Fit the files and show 100 actual and predicted ratings, the line count and the error."""
     return files.train_and_preview(unpack(spark, data_dir))
 
 

@@ -36,7 +36,7 @@ INGESTED_RATINGS_SQL = f"{PARSED_LINES_SQL} SELECT * EXCLUDE (line_no) FROM pars
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each event once, as on time, late or invalid, and return stored and quarantined ones."""
+    """Store each event once as on time or late, quarantine invalid ones, and return them all."""
     output = new_folder(spark, "stream")
     _replay_feed(spark, data_dir, lambda feed: ingest.clean_feed(feed, output))
     quarantined = ingest.cleaned_events(spark, output, "quarantine")
@@ -128,7 +128,7 @@ def stream_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let both sides of the stored model learn from the feed: ``(side, id, features, n_events)``."""
+    """Let the stored user and item vectors learn from the feed, and count each one's events."""
     online = learning.OnlineModel(Tables(spark, data_dir).model(), new_folder(spark, "stream"))
     _replay_feed(spark, data_dir, online.start)
     return online.current().as_table()

@@ -44,7 +44,7 @@ WITH fields AS (
     SELECT *, raw_line = '{HEADER}' AS is_header,
         list_transform(string_split(raw_line, ',')[1:4], lambda x: trim(x, ' ')) AS texts,
         list_transform(texts, lambda x:
-            CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN try_cast(x AS BIGINT) END) AS numbers,
+            if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS BIGINT), NULL)) AS numbers,
         CASE WHEN regexp_full_match(texts[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             THEN try_cast(texts[3] AS DOUBLE) END AS rating
     FROM rating_lines
@@ -59,6 +59,7 @@ WITH fields AS (
         WHEN numbers[4] IS NULL THEN 'bad_ts' END AS reason
     FROM fields
 ), parsed AS (
-    SELECT file_name, line_no, numbers[1] AS user_id, numbers[2] AS item_id, rating, numbers[4] AS ts
+    SELECT file_name, line_no,
+        numbers[1] AS user_id, numbers[2] AS item_id, rating, numbers[4] AS ts
     FROM judged WHERE reason IS NULL AND NOT is_header
 )"""

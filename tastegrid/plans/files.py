@@ -67,7 +67,8 @@ def load(files: RatingFiles, table: str) -> DataFrame:
 def cut_subsets(files: RatingFiles, output: str, tiers: int = 5) -> DataFrame:
     """Append each nested subset to ``<output>/tier=<n>`` as text, and return what is there now."""
     text.write_ratings(user_prefix_subsets(files.read(), tiers), output, ["tier"])
-    return text.read_written_ratings(files.spark, output, ["tier int"]).select("tier", *RATING_COLUMNS)
+    written = text.read_written_ratings(files.spark, output, ["tier int"])
+    return written.select("tier", *RATING_COLUMNS)
 
 
 def train(
@@ -91,7 +92,9 @@ def _predictions(matrix: RatingMatrix, fits: list[Fit]) -> DataFrame:
     return matrix.scored_cells(fits).select(*PAIR, "prediction", F.col("n").alias("copies"))
 
 
-def train_and_preview(files: RatingFiles, params: AlsParams = AlsParams(), n: int = 100) -> DataFrame:
+def train_and_preview(
+    files: RatingFiles, params: AlsParams = AlsParams(), n: int = 100
+) -> DataFrame:
     """Fit all ratings and return the first ``n`` actual and predicted ones.
 
     Each row also carries ``n_lines``, the number of all input lines, and the whole fit's ``mse``.
@@ -112,7 +115,7 @@ def train_and_preview(files: RatingFiles, params: AlsParams = AlsParams(), n: in
 def train_and_save_predictions(
     files: RatingFiles, output: str, params: AlsParams = AlsParams()
 ) -> DataFrame:
-    """Fit all ratings, write each beside its prediction to a new text folder, and read that back."""
+    """Fit all ratings, write each beside its prediction to a new text folder, and read it back."""
     ratings = files.read()
     with open_matrix(ratings, [Trial(params)]) as matrix:
         predictions = _predictions(matrix, matrix.finish(matrix.start()))

@@ -114,7 +114,7 @@ def similar_items_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_items_by_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's ten others that at least three users rated too, by the cosine of their ratings."""
+    """Each item's ten nearest others by the cosine of their ratings, given three common raters."""
     return corating.similar_items_by_ratings(Tables(spark, data_dir).ratings())
 
 
@@ -141,7 +141,9 @@ def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approx_nearest_by_cosine(users, "user", STORED_RANK)
 
 
-def learn_taste_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_taste_segments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Put each user into one of sixteen taste segments, and publish the segments' centres."""
     users = Tables(spark, data_dir).model().user_factors
     members, centres = segments.taste_segments(users, STORED_RANK)

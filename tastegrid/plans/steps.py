@@ -1,4 +1,4 @@
-"""The stages of the training jobs, each run alone on whole tables, to inspect or time one of them."""
+"""The stages of the training jobs, each run alone on whole tables, to inspect or time it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,7 +117,7 @@ HISTORY_PREDICTIONS_SQL = f"{CLEANED_TABLES_SQL} SELECT * EXCLUDE (error) FROM s
 
 
 def write_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each rating that the stored model can score beside its prediction, and read that back."""
+    """Write each rating that the stored model can score beside its prediction, and read it back."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output)
     text.write_predictions(scoring.predict(tables.model(), tables.ratings(), "drop"), output)
     return text.read_predictions(spark, output)

@@ -44,7 +44,7 @@ def resume_fit_after_stop(
 
 
 def fit_until_converged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train until the loss falls by under 2%, at most 30 times; save the model, return the curve."""
+    """Train until the loss falls by under 2%, at most 30 times, save, and return the curve."""
     ratings = Tables(spark, data_dir).ratings()
     model, curve = stopping.fit_until_converged(ratings, AlsParams(iterations=30))
     save_model(model, output_folder(spark, output))
@@ -54,7 +54,7 @@ def fit_until_converged(spark: SparkSession, data_dir: str, output: str | None =
 def fit_with_early_stopping(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Train with lambda 0.1 while the validation error falls; save the best model, return the curve."""
+    """Train with lambda 0.1 while the validation error falls, save the best, return the curve."""
     ratings = Tables(spark, data_dir).ratings()
     model, curve = stopping.fit_with_early_stopping(ratings, AlsParams(reg=0.1))
     save_model(model, output_folder(spark, output))

@@ -66,10 +66,12 @@ def update_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares.update_item_factors(tables.ratings(), tables.model().user_factors)
 
 
-def merge_factor_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_factor_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge each user's newest usable update into ``<output>/user_factors``.
 
-    That table starts as a copy of the stored vectors, and records the ``run_no`` of each merged one.
+    That table starts as a copy of the stored vectors, and records each merged one's ``run_no``.
     Damaged updates go to ``<output>/quarantine``.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output)

@@ -38,7 +38,7 @@ class Tables:
         return valid_ratings(self.raw("ratings"))
 
     def deliveries(self) -> DataFrame:
-        """The feed's valid ratings, redelivered ones included, for jobs that copies cannot affect."""
+        """The feed's valid ratings with redelivered ones, for jobs that copies cannot affect."""
         return valid_ratings(self.raw("rating_feed")).select(*RATING_COLUMNS)
 
     def new_ratings(self) -> DataFrame:

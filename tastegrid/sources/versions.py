@@ -90,6 +90,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def published_or(initial: DataFrame, path: str) -> DataFrame:
-    """The table last published at ``path``. If there is none yet, ``initial`` is published first."""
+    """The table last published at ``path``. If there is none, ``initial`` is published first."""
     spark = initial.sparkSession
-    return read_published(spark, path) if Versions(spark, path).last_number() else publish(initial, path)
+    if Versions(spark, path).last_number():
+        return read_published(spark, path)
+    return publish(initial, path)

@@ -57,7 +57,8 @@ def clean_feed(
         rows = distinct_events(events).select("event_id", *RATING_COLUMNS, status.alias("status"))
         return append_to(rows, output, name, trigger)
 
-    return [store(valid_ratings(feed), "events"), store(feed.where(~is_valid_rating()), "quarantine")]
+    invalid = feed.where(~is_valid_rating())
+    return [store(valid_ratings(feed), "events"), store(invalid, "quarantine")]
 
 
 def cleaned_events(spark: SparkSession, output: str, name: str = "events") -> DataFrame:
@@ -72,7 +73,8 @@ def upsert_feed(feed: DataFrame, output: str, trigger: Trigger = None) -> list[S
     """
     events = valid_ratings(feed).select(*RATING_COLUMNS, "event_id")
     winners = latest_ratings(events, ("ts", "rating", "event_id"))
-    return [for_each_batch(winners, current_ratings(feed.sparkSession, output).merge, output, trigger)]
+    table = current_ratings(feed.sparkSession, output)
+    return [for_each_batch(winners, table.merge, output, trigger)]
 
 
 def current_ratings(spark: SparkSession, output: str) -> MergedTable:

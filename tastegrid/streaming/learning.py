@@ -1,12 +1,23 @@
 """Vectors that follow the feed between full fits."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.ridge import triangle
 from tastegrid.functions.vectors import componentwise, vector_bytes
-from tastegrid.model import PAIR, SIDES, AlsParams, Model, id_column, other_side, stack_sides
+from tastegrid.model import (
+    PAIR,
+    SIDES,
+    AlsParams,
+    Model,
+    id_column,
+    one_side,
+    other_side,
+    stack_sides,
+)
 from tastegrid.operators.cleaning import distinct_events, valid_ratings
 from tastegrid.operators.factors import init_factors, merge_factors
 from tastegrid.operators.least_squares import equation_sums, normal_equations, ridge_for, solve
@@ -14,6 +25,8 @@ from tastegrid.operators.skew import lookup
 from tastegrid.sources.storage import cut_lineage
 from tastegrid.streaming.sinks import MergedTable, Trigger, drain, for_each_batch
 
+_KEY = ["side", "id"]
+
 
 def follow_users(
     feed: DataFrame,
@@ -47,10 +60,10 @@ def user_vectors(spark: SparkSession, output: str) -> MergedTable:
 class OnlineModel:
     """A stored model whose user and item vectors both go on learning from a feed.
 
-    Each batch is one iteration of alternating least squares on the ids that it touches. Their normal
-    equations are added to those of earlier batches, so nothing that was learned is forgotten, and
-    the penalty pulls towards the stored vector instead of zero. A new id starts from its side's
-    mean vector.
+    Each batch is one iteration of alternating least squares on the ids that it touches. Their
+    normal equations are added to those of earlier batches, so nothing learned is forgotten, and the
+    penalty pulls towards the stored vector instead of zero. A new id starts from its side's mean
+    vector.
 
     Args:
         stored: The model to start from. It is never changed.
@@ -60,12 +73,12 @@ class OnlineModel:
 
     def __init__(self, stored: Model, output: str, stiffness: float = 20.0):
         self._stored, self._output, self._stiffness = stored, output, float(stiffness)
-        self._width, self._means = stored.params.width, {}
+        self._width = stored.params.width
         vectors = "gram array<double>, rhs array<double>, features array<double>"
         self._learned = MergedTable(
             stored.user_factors.sparkSession,
             f"{output}/learned",
-            ["side", "id"],
+            _KEY,
             f"side string, id long, n long, {vectors}",
         )
 
@@ -77,40 +90,52 @@ class OnlineModel:
 
     def current(self) -> Model:
         """The stored model with what was learned. ``n_events`` counts each id's events."""
+        learned = self._learned.read().selectExpr("side", "id", "features", "n AS n_events")
 
         def vectors(side: str) -> DataFrame:
-            learned = self._learned_side(side).selectExpr(id_column(side), "features", "n n_events")
-            merged = merge_factors(self._stored.factors(side), learned, side)
+            merged = merge_factors(self._stored.factors(side), one_side(learned, side), side)
             return merged.drop("updated").fillna({"n_events": 0})
 
         return Model(*map(vectors, SIDES), self._stored.params, self._stored.mean)
 
-    def _learned_side(self, side: str) -> DataFrame:
-        rows = self._learned.read().where(F.col("side") == side)
-        return rows.drop("side").withColumnRenamed("id", id_column(side))
+    @cached_property
+    def _stored_vectors(self) -> DataFrame:
+        return stack_sides(*map(self._stored.factors, SIDES))
+
+    @cached_property
+    def _mean_vectors(self) -> dict[str, list[float]]:
+        mean = componentwise("avg(features[{j}])", self._width)
+        return dict(self._stored_vectors.groupBy("side").agg(mean).collect())
 
     def _learn(self, batch: DataFrame, batch_id: int) -> None:
         if self._learned.has_batch(batch_id):
             drain(batch)
             return
         batch = cut_lineage(batch)
-        state = {side: cut_lineage(self._state_of(batch, side)) for side in SIDES}
-        for side in SIDES:
-            state[side] = cut_lineage(self._step(batch, side, state[side], state[other_side(side)]))
+        before = cut_lineage(self._state_before(batch))
+        state = {side: one_side(before, side) for side in SIDES}
+        state["user"] = cut_lineage(self._step(batch, "user", state["user"], state["item"]))
+        state["item"] = self._step(batch, "item", state["item"], state["user"])
         self._learned.merge(stack_sides(state["user"], state["item"]), batch_id)
 
-    def _state_of(self, batch: DataFrame, side: str) -> DataFrame:
-        """``n``, ``gram``, ``rhs`` and ``features`` of the batch's ids before the batch."""
-        key, stored = id_column(side), self._stored.factors(side)
-        if side not in self._means:
-            (self._means[side],) = stored.agg(componentwise("avg(features[{j}])", self._width)).first()
-        ids = init_factors(batch.select(key).distinct(), side, self._stored.params)
-        if None not in self._means[side]:
-            ids = ids.withColumn("features", F.lit(self._means[side]))
-        anchors = merge_factors(ids, stored, side, insert=False).selectExpr(key, "features anchor")
+    def _newcomers(self, batch: DataFrame, side: str) -> DataFrame:
+        """The batch's ids of one side, with the vector that they start from if they are new."""
+        ids = batch.select(id_column(side)).distinct()
+        if side in self._mean_vectors:
+            return ids.withColumn("features", F.lit(self._mean_vectors[side]))
+        return init_factors(ids, side, self._stored.params)
+
+    def _state_before(self, batch: DataFrame) -> DataFrame:
+        """``n``, ``gram``, ``rhs`` and ``features`` of the batch's ids. No other id is shuffled."""
+        touched = cut_lineage(stack_sides(*(self._newcomers(batch, side) for side in SIDES)))
+        keys = touched.select(*_KEY)
+        stored = lookup(self._stored_vectors, keys, _KEY, "left_semi").toDF(*_KEY, "stored")
+        anchors = touched.join(stored, _KEY, "left").select(
+            *_KEY, F.coalesce("stored", "features").alias("anchor")
+        )
         pull = componentwise(f"{self._stiffness}D * anchor[{{j}}]", self._width)
-        return anchors.join(self._learned_side(side), key, "left").select(
-            key,
+        return anchors.join(self._learned.read(keys), _KEY, "left").select(
+            *_KEY,
             F.coalesce("n", F.lit(0)).alias("n"),
             F.coalesce("gram", F.array_repeat(F.lit(0.0), triangle(self._width))).alias("gram"),
             F.coalesce("rhs", pull).alias("rhs"),
@@ -120,7 +145,8 @@ class OnlineModel:
     def _step(self, batch: DataFrame, side: str, own: DataFrame, fixed: DataFrame) -> DataFrame:
         """Add the batch to one side's equations and solve them again."""
         key, fixed_key, width = id_column(side), id_column(other_side(side)), self._width
-        terms = lookup(batch, fixed.select(fixed_key, "features"), fixed_key, "inner", vector_bytes(width))
+        fixed = fixed.select(fixed_key, "features")
+        terms = lookup(batch, fixed, fixed_key, "inner", vector_bytes(width))
         added = terms.groupBy(key).agg(F.struct(*equation_sums(width)).alias("added"))
         sums = own.join(added, key).selectExpr(
             key,

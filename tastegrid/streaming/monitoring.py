@@ -41,7 +41,8 @@ def count_recent_ratings(
     counts = windows.agg(*error_columns("n_ratings", "mean_rating")).select(
         F.unix_seconds("window.start").alias("window_start"), "item_id", "n_ratings", "mean_rating"
     )
-    return [for_each_batch(counts, _window_counts(feed.sparkSession, output).merge, output, trigger)]
+    table = _window_counts(feed.sparkSession, output)
+    return [for_each_batch(counts, table.merge, output, trigger)]
 
 
 def trending_items(spark: SparkSession, output: str, k: int = 10) -> DataFrame:
@@ -89,4 +90,5 @@ def match_requests(
 def matched_requests(spark: SparkSession, output: str) -> DataFrame:
     """The matches that :func:`match_requests` has stored."""
     ids = "request_id long, event_id long, user_id long, item_id long"
-    return spark.read.schema(f"{ids}, rating double, prediction double").parquet(f"{output}/matches")
+    schema = f"{ids}, rating double, prediction double"
+    return spark.read.schema(schema).parquet(f"{output}/matches")

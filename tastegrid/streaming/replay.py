@@ -57,7 +57,8 @@ class Replay:
 
     def _add_folders(self) -> tuple[str, str]:
         root = new_folder(self._spark, "replay")
-        waiting, landing = (Folder(self._spark, f"{root}/{name}") for name in ("waiting", "landing"))
+        waiting = Folder(self._spark, f"{root}/waiting")
+        landing = Folder(self._spark, f"{root}/landing")
         landing.create()
         self._folders.append((waiting, landing))
         return waiting.path, landing.path

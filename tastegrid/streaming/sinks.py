@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tastegrid.operators.skew import top_per_group
+from tastegrid.operators.skew import lookup, top_per_group
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.versions import ROWS, Versions
 
@@ -26,12 +26,14 @@ _STATE_DEFAULTS = {
 class MergedTable:
     """A Parquet table with one row per key, into which batches merge only the rows that changed.
 
-    Every batch adds a version, and a reader takes each key's newest row. Every ``fan_in``-th version
-    absorbs those since the last such one, every ``fan_in ** 2``-th likewise, and so on. Both the
-    versions to read and the times that a row is rewritten grow only logarithmically.
+    Every batch adds a version, and a reader takes each key's newest row. Every ``fan_in``-th
+    version absorbs those since the last such one, every ``fan_in ** 2``-th likewise, and so on.
+    Both the versions to read and the times that a row is rewritten grow only logarithmically.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, fan_in=8):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, fan_in: int = 8
+    ):
         self._versions = Versions(spark, path)
         self._keys, self._schema, self._fan_in = list(keys), schema, fan_in
 
@@ -49,14 +51,19 @@ class MergedTable:
         absorbed = self._pieces(number - 1, number - self._span(number))
         self._versions.add({ROWS: self._newest([changes, *absorbed])}, {"batch_id": batch_id})
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of a table of distinct ``keys``."""
         pieces = self._pieces(self._versions.last_number(), 0)
-        return self._newest(pieces or [small_table(self._versions.spark, [], self._schema)])
+        if not pieces:
+            return small_table(self._versions.spark, [], self._schema)
+        return self._newest(pieces, keys)
 
     def _span(self, number: int) -> int:
         """How many batches a version covers."""
-        return self._fan_in * self._span(number // self._fan_in) if number % self._fan_in == 0 else 1
+        span = 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        return span
 
     def _pieces(self, last: int, after: int) -> list[DataFrame]:
         pieces = []
@@ -65,11 +72,14 @@ class MergedTable:
             last -= self._span(last)
         return pieces
 
-    def _newest(self, pieces: Sequence[DataFrame]) -> DataFrame:
-        if len(pieces) == 1:
-            return pieces[0]
+    def _newest(self, pieces: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         aged = (piece.withColumn("age", F.lit(age)) for age, piece in enumerate(pieces))
-        return top_per_group(reduce(DataFrame.unionByName, aged), self._keys, ["age"], 1).drop("age", "place")
+        rows = reduce(DataFrame.unionByName, aged)
+        if keys is not None:
+            rows = lookup(rows, keys, self._keys, "left_semi")
+        if len(pieces) > 1:
+            rows = top_per_group(rows, self._keys, ["age"], 1).drop("place")
+        return rows.drop("age")
 
 
 def drain(batch: DataFrame) -> None:

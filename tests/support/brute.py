@@ -193,7 +193,8 @@ def select_best_model(data):
 
 
 def best_params(data):
-    rows = [(*point, len(errors), mean(errors)) for point, errors, _ in grid_errors(file_ratings(data))]
+    grid = grid_errors(file_ratings(data))
+    rows = [(*point, len(errors), mean(errors)) for point, errors, _ in grid]
     return [min(rows, key=lambda row: row[5] or 0)]
 
 
@@ -358,7 +359,8 @@ def ranking_metrics(data):
 
 def recommendation_exposure(data):
     lists, raters = ranked(recommend_top_items(data)).values(), lists_of(data.ratings, "item")
-    shown, first = Counter(i for items in lists for i in items), Counter(items[0] for items in lists)
+    shown = Counter(item for items in lists for item in items)
+    first = Counter(items[0] for items in lists)
     return [(item, shown[item], first[item], len(dict(raters[item]))) for item in data.items]
 
 

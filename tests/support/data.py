@@ -1,4 +1,4 @@
-"""Folders of tables, and small ones full of odd rows. All their content is made up for the tests."""
+"""Folders of tables, and small ones full of odd rows whose content is made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
 from functools import cached_property
@@ -45,7 +45,7 @@ BAD_LINES = {
         "\ufeff1,2,3.0,4",
     ],
     "bad_item": ["1,,3.0,4", "1,m2,3.0,4", "1,2 2,3.0,4", "1,\u00a02,3.0,4"],
-    "bad_rating": [f"1,2,{text},4" for text in ("", "NaN", "Infinity", "1e999", ".", "3d", "0x1p2")],
+    "bad_rating": [f"1,2,{x},4" for x in ("", "NaN", "Infinity", "1e999", ".", "3d", "0x1p2")],
     "bad_ts": ["1,2,3.0,", "1,2,3.0,4.5", "1,2,3.0,4\u0085", "1,2,3.0,-9223372036854775809"],
 }
 ODD_RATING_LINES = {
@@ -186,7 +186,7 @@ def write_odd_tables(folder: Path) -> Data:
     return write_tables(
         folder,
         ratings=ratings,
-        rating_lines=[(f, n, line) for f, lines in files.items() for n, line in enumerate(lines, 1)],
+        rating_lines=[(name, *line) for name in files for line in enumerate(files[name], 1)],
         rating_feed=feed,
         score_requests=requests,
         target_users=[(user,) for user in (*users[:12], 1, 1, None, 500, 12345, LARGEST)],

@@ -66,7 +66,8 @@ def test_users_in_thinly_filled_cells_still_get_full_lists(spark):
 
 
 def test_distinct_raters_are_estimated_closely(spark, data):
-    rows = {row[0]: row[1:] for row in preparation.approx_distinct_raters(spark, data.folder).collect()}
+    estimates = preparation.approx_distinct_raters(spark, data.folder)
+    rows = {row.item_id: row[1:] for row in estimates.collect()}
     groups = {None: data.ratings.user_id, **dict(list(data.ratings.groupby("item_id").user_id))}
     assert rows.keys() == groups.keys()
     for item, users in groups.items():
@@ -84,7 +85,8 @@ def test_error_quantiles_are_real_errors_close_to_their_rank(spark, data):
 
 def test_nonnegative_factors_explain_most_of_the_variance(spark, data):
     rows = training.learn_nonnegative_factors(spark, data.folder).collect()
-    users, items = ({r.id: np.array(r.features) for r in rows if r.side == s} for s in ("user", "item"))
+    users = {row.id: np.array(row.features) for row in rows if row.side == "user"}
+    items = {row.id: np.array(row.features) for row in rows if row.side == "item"}
     assert len(rows) == len(users) + len(items)
     assert (users.keys(), items.keys()) == (set(data.ratings.user_id), set(data.ratings.item_id))
     assert all(len(row.features) == 10 and min(row.features) >= 0 for row in rows)

@@ -85,7 +85,8 @@ def sorted_matches(queries, candidates, k, allowed, decimals):
     for row, query in enumerate(queries):
         scores = (candidates * query).sum(axis=1)
         order = np.argsort(-(scores if decimals is None else scores.round(decimals)), kind="stable")
-        yield from ((row, other, place) for place, other in enumerate(order[allowed[row, order]][:k]))
+        best = order[allowed[row, order]][:k]
+        yield from ((row, other, place) for place, other in enumerate(best))
 
 
 @thorough

@@ -89,14 +89,16 @@ def test_stopped_and_repeated_runs_change_nothing(
 
 def test_damaged_updates_are_quarantined(spark, odd, tmp_path):
     vectors.merge_factor_updates(spark, odd.folder, str(tmp_path))
-    reasons = read_published(spark, str(tmp_path / "quarantine")).distinct().groupBy("reason").count()
+    quarantined = read_published(spark, str(tmp_path / "quarantine"))
+    reasons = quarantined.distinct().groupBy("reason").count()
     assert dict(reasons.collect()) == {"missing": 2, "wrong_length": 6, "not_finite": 6}
 
 
 def test_a_late_older_update_does_not_undo_a_newer_one(spark):
     stored = table(spark, "user_factors", [(1, [0.0])])
     for run_no, value in ((5, 5.0), (4, 9.0)):
-        stored = merge_updates(stored, table(spark, "user_factor_updates", [(1, run_no, [value])]), 1)
+        update = table(spark, "user_factor_updates", [(1, run_no, [value])])
+        stored = merge_updates(stored, update, 1)
     assert_same_rows(stored, [(1, [5.0], 5)])
 
 
@@ -107,18 +109,22 @@ def test_each_split_and_mapping_can_be_read_alone(spark, odd, tmp_path):
     preparation.compact_ids(spark, odd.folder, str(tmp_path))
     for side in ("user", "item"):
         ids = sorted(set(odd.ratings[f"{side}_id"]))
-        assert_same_rows(read_published(spark, str(tmp_path / f"{side}s")), zip(ids, range(len(ids))))
+        mapping = read_published(spark, str(tmp_path / f"{side}s"))
+        assert_same_rows(mapping, zip(ids, range(len(ids))))
 
 
 def test_a_saved_model_comes_back_whole(spark, odd, tmp_path):
-    model = replace(Tables(spark, odd.folder).model(), params=AlsParams(8, offset_reg=2.0), mean=3.5)
+    stored = Tables(spark, odd.folder).model()
+    model = replace(stored, params=AlsParams(8, offset_reg=2.0), mean=3.5)
     save_model(model, str(tmp_path))
     loaded = load_model(spark, str(tmp_path))
     assert (loaded.params, loaded.mean) == (model.params, model.mean)
     assert_same_rows(loaded.as_table(), model.as_table(), 0)
 
 
-def test_a_resumed_fit_equals_an_unbroken_one(spark, odd, tmp_path, crash_before_manifest, any_size):
+def test_a_resumed_fit_equals_an_unbroken_one(
+    spark, odd, tmp_path, crash_before_manifest, any_size
+):
     ratings, path = Tables(spark, odd.folder).ratings(), str(tmp_path)
     fit_resumably(ratings, path, SHORT, stop_after=1)
     crash_before_manifest(lambda: fit_resumably(ratings, path, SHORT))
@@ -158,13 +164,16 @@ def test_selection_saves_the_winner(spark, odd, tmp_path):
 
 def test_only_a_strictly_better_model_is_promoted(spark, tmp_path, crash_before_manifest):
     def predicting(value: float) -> Model:
-        users, items = (table(spark, name, [(1, [value**0.5])]) for name in ("user_factors", "item_factors"))
+        users = table(spark, "user_factors", [(1, [value**0.5])])
+        items = table(spark, "item_factors", [(1, [value**0.5])])
         return Model(users, items, AlsParams(rank=1))
 
-    registry, recent = ModelRegistry(spark, str(tmp_path)), table(spark, "ratings", [(1, 1, 4.0, 0)])
+    registry = ModelRegistry(spark, str(tmp_path))
+    recent = table(spark, "ratings", [(1, 1, 4.0, 0)])
     registry.promote(registry.add(predicting(1.0)))
     assert not promote_if_better(registry, predicting(1.0), recent).first().promoted
     crash_before_manifest(lambda: promote_if_better(registry, predicting(4.0), recent))
     assert registry.current_number() == 1
     assert_same_rows(promote_if_better(registry, predicting(4.0), recent), [(1, 9.0, 0.0, True)])
-    assert_same_rows(registry.load(registry.current_number()).as_table(), predicting(4.0).as_table())
+    serving_now = registry.load(registry.current_number())
+    assert_same_rows(serving_now.as_table(), predicting(4.0).as_table())

@@ -73,7 +73,8 @@ def test_long_chains_are_one_component_each(spark, shuffled):
     chains = nodes.reshape(2, -1).tolist()
     links = [link for chain in chains for link in zip(chain, chain[1:])]
     with configured(spark, {GROUP_ROWS: 10, "spark.sql.execution.arrow.maxRecordsPerBatch": 40}):
-        labels = connected_components(small_table(spark, links, "a long, b long").repartition(8, "a"))
+        edges = small_table(spark, links, "a long, b long").repartition(8, "a")
+        labels = connected_components(edges)
     components = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).drop("label")
     assert_same_rows(components, [(sorted(chain),) for chain in chains])
 
