@@ -1,22 +1,36 @@
-"""What a task does with one block: the cells of a bounded set of whole users."""
+"""The tasks of the blocked layout. A block holds the cells of a bounded set of whole users."""
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
-from tastegrid.functions.batches import runs
-from tastegrid.functions.ridge import gram_of, run_sums, triangle
+from tastegrid.functions.batches import Batches, rebatch, runs, to_lists
+from tastegrid.functions.ridge import explained, gram_of, run_sums, triangle
 from tastegrid.operators.als.matrix import Parts, Trial, cell_terms
 from tastegrid.operators.least_squares import ridge_for
 
+# What the task functions return.
+PACKED = "block binary"
+PARTIAL_SUMS = "fit int, slice int, sums binary"
+SOLVED_SLICES = (
+    "fit long, slice long, vectors binary, explained double, n_users long, user_length double"
+)
+USER_VECTORS = "user_id long, features array<double>"
+SCORED_CELLS = (
+    "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
+    " prediction double"
+)
+
 
 def sums_width(width: int) -> int:
     """The length of a row of sums: the count, the gram and the right-hand side."""
     return 1 + triangle(width) + width
 
 
-def split_sums(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _split_sums(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of the count, the gram and the right-hand side in rows of sums."""
     return sums[..., 0], sums[..., 1:-width], sums[..., -width:]
 
@@ -42,7 +56,9 @@ class Block(NamedTuple):
         in every iteration.
         """
         sizes = runs(cells["user_id"].to_numpy())[1]
-        item = np.searchsorted(item_ids, cells["item_id"].to_numpy())
+        item = np.searchsorted(item_ids, cells["item_id"])
+        if not np.array_equal(item_ids.take(item, mode="clip"), cells["item_id"]):
+            raise ValueError("the ratings changed between two reads; store them before fitting")
         item = item.astype(np.min_scalar_type(len(item_ids)))
         batch = pa.record_batch(
             {
@@ -107,3 +123,85 @@ class Block(NamedTuple):
         weight, target = cell_terms(trial.params, n.astype(float), total)
         gram, rhs = run_sums(sizes, other, weight, target, fixed)
         return own[starts], np.add.reduceat(n, starts), gram, rhs
+
+
+def pack_all(item_ids: Broadcast, cells_per_block: int, batches: Batches) -> Batches:
+    """Turn cells that are sorted by user into one row per block."""
+    for cells in rebatch(batches, cells_per_block, ["user_id"]):
+        yield pa.record_batch({"block": [Block.pack(cells, item_ids.value)]})
+
+
+def _unpack_all(batches: Batches) -> Iterator[Block]:
+    return (Block.unpack(packed) for batch in batches for packed in batch["block"])
+
+
+def sum_items(
+    trials: Sequence[Trial], fixed: Broadcast, bounds: np.ndarray, batches: Batches
+) -> Batches:
+    """The map side of an iteration: a row of partial sums per trial and slice of the catalogue.
+
+    Every slice ends with the sums over the users.
+    """
+    totals = [np.zeros((bounds[-1] + 1, sums_width(trial.params.width))) for trial in trials]
+    for block in _unpack_all(batches):
+        for trial, items, sums in zip(trials, fixed.value, totals):
+            block.add_item_sums(trial, block.solve_users(trial, items), sums)
+    for index, sums in enumerate(totals):
+        slices = [sums[a:b].tobytes() + sums[-1].tobytes() for a, b in zip(bounds, bounds[1:])]
+        numbers = np.arange(len(slices), dtype=np.int32)
+        fit = np.full_like(numbers, index)
+        yield pa.record_batch({"fit": fit, "slice": numbers, "sums": slices})
+
+
+def solve_items(trials: Sequence[Trial], batches: Batches) -> Batches:
+    """The reduce side of an iteration: add up each slice's partial sums and solve them."""
+    totals = {}
+    for batch in batches:
+        for index, number, sums in zip(*batch.columns):
+            key = index.as_py(), number.as_py()
+            totals[key] = totals.get(key, 0) + np.frombuffer(sums.as_buffer())
+    for (index, number), flat in totals.items():
+        params = trials[index].params
+        sums = flat.reshape(-1, sums_width(params.width))
+        n, gram, rhs = _split_sums(sums[:-1], params.width)
+        n_users, user_gram, _ = _split_sums(sums[-1], params.width)
+        if params.implicit:
+            gram = gram + user_gram
+        vectors, rated = np.zeros(rhs.shape), n > 0
+        vectors[rated] = ridge_for(params, "item").solve(n[rated], gram[rated], rhs[rated])
+        row = {
+            "fit": index,
+            "slice": number,
+            "vectors": vectors.tobytes(),
+            "explained": explained(gram, rhs, vectors).sum(),
+            "n_users": int(n_users),
+            "user_length": user_gram[np.equal(*np.tril_indices(params.width))].sum(),
+        }
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def user_vectors(trial: Trial, fixed: Broadcast, batches: Batches) -> Batches:
+    """Solve the users once more, which is cheaper than storing them in every iteration."""
+    for block in _unpack_all(batches):
+        users = block.solve_users(trial, fixed.value)
+        solved = ~np.isnan(users[:, 0])
+        columns = {"user_id": block.user_ids()[solved], "features": to_lists(users[solved])}
+        yield pa.record_batch(columns)
+
+
+def score_cells(
+    requests: Sequence[tuple[int, Trial, Parts | None]], items: Broadcast, batches: Batches
+) -> Batches:
+    """Predict cells where they lie, for each ``(fit, trial, parts)`` and its old and new items."""
+    for block in _unpack_all(batches):
+        for (index, trial, parts), (before, after) in zip(requests, items.value):
+            cells = block.in_parts(parts) if parts else slice(None)
+            users = block.solve_users(trial, before)
+            prediction = np.einsum("nk,nk->n", users[block.user[cells]], after[block.item[cells]])
+            yield pa.record_batch(
+                {
+                    "fit": np.full(len(prediction), index, dtype=np.int32),
+                    **block.cell_columns(cells),
+                    "prediction": pa.array(prediction, mask=np.isnan(prediction)),
+                }
+            )

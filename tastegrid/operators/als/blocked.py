@@ -11,21 +11,20 @@ shuffle no more than any other. Lineage does not grow: a lost block is rebuilt f
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import Batches, rebatch, to_lists, to_matrix
-from tastegrid.functions.ridge import explained
+from tastegrid.functions.batches import to_lists, to_matrix
 from tastegrid.model import AlsParams, Model
-from tastegrid.operators.als.block import Block, split_sums, sums_width
+from tastegrid.operators.als import block
 from tastegrid.operators.als.matrix import (
     Fit,
     Parts,
@@ -35,39 +34,51 @@ from tastegrid.operators.als.matrix import (
     rating_cells,
     start_vectors,
 )
-from tastegrid.operators.least_squares import ridge_for
 from tastegrid.settings import broadcast_bytes, group_rows, task_count
 
-# The fewest ratings that are worth a task, and the most that one should get.
-_TASK_RATINGS = (50_000, 8_000_000)
+# The fewest ratings that are worth a partition, and the most that one should get.
+_PARTITION_RATINGS = (50_000, 8_000_000)
 # The most matrix entries that the users of one block may need.
 _BLOCK_VALUES = 25_000_000
-# The partial sums that one task adds up.
-_SLICE_BYTES = 8 << 20
+# The partial sums that are worth a task to add up, and the least that is worth a shuffle block.
+_SLICE_BYTES, _PIECE_BYTES = 8 << 20, 64 << 10
+# Every task sends a full set of sums, so on a large input each works through many partitions.
+_TASKS_PER_CORE = 3
+# The items whose start vectors one task works out.
+_HASHED_PER_TASK = 2000
+
+
+def _trials_per_pass(spark: SparkSession, n_items: int, trials: Sequence[Trial]) -> int:
+    """How many of the trials can share a pass over the blocks.
+
+    Their old and new item vectors must fit the broadcast limit, and a task's sums four times that.
+    """
+    width = max(trial.params.width for trial in trials)
+    bytes_per_item = 8 * max(2 * width, block.sums_width(width) / 4)
+    return int(broadcast_bytes(spark) / (bytes_per_item * max(1, n_items)))
 
 
 def small_catalogue(ratings: DataFrame, trials: Sequence[Trial]) -> pa.Table | None:
-    """Per item and part, the ``n`` ratings and their summed ``squares``; None if that is too much.
+    """Per item and part, the ``n`` ratings and their summed ``squares``.
 
-    The trials' item vectors must fit the broadcast limit, and a task's sums four times that.
+    The result is None if there are too many items for this layout.
     """
-    limit = broadcast_bytes(ratings.sparkSession)
-    widths = [trial.params.width for trial in trials]
-    most = min(limit // (16 * sum(widths)), 4 * limit // (8 * sum(map(sums_width, widths))))
+    spark = ratings.sparkSession
     counts = ratings.groupBy("item_id", "part").agg(
         F.count("*").alias("n"), F.sum(F.col("rating") * F.col("rating")).alias("squares")
     )
-    most_rows = limit // 32
+    most_rows = broadcast_bytes(spark) // (8 * len(counts.columns))
     catalogue = counts.limit(most_rows + 1).toArrow()
-    fits = len(catalogue) <= most_rows and len(catalogue["item_id"].unique()) <= most
-    return catalogue if fits else None
+    n_items = len(catalogue["item_id"].unique())
+    is_small = len(catalogue) <= most_rows and _trials_per_pass(spark, n_items, trials) > 0
+    return catalogue if is_small else None
 
 
 class _State(NamedTuple):
     """Item vectors after an iteration, and those that its users were solved against."""
 
     items: np.ndarray
-    before: np.ndarray | None = None
+    before: np.ndarray
     totals: Totals = Totals(0, 0, 0, 0.0, 0.0)
 
 
@@ -85,24 +96,38 @@ class BlockedMatrix(RatingMatrix):
         self._spark = ratings.sparkSession
         self._counts = {name: catalogue[name].to_numpy() for name in catalogue.column_names}
         self._item_ids = np.unique(self._counts["item_id"])
-        self._tasks = partitions or self._suitable_tasks()
+        self._per_pass = _trials_per_pass(self._spark, len(self._item_ids), trials)
+        self._requested_tasks = partitions
+        self._partitions = partitions or self._suitable_partitions()
         width = max(trial.params.width for trial in trials)
         cells_per_block = max(1, min(group_rows(self._spark), _BLOCK_VALUES // width**2))
         item_ids = self._broadcast(self._item_ids)
         # Repeats are collapsed first, so that no user has more cells than the catalogue has rows.
         self._blocks = (
             rating_cells(ratings)
-            .repartition(self._tasks, "user_id")
+            .repartition(self._partitions, "user_id")
             .sortWithinPartitions("user_id")
-            .mapInArrow(partial(_pack, item_ids, cells_per_block), "block binary")
+            .mapInArrow(partial(block.pack_all, item_ids, cells_per_block), block.PACKED)
             .persist(StorageLevel.MEMORY_AND_DISK_DESER)
         )
 
-    def _suitable_tasks(self) -> int:
+    def _suitable_partitions(self) -> int:
         n_ratings = int(self._counts["n"].sum())
-        worthwhile = math.ceil(n_ratings * len(self.trials) / _TASK_RATINGS[0])
-        needed = math.ceil(n_ratings / _TASK_RATINGS[1])
-        return max(1, needed, min(worthwhile, task_count(self._spark)))
+        worthwhile = math.ceil(n_ratings * len(self.trials) / _PARTITION_RATINGS[0])
+        needed = math.ceil(n_ratings / _PARTITION_RATINGS[1])
+        return max(1, needed, min(worthwhile, task_count(self._spark, n_ratings)))
+
+    def _passes(self, fits: Sequence[Fit]) -> list[slice]:
+        """The stretches of ``fits`` that share a pass."""
+        return [slice(at, at + self._per_pass) for at in range(0, len(fits), self._per_pass)]
+
+    def _pass_shape(self, trials: Sequence[Trial]) -> tuple[int, int]:
+        """The tasks that sum an iteration, and the slices of the catalogue that they send."""
+        cores, n_items = self._spark.sparkContext.defaultParallelism, len(self._item_ids)
+        tasks = self._requested_tasks or min(self._partitions, _TASKS_PER_CORE * cores)
+        sent = 8 * n_items * sum(block.sums_width(trial.params.width) for trial in trials)
+        slices = math.ceil(min(tasks * sent / _SLICE_BYTES, sent / _PIECE_BYTES))
+        return tasks, min(slices, cores, n_items)
 
     def _learned(self, trial: Trial, column: str) -> np.ndarray:
         """A column of the catalogue, for the parts that a trial learns from."""
@@ -112,7 +137,7 @@ class BlockedMatrix(RatingMatrix):
         return np.isin(self._item_ids, self._learned(trial, "item_id"))
 
     def _broadcast(self, per_item: np.ndarray | list[np.ndarray]) -> Broadcast:
-        """Share arrays whose size :func:`small_catalogue` has checked."""
+        """Share arrays whose size :func:`_trials_per_pass` has checked."""
         return self._spark.sparkContext.broadcast(per_item)
 
     def is_empty(self) -> bool:
@@ -121,7 +146,7 @@ class BlockedMatrix(RatingMatrix):
     def start(self, item_factors: DataFrame | None = None, iteration: int = 0) -> list[Fit]:
         items = self._spark.createDataFrame(pa.table({"item_id": self._item_ids}))
         # Without a shuffle, Spark would work out the hashes while it plans, in a single thread.
-        items = items.repartition(self._tasks)
+        items = items.repartition(1 + len(self._item_ids) // _HASHED_PER_TASK)
 
         @cache
         def vectors(params: AlsParams) -> np.ndarray:
@@ -129,24 +154,28 @@ class BlockedMatrix(RatingMatrix):
             return to_matrix(table["features"].combine_chunks(), params.width)
 
         def state(trial: Trial) -> _State:
+            # Trials that differ only in these start alike.
             shared = replace(trial.params, reg=0.0, weighted_reg=False, iterations=0)
-            return _State(vectors(shared) * self._is_rated(trial)[:, None])
+            start = vectors(shared) * self._is_rated(trial)[:, None]
+            return _State(start, start)
 
         return [Fit(trial, iteration, state(trial)) for trial in self.trials]
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
         if self.is_empty():
             return [replace(fit, iteration=fit.iteration + 1) for fit in fits]
+        return [fit for some in self._passes(fits) for fit in self._advance_together(fits[some])]
+
+    def _advance_together(self, fits: Sequence[Fit]) -> list[Fit]:
         trials = [fit.trial for fit in fits]
-        n_items = len(self._item_ids)
-        shuffled = 8 * self._tasks * n_items * sum(sums_width(t.params.width) for t in trials)
-        slices = min(n_items, math.ceil(shuffled / _SLICE_BYTES), task_count(self._spark))
-        bounds = np.linspace(0, n_items, slices + 1).astype(int)
+        tasks, slices = self._pass_shape(trials)
+        bounds = np.linspace(0, len(self._item_ids), slices + 1).astype(int)
         fixed = self._broadcast([fit.state.items for fit in fits])
         solved = (
-            self._blocks.mapInArrow(partial(_sum_items, trials, fixed, bounds), _PARTIAL_SUMS)
+            self._blocks.coalesce(tasks)
+            .mapInArrow(partial(block.sum_items, trials, fixed, bounds), block.PARTIAL_SUMS)
             .repartitionById(slices, "slice")
-            .mapInArrow(partial(_solve_items, trials), _SOLVED_SLICES)
+            .mapInArrow(partial(block.solve_items, trials), block.SOLVED_SLICES)
             .collect()
         )
         fixed.destroy()
@@ -156,7 +185,7 @@ class BlockedMatrix(RatingMatrix):
             for index, fit in enumerate(fits)
         ]
 
-    def _advanced(self, fit: Fit, slices: list) -> Fit:
+    def _advanced(self, fit: Fit, slices: list[Row]) -> Fit:
         items = np.frombuffer(b"".join(row.vectors for row in slices))
         items = items.reshape(fit.state.items.shape)
         squares = float(self._learned(fit.trial, "squares").sum())
@@ -174,109 +203,24 @@ class BlockedMatrix(RatingMatrix):
 
     def model(self, fit: Fit) -> Model:
         fixed = self._broadcast(fit.state.before)
-        users = self._blocks.mapInArrow(partial(_user_vectors, fit.trial, fixed), _USER_VECTORS)
+        solve_users = partial(block.user_vectors, fit.trial, fixed)
+        users = self._blocks.mapInArrow(solve_users, block.USER_VECTORS)
         rated = self._is_rated(fit.trial)
         items = {"item_id": self._item_ids[rated], "features": to_lists(fit.state.items[rated])}
         return Model(users, self._spark.createDataFrame(pa.table(items)), fit.trial.params)
 
     def scored_cells(self, fits: Sequence[Fit], parts: Sequence[Parts] | None = None) -> DataFrame:
-        trials = [fit.trial for fit in fits]
-        fixed = self._broadcast([fit.state.before for fit in fits])
-        items = self._broadcast(
-            [np.where(self._is_rated(fit.trial)[:, None], fit.state.items, np.nan) for fit in fits]
-        )
-        score = partial(_score_cells, trials, parts, fixed, items)
-        return self._blocks.mapInArrow(score, _SCORED_CELLS)
-
-    def release(self) -> None:
-        self._blocks.unpersist()
+        def old_and_new_items(fit: Fit) -> np.ndarray:
+            fitted = np.where(self._is_rated(fit.trial)[:, None], fit.state.items, np.nan)
+            return np.stack([fit.state.before, fitted])
 
+        def scored(some: slice) -> DataFrame:
+            items = self._broadcast([old_and_new_items(fit) for fit in fits[some]])
+            score = partial(block.score_cells, requests[some], items)
+            return self._blocks.mapInArrow(score, block.SCORED_CELLS)
 
-_PARTIAL_SUMS = "fit int, slice int, sums binary"
-_SOLVED_SLICES = (
-    "fit long, slice long, vectors binary, explained double, n_users long, user_length double"
-)
-_USER_VECTORS = "user_id long, features array<double>"
-_SCORED_CELLS = (
-    "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
-    " prediction double"
-)
+        requests = [(index, fit.trial, parts and parts[index]) for index, fit in enumerate(fits)]
+        return reduce(DataFrame.union, map(scored, self._passes(fits)))
 
-
-def _pack(item_ids: Broadcast, cells_per_block: int, batches: Batches) -> Batches:
-    for cells in rebatch(batches, cells_per_block, ["user_id"]):
-        yield pa.record_batch({"block": [Block.pack(cells, item_ids.value)]})
-
-
-def _unpack(batches: Batches) -> Iterable[Block]:
-    return (Block.unpack(packed) for batch in batches for packed in batch["block"])
-
-
-def _sum_items(
-    trials: Sequence[Trial], fixed: Broadcast, bounds: np.ndarray, batches: Batches
-) -> Batches:
-    """The map side of an iteration. Every slice ends with the row of sums over the users."""
-    totals = [np.zeros((bounds[-1] + 1, sums_width(trial.params.width))) for trial in trials]
-    for block in _unpack(batches):
-        for trial, items, sums in zip(trials, fixed.value, totals):
-            block.add_item_sums(trial, block.solve_users(trial, items), sums)
-    for index, sums in enumerate(totals):
-        slices = [sums[a:b].tobytes() + sums[-1].tobytes() for a, b in zip(bounds, bounds[1:])]
-        numbers = np.arange(len(slices), dtype=np.int32)
-        fit = np.full_like(numbers, index)
-        yield pa.record_batch({"fit": fit, "slice": numbers, "sums": slices})
-
-
-def _solve_items(trials: Sequence[Trial], batches: Batches) -> Batches:
-    """The reduce side of an iteration."""
-    totals = {}
-    for batch in batches:
-        for index, number, sums in zip(*batch.columns):
-            key = index.as_py(), number.as_py()
-            totals[key] = totals.get(key, 0) + np.frombuffer(sums.as_buffer())
-    for (index, number), flat in totals.items():
-        params = trials[index].params
-        sums = flat.reshape(-1, sums_width(params.width))
-        n, gram, rhs = split_sums(sums[:-1], params.width)
-        n_users, user_gram, _ = split_sums(sums[-1], params.width)
-        shared, rated = user_gram if params.implicit else 0, n > 0
-        vectors = np.zeros(rhs.shape)
-        vectors[rated] = ridge_for(params, "item").solve(n[rated], gram[rated] + shared, rhs[rated])
-        row = {
-            "fit": index,
-            "slice": number,
-            "vectors": vectors.tobytes(),
-            "explained": explained(gram, rhs, vectors).sum(),
-            "n_users": int(n_users),
-            "user_length": user_gram[np.equal(*np.tril_indices(params.width))].sum(),
-        }
-        yield pa.RecordBatch.from_pylist([row])
-
-
-def _user_vectors(trial: Trial, fixed: Broadcast, batches: Batches) -> Batches:
-    for block in _unpack(batches):
-        users = block.solve_users(trial, fixed.value)
-        solved = ~np.isnan(users[:, 0])
-        columns = {"user_id": block.user_ids()[solved], "features": to_lists(users[solved])}
-        yield pa.record_batch(columns)
-
-
-def _score_cells(
-    trials: Sequence[Trial],
-    parts: Sequence[Parts] | None,
-    fixed: Broadcast,
-    items: Broadcast,
-    batches: Batches,
-) -> Batches:
-    for block in _unpack(batches):
-        for index, (trial, before, after) in enumerate(zip(trials, fixed.value, items.value)):
-            cells = block.in_parts(parts[index]) if parts else slice(None)
-            users = block.solve_users(trial, before)
-            prediction = np.einsum("nk,nk->n", users[block.user[cells]], after[block.item[cells]])
-            yield pa.record_batch(
-                {
-                    "fit": np.full(len(prediction), index, dtype=np.int32),
-                    **block.cell_columns(cells),
-                    "prediction": pa.array(prediction, mask=np.isnan(prediction)),
-                }
-            )
+    def release(self) -> None:
+        self._blocks.unpersist()

@@ -57,12 +57,13 @@ def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> Da
 def rating_components(ratings: DataFrame) -> DataFrame:
     """``(side, id, component, n_users, n_items)``; a component is named by its smallest user.
 
-    Each user is first merged into one of their items. That leaves a graph on the items alone, with
-    at most one link per rating.
+    Each user is first merged into one of their items. That leaves a far smaller graph on the items
+    alone.
     """
     anchors = cut_lineage(ratings.groupBy("user_id").agg(F.min("item_id").alias("node")))
     links = lookup(ratings.select(*PAIR), anchors, "user_id", "inner")
-    labels = connected_components(links.selectExpr("node AS a", "item_id AS b"))
+    links = cut_lineage(links.selectExpr("node AS a", "item_id AS b").distinct())
+    labels = connected_components(links)
     users = lookup(anchors, labels, "node", "inner").select("user_id", "label")
     members = stack_sides(users, labels.withColumnRenamed("node", "item_id"))
     is_user = F.col("side") == "user"

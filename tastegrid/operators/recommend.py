@@ -126,7 +126,7 @@ def _request_directions(
 
 def _rated_terms(history: DataFrame, item_factors: DataFrame, width: int) -> DataFrame:
     """Per rated pair: the sum of ``rating * x`` as ``features``."""
-    totals = history.groupBy(*PAIR).agg(F.sum("rating").alias("total"))
+    totals = cut_lineage(history.groupBy(*PAIR).agg(F.sum("rating").alias("total")))
     return lookup(totals, item_factors, "item_id", "inner", vector_bytes(width)).select(
         F.col("user_id").alias("owner"),
         F.col("item_id").alias("because_item_id"),

@@ -1,11 +1,12 @@
 """Fits that decide for themselves when to stop. ``params.iterations`` is their upper limit."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tastegrid.model import AlsParams, Model
-from tastegrid.operators.als import Trial, detach, open_matrix
+from tastegrid.operators.als import Fit, RatingMatrix, Trial, detach, open_matrix
 from tastegrid.operators.splits import TEST, TRAIN, VALIDATION, split_number
 from tastegrid.sources.storage import small_table
 
@@ -17,6 +18,12 @@ class Stopped(NamedTuple):
     curve: DataFrame
 
 
+def _model_at(matrix: RatingMatrix, fit: Fit) -> Model:
+    """A fit's model, with parameters that would reproduce it."""
+    params = replace(fit.trial.params, iterations=fit.iteration)
+    return detach(replace(matrix.model(fit), params=params))
+
+
 def fit_until_converged(ratings: DataFrame, params: AlsParams, ratio: float = 0.98) -> Stopped:
     """Stop after the first iteration whose loss exceeds ``ratio`` times the previous one.
 
@@ -35,7 +42,7 @@ def fit_until_converged(ratings: DataFrame, params: AlsParams, ratio: float = 0.
             if previous is not None and loss > ratio * previous:
                 break
             previous = loss
-        model = detach(matrix.model(fit))
+        model = _model_at(matrix, fit)
     schema = "iteration int, mse double, loss double"
     return Stopped(model, small_table(ratings.sparkSession, curve, schema))
 
@@ -58,7 +65,7 @@ def fit_with_early_stopping(ratings: DataFrame, params: AlsParams) -> Stopped:
                 break
             if mse is not None or fit.iteration == 1:
                 best, lowest = fit, mse
-        model = detach(matrix.model(best))
+        model = _model_at(matrix, best)
     rows = [(*point, point[0] == best.iteration) for point in curve]
     schema = "iteration int, train_mse double, validation_mse double, best boolean"
     return Stopped(model, small_table(ratings.sparkSession, rows, schema))

@@ -102,7 +102,7 @@ def select_best(ratings: DataFrame, grid: Sequence[AlsParams]) -> Selection:
 
 def fit_with_offsets(
     ratings: DataFrame,
-    regs: Sequence[float] = (6.0, 12.0, 24.0),
+    regs: Sequence[float] = (8.0, 12.0, 18.0),
     base: AlsParams = AlsParams(rank=8, offset_reg=3.0),
 ) -> Model:
     """Fit tastes and offsets around the train split's mean. Validation picks among ``regs``."""

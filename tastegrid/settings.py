@@ -1,9 +1,16 @@
 """Size limits that decide how work is distributed, read from the Spark session."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 GROUP_ROWS = "spark.tastegrid.groupRows"
+PARTITIONS = "spark.sql.shuffle.partitions"
+
+_configuring = threading.RLock()
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -16,7 +23,35 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "250000"))
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that keeps the whole cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def task_count(spark: SparkSession, rows: int | None = None) -> int:
+    """The number of tasks that keeps the whole cluster busy.
+
+    Given the number of ``rows``, there are only more tasks than cores if each gets a fair lot.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(PARTITIONS, None) is None:
+        return cores
+    partitions = int(spark.conf.get(PARTITIONS))
+    return max(cores, partitions if rows is None else min(partitions, rows // group_rows(spark)))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block, one thread at a time."""
+    with _configuring:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, str(value))
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastegrid.settings import PARTITIONS, configured, task_count
 from tastegrid.sources.storage import Folder, new_folder
 from tastegrid.sources.text import restore_files
 
@@ -27,13 +28,15 @@ class Replay:
     """
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
-        self._spark, self._deliveries = spark, deliveries
+        self._spark, self._deliveries, self._rows = spark, deliveries, 0
         self._folders: list[tuple[Folder, Folder]] = []
 
     def table(self, rows: DataFrame, time: str) -> DataFrame:
         """A stream of the rows, delivered in equal periods of their column ``time``."""
         seconds = F.unix_seconds(time)
-        first, last = rows.agg(F.min(seconds), F.max(seconds)).fillna(0).first()
+        extent = rows.agg(F.min(seconds), F.max(seconds), F.count("*"))
+        first, last, count = extent.fillna(0).first()
+        self._rows += count
         period = F.floor((seconds - first) * self._deliveries / (last - first + 1))
         waiting, landing = self._add_folders()
         delivery = F.coalesce(period, F.lit(0))
@@ -49,11 +52,15 @@ class Replay:
 
     def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
         """Land each delivery, then let the queries that ``start`` returns run to their end."""
+        # Spark never merges the partitions of state, so their number must suit the input.
+        partitions = {PARTITIONS: task_count(self._spark, self._rows)}
         for number in range(self._deliveries):
             for waiting, landing in self._folders:
                 if f"delivery={number}" in waiting.names():
                     landing.move_in(f"{waiting.path}/delivery={number}", f"{number:04d}")
-            await_all(start())
+            with configured(self._spark, partitions):
+                queries = start()
+            await_all(queries)
 
     def _add_folders(self) -> tuple[str, str]:
         root = new_folder(self._spark, "replay")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.operators.skew import lookup, top_per_group
+from tastegrid.settings import configured
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.versions import ROWS, Versions
 
@@ -109,12 +110,7 @@ def _start(
 ) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     # A query copies the session's settings when it starts, so they can be taken back afterwards.
-    defaults = () if spark.conf.get(_PROVIDER, None) else _STATE_DEFAULTS
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    defaults = {} if spark.conf.get(_PROVIDER, None) else _STATE_DEFAULTS
+    settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    with configured(spark, settings):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

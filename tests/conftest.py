@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS
+from tastegrid.settings import configured
 from tests.support.data import Data, write_empty_tables, write_odd_tables
-from tests.support.session import configured
+from tests.support.session import LARGE
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -58,9 +58,8 @@ def empty(tmp_path_factory) -> Data:
 
 @pytest.fixture
 def large(spark):
-    """Treat every table as too large to broadcast, and 48 rows as too many for one task."""
-    limits = {BROADCAST_BYTES: 0, GROUP_ROWS: 48, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, limits):
+    """Make small tables take the code paths of large ones."""
+    with configured(spark, LARGE):
         yield
 
 

@@ -69,7 +69,7 @@ class Data:
             self._database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def query(self, sql: str) -> pa.Table:
-        return self._database.sql(sql).to_arrow_table()
+        return self._database.cursor().sql(sql).to_arrow_table()
 
     def rows(self, name: str) -> list[dict]:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()

@@ -1,29 +1,13 @@
 """Helpers around the Spark session."""
 
-import contextlib
-import io
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.tables import SCHEMAS
 
-
-@contextlib.contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]):
-    """Apply session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+# Settings under which every table is too large to broadcast, and 48 rows are too many for a task.
+LARGE = {BROADCAST_BYTES: 0, GROUP_ROWS: 48, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
@@ -33,6 +17,4 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()

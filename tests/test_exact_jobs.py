@@ -1,5 +1,7 @@
 """Every job with a fixed result, against its SQL or its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tastegrid.plans import (
@@ -14,7 +16,7 @@ from tastegrid.plans import (
 )
 from tests.support import brute
 from tests.support.compare import assert_same_rows
-from tests.support.session import plan_of
+from tests.support.session import LARGE, plan_of
 
 SQL = {
     archive.validate_rating_files: archive.FILE_REPORT_SQL,
@@ -118,11 +120,12 @@ FULL_FITS = [
     steps.fit_als,
     steps.best_params,
 ]
-
-
-def each(jobs, without=()):
-    chosen = [job for job in jobs if job not in without]
-    return pytest.mark.parametrize("job", chosen, ids=lambda job: job.__name__)
+CASES = [
+    *((job, "supplied") for job in JOBS),
+    *((job, "odd") for job in JOBS),
+    *((job, "odd_without_broadcasts") for job in JOBS if job not in FULL_FITS),
+    *((job, "empty") for job in JOBS if job not in NEED_RATINGS),
+]
 
 
 def check(spark, job, data):
@@ -137,27 +140,30 @@ def check(spark, job, data):
     assert_same_rows(result, expected)
 
 
-@each(JOBS)
-def test_on_supplied_tables(spark, supplied, job):
-    check(spark, job, supplied)
-
-
-@each(JOBS)
-def test_on_odd_rows(spark, odd, job):
-    check(spark, job, odd)
+@pytest.fixture(scope="module")
+def checks(request, spark, supplied, odd, empty):
+    """The selected cases, run several at a time since jobs on small tables mostly wait."""
+    folders = {"supplied": supplied, "odd": odd, "odd_without_broadcasts": odd, "empty": empty}
 
+    def run(job, tables):
+        session = spark.newSession()
+        for name, value in LARGE.items() if tables == "odd_without_broadcasts" else ():
+            session.conf.set(name, value)
+        check(session, job, folders[tables])
 
-@each(JOBS, without=FULL_FITS)
-def test_on_odd_rows_without_broadcasts(spark, odd, large, job):
-    check(spark, job, odd)
+    selected = (item for item in request.session.items if "checks" in item.fixturenames)
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@each(JOBS, without=NEED_RATINGS)
-def test_without_usable_rows(spark, empty, job):
-    check(spark, job, empty)
+@pytest.mark.parametrize(("job", "tables"), CASES)
+def test_result(checks, job, tables):
+    checks[job, tables].result()
 
 
-@each(NEED_RATINGS)
+@pytest.mark.parametrize("job", NEED_RATINGS)
 def test_refuses_to_fit_nothing(spark, empty, job):
     with pytest.raises(ValueError, match="no ratings"):
         job(spark, empty.folder)

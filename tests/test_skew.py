@@ -10,13 +10,13 @@ from tastegrid.operators.corating import similar_items_by_ratings
 from tastegrid.operators.graph import connected_components, dense_core
 from tastegrid.operators.skew import HotKeys, fits_broadcast, lookup, number_rows, repeat_rows
 from tastegrid.plans.serving import CORATED_ITEMS_SQL
-from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS
+from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, configured
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.tables import Tables
 from tests.support import brute
 from tests.support.compare import assert_same_rows
 from tests.support.data import write_tables
-from tests.support.session import configured, plan_of, table
+from tests.support.session import plan_of, table
 
 
 @pytest.fixture

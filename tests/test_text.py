@@ -9,12 +9,13 @@ from tastegrid.functions.lines import HEADER
 from tastegrid.operators.parsing import bad_lines, parse_ratings
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.plans import files
+from tastegrid.settings import configured
 from tastegrid.sources import text
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.versions import read_published
 from tests.support.compare import assert_same_rows
 from tests.support.data import BAD_LINES, LARGEST, ODD_RATING_LINES
-from tests.support.session import configured, table
+from tests.support.session import table
 
 
 def lines_of(spark, lines):
