@@ -1,5 +1,6 @@
 """The greatest dot products between two bounded blocks of vectors, for use inside a task."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ _FEW_PAIRS = 4096
 _HELD_PAIRS = 1 << 20
 # In an approximate search, one query in this many is also searched exactly.
 _PILOT_STEP = 32
+# Far more than the rounding error of a dot product of numbers up to 1.
+_SLACK = 1e-10
 
 
 class Matches(NamedTuple):
@@ -69,34 +72,46 @@ def _settle(queries, candidates, query, candidate, k, decimals) -> Matches:
 class _BoundedScan:
     """Visits candidates from the outside in, and stops when none that is left can reach a list.
 
-    With c the mean candidate, ``q.v <= q.c + |q| |v - c|`` (Teflioudi et al., 2015). The lengths
-    are taken in coordinates where the queries are spread evenly, which makes the bound far tighter.
+    With c the mean candidate, ``q.v <= q.c + |q| |v - c|``, or ``base + reach * radius`` (compare
+    Teflioudi et al., 2015). The lengths are taken in coordinates where the queries are spread
+    evenly, which makes the bound far tighter. The scan only picks pairs, with ``slack`` for
+    rounding errors, and leaves their order to :func:`_settle`.
     """
 
     def __init__(self, queries, candidates, k, banned, decimals):
-        self.queries, self.candidates, self.k, self.decimals = queries, candidates, k, decimals
+        self.k = k
+        self.settle = partial(_settle, queries, candidates, k=k, decimals=decimals)
+        # Scaling changes no ranking, and keeps squares from overflowing or vanishing.
+        query_scale = np.abs(queries).max(axis=1)
+        self.is_zero = query_scale == 0
+        query_scale[self.is_zero] = 1
+        candidate_scale = np.abs(candidates).max() or 1
+        self.queries, candidates = queries / query_scale[:, None], candidates / candidate_scale
+        tie_width = 0 if decimals is None else 10.0**-decimals
+        self.slack = _SLACK + tie_width / query_scale / candidate_scale
+
         centre = candidates.mean(axis=0)
-        spread, axes = np.linalg.eigh(queries.T @ queries)
-        stretch = np.sqrt(np.maximum(spread, 1e-6 * spread[-1] or 1.0))
+        spread, axes = np.linalg.eigh(self.queries.T @ self.queries)
+        stretch = np.sqrt(np.maximum(spread, 1e-6 * len(queries)))
         radius = np.linalg.norm((candidates - centre) @ (axes * stretch), axis=1)
+        self.base = self.queries @ centre
+        self.reach = np.linalg.norm(self.queries @ (axes / stretch), axis=1)
+
         self.order = np.argsort(-radius, kind="stable")
         self.position = np.argsort(self.order)
         self.radius, self.visited = radius[self.order], candidates[self.order]
-        self.base = queries @ centre
-        self.reach = np.linalg.norm(queries @ (axes / stretch), axis=1)
-        self.slack = 1e-11 * np.abs(queries).sum(axis=1) * np.abs(candidates).max()
-        self.slack += 0 if decimals is None else 10.0**-decimals
         self.banned_query, self.banned_position = banned[0], self.position[banned[1]]
         # Of many equal candidates, only the first few can be on a list.
         self.copies_needed = k + np.bincount(banned[0], minlength=len(queries))
-        in_order = np.cumsum(np.diff(self.order, prepend=0) < 0)
-        self.copy_number = count_within(runs(in_order, *self.visited.T)[1])
+        ascending_stretch = np.cumsum(np.diff(self.order, prepend=0) < 0)
+        self.copy_number = count_within(runs(ascending_stretch, *self.visited.T)[1])
 
     def tighten(self, pilot: Matches, recall: float) -> None:
         """Shrink the bound as far as would still have found ``recall`` of the pilot's matches."""
-        last = np.full(len(self.queries), np.inf)
-        np.minimum.at(last, pilot.query, pilot.score)
-        room = self.reach[pilot.query] * self.radius[self.position[pilot.candidate]]
+        position, last = self.position[pilot.candidate], np.full(len(self.queries), np.inf)
+        scores = np.einsum("nk,nk->n", self.queries[pilot.query], self.visited[position])
+        np.minimum.at(last, pilot.query, scores)
+        room = self.reach[pilot.query] * self.radius[position]
         needed = (last - self.base)[pilot.query][room > 0] / room[room > 0]
         if len(needed):
             self.reach = self.reach * np.clip(np.quantile(needed, recall), 0, 1)
@@ -105,6 +120,8 @@ class _BoundedScan:
         """The matches of the given ascending query rows."""
         own = slice(*np.searchsorted(self.banned_query, [rows[0], rows[-1] + 1]))
         banned = self.banned_query[own], self.banned_position[own]
+        slack, copies_needed = self.slack[rows], self.copies_needed[rows]
+        # Per row, the k greatest scores so far and the least score that can still matter.
         best = np.full((len(rows), self.k), -np.inf)
         floor = np.full(len(rows), -np.finfo(float).max)
         active, held, start = np.arange(len(rows)), [], 0
@@ -112,41 +129,41 @@ class _BoundedScan:
             stop = start + max(8 * self.k, min(start, _CHUNK))
             scores = self._scores(rows[active], start, stop, banned)
             if start == 0 and scores.shape[1] > self.k:
-                kth = np.partition(scores, -self.k)[:, -self.k]
-                floor = np.maximum(floor, kth - self.slack[rows])
+                floor = np.maximum(floor, np.partition(scores, -self.k)[:, -self.k] - slack)
+
             at, column = np.divmod(np.flatnonzero(scores >= floor[active, None]), scores.shape[1])
-            needed = self.copy_number[start + column] < self.copies_needed[rows[active]][at]
+            needed = self.copy_number[start + column] < copies_needed[active[at]]
             at, column = at[needed], column[needed]
             held.append((active[at], self.order[start + column], scores[at, column]))
-            best[active] = _keep_greatest(best[active], at, held[-1][2])
-            floor = np.maximum(floor, best[:, 0] - self.slack[rows])
+            best[active] = _keep_greatest(best[active], at, scores[at, column])
+            floor = np.maximum(floor, best[:, 0] - slack)
             if sum(len(hits[0]) for hits in held) > _HELD_PAIRS:
-                found = self._settle(rows, held, floor)
+                found = self._settle_held(rows, held, floor)
                 unbeaten = np.full(len(found.query), np.inf)
                 held = [(np.searchsorted(rows, found.query), found.candidate, unbeaten)]
+
             if stop >= len(self.order):
                 break
             ceiling = self.base[rows] + self.reach[rows] * self.radius[stop]
             active, start = np.flatnonzero(ceiling >= floor), stop
-        return self._settle(rows, held, floor)
+        return self._settle_held(rows, held, floor)
 
     def _scores(self, rows, start, stop, banned) -> np.ndarray:
         """A block of scores in which banned pairs are minus infinity."""
-        queries = self.queries[rows]
-        scores = queries @ self.visited[start:stop].T
+        scores = self.queries[rows] @ self.visited[start:stop].T
         # An all-zero query ties on every candidate, so the candidates' own order ranks them.
-        scores[~queries.any(axis=1)] = -self.order[start:stop]
+        scores[self.is_zero[rows]] = -self.order[start:stop]
         inside = (banned[1] >= start) & (banned[1] < stop)
         query, column = banned[0][inside], banned[1][inside] - start
         at = np.minimum(np.searchsorted(rows, query), len(rows) - 1)
-        scores[at[rows[at] == query], column[rows[at] == query]] = -np.inf
+        present = rows[at] == query
+        scores[at[present], column[present]] = -np.inf
         return scores
 
-    def _settle(self, rows, held, floor) -> Matches:
+    def _settle_held(self, rows, held, floor) -> Matches:
         at, candidate, score = map(np.concatenate, zip(*held))
         alive = score >= floor[at]
-        pairs = rows[at[alive]], candidate[alive]
-        return _settle(self.queries, self.candidates, *pairs, self.k, self.decimals)
+        return self.settle(rows[at[alive]], candidate[alive])
 
 
 def _keep_greatest(best: np.ndarray, row: np.ndarray, score: np.ndarray) -> np.ndarray:

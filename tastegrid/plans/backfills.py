@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.plans.common import CLEANED_TABLES_SQL, PARSED_LINES_SQL
+from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL, PARSED_LINES_SQL
 from tastegrid.sources.storage import new_folder
 from tastegrid.sources.tables import Tables
 from tastegrid.streaming import ingest, learning, monitoring
@@ -74,7 +74,7 @@ def stream_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_ERROR_SQL = f"""{CLEANED_TABLES_SQL},
 errors AS (
-    SELECT ts - (ts % 3600 + 3600) % 3600 AS hour_start, rating - list_dot_product(u, v) AS error
+    SELECT ts - (ts % 3600 + 3600) % 3600 AS hour_start, rating - {DOT_SQL} AS error
     FROM events LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 )
 SELECT hour_start, count(*) AS n_ratings, count(error) AS n_scored, avg(error) AS mean_error,
@@ -113,7 +113,7 @@ def stream_join_actual_predicted(spark: SparkSession, data_dir: str) -> DataFram
 
 
 MATCHED_REQUESTS_SQL = f"""{CLEANED_TABLES_SQL}
-SELECT request_id, event_id, user_id, item_id, rating, list_dot_product(u, v) AS prediction
+SELECT request_id, event_id, user_id, item_id, rating, {DOT_SQL} AS prediction
 FROM score_requests JOIN events USING (user_id, item_id)
     LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 WHERE epoch_us(arrived_at) - epoch_us(asked_at) BETWEEN 0 AND 24 * 3600 * 1e6

@@ -11,26 +11,29 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or new_folder(spark, "output")
 
 
+# The dot product of a user's vector u and an item's vector v.
+DOT_SQL = "(" + " + ".join(f"u[{j}] * v[{j}]" for j in range(1, 11)) + ")"
+
 # Valid ratings and events, usable vectors, and the ratings with the stored model's prediction.
-CLEANED_TABLES_SQL = """
+CLEANED_TABLES_SQL = f"""
 WITH kept AS (
     SELECT * FROM ratings
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND isfinite(rating)
 ), events AS (
     SELECT DISTINCT * FROM rating_feed
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND isfinite(rating)
-), users AS MATERIALIZED (
+), users AS (
     SELECT user_id, features AS u FROM user_factors
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
-), items AS MATERIALIZED (
+), items AS (
     SELECT item_id, features AS v FROM item_factors
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
-), newest_updates AS MATERIALIZED (
+), newest_updates AS (
     SELECT * FROM user_factor_updates
     WHERE len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY run_no DESC) = 1
 ), scored AS (
-    SELECT kept.*, list_dot_product(u, v) AS prediction, rating - prediction AS error
+    SELECT kept.*, {DOT_SQL} AS prediction, rating - prediction AS error
     FROM kept LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 ), labelled AS (
     SELECT *, (ts % 10)::INT AS bucket,

@@ -8,7 +8,7 @@ from tastegrid.operators.factors import newest_updates
 from tastegrid.operators.recommend import recommend_items
 from tastegrid.operators.scoring import predict
 from tastegrid.operators.splits import split_ratings
-from tastegrid.plans.common import CLEANED_TABLES_SQL
+from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL
 from tastegrid.sources.tables import STORED_RANK, Tables
 
 
@@ -32,7 +32,7 @@ def stored_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
 MODEL_ERROR_SQL = f"""{CLEANED_TABLES_SQL},
 errors AS (
     SELECT 'ratings' AS source, rating, error FROM scored
-    UNION ALL SELECT 'rating_feed', rating, rating - list_dot_product(u, v)
+    UNION ALL SELECT 'rating_feed', rating, rating - {DOT_SQL}
     FROM events LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 )
 SELECT source, count(rating) AS n_ratings, count(error) AS n_scored, avg(error * error) AS mse,

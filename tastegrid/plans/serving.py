@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.model import PAIR
 from tastegrid.operators import corating, recommend, scoring, segments, similarity
 from tastegrid.operators.als import fit_als
-from tastegrid.plans.common import CLEANED_TABLES_SQL, output_folder
+from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL, output_folder
 from tastegrid.sources.storage import cut_lineage
 from tastegrid.sources.tables import STORED_RANK, Tables
 from tastegrid.sources.versions import publish
@@ -18,7 +18,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUEST_PREDICTIONS_SQL = f"""{CLEANED_TABLES_SQL}
-SELECT request_id, user_id, item_id, list_dot_product(u, v) AS prediction
+SELECT request_id, user_id, item_id, {DOT_SQL} AS prediction
 FROM score_requests LEFT JOIN users USING (user_id) LEFT JOIN items USING (item_id)
 """
 
@@ -30,7 +30,7 @@ def score_all_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CATALOGUE_SCORES_SQL = f"""{CLEANED_TABLES_SQL}
-SELECT user_id, item_id, list_dot_product(u, v) AS prediction
+SELECT user_id, item_id, {DOT_SQL} AS prediction
 FROM users, items WHERE user_id IN (SELECT user_id FROM target_users)
 """
 

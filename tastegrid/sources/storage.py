@@ -67,6 +67,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(root))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this name."""
+        return self._system.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))
@@ -87,8 +91,7 @@ class Folder:
 
     def move_in(self, source: str, name: str) -> None:
         """Rename ``source`` to a name in this folder that is not taken yet."""
-        target = self._child(name)
-        if self._system.exists(target):
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name} already exists")
-        if not self._system.rename(self._to_path(source), target):
+        if not self._system.rename(self._to_path(source), self._child(name)):
             raise OSError(f"could not rename {source} to {self.path}/{name}")

@@ -23,6 +23,10 @@ from tastegrid.sources.storage import Folder
 ROWS = "rows"
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:08d}.json"
+
+
 @dataclass(frozen=True)
 class Version:
     """One complete write: tables that belong together, and notes about them."""
@@ -45,18 +49,24 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._manifests = Folder(spark, f"{path}/manifests")
+        self._seen = 0
 
     def last_number(self) -> int:
         """The number of the newest complete version, or 0."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
+        # A stream asks in every batch, so the folder is listed only until a version is known.
+        if not self._seen:
+            names = (name for name in self._manifests.names() if name.endswith(".json"))
+            self._seen = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._manifests.has(_manifest_name(self._seen + 1)):
+            self._seen += 1
+        return self._seen
 
     def get(self, number: int | None = None) -> Version:
         """A complete version, by default the newest."""
         number = self.last_number() if number is None else number
         if number == 0:
             raise FileNotFoundError(f"{self.path} holds no complete version")
-        return self._version(number, json.loads(self._manifests.read_text(f"{number:08d}.json")))
+        return self._version(number, json.loads(self._manifests.read_text(_manifest_name(number))))
 
     def add(
         self,
@@ -71,7 +81,7 @@ class Versions:
             table.write.parquet(f"{self.path}/{folder}/{name}", partitionBy=list(partition_by))
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         manifest = {"folder": folder, "schemas": schemas, "notes": dict(notes or {})}
-        self._manifests.write_text(f"{number:08d}.json", json.dumps(manifest))
+        self._manifests.write_text(_manifest_name(number), json.dumps(manifest))
         return self._version(number, manifest)
 
     def _version(self, number: int, manifest: Mapping[str, Any]) -> Version:

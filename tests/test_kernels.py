@@ -96,7 +96,7 @@ def sorted_matches(queries, candidates, k, allowed, decimals):
     st.integers(1, 10),
     st.sampled_from([1, 3, 10, 100]),
     st.sampled_from([0.0, 0.05, 0.99]),
-    st.sampled_from(["spread", "shifted", "copies", "grid"]),
+    st.sampled_from(["spread", "shifted", "copies", "grid", "extreme"]),
     st.sampled_from([None, 1]),
 )
 def test_best_matches_equal_a_full_sort(seed, sizes, width, k, ban_share, kind, decimals):
@@ -109,6 +109,9 @@ def test_best_matches_equal_a_full_sort(seed, sizes, width, k, ban_share, kind,
         candidates[::3] = 50 * queries[-1]
     elif kind == "grid":
         queries, candidates = queries.round(), candidates.round()
+    elif kind == "extreme":
+        queries *= 10.0 ** random.integers(-200, 200, size=(len(queries), 1))
+        candidates[0] *= 1e90
     queries[1::7] = 0
     allowed = random.random(sizes) >= ban_share
     found = best_matches(queries, candidates, k, (~allowed).nonzero(), decimals)
@@ -116,6 +119,18 @@ def test_best_matches_equal_a_full_sort(seed, sizes, width, k, ban_share, kind,
     assert list(zip(found.query, found.candidate, found.place)) == list(expected)
 
 
+@pytest.mark.parametrize("width", [2, 10, 40])
+@pytest.mark.parametrize("length_spread", [0.0, 0.3])
+def test_an_approximate_search_reaches_its_recall(width, length_spread):
+    random = np.random.default_rng(width)
+    queries, candidates = random.normal(size=(2, 3000, width))
+    lengths = random.lognormal(sigma=length_spread, size=(3000, 1))
+    candidates *= lengths / np.linalg.norm(candidates, axis=1, keepdims=True)
+    exact = best_matches(queries, candidates, 10).score.reshape(-1, 10)
+    found = best_matches(queries, candidates, 10, recall=0.95).score.reshape(-1, 10)
+    assert np.mean(found >= exact[:, -1:]) >= 0.95
+
+
 def test_floods_of_near_ties_are_settled_along_the_way(monkeypatch):
     monkeypatch.setattr(ranking, "_HELD_PAIRS", 500)
     random = np.random.default_rng(0)
