@@ -1,4 +1,4 @@
-"""The text forms of ratings and predictions, as column expressions."""
+"""The text forms of ratings and predictions, as column expressions. ``line`` is a column name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,51 +15,51 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _PLAIN_RATING = r"\A[0-9]{1,18},[0-9]{1,18},[0-9]\.[0-9],[0-9]{1,18}\z"
 
 
-def _fields(line: Column) -> list[Column]:
-    parts = F.split(line, ",", 5)
-    return [F.trim(F.get(parts, position)) for position in range(4)]
+def _fields(line: str) -> list[str]:
+    return [f"trim(get(split({line}, ',', 5), {position}))" for position in range(4)]
 
 
-def _is_integer(field: Column) -> Column:
-    return field.rlike(_INTEGER) & field.try_cast("long").isNotNull()
+def _is_integer(field: str) -> str:
+    return f"({field} RLIKE r'{_INTEGER}' AND try_cast({field} AS long) IS NOT NULL)"
 
 
-def _is_finite_decimal(field: Column) -> Column:
-    return field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf"))
+def _is_finite_decimal(field: str) -> str:
+    return f"({field} RLIKE r'{_DECIMAL}' AND abs(try_cast({field} AS double)) < double('Inf'))"
 
 
-def rejection(line: Column) -> Column:
+def _typed_fields(line: str, **types: str) -> list[Column]:
+    named = zip(_fields(line), types.items(), strict=True)
+    return [F.expr(f"try_cast({field} AS {kind}) AS {name}") for field, (name, kind) in named]
+
+
+def rejection(line: str) -> Column:
     """The first reason why a line is not a rating, or null if it is one."""
     user, item, rating, ts = _fields(line)
-    return (
-        F.when(F.trim(line) == "", "blank")
-        .when(ts.isNull(), "too_few_fields")
-        .when(~_is_integer(user), "bad_user")
-        .when(~_is_integer(item), "bad_item")
-        .when(~_is_finite_decimal(rating), "bad_rating")
-        .when(~_is_integer(ts), "bad_ts")
+    return F.expr(
+        f"""CASE
+            WHEN trim({line}) = '' THEN 'blank'
+            WHEN {ts} IS NULL THEN 'too_few_fields'
+            WHEN NOT {_is_integer(user)} THEN 'bad_user'
+            WHEN NOT {_is_integer(item)} THEN 'bad_item'
+            WHEN NOT {_is_finite_decimal(rating)} THEN 'bad_rating'
+            WHEN NOT {_is_integer(ts)} THEN 'bad_ts'
+        END"""
     )
 
 
-def is_rating(line: Column) -> Column:
+def is_rating(line: str) -> Column:
     """Whether the first four fields are integer, integer, finite decimal and integer."""
-    return line.rlike(_PLAIN_RATING) | rejection(line).isNull()
+    return F.col(line).rlike(_PLAIN_RATING) | rejection(line).isNull()
 
 
-def is_bad(line: Column) -> Column:
+def is_bad(line: str) -> Column:
     """Whether a line is neither a rating nor the exact header."""
-    return (line != HEADER) & ~is_rating(line)
+    return (F.col(line) != HEADER) & ~is_rating(line)
 
 
-def rating_fields(line: Column) -> list[Column]:
+def rating_fields(line: str) -> list[Column]:
     """The four typed columns of a line for which :func:`is_rating` holds."""
-    user, item, rating, ts = _fields(line)
-    return [
-        user.try_cast("long").alias("user_id"),
-        item.try_cast("long").alias("item_id"),
-        rating.try_cast("double").alias("rating"),
-        ts.try_cast("long").alias("ts"),
-    ]
+    return _typed_fields(line, user_id="long", item_id="long", rating="double", ts="long")
 
 
 def rating_line() -> Column:
@@ -72,12 +72,7 @@ def prediction_line() -> Column:
     return F.format_string(PREDICTION_FORMAT, "user_id", "item_id", "rating", "prediction")
 
 
-def prediction_fields(line: Column) -> list[Column]:
+def prediction_fields(line: str) -> list[Column]:
     """The four typed columns of a line made by :func:`prediction_line`."""
-    user, item, rating, prediction = _fields(F.replace(F.replace(line, F.lit("(")), F.lit(")")))
-    return [
-        user.cast("long").alias("user_id"),
-        item.cast("long").alias("item_id"),
-        rating.cast("double").alias("rating"),
-        prediction.cast("double").alias("prediction"),
-    ]
+    bare = f"replace(replace({line}, '('), ')')"
+    return _typed_fields(bare, user_id="long", item_id="long", rating="double", prediction="double")

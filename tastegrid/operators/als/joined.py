@@ -25,8 +25,9 @@ from tastegrid.operators.als.matrix import (
     rating_cells,
     start_vectors,
 )
+from tastegrid.operators.equations import gram_sum, sum_equations
 from tastegrid.operators.factors import init_factors
-from tastegrid.operators.least_squares import equation_sums, gram_sum, ridge_for, solve, sum_salted
+from tastegrid.operators.least_squares import ridge_for, solve
 from tastegrid.operators.skew import HotKeys
 from tastegrid.settings import task_count
 from tastegrid.sources.storage import cut_lineage
@@ -66,8 +67,8 @@ class JoinedMatrix(RatingMatrix):
         terms = self._join(self._learned(trial, other), other, fixed, "features", "inner").select(
             *hot.columns, "n", "features", weight.alias("weight"), target.alias("target")
         )
-        sums = equation_sums(params.width, "n", "weight", "target")
-        equations = sum_salted(terms.repartition(*hot.columns), hot, sums, params.width)
+        clustered = terms.repartition(*hot.columns)
+        equations = sum_equations(clustered, id_column(side), params.width, hot)
         shared = 0.0
         if params.implicit:
             shared = np.array(fixed.agg(gram_sum(params.width)).first().gram, dtype=float)

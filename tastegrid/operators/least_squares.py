@@ -1,22 +1,18 @@
-"""One half-step of alternating least squares: join, sum the normal equations, solve.
+"""One half-step of alternating least squares: sum one side's normal equations and solve them.
 
-The sums are ordinary Spark aggregates, so no id's ratings are ever gathered in one place. Only one
-row per id goes to Python, where whole Arrow batches are solved at once.
+Only one row per id goes to the solver, which takes whole Arrow batches at once.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import Batches, to_lists, to_matrix
 from tastegrid.functions.ridge import Ridge, explained, triangle
-from tastegrid.functions.vectors import componentwise, vector_bytes
-from tastegrid.model import AlsParams, id_column, other_side
-from tastegrid.operators.factors import checked_factors
-from tastegrid.operators.skew import HotKeys, fits_broadcast, lookup
+from tastegrid.model import AlsParams, id_column
+from tastegrid.operators.equations import normal_equations
+from tastegrid.operators.skew import lookup
 from tastegrid.sources.storage import cut_lineage
 
 
@@ -29,54 +25,6 @@ def ridge_for(params: AlsParams, side: str) -> Ridge:
     return Ridge(penalty, params.weighted_reg, params.nonnegative, pinned)
 
 
-def gram_sum(width: int, weight: str | None = None) -> Column:
-    """Aggregate the lower triangle of the outer products of ``features``, row by row."""
-    factor = f"{weight} * " if weight else ""
-    sums = (f"sum({factor}features[{a}] * features[{b}])" for a, b in zip(*np.tril_indices(width)))
-    return F.expr(f"array({', '.join(sums)})").alias("gram")
-
-
-def equation_sums(
-    width: int, n: str = "1L", weight: str | None = None, target: str = "rating"
-) -> list[Column]:
-    """The aggregates ``n``, ``gram`` and ``rhs`` over rows that hold the fixed ``features``."""
-    rhs = componentwise(f"sum({target} * features[{{j}}])", width)
-    return [F.expr(f"sum({n})").alias("n"), gram_sum(width, weight), rhs.alias("rhs")]
-
-
-def sum_salted(rows: DataFrame, hot: HotKeys, sums: Sequence[Column], width: int) -> DataFrame:
-    """Sum equations per key from salted rows, shuffling the rows instead of partial sums.
-
-    A partial sum is some twenty times larger than a rating. Where an id has only a rating or two
-    per input partition, combining before the shuffle would inflate the data.
-    """
-    pieces = rows.groupBy(*hot.columns).agg(*sums)
-    if not hot.hashes:
-        return pieces
-    return pieces.groupBy(*hot.keys).agg(
-        F.sum("n").alias("n"),
-        componentwise("sum(gram[{j}])", triangle(width)).alias("gram"),
-        componentwise("sum(rhs[{j}])", width).alias("rhs"),
-    )
-
-
-def normal_equations(ratings: DataFrame, fixed: DataFrame, side: str, width: int) -> DataFrame:
-    """Each id's least-squares sums against the other side's vectors: ``(id, n, gram, rhs)``.
-
-    With x the fixed vector of a rating, ``gram`` is the lower triangle of the sum of ``x x'`` and
-    ``rhs`` the sum of ``rating * x``. No penalty is added. Ratings without x are left out.
-    """
-    key, fixed_key = id_column(side), id_column(other_side(side))
-    ratings = ratings.select(key, fixed_key, "rating")
-    fixed = checked_factors(fixed.select(fixed_key, "features"), width)
-    if side == "user" and not ratings.isStreaming and fits_broadcast(fixed, vector_bytes(width)):
-        hot = HotKeys.find(ratings, key)
-        joined = hot.split(ratings).repartition(*hot.columns).join(F.broadcast(fixed), fixed_key)
-        return sum_salted(joined, hot, equation_sums(width), width)
-    joined = lookup(ratings, fixed, fixed_key, "inner", vector_bytes(width))
-    return joined.groupBy(key).agg(*equation_sums(width))
-
-
 def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float = 0.0) -> DataFrame:
     """Replace ``gram`` and ``rhs`` by their solution, ``features``.
 

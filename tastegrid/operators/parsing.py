@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.lines import HEADER, is_bad, is_rating, rating_fields, rejection
 
+_LINE = "raw_line"
+
 
 def count_lines(lines: DataFrame) -> DataFrame:
     """One row with ``n_lines``, headers and bad lines included."""
@@ -17,7 +19,7 @@ def drop_header(lines: DataFrame, header: str = HEADER) -> DataFrame:
     Files that were joined end to end repeat their header and exported ones have none, so skipping
     each file's first line would be wrong.
     """
-    return lines.where(F.col("raw_line") != header)
+    return lines.where(F.col(_LINE) != header)
 
 
 def parse_ratings(lines: DataFrame, strict: bool = True) -> DataFrame:
@@ -26,29 +28,26 @@ def parse_ratings(lines: DataFrame, strict: bool = True) -> DataFrame:
     Headers give no row. Any other line that is not a rating fails the job with a message that
     quotes it or, unless ``strict``, is skipped.
     """
-    line = F.col("raw_line")
-    wanted = is_rating(line)
+    wanted = is_rating(_LINE)
     if strict:
         # As part of the filter, the check still runs when no parsed column is used.
-        message = F.format_string("not a rating (%s): '%s'", rejection(line), line)
+        message = F.format_string("not a rating (%s): '%s'", rejection(_LINE), _LINE)
         wanted = F.assert_true(wanted, message).isNull()
-    others = [name for name in lines.columns if name != "raw_line"]
-    return drop_header(lines).where(wanted).select(*others, *rating_fields(line))
+    others = [name for name in lines.columns if name != _LINE]
+    return drop_header(lines).where(wanted).select(*others, *rating_fields(_LINE))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor a rating, unchanged, with the ``reason``."""
-    line = F.col("raw_line")
-    return lines.where(is_bad(line)).withColumn("reason", rejection(line))
+    return lines.where(is_bad(_LINE)).withColumn("reason", rejection(_LINE))
 
 
 def file_report(lines: DataFrame) -> DataFrame:
     """Count each file's numbered lines by kind, and tell whether a strict load would accept it."""
-    line = F.col("raw_line")
     kinds = lines.select(
         "file_name",
-        (line == HEADER).alias("is_header"),
-        F.when(is_bad(line), F.col("line_no")).alias("bad_line_no"),
+        (F.col(_LINE) == HEADER).alias("is_header"),
+        F.when(is_bad(_LINE), F.col("line_no")).alias("bad_line_no"),
     )
     n_lines, n_headers, n_bad = F.count("*"), F.count_if("is_header"), F.count("bad_line_no")
     return kinds.groupBy("file_name").agg(

@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 from tastegrid.functions.ridge import triangle
 from tastegrid.functions.vectors import componentwise, dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, AlsParams, Model
-from tastegrid.operators.least_squares import (
-    normal_equations,
-    ridge_for,
-    solve,
-    update_user_factors,
-)
+from tastegrid.operators.equations import normal_equations
+from tastegrid.operators.least_squares import ridge_for, solve, update_user_factors
 from tastegrid.operators.profile import rater_counts
 from tastegrid.operators.search import top_matches
 from tastegrid.operators.skew import lookup

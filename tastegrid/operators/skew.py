@@ -17,7 +17,7 @@ _SALTED_KEYS = 1000
 
 def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Whether a table is within the broadcast limit. Counting stops once it is not."""
-    return table.select().offset(broadcast_bytes(table.sparkSession) // row_bytes).isEmpty()
+    return not table.select().offset(broadcast_bytes(table.sparkSession) // row_bytes).take(1)
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,7 @@ def _grid_table(grid: Sequence[AlsParams], errors: DataFrame, part: int) -> Data
 
 
 def grid_search(ratings: DataFrame, grid: Sequence[AlsParams]) -> DataFrame:
-    """Each grid point with ``n_scored`` and ``mse`` on the validation split. Test is never read."""
+    """Each grid point with ``n_scored`` and ``mse`` on the validation split. Test plays no part."""
     with _fitted_on_train(ratings.where(split_number() != TEST), grid) as (matrix, fits):
         errors = cut_lineage(matrix.errors(fits, [(VALIDATION,)] * len(fits)))
     return _grid_table(grid, errors, VALIDATION)

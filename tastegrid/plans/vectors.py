@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.model import SIDES, id_column, other_side, stack_sides
-from tastegrid.operators import factors, least_squares
+from tastegrid.operators import equations, factors, least_squares
 from tastegrid.plans.common import CLEANED_TABLES_SQL, output_folder
 from tastegrid.settings import task_count
 from tastegrid.sources.tables import STORED_RANK, Tables
@@ -35,11 +35,11 @@ def normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     ratings, model = tables.ratings(), tables.model()
 
-    def equations(side: str) -> DataFrame:
+    def of_side(side: str) -> DataFrame:
         fixed = model.factors(other_side(side))
-        return least_squares.normal_equations(ratings, fixed, side, STORED_RANK)
+        return equations.normal_equations(ratings, fixed, side, STORED_RANK)
 
-    return stack_sides(*map(equations, SIDES))
+    return stack_sides(*map(of_side, SIDES))
 
 
 _GRAM_SQL = ", ".join(f"sum(x[{a}] * x[{b}])" for a in range(1, 11) for b in range(1, a + 1))

@@ -76,4 +76,4 @@ def write_predictions(pairs: DataFrame, path: str) -> None:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_predictions` wrote."""
-    return spark.read.text(path).select(*prediction_fields(F.col("value")))
+    return spark.read.text(path).select(*prediction_fields("value"))

@@ -7,20 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.ridge import triangle
-from tastegrid.functions.vectors import componentwise, vector_bytes
-from tastegrid.model import (
-    PAIR,
-    SIDES,
-    AlsParams,
-    Model,
-    id_column,
-    one_side,
-    other_side,
-    stack_sides,
-)
+from tastegrid.functions.vectors import componentwise
+from tastegrid.model import PAIR, SIDES, AlsParams, Model, id_column, one_side, stack_sides
 from tastegrid.operators.cleaning import distinct_events, valid_ratings
+from tastegrid.operators.equations import normal_equations
 from tastegrid.operators.factors import init_factors, merge_factors
-from tastegrid.operators.least_squares import equation_sums, normal_equations, ridge_for, solve
+from tastegrid.operators.least_squares import ridge_for, solve
 from tastegrid.operators.skew import lookup
 from tastegrid.sources.storage import cut_lineage
 from tastegrid.streaming.sinks import MergedTable, Trigger, drain, for_each_batch
@@ -144,10 +136,9 @@ class OnlineModel:
 
     def _step(self, batch: DataFrame, side: str, own: DataFrame, fixed: DataFrame) -> DataFrame:
         """Add the batch to one side's equations and solve them again."""
-        key, fixed_key, width = id_column(side), id_column(other_side(side)), self._width
-        fixed = fixed.select(fixed_key, "features")
-        terms = lookup(batch, fixed, fixed_key, "inner", vector_bytes(width))
-        added = terms.groupBy(key).agg(F.struct(*equation_sums(width)).alias("added"))
+        key, width = id_column(side), self._width
+        equations = normal_equations(batch, fixed, side, width)
+        added = equations.select(key, F.struct("n", "gram", "rhs").alias("added"))
         sums = own.join(added, key).selectExpr(
             key,
             "n + added.n AS n",

@@ -38,6 +38,12 @@ def test_broadcasts_stop_exactly_at_the_limit(spark):
         assert not fits_broadcast(spark.range(11), row_bytes=100)
 
 
+def test_the_size_check_does_not_read_a_large_table_to_its_end(spark):
+    unreadable_end = spark.range(0, 100_000, 1, 100).where("assert_true(id < 99000) IS NULL")
+    with configured(spark, {BROADCAST_BYTES: 1000}):
+        assert not fits_broadcast(unreadable_end)
+
+
 def test_only_hot_keys_are_salted(skewed):
     assert len(HotKeys.find(skewed, "key").hashes) == 2
     assert HotKeys.find(skewed.where("key != 7"), "key").columns == ["key"]
