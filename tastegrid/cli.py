@@ -64,6 +64,12 @@ def _train(spark, args):
     return files.train(_files(spark, args), args.params, args.parallelism)
 
 
+def _fit(spark, args):
+    """Fit text files and save the model."""
+    saved = files.train_and_save_model(_files(spark, args), args.output, args.params)
+    return saved.as_table().groupBy("side").count().orderBy("side")
+
+
 def _preview(spark, args):
     """Fit text files and show actual beside predicted ratings."""
     return files.train_and_preview(_files(spark, args), args.params, args.rows)
@@ -92,14 +98,19 @@ def _ingest(spark, args):
 
 def _run(spark, args):
     """Run a job on a folder of tables."""
-    options = {"output": args.output} if args.output else {}
-    result = table_jobs()[args.job](spark, args.data_dir, **options)
+    result = table_jobs()[args.job](spark, args.data_dir, **_job_options(args))
     if not args.result:
         return result
     result.write.parquet(args.result)
     return spark.read.parquet(args.result)
 
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments for a table job that were given on the command line."""
+    given = {"output": args.output, "params": args.params if args.params != AlsParams() else None}
+    return {name: value for name, value in given.items() if value}
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
@@ -132,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_subsets, source, lines, target).add_argument("--tiers", type=_positive, default=5)
     train = command(_train, source, lines, model)
     train.add_argument("--parallelism", type=_positive, help="tasks per pass over the ratings")
+    command(_fit, source, lines, target, model)
     command(_preview, source, lines, model)
     command(_predictions, source, lines, target, model)
     command(_holdout, source, lines, model)
@@ -140,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {_summary(job)}" for name, job in table_jobs().items())
     run = command(
         _run,
+        model,
         epilog=f"jobs of %(prog)s:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
@@ -159,8 +172,10 @@ def main(argv: Sequence[str] | None = None) -> int:
             args.params = AlsParams(args.rank, args.reg, args.iterations, args.seed)
         except ValueError as error:
             parser.error(str(error))
-    if "job" in args and args.output and "output" not in table_jobs()[args.job].__annotations__:
-        parser.error(f"{args.job} stores nothing; use --result to keep what it returns")
+    if "job" in args:
+        accepted = inspect.signature(table_jobs()[args.job]).parameters
+        for name in _job_options(args).keys() - accepted:
+            parser.error(f"{args.job} takes no {name}")
 
     started = time.monotonic()
     spark = SparkSession.builder.appName("tastegrid").getOrCreate()

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.model import PAIR, RATING_COLUMNS, AlsParams
-from tastegrid.operators.als import Fit, RatingMatrix, Trial, fit_and_evaluate, open_matrix
+from tastegrid.model import PAIR, RATING_COLUMNS, AlsParams, Model
+from tastegrid.operators.als import Fit, RatingMatrix, Trial, fit_als, fit_and_evaluate, open_matrix
 from tastegrid.operators.parsing import bad_lines, count_lines, parse_ratings
 from tastegrid.operators.scoring import expand_pairs, join_actual_predicted, preview_predictions
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.operators.tuning import holdout_errors, subset_errors
 from tastegrid.sources import text
+from tastegrid.sources.models import model_of, save_model
 from tastegrid.sources.storage import cut_lineage, new_folder
 from tastegrid.sources.versions import publish
 
@@ -78,6 +79,11 @@ def train(
     return fit_and_evaluate(files.read(), params, partitions=partitions)
 
 
+def train_and_save_model(files: RatingFiles, output: str, params: AlsParams = AlsParams()) -> Model:
+    """Fit all ratings and save the model as the newest version under ``output``."""
+    return model_of(save_model(fit_als(files.read(), params), output))
+
+
 def train_with_holdout(files: RatingFiles, params: AlsParams = AlsParams()) -> DataFrame:
     """Fit the train split and report the error of each split."""
     return holdout_errors(files.read(), [params]).drop("grid_index")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastegrid.model import PAIR
+from tastegrid.model import PAIR, AlsParams
 from tastegrid.operators import corating, recommend, scoring, segments, similarity
 from tastegrid.operators.als import fit_als
 from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL, output_folder
@@ -54,14 +54,16 @@ def recommend_unseen_items(
     return publish(lists, output_folder(spark, output))
 
 
-def train_and_recommend(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_and_recommend(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the history and publish ten unrated items for each target user who has ratings.
 
     Scores are compared to six decimals, so that rounding noise of the fit cannot reorder a list.
     """
     tables = Tables(spark, data_dir)
     ratings, targets = tables.ratings(), tables.raw("target_users")
-    model = fit_als(ratings, allow_empty=True)
+    model = fit_als(ratings, params, allow_empty=True)
     lists = recommend.recommend_items(model, seen=ratings, users=targets, decimals=6)
     return publish(lists, output_folder(spark, output))
 

@@ -1,6 +1,6 @@
 """Jobs that fit models on the rating history.
 
-Unless a job says otherwise, it fits rank 10 with lambda 0.01 for ten iterations.
+Unless a job or its ``params`` say otherwise, it fits rank 10 with lambda 0.01 for ten iterations.
 """
 
 from dataclasses import replace
@@ -17,28 +17,36 @@ from tastegrid.sources.models import ModelRegistry, load_model, model_of, save_m
 from tastegrid.sources.tables import Tables
 
 
-def fit_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_and_evaluate(
+    spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the whole history and report the training error in one row."""
-    return als.fit_and_evaluate(Tables(spark, data_dir).ratings())
+    return als.fit_and_evaluate(Tables(spark, data_dir).ratings(), params)
 
 
-def fit_and_save_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fit_and_save_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the whole history, save the model, and return its vectors as loaded again."""
     output = output_folder(spark, output)
-    save_model(als.fit_als(Tables(spark, data_dir).ratings()), output)
+    save_model(als.fit_als(Tables(spark, data_dir).ratings(), params), output)
     return load_model(spark, output).as_table()
 
 
 def resume_fit_after_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_after: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    params: AlsParams = AlsParams(),
+    stop_after: int = 4,
 ) -> DataFrame:
     """Do a fit in two runs, the second from nothing but saved state, and return its progress log.
 
     The iterations are saved under ``<output>/progress`` and the result as ``<output>/model``.
     """
     ratings, output = Tables(spark, data_dir).ratings(), output_folder(spark, output)
-    lifecycle.fit_resumably(ratings, f"{output}/progress", stop_after=stop_after)
-    log = lifecycle.fit_resumably(ratings, f"{output}/progress")
+    lifecycle.fit_resumably(ratings, f"{output}/progress", params, stop_after)
+    log = lifecycle.fit_resumably(ratings, f"{output}/progress", params)
     save_model(load_model(spark, f"{output}/progress"), f"{output}/model")
     return log
 
@@ -73,9 +81,11 @@ def select_best_model(spark: SparkSession, data_dir: str, output: str | None = N
     return report
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Estimate the error on unseen ratings from five folds."""
-    return tuning.cross_validate(Tables(spark, data_dir).ratings())
+    return tuning.cross_validate(Tables(spark, data_dir).ratings(), params)
 
 
 def fit_weighted_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +123,9 @@ def warm_start_refit(spark: SparkSession, data_dir: str, output: str | None = No
     return model_of(save_model(model, output_folder(spark, output))).as_table()
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the history anew, and put the result into service only if it predicts the feed better.
 
     ``output`` is a model registry. An empty one starts with the stored model in service.
@@ -122,5 +134,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None =
     registry = ModelRegistry(spark, output_folder(spark, output))
     if registry.current_number() is None:
         registry.promote(registry.add(tables.model()))
-    challenger = als.fit_als(tables.ratings(), allow_empty=True)
+    challenger = als.fit_als(tables.ratings(), params, allow_empty=True)
     return lifecycle.promote_if_better(registry, challenger, tables.new_ratings())

@@ -2,7 +2,9 @@
 
 import pytest
 
+from tastegrid import AlsParams
 from tastegrid.cli import main, table_jobs
+from tastegrid.sources.models import load_model
 from tastegrid.sources.versions import read_published
 
 QUICK = ["--rank", "1", "--lambda", "0", "--iterations", "1"]
@@ -48,6 +50,18 @@ def test_commands_that_store_ratings(ratings_file, tmp_path, capsys, command):
     assert shown(capsys)[-1]["count"] == "10"
 
 
+def test_fit(spark, ratings_file, tmp_path, capsys):
+    assert main(["fit", ratings_file, str(tmp_path / "model"), *QUICK]) == 0
+    assert shown(capsys) == [{"side": "item", "count": "2"}, {"side": "user", "count": "5"}]
+    assert load_model(spark, str(tmp_path / "model")).params == AlsParams(1, 0.0, 1)
+
+
+def test_a_table_job_takes_model_parameters(spark, odd, tmp_path):
+    options = ["--output", str(tmp_path), "--rank", "2", "--iterations", "1"]
+    assert main(["run", "fit_and_save_model", odd.folder, *options]) == 0
+    assert load_model(spark, str(tmp_path)).params == AlsParams(rank=2, iterations=1)
+
+
 def test_predictions(spark, ratings_file, tmp_path):
     assert main(["predictions", ratings_file, str(tmp_path / "out"), *QUICK]) == 0
     assert spark.read.text(str(tmp_path / "out")).count() == 10
@@ -67,6 +81,7 @@ def test_strict_mode_ends_with_an_error(ratings_file, capsys):
         ["train", "in", "--parallelism", "0"],
         ["run", "no_such_job", "in"],
         ["run", "matrix_shape", "in", "--output", "out"],
+        ["run", "matrix_shape", "in", "--rank", "3"],
     ],
 )
 def test_bad_arguments_are_refused_before_any_work(arguments):
