@@ -60,7 +60,7 @@ def sum_equations(
 
     ``clustered_by`` tells that the terms are already partitioned by the columns of these keys.
     """
-    is_split = clustered_by is None or bool(clustered_by.hashes)
+    is_split = clustered_by is None or bool(clustered_by)
     if width > _NATIVE_WIDTH and not terms.isStreaming:
         terms = terms.select(key, "n", "weight", "target", "features")
         sums = _per_partition(terms, key, partial(_from_terms, width))
@@ -69,9 +69,9 @@ def sum_equations(
         return sums
 
     n, rhs = F.sum("n").alias("n"), componentwise("sum(target * features[{j}])", width)
-    pieces = terms.groupBy(clustered_by.columns if clustered_by else key)
+    pieces = terms.groupBy(key if clustered_by is None else clustered_by.columns)
     sums = pieces.agg(n, gram_sum(width, "weight"), rhs.alias("rhs"))
-    if clustered_by and is_split:
+    if clustered_by:
         gram = componentwise("sum(gram[{j}])", triangle(width)).alias("gram")
         sums = sums.groupBy(key).agg(n, gram, componentwise("sum(rhs[{j}])", width).alias("rhs"))
     return sums

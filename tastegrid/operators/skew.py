@@ -1,18 +1,20 @@
 """Joins, numbering and repetition that stay balanced when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType, StructType
 
 from tastegrid.settings import broadcast_bytes, group_rows, task_count
-from tastegrid.sources.storage import cut_lineage
+from tastegrid.sources.storage import cut_lineage, small_table
 
 # The size of a row of a few numbers in a broadcast hash table.
 NARROW_ROW_BYTES = 64
-# Any key outside this many of the heaviest holds under a thousandth of the rows.
-_SALTED_KEYS = 1000
+# Pieces are dealt out by hash, so they are cut smaller than a task's share to even out.
+_PIECES_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
@@ -20,23 +22,51 @@ def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     return not table.select().offset(broadcast_bytes(table.sparkSession) // row_bytes).take(1)
 
 
+def exact_columns(rows: DataFrame) -> list[Column]:
+    """The integer, text and time columns. Unlike a float, they repeat exactly when recomputed."""
+    kinds = IntegralType, StringType, DatetimeType
+    names = (field.name for field in rows.schema if isinstance(field.dataType, kinds))
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that have too many rows for one task, by their hashes, and how to salt them."""
+    """The keys that have too many rows for one task, and how to salt them.
+
+    Attributes:
+        schema: The key columns.
+        table: The hash of each hot key and its number of pieces; None if no key is hot.
+    """
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    pieces: int
+    schema: StructType
+    table: DataFrame | None
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Spot the hot keys in a sample. The sample affects balance only, never a result."""
-        spark = rows.sparkSession
-        fraction = min(1.0, 100 / group_rows(spark))
-        counts = rows.select(*keys).sample(fraction, seed=1).groupBy(F.xxhash64(*keys)).count()
-        hot = counts.where(F.col("count") > fraction * group_rows(spark))
-        heaviest = hot.orderBy(F.desc("count")).take(_SALTED_KEYS)
-        return cls(keys, tuple(row[0] for row in heaviest), 4 * task_count(spark))
+    def find(cls, rows: DataFrame, *keys: str, above: int | None = None) -> "HotKeys":
+        """Spot keys with more than ``above`` rows in a sample, which affects balance only.
+
+        The table has a few rows per task. That is room for every key that holds more than one
+        piece of a task's share, however large the input is.
+        """
+        spark, keyed = rows.sparkSession, rows.select(*keys)
+        above, most_pieces = above or group_rows(spark), _PIECES_PER_TASK * task_count(spark)
+        fraction = min(1.0, 100 / above)
+        counts = keyed.sample(fraction, seed=1).groupBy(F.xxhash64(*keys)).count()
+        hot = counts.where(F.col("count") > fraction * above).orderBy(F.desc("count"))
+        pieces = [
+            (key, min(most_pieces, math.ceil(_PIECES_PER_TASK * count / (fraction * above))))
+            for key, count in hot.take(most_pieces)
+        ]
+        table = small_table(spark, pieces, "hash long, pieces int") if pieces else None
+        return cls(keyed.schema, table)
+
+    def __bool__(self) -> bool:
+        return self.table is not None
+
+    @property
+    def keys(self) -> list[str]:
+        """The names of the key columns."""
+        return self.schema.fieldNames()
 
     @property
     def salt(self) -> str:
@@ -46,24 +76,43 @@ class HotKeys:
     @property
     def columns(self) -> list[str]:
         """What to join or group on: the key and, if any key is hot, the salt."""
-        return [*self.keys, self.salt] if self.hashes else list(self.keys)
+        return [*self.keys, self.salt] if self else self.keys
 
-    def _if_hot(self, value: Column | int) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hashes), value).otherwise(0)
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name`` with the number of pieces of each row's key; 1 unless hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(1))
+        hashed = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self.schema))
+        table = F.broadcast(self.table.toDF(f"{name}_hash", name))
+        joined = rows.join(table, hashed == F.col(f"{name}_hash"), "left")
+        return joined.drop(f"{name}_hash").withColumn(name, F.coalesce(name, F.lit(1)))
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Salt the rows of hot keys; all others get salt 0.
 
-        The salt is the input partition. That also separates identical rows and, unlike a random
-        number, is the same when a lost task is run again.
+        The salt is a hash of the row, which splits a key that arrives in one partition, and of the
+        input partition, which separates identical rows. Unlike a random number, it is the same
+        when a lost task is run again.
         """
-        salt = self._if_hot(F.spark_partition_id() % self.pieces)
-        return rows.withColumn(self.salt, salt) if self.hashes else rows
+        if not self:
+            return rows
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *exact_columns(rows)), F.col(self.salt))
+        return self.with_pieces(rows, self.salt).withColumn(self.salt, salt.cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt, to meet what :meth:`split` made."""
-        salts = F.sequence(F.lit(0), self._if_hot(self.pieces - 1))
-        return table.withColumn(self.salt, F.explode(salts)) if self.hashes else table
+        if not self:
+            return table
+        salts = F.explode(F.sequence(F.lit(0), F.col(self.salt) - 1))
+        return self.with_pieces(table, self.salt).withColumn(self.salt, salts)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join by shuffling both sides, with the keys that are hot among ``rows`` salted."""
+    hot = HotKeys.find(rows, *([on] if isinstance(on, str) else on))
+    return hot.split(rows).join(hot.replicate(table), hot.columns, how).drop(hot.salt)
 
 
 def lookup(
@@ -82,10 +131,8 @@ def lookup(
     if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        # The trigger's size limit already bounds every key of a micro-batch.
         return rows.join(table, keys, how)
-    hot = HotKeys.find(rows, *keys)
-    return hot.split(rows).join(hot.replicate(table), hot.columns, how).drop(hot.salt)
+    return salted_join(rows, table, keys, how)
 
 
 def top_per_group(

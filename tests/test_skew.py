@@ -1,5 +1,7 @@
 """Hot keys are split without changing results, and long chains are followed to their end."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,7 +12,7 @@ from tastegrid.operators.corating import similar_items_by_ratings
 from tastegrid.operators.graph import connected_components, dense_core
 from tastegrid.operators.skew import HotKeys, fits_broadcast, lookup, number_rows, repeat_rows
 from tastegrid.plans.serving import CORATED_ITEMS_SQL
-from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, configured
+from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, PARTITIONS, configured
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.tables import Tables
 from tests.support import brute
@@ -45,7 +47,7 @@ def test_the_size_check_does_not_read_a_large_table_to_its_end(spark):
 
 
 def test_only_hot_keys_are_salted(skewed):
-    assert len(HotKeys.find(skewed, "key").hashes) == 2
+    assert HotKeys.find(skewed, "key").table.count() == 2
     assert HotKeys.find(skewed.where("key != 7"), "key").columns == ["key"]
 
 
@@ -53,11 +55,25 @@ def test_only_hot_keys_are_salted(skewed):
 def test_a_salted_lookup_is_a_balanced_join(spark, skewed, how):
     names = spark.range(600).selectExpr("id AS key", "-id AS name")
     joined = lookup(skewed, names, "key", how)
-    assert "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin \[key#\w+, key_salt", plan_of(joined))
     assert_same_rows(joined, skewed.join(names, "key", how))
     assert largest_share(joined) < 0.25 < largest_share(skewed.join(names, "key", how))
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, skewed):
+    rows = spark.range(0, 6000, 1, 1).selectExpr("if(id % 2 = 0, 7, id) AS key", "id AS value")
+    names = spark.range(600).selectExpr("int(id) AS key", "-id AS name")
+    joined = lookup(rows, names, "key")
+    assert_same_rows(joined, rows.join(names, "key", "left"))
+    assert largest_share(joined) < 0.25
+
+
+def test_a_larger_cluster_salts_more_keys(spark, large):
+    rows = spark.range(1500 * 60).selectExpr("id % 1500 AS key")
+    with configured(spark, {PARTITIONS: 400}):
+        assert HotKeys.find(rows, "key").table.count() == 1500
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_numbering_equals_a_window(skewed, keys):
     rows, group = skewed.dropna().select(*keys, "value"), Window.partitionBy(*keys)
