@@ -1,5 +1,6 @@
 """The ratings as a graph between users and items: its dense core and its components."""
 
+from collections.abc import Callable
 from functools import partial
 from itertools import count
 
@@ -75,14 +76,19 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, cut_lineage(components), "label", "inner").drop("label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, join: Callable[..., DataFrame] = lookup) -> DataFrame:
     """``(node, label)`` for edges ``(a, b)``, with equal labels exactly for connected nodes.
 
     Randomised contraction (Boegeholz et al., 2020): every node is renamed to the least-hashed node
     that it is known to be connected to, until no edge joins two names. Even a long chain shrinks by
     a constant factor per pass. Each task looks beyond direct neighbours, through all the edges that
-    it holds, so typical graphs take two passes.
+    it holds, so typical graphs take two passes. ``join`` is the left join that applies new names.
     """
+
+    def rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+        named = join(rows, names.toDF(column, "name"), column)
+        return named.withColumn(column, F.coalesce("name", column)).drop("name")
+
     labels, batch_rows = None, 4 * group_rows(edges.sparkSession)
     for attempt in count():
         hashes = (F.xxhash64(end, F.lit(attempt)).alias(f"hash_{end}") for end in "ab")
@@ -93,16 +99,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if labels is None:
             labels = names.withColumnRenamed("name", "label")
         else:
-            labels = cut_lineage(_rename(labels, "label", names))
-        renamed = _rename(_rename(edges, "a", names), "b", names).where("a != b")
+            labels = cut_lineage(rename(labels, "label", names))
+        renamed = rename(rename(edges, "a", names), "b", names).where("a != b")
         edges = cut_lineage(renamed.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         if edges.isEmpty():
             return labels
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    named = lookup(rows, names.toDF(column, "name"), column)
-    return named.withColumn(column, F.coalesce("name", column)).drop("name")
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, from the ``root`` so far and two rows of edge ``ends``."""
+    ends = root[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
 
 
 def _local_roots(batch_rows: int, batches: Batches) -> Batches:
@@ -113,11 +125,5 @@ def _local_roots(batch_rows: int, batches: Batches) -> Batches:
         hashes = np.append(hash_a, hash_b)[first]
         by_hash = np.argsort(hashes)
         nodes, hashes, ends = nodes[by_hash], hashes[by_hash], np.argsort(by_hash)[ends]
-        root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        root = unite(np.arange(len(nodes)), ends.reshape(2, -1))
         yield pa.record_batch({"node": nodes, "root": nodes[root], "hash": hashes[root]})

@@ -38,6 +38,25 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+class ScratchTable:
+    """A table written once to a new Parquet folder in shared storage, and read back as ``rows``.
+
+    Unlike a checkpoint it is compressed, and readers skip the columns and partitions that they do
+    not need.
+    """
+
+    def __init__(self, table: DataFrame, partition_by: Sequence[str] = ()):
+        self._spark = table.sparkSession
+        self._folder = new_folder(self._spark, "table")
+        table.write.parquet(self._folder, partitionBy=list(partition_by))
+        self.rows = self._spark.read.schema(table.schema).parquet(self._folder)
+
+    def remove(self) -> None:
+        """Delete the folder that this object made. ``rows`` cannot be read afterwards."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of a report as a table that is read without starting any task."""
     struct = StructType.fromDDL(schema)
