@@ -39,7 +39,8 @@ def sequence_lengths(pieces):
 
 
 def test_the_job_places_every_id_once(spark, any_corpus):
-    pieces, expected, encode = jobs.packed_pieces(spark, any_corpus).collect(), [], tokenizer().encode
+    pieces = jobs.packed_pieces(spark, any_corpus).collect()
+    expected, encode = [], tokenizer().encode
     for doc_id, text, *_ in rows_of(any_corpus):
         ids = np.array([*encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
         for start in range(0, len(ids), 2048):

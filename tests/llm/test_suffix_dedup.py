@@ -98,7 +98,8 @@ def test_overlapping_and_periodic_repeats_match_brute_force(spark, length):
 
 
 def phrase_in_new_surroundings(count):
-    return [(n, f"{prose(n, 5)} {prose(-1, 10, 'xyz')} {prose(n + count, 5)}") for n in range(count)]
+    phrase = prose(-1, 10, "xyz")
+    return [(n, f"{prose(n, 5)} {phrase} {prose(n + count, 5)}") for n in range(count)]
 
 
 def test_a_crowded_phrase_is_cut_exactly(spark):

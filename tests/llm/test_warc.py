@@ -30,7 +30,8 @@ ODD_PAGES = [
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:example:1>\r\n"
     b"WARC-Date: 2020-01-01T00:00:00Z\r\nWARC-Target-URI: http://example.org/\r\n"
-    b"Note: folded\r\n\tline\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    b"Note: folded\r\n\tline\r\nWARC-Block-Digest: sha1:%s\r\n"
+    b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 ) % base64.b32encode(hashlib.sha1(b"hello").digest())
 
 
