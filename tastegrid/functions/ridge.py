@@ -13,6 +13,11 @@ import numpy as np
 _TERMS, _STRIP = 16000, 2000
 # Without a penalty, a pivot below this share of its diagonal entry is rounding noise.
 _SINGULAR = 1e-10
+# With one, a pivot or eigenvalue this far below the largest values has lost it to rounding.
+_LOST = 1e-15
+# Swaps per component after which rounding must be making a non-negative solution cycle. From then
+# on, components are only set to zero.
+_SWAPS = 50
 
 
 def triangle(width: int) -> int:
@@ -77,12 +82,17 @@ class Ridge(NamedTuple):
     nonnegative: bool = False
     pinned: int | None = None
 
-    def solve(self, n: np.ndarray, gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
-        """One solution per row. Raises ValueError if a system has no unique solution."""
+    def solve(
+        self, n: np.ndarray, gram: np.ndarray, rhs: np.ndarray, ids: Sequence | None = None
+    ) -> np.ndarray:
+        """One solution per row.
+
+        Raises ValueError, with the row's entry of ``ids``, if sums have overflowed or if a system
+        without a penalty has no unique solution.
+        """
         width = len(self.penalty)
         diagonal = np.arange(width)
         high, low = np.maximum.outer(diagonal, diagonal), np.minimum.outer(diagonal, diagonal)
-        tolerance = 0.0 if min(self.penalty) > 0 else _SINGULAR
         method = _solve_nonnegative if self.nonnegative else _solve_definite
         solved = np.empty(rhs.shape)
         for strip in (slice(at, at + _STRIP) for at in range(0, len(rhs), _STRIP)):
@@ -92,39 +102,63 @@ class Ridge(NamedTuple):
                 b -= a[:, self.pinned]
                 a[self.pinned] = a[:, self.pinned] = 0
                 a[self.pinned, self.pinned] = b[self.pinned] = 1
-            solved[strip] = method(a, b, tolerance).T
+            solved[strip] = method(a, b, min(self.penalty)).T
+        if self.pinned is not None:
+            solved[:, self.pinned] = 1
+        if not np.isfinite(solved).all():
+            row = np.isfinite(solved).all(axis=1).argmin()
+            fault = "has no unique solution: use a larger reg or a lower rank"
+            if min(self.penalty) > 0:
+                fault = "cannot be solved: its sums overflow double precision"
+            raise ValueError(f"the vector of id {row if ids is None else ids[row]} {fault}")
         return solved
 
 
-def _solve_definite(a: np.ndarray, b: np.ndarray, tolerance: float) -> np.ndarray:
-    """Cholesky solve in place, with the systems along the last axis.
+def _solve_definite(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarray:
+    """Cholesky solve, with the systems along the last axis; NaN for those that have no solution.
 
-    Vectorising across systems is over twice as fast as one LAPACK call per small matrix.
+    Vectorising across systems is over twice as fast as one LAPACK call per small matrix. The lower
+    triangles of ``a`` are overwritten.
     """
+    diagonal, x = a.diagonal().T.copy(), b.copy()
+    floor = (_LOST if penalty else _SINGULAR) * diagonal
     for j in range(len(b)):
-        floor = tolerance * a[j, j]
         a[j:, j] -= np.einsum("ikn,kn->in", a[j:, :j], a[j, :j])
-        if not (a[j, j] > floor).all():
-            raise ValueError("a vector has no unique solution: use a larger reg or a lower rank")
-        a[j:, j] /= np.sqrt(a[j, j])
-        b[j] = (b[j] - np.einsum("kn,kn->n", a[j, :j], b[:j])) / a[j, j]
+        a[j:, j] /= np.sqrt(np.where(a[j, j] > floor[j], a[j, j], np.nan))
+        x[j] = (x[j] - np.einsum("kn,kn->n", a[j, :j], x[:j])) / a[j, j]
     for j in reversed(range(len(b))):
-        b[j] = (b[j] - np.einsum("kn,kn->n", a[j + 1 :, j], b[j + 1 :])) / a[j, j]
-    return b
+        x[j] = (x[j] - np.einsum("kn,kn->n", a[j + 1 :, j], x[j + 1 :])) / a[j, j]
+    if penalty and (lost := np.isnan(x[0]) & np.isfinite(diagonal).all(axis=0)).any():
+        a[np.diag_indices(len(b))] = diagonal
+        x[:, lost] = _solve_by_eigenvalues(a[..., lost].T, b[:, lost].T, penalty).T
+    return x
+
+
+def _solve_by_eigenvalues(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarray:
+    """Solve systems in which a huge term has swamped the others, given their lower triangles.
+
+    No true eigenvalue is below the penalty, and one within the rounding noise is taken to be at its
+    upper end, so that noise cannot blow the solution up.
+    """
+    values, axes = np.linalg.eigh(a)
+    values = np.maximum(values, np.maximum(penalty, _LOST * values[:, -1:]))
+    return np.einsum("nik,nk->ni", axes, np.einsum("nik,ni->nk", axes, b) / values)
 
 
-def _solve_nonnegative(a: np.ndarray, b: np.ndarray, tolerance: float) -> np.ndarray:
+def _solve_nonnegative(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarray:
     """Exact non-negative solutions by block principal pivoting (Kim and Park, 2011)."""
     identity = np.eye(len(b))[..., None]
     solved, free, left = np.empty(b.shape), np.ones(b.shape, dtype=bool), np.arange(b.shape[1])
     for attempt in count():
-        x = _solve_definite(np.where(free & free[:, None], a, identity), b * free, tolerance)
+        x = _solve_definite(np.where(free & free[:, None], a, identity), b * free, penalty)
         solved[:, left] = np.abs(x)
         slope = np.einsum("ikn,kn->in", a, x) - b
         wrong = np.where(free, x < 0, slope < -_SINGULAR * np.abs(b).max(axis=0))
         if attempt >= len(b):
             # Swapping whole blocks can cycle; swapping only the first component cannot.
             wrong &= wrong.cumsum(axis=0) == 1
+        if attempt >= _SWAPS * len(b):
+            wrong = x < 0
         again = wrong.any(axis=0)
         if not again.any():
             return solved

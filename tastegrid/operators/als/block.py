@@ -102,7 +102,8 @@ class Block(NamedTuple):
         if trial.params.implicit:
             gram += gram_of(items)
         vectors = np.full((self.user[-1] + 1, rhs.shape[1]), np.nan)
-        vectors[users] = ridge_for(trial.params, "user").solve(n, gram, rhs)
+        ids = self.user_ids()[users]
+        vectors[users] = ridge_for(trial.params, "user").solve(n, gram, rhs, ids)
         return vectors
 
     def add_item_sums(self, trial: Trial, users: np.ndarray, sums: np.ndarray) -> None:
@@ -153,7 +154,9 @@ def sum_items(
         yield pa.record_batch({"fit": fit, "slice": numbers, "sums": slices})
 
 
-def solve_items(trials: Sequence[Trial], batches: Batches) -> Batches:
+def solve_items(
+    trials: Sequence[Trial], item_ids: Broadcast, bounds: np.ndarray, batches: Batches
+) -> Batches:
     """The reduce side of an iteration: add up each slice's partial sums and solve them."""
     totals = {}
     for batch in batches:
@@ -168,7 +171,8 @@ def solve_items(trials: Sequence[Trial], batches: Batches) -> Batches:
         if params.implicit:
             gram = gram + user_gram
         vectors, rated = np.zeros(rhs.shape), n > 0
-        vectors[rated] = ridge_for(params, "item").solve(n[rated], gram[rated], rhs[rated])
+        ids = item_ids.value[bounds[number] : bounds[number + 1]][rated]
+        vectors[rated] = ridge_for(params, "item").solve(n[rated], gram[rated], rhs[rated], ids)
         row = {
             "fit": index,
             "slice": number,

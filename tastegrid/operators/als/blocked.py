@@ -1,6 +1,7 @@
 """The layout for any number of users and a catalogue that fits the broadcast limit.
 
-Ratings are shuffled by user once and cached in blocks. An iteration is then a single job:
+Ratings are shuffled by user, once unless the user is hot, and cached in blocks. An iteration is
+then a single job:
 
 1. Each task solves its users against the broadcast item vectors and, while it has them at hand,
    sums their share of every item's normal equations.
@@ -31,9 +32,11 @@ from tastegrid.operators.als.matrix import (
     RatingMatrix,
     Totals,
     Trial,
-    rating_cells,
+    merge_cells,
+    single_cells,
     start_vectors,
 )
+from tastegrid.operators.skew import HotKeys
 from tastegrid.settings import broadcast_bytes, group_rows, task_count
 
 # The fewest ratings that are worth a partition, and the most that one should get.
@@ -74,6 +77,20 @@ def small_catalogue(ratings: DataFrame, trials: Sequence[Trial]) -> pa.Table | N
     return catalogue if is_small else None
 
 
+def cells_by_user(ratings: DataFrame, partitions: int) -> DataFrame:
+    """The cells of the ratings, partitioned and sorted by user after a single shuffle.
+
+    Only hot users' repeats are collapsed before it, which leaves them no more rows than the
+    catalogue has.
+    """
+    cells = single_cells(ratings)
+    if hot := HotKeys.find(ratings, "user_id"):
+        marked = hot.with_pieces(cells, "pieces")
+        ordinary = marked.where("pieces = 1").drop("pieces")
+        cells = ordinary.unionByName(merge_cells(marked.where("pieces > 1")))
+    return merge_cells(cells.repartition(partitions, "user_id")).sortWithinPartitions("user_id")
+
+
 class _State(NamedTuple):
     """Item vectors after an iteration, and those that its users were solved against."""
 
@@ -101,13 +118,11 @@ class BlockedMatrix(RatingMatrix):
         self._partitions = partitions or self._suitable_partitions()
         width = max(trial.params.width for trial in trials)
         cells_per_block = max(1, min(group_rows(self._spark), _BLOCK_VALUES // width**2))
-        item_ids = self._broadcast(self._item_ids)
-        # Repeats are collapsed first, so that no user has more cells than the catalogue has rows.
+        self._broadcasts: list[Broadcast] = []
+        self._shared_ids = self._broadcast(self._item_ids)
         self._blocks = (
-            rating_cells(ratings)
-            .repartition(self._partitions, "user_id")
-            .sortWithinPartitions("user_id")
-            .mapInArrow(partial(block.pack_all, item_ids, cells_per_block), block.PACKED)
+            cells_by_user(ratings, self._partitions)
+            .mapInArrow(partial(block.pack_all, self._shared_ids, cells_per_block), block.PACKED)
             .persist(StorageLevel.MEMORY_AND_DISK_DESER)
         )
 
@@ -124,10 +139,12 @@ class BlockedMatrix(RatingMatrix):
     def _pass_shape(self, trials: Sequence[Trial]) -> tuple[int, int]:
         """The tasks that sum an iteration, and the slices of the catalogue that they send."""
         cores, n_items = self._spark.sparkContext.defaultParallelism, len(self._item_ids)
-        tasks = self._requested_tasks or min(self._partitions, _TASKS_PER_CORE * cores)
+        # Under dynamic allocation there may be hardly any cores yet.
+        most_tasks = max(_TASKS_PER_CORE * cores, task_count(self._spark))
+        tasks = self._requested_tasks or min(self._partitions, most_tasks)
         sent = 8 * n_items * sum(block.sums_width(trial.params.width) for trial in trials)
         slices = math.ceil(min(tasks * sent / _SLICE_BYTES, sent / _PIECE_BYTES))
-        return tasks, min(slices, cores, n_items)
+        return tasks, min(slices, task_count(self._spark), n_items)
 
     def _learned(self, trial: Trial, column: str) -> np.ndarray:
         """A column of the catalogue, for the parts that a trial learns from."""
@@ -137,8 +154,9 @@ class BlockedMatrix(RatingMatrix):
         return np.isin(self._item_ids, self._learned(trial, "item_id"))
 
     def _broadcast(self, per_item: np.ndarray | list[np.ndarray]) -> Broadcast:
-        """Share arrays whose size :func:`_trials_per_pass` has checked."""
-        return self._spark.sparkContext.broadcast(per_item)
+        """Share arrays whose size :func:`_trials_per_pass` has checked, until the release."""
+        self._broadcasts.append(self._spark.sparkContext.broadcast(per_item))
+        return self._broadcasts[-1]
 
     def is_empty(self) -> bool:
         return len(self._item_ids) == 0
@@ -171,14 +189,15 @@ class BlockedMatrix(RatingMatrix):
         tasks, slices = self._pass_shape(trials)
         bounds = np.linspace(0, len(self._item_ids), slices + 1).astype(int)
         fixed = self._broadcast([fit.state.items for fit in fits])
+        solve_items = partial(block.solve_items, trials, self._shared_ids, bounds)
         solved = (
             self._blocks.coalesce(tasks)
             .mapInArrow(partial(block.sum_items, trials, fixed, bounds), block.PARTIAL_SUMS)
             .repartitionById(slices, "slice")
-            .mapInArrow(partial(block.solve_items, trials), block.SOLVED_SLICES)
+            .mapInArrow(solve_items, block.SOLVED_SLICES)
             .collect()
         )
-        fixed.destroy()
+        self._broadcasts.pop().destroy()
         solved.sort(key=lambda row: row.slice)
         return [
             self._advanced(fit, [row for row in solved if row.fit == index])
@@ -224,3 +243,5 @@ class BlockedMatrix(RatingMatrix):
 
     def release(self) -> None:
         self._blocks.unpersist()
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()

@@ -1,15 +1,17 @@
 """The layout for a catalogue of any size: both sides' vectors stay distributed tables.
 
 The cells are cached twice, clustered by user and by item, with hot ids salted. A half-step shuffles
-the fixed vectors to the cells, regroups the joined rows by the side being solved, and checkpoints
-the solutions to shared storage, which keeps every plan the same size.
+the fixed vectors to the cells, regroups the joined rows by the side being solved, and writes the
+solutions to shared storage until they are superseded, which keeps every plan the same size.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from tastegrid.operators.als.matrix import (
     Totals,
     Trial,
     cell_terms,
-    rating_cells,
+    merge_cells,
+    single_cells,
     start_vectors,
 )
 from tastegrid.operators.equations import gram_sum, sum_equations
@@ -30,7 +33,10 @@ from tastegrid.operators.factors import init_factors
 from tastegrid.operators.least_squares import ridge_for, solve
 from tastegrid.operators.skew import HotKeys
 from tastegrid.settings import task_count
-from tastegrid.sources.storage import cut_lineage
+from tastegrid.sources.storage import ScratchTable
+
+# The fits whose jobs run side by side, so that one fills the idle cores of another.
+_CONCURRENT_FITS = 4
 
 
 class _State(NamedTuple):
@@ -44,7 +50,8 @@ class JoinedMatrix(RatingMatrix):
     def __init__(self, ratings: DataFrame, trials: Sequence[Trial], partitions: int | None = None):
         super().__init__(trials)
         tasks = partitions or task_count(ratings.sparkSession)
-        self._cells = cut_lineage(rating_cells(ratings))
+        self._stored: dict[DataFrame, ScratchTable] = {}
+        self._cells = self._store(merge_cells(single_cells(ratings)))
         self._hot = {side: HotKeys.find(self._cells, id_column(side)) for side in SIDES}
         salted = self._hot["user"].split(self._hot["item"].split(self._cells))
         self._by_side = {
@@ -52,6 +59,11 @@ class JoinedMatrix(RatingMatrix):
             for side, hot in self._hot.items()
         }
 
+    def _store(self, table: DataFrame) -> DataFrame:
+        stored = ScratchTable(table)
+        self._stored[stored.rows] = stored
+        return stored.rows
+
     def _learned(self, trial: Trial, side: str) -> DataFrame:
         """The cells that a trial learns from, clustered by ``side``."""
         return self._by_side[side].where(F.col("part").isin(*trial.parts))
@@ -72,7 +84,7 @@ class JoinedMatrix(RatingMatrix):
         shared = 0.0
         if params.implicit:
             shared = np.array(fixed.agg(gram_sum(params.width)).first().gram, dtype=float)
-        return cut_lineage(solve(equations, ridge_for(params, side), shared))
+        return self._store(solve(equations, ridge_for(params, side), shared))
 
     @cached_property
     def _squares(self) -> dict[int, float]:
@@ -94,12 +106,18 @@ class JoinedMatrix(RatingMatrix):
         return [Fit(trial, iteration, state(trial)) for trial in self.trials]
 
     def advance(self, fits: Sequence[Fit]) -> list[Fit]:
+        @inheritable_thread_target(self._cells.sparkSession)
         def advanced(fit: Fit) -> Fit:
             users = self._half_step(fit.trial, "user", fit.state.items)
             items = self._half_step(fit.trial, "item", users)
             return Fit(fit.trial, fit.iteration + 1, _State(users, items))
 
-        return [advanced(fit) for fit in fits]
+        with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+            return list(pool.map(advanced, fits))
+
+    def discard(self, fit: Fit) -> None:
+        for vectors in self._stored.keys() & set(fit.state):
+            self._stored.pop(vectors).remove()
 
     def totals(self, fit: Fit) -> Totals:
         def summed(vectors: DataFrame) -> Row:
@@ -139,3 +157,5 @@ class JoinedMatrix(RatingMatrix):
     def release(self) -> None:
         for cells in self._by_side.values():
             cells.unpersist()
+        while self._stored:
+            self._stored.popitem()[1].remove()

@@ -59,15 +59,20 @@ class Fit:
         return self.iteration >= self.trial.params.iterations
 
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
-    """Collapse the repeats of each pair and part into ``n``, their ``total`` and ``spread``.
+def single_cells(ratings: DataFrame) -> DataFrame:
+    """Each rating as a cell: ``n`` ratings of a pair and part, their ``total`` and ``spread``.
 
-    Nothing is lost: a prediction p has the squared error ``spread + n * (total / n - p)^2``.
+    A cell loses nothing: a prediction p has the squared error ``spread + n * (total / n - p)^2``.
     """
-    return ratings.groupBy(*PAIR, "part").agg(
-        F.count("*").alias("n"),
-        F.sum("rating").alias("total"),
-        (F.var_pop("rating") * F.count("*")).alias("spread"),
+    return ratings.selectExpr(*PAIR, "part", "1L AS n", "rating AS total", "0D AS spread")
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One cell per pair and part, which may have many single cells or one merged already."""
+    return cells.groupBy(*PAIR, "part").agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("total"),
+        (F.sum("spread") + F.var_pop("total") * F.count("*")).alias("spread"),
     )
 
 
@@ -133,7 +138,10 @@ class RatingMatrix(ABC):
 
     @abstractmethod
     def release(self) -> None:
-        """Drop the cached layout."""
+        """Drop the cached layout and the vectors of all fits."""
+
+    def discard(self, fit: Fit) -> None:
+        """Free what is stored for a fit that is no longer needed."""
 
     def require_ratings(self) -> None:
         """Raise ValueError if there is nothing to fit."""
@@ -149,7 +157,8 @@ class RatingMatrix(ABC):
     def finish(self, fits: Sequence[Fit]) -> list[Fit]:
         """Advance the fits of one :meth:`start` together until each has done its iterations.
 
-        Trials that differ only in their number of iterations are stops along a single run.
+        Trials that differ only in their number of iterations are stops along a single run. Fits
+        that are advanced are discarded, including those that were passed in.
         """
 
         def run(fit: Fit) -> tuple:
@@ -158,6 +167,9 @@ class RatingMatrix(ABC):
         while due := {run(fit): fit for fit in fits if not fit.done}:
             advanced = dict(zip(due, self.advance(list(due.values()))))
             fits = [f if f.done else replace(advanced[run(f)], trial=f.trial) for f in fits]
+            for superseded in due.values():
+                if not any(fit.state is superseded.state for fit in fits):
+                    self.discard(superseded)
         return list(fits)
 
     def errors(self, fits: Sequence[Fit], parts: Sequence[Parts] | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float =
     """Replace ``gram`` and ``rhs`` by their solution, ``features``.
 
     ``explained`` is by how much the solution lowers the summed squared error. ``shared_gram`` is
-    added to every row's gram first.
+    added to every row's gram first. An error names the row by its first column.
     """
     width = len(ridge.penalty)
     kept = equations.drop("gram", "rhs").schema
@@ -38,7 +38,7 @@ def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float =
         for batch in batches:
             gram = to_matrix(batch["gram"], triangle(width)) + shared_gram
             rhs = to_matrix(batch["rhs"], width)
-            vectors = ridge.solve(batch["n"].to_numpy(), gram, rhs)
+            vectors = ridge.solve(batch["n"].to_numpy(), gram, rhs, batch.column(0))
             yield (
                 batch.drop_columns(["gram", "rhs"])
                 .append_column("features", to_lists(vectors))

@@ -1,9 +1,12 @@
 """Helpers around the Spark session."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS
-from tastegrid.sources.storage import small_table
+from tastegrid.sources.storage import shared_folder, small_table
 from tastegrid.sources.tables import SCHEMAS
 
 # Settings under which every table is too large to broadcast, and 48 rows are too many for a task.
@@ -18,3 +21,14 @@ def table(spark: SparkSession, name: str, rows) -> DataFrame:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task makes."""
+    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The checkpoints and scratch tables that are in shared storage now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
