@@ -13,8 +13,6 @@ _STRIP, _CHUNK = 512, 1024
 _FEW_PAIRS = 4096
 # Near-ties held before they are settled, which bounds the memory of a strip.
 _HELD_PAIRS = 1 << 20
-# In an approximate search, one query in this many is also searched exactly.
-_PILOT_STEP = 32
 # Far more than the rounding error of a dot product of numbers up to 1.
 _SLACK = 1e-10
 
@@ -28,13 +26,24 @@ class Matches(NamedTuple):
     place: np.ndarray
 
 
+class Approximation(NamedTuple):
+    """The share of the true matches to find, and the query vectors on which that is measured.
+
+    The cut-off follows from these and the candidates alone, so a query gets the same list in any
+    batch.
+    """
+
+    recall: float
+    pilots: np.ndarray
+
+
 def best_matches(
     queries: np.ndarray,
     candidates: np.ndarray,
     k: int,
     banned: tuple[np.ndarray, np.ndarray] | None = None,
     decimals: int | None = None,
-    recall: float = 1.0,
+    approximation: Approximation | None = None,
 ) -> Matches:
     """Each query's ``k`` candidates with the greatest dot product, ties to the earlier candidate.
 
@@ -44,17 +53,21 @@ def best_matches(
         k: The length of a list.
         banned: Ascending query rows, and the candidate rows that they must not get.
         decimals: Compare scores after rounding them to this many decimals.
-        recall: Below 1, stop early enough to find about this share of the true matches.
+        approximation: Stop early, at the cost of some true matches.
     """
     banned = banned or (np.empty(0, dtype=np.int64),) * 2
-    if len(queries) * len(candidates) <= _FEW_PAIRS:
+    if approximation is None and len(queries) * len(candidates) <= _FEW_PAIRS:
         allowed = np.ones((len(queries), len(candidates)), dtype=bool)
         allowed[banned] = False
         return _settle(queries, candidates, *allowed.nonzero(), k, decimals)
-    scan = _BoundedScan(queries, candidates, k, banned, decimals)
     rows = np.arange(len(queries))
-    if recall < 1 and len(rows) >= _STRIP:
-        scan.tighten(scan.search(rows[::_PILOT_STEP]), recall)
+    if approximation is None:
+        scan = _BoundedScan(queries, candidates, k, banned, decimals, rows)
+    else:
+        pilots = len(queries) + np.arange(len(approximation.pilots))
+        with_pilots = np.vstack([queries, approximation.pilots])
+        scan = _BoundedScan(with_pilots, candidates, k, banned, decimals, pilots)
+        scan.tighten(scan.search(pilots), approximation.recall)
     strips = [scan.search(rows[at : at + _STRIP]) for at in range(0, len(rows), _STRIP)]
     return Matches(*map(np.concatenate, zip(*strips)))
 
@@ -73,12 +86,12 @@ class _BoundedScan:
     """Visits candidates from the outside in, and stops when none that is left can reach a list.
 
     With c the mean candidate, ``q.v <= q.c + |q| |v - c|``, or ``base + reach * radius`` (compare
-    Teflioudi et al., 2015). The lengths are taken in coordinates where the queries are spread
-    evenly, which makes the bound far tighter. The scan only picks pairs, with ``slack`` for
-    rounding errors, and leaves their order to :func:`_settle`.
+    Teflioudi et al., 2015). The lengths are taken in coordinates where the ``typical`` query rows
+    are spread evenly, which makes the bound far tighter. The scan only picks pairs, with ``slack``
+    for rounding errors, and leaves their order to :func:`_settle`.
     """
 
-    def __init__(self, queries, candidates, k, banned, decimals):
+    def __init__(self, queries, candidates, k, banned, decimals, typical):
         self.k = k
         self.settle = partial(_settle, queries, candidates, k=k, decimals=decimals)
         # Scaling changes no ranking, and keeps squares from overflowing or vanishing.
@@ -91,8 +104,8 @@ class _BoundedScan:
         self.slack = _SLACK + tie_width / query_scale / candidate_scale
 
         centre = candidates.mean(axis=0)
-        spread, axes = np.linalg.eigh(self.queries.T @ self.queries)
-        stretch = np.sqrt(np.maximum(spread, 1e-6 * len(queries)))
+        spread, axes = np.linalg.eigh(self.queries[typical].T @ self.queries[typical])
+        stretch = np.sqrt(np.maximum(spread, 1e-6 * len(typical)))
         radius = np.linalg.norm((candidates - centre) @ (axes * stretch), axis=1)
         self.base = self.queries @ centre
         self.reach = np.linalg.norm(self.queries @ (axes / stretch), axis=1)

@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import Batches, rebatch, runs, to_matrix
-from tastegrid.functions.ranking import best_matches
+from tastegrid.functions.ranking import Approximation, best_matches
 from tastegrid.functions.vectors import vector_bytes
 from tastegrid.operators.factors import checked_factors
-from tastegrid.operators.skew import fits_broadcast, lookup, top_per_group
+from tastegrid.operators.skew import exact_columns, fits_broadcast, lookup, top_per_group
 from tastegrid.settings import group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
 
 # The rows of an Arrow batch of results.
 _RESULT_ROWS = 100_000
+# The queries whose true matches calibrate an approximate search.
+_PILOTS = 300
 _TILE = ("cell", "block", "shard")
 
 # Arrays of query rows, of candidate rows, and of each value that was computed for these pairs.
@@ -58,9 +60,10 @@ def top_matches(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError(f"k must be at least 1 and recall in (0, 1], got {k} and {recall}")
+    approximation = Approximation(recall, pilot_vectors(queries, width)) if recall < 1 else None
 
     def scorer(query_vectors, candidate_vectors, banned) -> Scored:
-        found = best_matches(query_vectors, candidate_vectors, k, banned, decimals, recall)
+        found = best_matches(query_vectors, candidate_vectors, k, banned, decimals, approximation)
         yield found.query, found.candidate, found.score, (found.place + 1).astype(np.int32)
 
     values = {"score": "double", "place": "int"}
@@ -77,6 +80,13 @@ def top_matches(
     return found.select(*search.keys, "place", search.candidate, "score")
 
 
+def pilot_vectors(queries: DataFrame, width: int) -> np.ndarray:
+    """The vectors of a few hundred queries, picked by a hash of their keys."""
+    picked = checked_factors(queries, width).orderBy(F.xxhash64(*exact_columns(queries)))
+    vectors = picked.limit(_PILOTS).select("features").collect()
+    return np.array([row.features for row in vectors]).reshape(-1, width)
+
+
 def all_scores(queries: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
     """The dot product ``score`` of every query with every candidate."""
 

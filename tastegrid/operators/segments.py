@@ -9,27 +9,45 @@ from tastegrid.functions.vectors import componentwise, distance
 from tastegrid.settings import task_count
 from tastegrid.sources.storage import cut_lineage
 
+# How little the centres must move, relative to the spread of the vectors, in successive attempts.
+_TOLERANCES = 1e-2, 1e-4, 1e-8
+# MLlib wants a limit. It is far beyond what k-means takes to come to rest.
+_ITERATIONS = 10_000
+
 
 def taste_segments(
-    user_factors: DataFrame, width: int, segments: int = 16, seed: int = 42
+    user_factors: DataFrame, width: int, segments: int = 16, seed: int = 42, settled: float = 0.98
 ) -> tuple[DataFrame, DataFrame]:
-    """Cluster users by k-means.
+    """Cluster users by k-means, until no other centre is nearer for the share ``settled`` of them.
 
     Returns:
         The members ``(user_id, segment, distance)`` and the centres ``(segment, n_users, centre)``.
         A centre is exactly the mean of its members, and ``distance`` is measured from it.
     """
-    points = user_factors.repartition(task_count(user_factors.sparkSession), "user_id")
-    points = cut_lineage(points).withColumn("point", array_to_vector("features"))
-    if points.isEmpty():
-        labelled = points.withColumn("segment", F.lit(0))
-    else:
-        means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
-        labelled = means.setMaxIter(50).setTol(0.01).fit(points).transform(points)
-    labelled = cut_lineage(labelled.drop("point"))
+    points = cut_lineage(user_factors.repartition(task_count(user_factors.sparkSession), "user_id"))
+    variance = F.expr(" + ".join(f"var_pop(features[{j}])" for j in range(width)))
+    (spread,) = points.agg(F.sqrt(variance)).first()
+    if not spread:
+        return _measure(points.withColumn("segment", F.lit(0)), width)[:2]
+    points = points.withColumn("point", array_to_vector("features"))
+    means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+    for tolerance in _TOLERANCES:
+        fitted = means.setMaxIter(_ITERATIONS).setTol(tolerance * spread).fit(points)
+        members, centres, share = _measure(fitted.transform(points).drop("point"), width)
+        if share >= settled:
+            return members, centres
+    raise ValueError(f"k-means came to rest with only {share:.1%} of the users settled")
+
+
+def _measure(labelled: DataFrame, width: int) -> tuple[DataFrame, DataFrame, float | None]:
+    """The members, the centres, and the share of users whose own centre is the nearest."""
+    labelled = cut_lineage(labelled)
     centre = componentwise("avg(features[{j}])", width).alias("centre")
     centres = cut_lineage(labelled.groupBy("segment").agg(F.count("*").alias("n_users"), centre))
-    members = labelled.join(F.broadcast(centres), "segment").select(
-        "user_id", "segment", distance("features", "centre", width).alias("distance")
-    )
-    return members, centres
+    to_centre = distance("features", "centre", width)
+    members = labelled.join(F.broadcast(centres), "segment").withColumn("distance", to_centre)
+    others = F.explode(centres.agg(F.collect_list("centre")).scalar())
+    unsettled = members.withColumn("centre", others).where(to_centre < F.col("distance"))
+    share = 1 - F.try_divide(F.count_distinct("user_id"), centres.agg(F.sum("n_users")).scalar())
+    members = members.select("user_id", "segment", "distance")
+    return members, centres, unsettled.agg(share).first()[0]

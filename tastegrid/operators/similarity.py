@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import Batches, rebatch, to_lists, to_matrix
 from tastegrid.functions.ranking import best_matches
-from tastegrid.functions.vectors import componentwise, dot
+from tastegrid.functions.vectors import componentwise, dot, vector_bytes
 from tastegrid.model import id_column
-from tastegrid.operators.search import top_matches
+from tastegrid.operators.search import pilot_vectors, top_matches
 from tastegrid.operators.skew import top_per_group
-from tastegrid.settings import group_rows, task_count
+from tastegrid.settings import broadcast_bytes, group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
 
-# The vectors whose true neighbours calibrate an approximate search.
-_PILOTS = 300
-# The most numbers in the broadcast matrix of pivots: 64 MB.
-_PIVOT_VALUES = 8 << 20
-
 
 def directions(factors: DataFrame, width: int) -> DataFrame:
     """Scale ``features`` to length 1, leaving out all-zero vectors."""
@@ -60,10 +55,9 @@ def approx_nearest_by_cosine(
     key, spark = id_column(side), factors.sparkSession
     unit = cut_lineage(directions(factors, width).repartition(task_count(spark), key))
     n_vectors = unit.count()
-    if n_vectors <= _PILOTS:
-        return _neighbours(unit, unit, key, width, k)
     hashed = unit.withColumn("hash", F.xxhash64("features"))
-    pivots = _draw_pivots(hashed, min(math.isqrt(n_vectors), _PIVOT_VALUES // width), width)
+    n_pivots = min(math.isqrt(n_vectors), broadcast_bytes(spark) // vector_bytes(width))
+    pivots = _draw_pivots(hashed, max(1, n_pivots), width)
     probes = _probes_needed(unit, key, pivots, k, recall)
     located = cut_lineage(_with_nearest_cells(hashed, pivots, probes))
     queries = located.select(key, "features", F.col("cells")[0].alias("region"))
@@ -80,35 +74,35 @@ def approx_nearest_by_cosine(
     return found.join(short, key, "left_anti").union(_neighbours(short, unit, key, width, k))
 
 
-def _matrix_of(bounded: DataFrame, width: int) -> np.ndarray:
-    return to_matrix(bounded.select("features").toArrow()["features"].combine_chunks(), width)
-
-
 def _draw_pivots(hashed: DataFrame, count: int, width: int) -> Broadcast:
     """Share up to ``count`` distinct vectors, drawn by their hash."""
     drawn = F.broadcast(hashed.select("hash").distinct().orderBy("hash").limit(count))
-    pivots = _matrix_of(hashed.join(drawn, "hash").dropDuplicates(["hash"]), width)
+    vectors = hashed.join(drawn, "hash").dropDuplicates(["hash"]).select("features").toArrow()
+    pivots = to_matrix(vectors["features"].combine_chunks(), width)
     return hashed.sparkSession.sparkContext.broadcast(np.unique(pivots, axis=0))
 
 
 def _probes_needed(unit: DataFrame, key: str, pivots: Broadcast, k: int, recall: float) -> int:
     """In how many cells to offer vectors so that pilots meet ``recall`` of their neighbours."""
     width, batch_rows = pivots.value.shape[1], group_rows(unit.sparkSession)
-    pilots = _matrix_of(unit.orderBy(F.xxhash64(key)).limit(_PILOTS), width)
+    pilots = pilot_vectors(unit, width)
 
     def measure(batches: Batches) -> Batches:
         homes = best_matches(pilots, pivots.value, 1).candidate
-        for batch in rebatch(batches, batch_rows):
+        for batch in (batch.sort_by(key) for batch in rebatch(batches, batch_rows)):
             vectors = to_matrix(batch["features"], width)
             found = best_matches(pilots, vectors, k + 1)
             nearness = (pivots.value @ vectors[row] for row in found.candidate)
             wanted = homes[found.query]
             probes = [1 + (near > near[cell]).sum() for near, cell in zip(nearness, wanted)]
-            yield pa.record_batch({"pilot": found.query, "cosine": found.score, "probes": probes})
-
-    measured = unit.mapInArrow(measure, "pilot long, cosine double, probes long")
-    others = top_per_group(measured, ["pilot"], [F.desc("cosine")], k + 1).where("place > 1")
-    return others.agg(F.percentile_approx("probes", recall)).first()[0]
+            columns = [found.query, found.score, batch[key].take(found.candidate), probes]
+            yield pa.record_batch(columns, names=["pilot", "cosine", key, "probes"])
+
+    schema = f"pilot long, cosine double, {unit.select(key).schema.toDDL()}, probes long"
+    measured = unit.mapInArrow(measure, schema)
+    best = top_per_group(measured, ["pilot"], [F.desc("cosine"), key], k + 1)
+    enough = F.expr(f"percentile_disc({recall}) WITHIN GROUP (ORDER BY probes)")
+    return int(best.where("place > 1").agg(enough).first()[0] or 1)
 
 
 def _with_nearest_cells(unit: DataFrame, pivots: Broadcast, probes: int) -> DataFrame:

@@ -4,8 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastegrid.operators.segments import taste_segments
 from tastegrid.operators.similarity import approx_nearest_by_cosine
 from tastegrid.plans import backfills, evaluation, preparation, serving, training
+from tastegrid.settings import PARTITIONS, configured
 from tastegrid.sources.models import load_model
 from tastegrid.sources.versions import read_published
 from tests.support import brute
@@ -65,6 +67,16 @@ def test_users_in_thinly_filled_cells_still_get_full_lists(spark):
     assert recall_of(lists, brute.neighbours(vectors), unit, unit) == 1
 
 
+@pytest.mark.parametrize("job", [serving.approx_top_items, serving.approx_similar_users])
+def test_approximate_lists_do_not_depend_on_the_number_of_partitions(spark, data_root, job):
+    def lists(partitions):
+        splits = {"spark.sql.files.maxPartitionBytes": 2**21 // partitions}
+        with configured(spark, {PARTITIONS: partitions, **splits}):
+            return sorted(job(spark, str(data_root / "sf0.01")).collect())
+
+    assert lists(4) == lists(8) == lists(64)
+
+
 def test_distinct_raters_are_estimated_closely(spark, data):
     estimates = preparation.approx_distinct_raters(spark, data.folder)
     rows = {row.item_id: row[1:] for row in estimates.collect()}
@@ -132,6 +144,36 @@ def test_taste_segments_are_compact_and_measured_from_their_means(spark, data, t
     assert_same_rows(written, zip(centres.index, centres.to_numpy()))
 
 
+@pytest.mark.parametrize(("scale", "settled"), [(0.001, 0.98), (1000, 0.98), (1, 1.0)])
+def test_taste_segments_settle_at_any_scale(spark, data_root, scale, settled):
+    points = scale * np.array(list(Data(data_root / "sf0.01").users.values()))
+    users = table(spark, "user_factors", enumerate(points.tolist()))
+    members, centres = taste_segments(users, 10, settled=settled)
+    own = members.orderBy("user_id").toPandas().distance
+    distances = np.linalg.norm(points[:, None] - np.stack(centres.toPandas().centre), axis=2)
+    assert np.mean(own <= distances.min(axis=1) * (1 + 1e-12)) >= settled
+
+
+def test_planted_attackers_of_each_kind_are_flagged_and_ordinary_users_are_not(spark, tmp_path):
+    # The attacks of users 100 to 102 are made up for the test. The model predicts three stars.
+    stars = np.random.default_rng(7).choice([2.5, 3.0, 3.5], (100, 40)).tolist()
+    ratings = [(u, i, stars[u][i], 86_400 * i) for u in range(100) for i in range(40)]
+    ratings += [(0, 0, 3.0, day * 86_400) for day in (50, 60)]
+    ratings += [(100, 9, 3.0, day * 86_400) for day in range(20)]
+    ratings += [(101, item, 3.0, 45 + item // 2) for item in range(40)]
+    ratings += [(102, item, 0.5, item * 86_400) for item in range(10)]
+    data = write_tables(
+        tmp_path,
+        ratings=ratings,
+        user_factors=[(user, [0.3] * 10) for user in range(103)],
+        item_factors=[(item, [1.0] * 10) for item in range(40)],
+    )
+    flagged = evaluation.detect_rating_attacks(spark, data.folder)
+    expected = [(100, True, False, False), (101, False, True, False), (102, False, False, True)]
+    assert_same_rows(flagged.select("user_id", "repeated", "bursty", "badly_predicted"), expected)
+    assert flagged.where("repeated").first().most_rated_item_id == 9
+
+
 def test_online_training_changes_exactly_the_ids_with_events(spark, odd, any_size):
     rows = backfills.stream_online_training(spark, odd.folder).collect()
     learned = {}

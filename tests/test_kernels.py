@@ -1,5 +1,6 @@
 """The NumPy routines that run inside tasks, against straightforward versions."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tastegrid.functions import ranking
 from tastegrid.functions.batches import rebatch
-from tastegrid.functions.ranking import best_matches
+from tastegrid.functions.ranking import Approximation, best_matches
 from tastegrid.functions.ridge import Ridge, explained, gram_of, run_sums
 
 seeds = st.integers(0, 2**32 - 1)
@@ -81,6 +82,18 @@ def test_too_few_ratings_without_a_penalty_are_refused(seed, width):
         Ridge((0.0,) * width).solve(np.ones(1), gram_of(x)[None], x[:1])
 
 
+@thorough
+@given(seeds, st.sampled_from([1e7, 1e9, 1e30]), st.booleans())
+def test_a_huge_vector_spoils_neither_its_own_solution_nor_others(seed, size, nonnegative):
+    n, gram, rhs = regressions(seed, 10)[1]
+    ridge = Ridge((0.01,) * 10, nonnegative=nonnegative)
+    before, huge = ridge.solve(n, gram, rhs), size * np.random.default_rng(seed).random(10)
+    gram[2], rhs[2] = gram[2] + gram_of(huge[None]), rhs[2] + size * huge
+    solved = ridge.solve(n, gram, rhs)
+    assert huge @ solved[2] == pytest.approx(size, rel=1e-6)
+    np.testing.assert_allclose(np.delete(solved, 2, 0), np.delete(before, 2, 0), atol=1e-9)
+
+
 def sorted_matches(queries, candidates, k, allowed, decimals):
     for row, query in enumerate(queries):
         scores = (candidates * query).sum(axis=1)
@@ -127,8 +140,11 @@ def test_an_approximate_search_reaches_its_recall(width, length_spread):
     lengths = random.lognormal(sigma=length_spread, size=(3000, 1))
     candidates *= lengths / np.linalg.norm(candidates, axis=1, keepdims=True)
     exact = best_matches(queries, candidates, 10).score.reshape(-1, 10)
-    found = best_matches(queries, candidates, 10, recall=0.95).score.reshape(-1, 10)
+    search = partial(best_matches, k=10, approximation=Approximation(0.95, queries[::32]))
+    found = search(queries, candidates).score.reshape(-1, 10)
     assert np.mean(found >= exact[:, -1:]) >= 0.95
+    in_batches = [search(batch, candidates).score for batch in np.split(queries, [1, 40, 700])]
+    assert (np.concatenate(in_batches) == found.ravel()).all()
 
 
 def test_floods_of_near_ties_are_settled_along_the_way(monkeypatch):
