@@ -45,7 +45,13 @@ def _summary(function: Callable) -> str:
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> files.RatingFiles:
-    return files.RatingFiles(spark, args.input, args.quarantine, args.strict)
+    return files.RatingFiles(spark, args.input, args.quarantine, args.strict, args.parallelism)
+
+
+def _validate(spark, args):
+    """Count the lines of text files by kind, and locate the first bad one of each."""
+    report = files.RatingFiles(spark, args.input, partitions=args.parallelism).validate()
+    return report.orderBy("accepted", "file_name")
 
 
 def _load(spark, args):
@@ -61,7 +67,7 @@ def _subsets(spark, args):
 
 def _train(spark, args):
     """Fit text files and report the training error."""
-    return files.train(_files(spark, args), args.params, args.parallelism)
+    return files.train(_files(spark, args), args.params)
 
 
 def _fit(spark, args):
@@ -128,8 +134,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    source, lines, target, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, scan, target, model = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("input", help="a file or folder of user,item,rating,ts lines")
+    scan.add_argument("--parallelism", type=_positive, help="tasks for the scan and a plain fit")
+    lines = argparse.ArgumentParser(add_help=False, parents=[scan])
     lines.add_argument("--quarantine", help="the table for bad lines")
     lines.add_argument("--strict", action="store_true", help="fail if there is a bad line")
     target.add_argument("output", help="the folder to write to")
@@ -138,11 +146,11 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--iterations", type=int, default=AlsParams.iterations)
     model.add_argument("--seed", type=int, default=AlsParams.seed)
 
+    command(_validate, source, scan)
     command(_load, source, lines, target)
     command(_ingest, source, target)
     command(_subsets, source, lines, target).add_argument("--tiers", type=_positive, default=5)
-    train = command(_train, source, lines, model)
-    train.add_argument("--parallelism", type=_positive, help="tasks per pass over the ratings")
+    command(_train, source, lines, model)
     command(_fit, source, lines, target, model)
     command(_preview, source, lines, model)
     command(_predictions, source, lines, target, model)

@@ -42,19 +42,27 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_bad(_LINE)).withColumn("reason", rejection(_LINE))
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind``, "header", "rating" or "bad", and the four fields of a rating.
+
+    ``raw_line`` is kept only for bad lines, so the result is small enough to store.
+    """
+    kind = F.when(F.col(_LINE) == HEADER, "header").when(is_rating(_LINE), "rating")
+    judged = lines.select("*", kind.otherwise("bad").alias("kind"), *rating_fields(_LINE))
+    return judged.withColumn(_LINE, F.when(F.col("kind") == "bad", F.col(_LINE)))
+
+
 def file_report(lines: DataFrame) -> DataFrame:
-    """Count each file's numbered lines by kind, and tell whether a strict load would accept it."""
-    kinds = lines.select(
-        "file_name",
-        (F.col(_LINE) == HEADER).alias("is_header"),
-        F.when(is_bad(_LINE), F.col("line_no")).alias("bad_line_no"),
-    )
-    n_lines, n_headers, n_bad = F.count("*"), F.count_if("is_header"), F.count("bad_line_no")
-    return kinds.groupBy("file_name").agg(
-        n_lines.alias("n_lines"),
-        n_headers.alias("n_headers"),
-        (n_lines - n_headers - n_bad).alias("n_ratings"),
-        n_bad.alias("n_bad"),
-        F.min("bad_line_no").alias("first_bad_line_no"),
-        (n_bad == 0).alias("accepted"),
+    """Count each file's numbered lines by kind, and tell whether a strict load would accept it.
+
+    The lines may have been judged already.
+    """
+    judged = lines if "kind" in lines.columns else judge_lines(lines)
+    return judged.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.expr("count_if(kind = 'header') AS n_headers"),
+        F.expr("count_if(kind = 'rating') AS n_ratings"),
+        F.expr("count_if(kind = 'bad') AS n_bad"),
+        F.expr("min(line_no) FILTER (WHERE kind = 'bad') AS first_bad_line_no"),
+        F.expr("count_if(kind = 'bad') = 0 AS accepted"),
     )

@@ -1,10 +1,12 @@
 """Jobs on ``rating_lines``, the archive of raw ratings text files.
 
 Jobs that work on files unpack the archive into shared storage and run the job from ``files`` on it.
+They publish the bad lines at ``<output>/quarantine``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.model import AlsParams
 from tastegrid.operators import parsing
 from tastegrid.plans import files
 from tastegrid.plans.common import PARSED_LINES_SQL, output_folder
@@ -14,11 +16,11 @@ from tastegrid.sources.text import restore_files
 from tastegrid.sources.versions import publish
 
 
-def unpack(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> files.RatingFiles:
+def unpack(spark: SparkSession, data_dir: str, output: str | None = None) -> files.RatingFiles:
     """Write the archive out as the text files that it holds."""
     folder = new_folder(spark, "files")
     restore_files(Tables(spark, data_dir).raw("rating_lines"), folder)
-    return files.RatingFiles(spark, folder, quarantine)
+    return files.RatingFiles(spark, folder, f"{output_folder(spark, output)}/quarantine")
 
 
 def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +52,16 @@ SELECT file_name, line_no, raw_line, reason FROM judged WHERE reason IS NOT NULL
 def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the files into the typed table ``<output>/ratings``, beside ``<output>/quarantine``."""
     output = output_folder(spark, output)
-    return files.load(unpack(spark, data_dir, f"{output}/quarantine"), f"{output}/ratings")
+    return files.load(unpack(spark, data_dir, output), f"{output}/ratings")
 
 
 LOADED_RATINGS_SQL = f"{PARSED_LINES_SQL} SELECT user_id, item_id, rating, ts FROM parsed"
 
 
 def cut_nested_subsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append five nested data sets, cut by user id range, each to its own text folder."""
-    return files.cut_subsets(unpack(spark, data_dir), output_folder(spark, output))
+    """Append five nested data sets, cut by user id range, as text folders to ``<output>/tiers``."""
+    output = output_folder(spark, output)
+    return files.cut_subsets(unpack(spark, data_dir, output), f"{output}/tiers")
 
 
 NESTED_SUBSETS_SQL = f"""{PARSED_LINES_SQL}
@@ -68,28 +71,38 @@ FROM parsed JOIN range(1, 6) AS tiers(tier)
 """
 
 
-def train_and_report_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_report_error(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """The main job: read the files, fit rank 10 for ten iterations, report the training error."""
-    return files.train(unpack(spark, data_dir))
+    return files.train(unpack(spark, data_dir, output), params)
 
 
-def train_count_and_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_count_and_preview(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the files and show 100 actual and predicted ratings, the line count and the error."""
-    return files.train_and_preview(unpack(spark, data_dir))
+    return files.train_and_preview(unpack(spark, data_dir, output), params)
 
 
 def train_and_save_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
 ) -> DataFrame:
-    """Fit the files and save every actual rating beside its prediction as text."""
-    return files.train_and_save_predictions(unpack(spark, data_dir), output_folder(spark, output))
+    """Fit the files and save each rating beside its prediction as text in ``<output>/pairs``."""
+    output = output_folder(spark, output)
+    unpacked = unpack(spark, data_dir, output)
+    return files.train_and_save_predictions(unpacked, f"{output}/pairs", params)
 
 
-def train_with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_with_holdout(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit the files' train split and report the error on each split, which shows overfitting."""
-    return files.train_with_holdout(unpack(spark, data_dir))
+    return files.train_with_holdout(unpack(spark, data_dir, output), params)
 
 
-def train_on_each_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_on_each_subset(
+    spark: SparkSession, data_dir: str, output: str | None = None, params: AlsParams = AlsParams()
+) -> DataFrame:
     """Fit each of the five nested subsets, to see how the error develops with the audience."""
-    return files.train_on_subsets(unpack(spark, data_dir))
+    return files.train_on_subsets(unpack(spark, data_dir, output), params)

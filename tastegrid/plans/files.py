@@ -1,28 +1,33 @@
 """Jobs on a file or folder of ``user,item,rating,ts`` lines.
 
-Every job drops headers and writes unreadable lines to a quarantine table. In strict mode it then
-fails if there are any.
+Every job scans the text once, drops headers, and writes unreadable lines with their numbers to a
+quarantine table. In strict mode it then fails if there are any.
 """
 
 import logging
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR, RATING_COLUMNS, AlsParams, Model
 from tastegrid.operators.als import Fit, RatingMatrix, Trial, fit_als, fit_and_evaluate, open_matrix
-from tastegrid.operators.parsing import bad_lines, count_lines, parse_ratings
+from tastegrid.operators.parsing import bad_lines, count_lines, file_report, judge_lines
 from tastegrid.operators.scoring import expand_pairs, join_actual_predicted, preview_predictions
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.operators.tuning import holdout_errors, subset_errors
+from tastegrid.settings import configured
 from tastegrid.sources import text
 from tastegrid.sources.models import model_of, save_model
-from tastegrid.sources.storage import cut_lineage, new_folder
+from tastegrid.sources.storage import ScratchTable, cut_lineage, new_folder
 from tastegrid.sources.versions import publish
 
 _log = logging.getLogger(__name__)
 
+_FILES = "spark.sql.files"
+
 
 class BadLineError(ValueError):
     """A strict load met a line that is neither a rating nor the header."""
@@ -30,34 +35,50 @@ class BadLineError(ValueError):
 
 @dataclass(frozen=True)
 class RatingFiles:
-    """Ratings text files, and what to do with their bad lines.
+    """Ratings text files, and what to do with their bad lines. They are read on first use.
 
     Attributes:
         spark: The session.
         path: A file, a folder or a glob.
         quarantine: Where bad lines are published; by default a new folder in shared storage.
         strict: Refuse the input if it has a bad line.
+        partitions: The least number of tasks to split the text over, and those of a plain fit.
     """
 
     spark: SparkSession
     path: str
     quarantine: str | None = None
     strict: bool = False
+    partitions: int | None = None
+
+    @cached_property
+    def _judged(self) -> DataFrame:
+        """Every line, parsed into shared storage."""
+        splitting = {f"{_FILES}.minPartitionNum": self.partitions, f"{_FILES}.openCostInBytes": 1}
+        with configured(self.spark, splitting) if self.partitions else nullcontext():
+            return ScratchTable(judge_lines(text.scan_lines(self.spark, self.path))).rows
+
+    def _numbered(self) -> DataFrame:
+        return text.number_lines(self._judged, only=F.col("kind") == "bad")
 
-    def lines(self) -> DataFrame:
-        """``(file_name, raw_line)`` for every line."""
-        return text.read_lines(self.spark, self.path)
+    def count_lines(self) -> DataFrame:
+        """One row with ``n_lines``, headers and bad lines included."""
+        return count_lines(self._judged)
+
+    def validate(self) -> DataFrame:
+        """Count each file's lines by kind, and tell where a strict load would refuse it."""
+        return file_report(self._numbered())
 
     def read(self) -> DataFrame:
         """Quarantine the bad lines now, and return the ratings."""
-        lines = self.lines()
+        lines = self._numbered().where("kind = 'bad'").select("file_name", "line_no", "raw_line")
         quarantine = self.quarantine or new_folder(self.spark, "quarantine")
-        if bad := publish(bad_lines(lines), quarantine).first():
-            found = f"{bad.file_name} has a bad line ({bad.reason}): {bad.raw_line!r}"
+        if bad := publish(bad_lines(lines), quarantine).orderBy("file_name", "line_no").first():
+            found = f"{bad.file_name} has a bad line {bad.line_no} ({bad.reason}): {bad.raw_line!r}"
             if self.strict:
                 raise BadLineError(f"{found}; all bad lines are in {quarantine}")
             _log.warning("Skipping bad lines; they are in %s", quarantine)
-        return parse_ratings(lines, strict=False).select(*RATING_COLUMNS)
+        return self._judged.where("kind = 'rating'").select(*RATING_COLUMNS)
 
 
 def load(files: RatingFiles, table: str) -> DataFrame:
@@ -72,16 +93,15 @@ def cut_subsets(files: RatingFiles, output: str, tiers: int = 5) -> DataFrame:
     return written.select("tier", *RATING_COLUMNS)
 
 
-def train(
-    files: RatingFiles, params: AlsParams = AlsParams(), partitions: int | None = None
-) -> DataFrame:
+def train(files: RatingFiles, params: AlsParams = AlsParams()) -> DataFrame:
     """Fit all ratings and report the training error in one row."""
-    return fit_and_evaluate(files.read(), params, partitions=partitions)
+    return fit_and_evaluate(files.read(), params, partitions=files.partitions)
 
 
 def train_and_save_model(files: RatingFiles, output: str, params: AlsParams = AlsParams()) -> Model:
     """Fit all ratings and save the model as the newest version under ``output``."""
-    return model_of(save_model(fit_als(files.read(), params), output))
+    model = fit_als(files.read(), params, partitions=files.partitions)
+    return model_of(save_model(model, output))
 
 
 def train_with_holdout(files: RatingFiles, params: AlsParams = AlsParams()) -> DataFrame:
@@ -106,7 +126,7 @@ def train_and_preview(
     Each row also carries ``n_lines``, the number of all input lines, and the whole fit's ``mse``.
     """
     ratings = files.read()
-    with open_matrix(ratings, [Trial(params)]) as matrix:
+    with open_matrix(ratings, [Trial(params)], partitions=files.partitions) as matrix:
         fits = matrix.finish(matrix.start())
         # Every pair gives at least one row, so the first n rows lie within the first n pairs.
         first = cut_lineage(_predictions(matrix, fits).orderBy(*PAIR).limit(n))
@@ -114,7 +134,7 @@ def train_and_preview(
     rated = ratings.join(F.broadcast(first), PAIR, "left_semi")
     mse = totals and totals.pair_squared_error / totals.n_pairs
     return preview_predictions(join_actual_predicted(rated, first), n).withColumns(
-        {"n_lines": count_lines(files.lines()).scalar(), "mse": F.lit(mse).cast("double")}
+        {"n_lines": files.count_lines().scalar(), "mse": F.lit(mse).cast("double")}
     )
 
 
@@ -123,7 +143,7 @@ def train_and_save_predictions(
 ) -> DataFrame:
     """Fit all ratings, write each beside its prediction to a new text folder, and read it back."""
     ratings = files.read()
-    with open_matrix(ratings, [Trial(params)]) as matrix:
+    with open_matrix(ratings, [Trial(params)], partitions=files.partitions) as matrix:
         predictions = _predictions(matrix, matrix.finish(matrix.start()))
         text.write_predictions(expand_pairs(join_actual_predicted(ratings, predictions)), output)
     return text.read_predictions(files.spark, output)

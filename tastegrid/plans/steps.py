@@ -13,7 +13,7 @@ from tastegrid.sources.tables import Tables
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the unpacked archive as the text reader sees it, with its file's name."""
-    return unpack(spark, data_dir).lines()
+    return text.read_lines(spark, unpack(spark, data_dir).path).drop("line_no")
 
 
 FILE_LINES_SQL = "SELECT file_name, raw_line FROM rating_lines"

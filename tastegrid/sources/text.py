@@ -15,26 +15,56 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _file_name(path: Column) -> Column:
+    """A large file may come in parts, inside a folder called ``file_name=<name>``."""
+    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
+    name = F.when(path.contains("/file_name="), _unescape(folder))
+    return _unescape(name.otherwise(F.substring_index(path, "/", -1))).alias("file_name")
+
+
 def name_lines(text: DataFrame) -> DataFrame:
-    """Turn a text scan or stream into ``(file_name, raw_line)``.
+    """Turn a text stream into ``(file_name, raw_line)``."""
+    return text.select(_file_name(F.col("_metadata.file_path")), F.col("value").alias("raw_line"))
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw_line`` with its file's ``path``, its ``split`` and a rising ``serial``."""
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("raw_line"),
+    )
 
-    A large file may come in parts, inside a folder called ``file_name=<name>``. Its lines then
-    carry that name instead of their part's.
+
+def number_lines(scanned: DataFrame, only: Column | None = None) -> DataFrame:
+    """Replace the positions of :func:`scan_lines` by ``file_name`` and ``line_no``, from 1.
+
+    A line's number is its place in its split plus the sizes of the file's earlier splits, so no
+    file passes through one task. With ``only``, other lines get no number and are not shuffled.
     """
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    name = F.when(path.contains("/file_name="), _unescape(folder))
-    name = _unescape(name.otherwise(F.col("_metadata.file_name")))
-    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+    splits = scanned.groupBy("path", "split").agg(
+        F.count("*").alias("size"), F.min("serial").alias("first")
+    )
+    whole_file = F.regexp_replace("path", "(/file_name=[^/]*)/.*", "$1")
+    part = F.regexp_extract("path", r"/part=(-?\d+)/", 1).try_cast("long")
+    so_far = F.sum("size").over(Window.partitionBy(whole_file).orderBy(part, "path", "split"))
+    shifts = splits.select("path", "split", (so_far - F.expr("size + first - 1")).alias("shift"))
+
+    only = F.lit(True) if only is None else only
+    numbered = scanned.where(only).join(shifts, ["path", "split"], "left")
+    lines = numbered.unionByName(scanned.where(~only), allowMissingColumns=True)
+    others = scanned.drop("path", "split", "serial").columns
+    return lines.select(_file_name(F.col("path")), F.expr("serial + shift AS line_no"), *others)
 
 
 def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """``(file_name, raw_line)`` of a file or all files below a folder, with LF or CRLF line ends.
+    """``(file_name, line_no, raw_line)`` of a file or all files below a folder; LF or CRLF ends.
 
     Spark splits large files by itself. Give ``partitions`` only to spread a few files that cannot
     be split, such as gzip archives, over that many tasks.
     """
-    lines = name_lines(spark.read.text(path, recursiveFileLookup=True))
+    lines = number_lines(scan_lines(spark, path))
     return lines.repartition(partitions) if partitions else lines
 
 

@@ -5,11 +5,12 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
+from tastegrid import AlsParams
 from tastegrid.functions.lines import HEADER
-from tastegrid.operators.parsing import bad_lines, parse_ratings
+from tastegrid.operators.parsing import bad_lines, file_report, parse_ratings
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.plans import files
-from tastegrid.settings import configured
+from tastegrid.settings import GROUP_ROWS, configured
 from tastegrid.sources import text
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.versions import read_published
@@ -61,7 +62,7 @@ def test_loading_sets_bad_lines_aside_and_can_be_repeated(spark, folder, tmp_pat
         files.load(source, str(tmp_path / "table"))
         assert_same_rows(read_published(spark, str(tmp_path / "table")), RATINGS)
         quarantined = read_published(spark, source.quarantine)
-        assert_same_rows(quarantined, [("a b+c.csv", "1,2,oops,4", "bad_rating")])
+        assert_same_rows(quarantined, [("a b+c.csv", 4, "1,2,oops,4", "bad_rating")])
 
 
 def test_a_strict_load_names_a_bad_line_and_writes_no_table(spark, folder, tmp_path):
@@ -75,6 +76,42 @@ def test_lines_can_be_spread_over_more_tasks(spark, folder):
     assert text.read_lines(spark, folder, partitions=12).rdd.getNumPartitions() == 12
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    # Two lines are corrupted on purpose, for the test.
+    lines = ["oops" if n in (3456, 4999) else f"{n},2,3.0,4" for n in range(1, 5001)]
+    (tmp_path / "long.csv").write_text("\r\n".join(lines))
+    source = files.RatingFiles(spark, f"{tmp_path}/long.csv", f"{tmp_path}/bad", partitions=9)
+    report = [("long.csv", 5000, 0, 4998, 2, 3456, False)]
+    assert len(source.read().inputFiles()) >= 9
+    assert_same_rows(source.validate(), report)
+    assert_same_rows(read_published(spark, source.quarantine).select("line_no"), [(3456,), (4999,)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 7000}):
+        numbered = text.read_lines(spark, source.path)
+        assert_same_rows(numbered.drop("file_name"), enumerate(lines, 1))
+        assert_same_rows(file_report(numbered), report)
+
+
+def test_the_parts_of_an_unpacked_file_are_numbered_as_one(spark, tmp_path):
+    rows = [(name, n, f"{name}{n}") for name in ("a=b", "c") for n in range(1, 40)]
+    with configured(spark, {GROUP_ROWS: 3}):
+        text.restore_files(table(spark, "rating_lines", rows), str(tmp_path / "files"))
+    assert_same_rows(text.read_lines(spark, str(tmp_path / "files")), rows)
+
+
+def test_a_job_scans_the_text_once(spark, folder, monkeypatch):
+    scanned, scan = spark.sparkContext.accumulator(0), text.scan_lines
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    lines = scan(spark, folder)
+    monkeypatch.setattr(text, "scan_lines", lambda *_: lines.mapInArrow(counted, lines.schema))
+    preview = files.train_and_preview(files.RatingFiles(spark, folder), AlsParams(iterations=1))
+    assert preview.first().n_lines == scanned.value == 7
+
+
 def test_subsets_are_appended_as_crlf_lines(spark, folder, tmp_path):
     for _ in range(2):
         written = files.cut_subsets(files.RatingFiles(spark, folder), str(tmp_path / "out"))
