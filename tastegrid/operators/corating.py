@@ -3,15 +3,17 @@
 Joining the ratings to themselves would make a row for every two ratings of a user. Instead the
 catalogue is cut into bands, and the item by item matrix is summed tile by tile as a blocked sparse
 product. A user's ratings travel as one bounded segment per band, and each task adds the segments of
-its share of the users into one dense tile.
+its shard of the users into one dense tile. The shards' tiles are then added up strip by strip, and
+only the best few entries of each of a strip's rows become rows of a table.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import Batches, count_within
@@ -26,6 +28,10 @@ _DECIMALS = 9
 # The products that a task forms at a time.
 _PRODUCTS = 1 << 19
 
+_STRIP_KEY = "band", "first", "other_band"
+_PACKED = "band long, first long, other_band long, cells binary, common binary, cosine binary"
+_BEST = "own long, other long, n_common long, cosine double"
+
 
 def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:
     """``(item_id, place, similar_item_id, n_common, cosine)`` from each pair's latest rating.
@@ -40,21 +46,21 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     )
     comparable = columns.where((F.col("n") >= min_common) & (F.col("length") > 0))
     items = cut_lineage(number_rows(comparable, [], ["item_id"]))
-    n_items, n_ratings = items.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-
-    bands = max(1, math.ceil(n_items / math.isqrt(16 * group_rows(spark))))
-    shards = max(1, math.ceil(n_ratings / bands / (64 * group_rows(spark))))
-    tiling = _Tiling(bands, max(1, math.ceil(n_items / bands)), shards, k, min_common)
+    n_items = items.count()
+    bands = max(1, math.ceil(n_items / math.isqrt(_tile_cells(spark))))
     entries = lookup(latest, items, "item_id", "inner").select(
         "user_id",
         (F.col("position") % bands).alias("band"),
         F.expr(f"int(position div {bands})").alias("slot"),
         (F.col("rating") / F.col("length")).alias("value"),
     )
-    sums = _tile_sums(entries, tiling).where(F.col("n_common") >= min_common)
+    segment = F.collect_list(F.struct("slot", "value")).alias("segment")
+    segments = cut_lineage(entries.groupBy("user_id", "band").agg(segment))
+    slots = max(1, math.ceil(n_items / bands))
+    tiling = _Tiling(bands, slots, _shard_count(segments, bands), k, min_common)
 
-    both_ways = sums.selectExpr("stack(2, a, b, b, a) AS (own, other)", "n_common", "cosine")
-    lists = top_per_group(both_ways, ["own"], [rounded("cosine", _DECIMALS).desc(), "other"], k)
+    order = [rounded("cosine", _DECIMALS).desc(), "other"]
+    lists = top_per_group(_candidates(_deal(segments, tiling), tiling), ["own"], order, k)
     for position, name in (("own", "item_id"), ("other", "similar_item_id")):
         lists = lookup(lists, items.select("position", "item_id").toDF(position, name), position)
     return lists.select("item_id", "place", "similar_item_id", "n_common", "cosine")
@@ -70,11 +76,55 @@ class _Tiling(NamedTuple):
     min_common: int
 
 
-def _tile_sums(entries: DataFrame, tiling: _Tiling) -> DataFrame:
-    """``(a, b, n_common, cosine)``, once for each two item positions that can be on a list."""
-    tasks = task_count(entries.sparkSession)
-    segment = F.collect_list(F.struct("slot", "value"))
-    segments = cut_lineage(entries.groupBy("user_id", "band").agg(segment))
+class _Strip(NamedTuple):
+    """Sums for the slots of ``band`` from ``first`` on, against all slots of ``other_band``."""
+
+    band: int
+    first: int
+    other_band: int
+    common: np.ndarray
+    cosine: np.ndarray
+
+    def pack(self) -> pa.RecordBatch:
+        """One row with the cells that are not empty."""
+        cells = self.common.nonzero()
+        numbers = np.ravel_multi_index(cells, self.common.shape), self.common[cells]
+        sums = (values.tobytes() for values in (*numbers, self.cosine[cells]))
+        names = [*_STRIP_KEY, "cells", "common", "cosine"]
+        return pa.record_batch([[value] for value in (*self[:3], *sums)], names=names)
+
+    def best(self, tiling: _Tiling) -> pa.RecordBatch:
+        """The ``k`` greatest cosines of each row, ties to the smaller slot."""
+        row, column = (self.common >= max(1, tiling.min_common)).nonzero()
+        order = np.lexsort((-self.cosine[row, column].round(_DECIMALS), row))
+        kept = order[count_within(np.bincount(row)) < tiling.k]
+        row, column = row[kept], column[kept]
+        return pa.record_batch(
+            {
+                "own": (self.first + row) * tiling.bands + self.band,
+                "other": column * tiling.bands + self.other_band,
+                "n_common": self.common[row, column],
+                "cosine": self.cosine[row, column],
+            }
+        )
+
+
+def _tile_cells(spark: SparkSession) -> int:
+    return 16 * group_rows(spark)
+
+
+def _shard_count(segments: DataFrame, bands: int) -> int:
+    """Enough shards to give every task a piece, as long as a piece has a product per cell."""
+    spark = segments.sparkSession
+    degrees = segments.groupBy("user_id").agg(F.sum(F.size("segment")).alias("degree"))
+    products = degrees.agg(F.sum(F.col("degree") ** 2 / 2)).first()[0] or 0
+    pieces = min(task_count(spark), products / _tile_cells(spark))
+    return max(1, math.ceil(pieces / (bands * (bands + 1) / 2)))
+
+
+def _deal(segments: DataFrame, tiling: _Tiling) -> DataFrame:
+    """Every two segments of a user, in the task that sums their tile for the user's shard."""
+    tasks = task_count(segments.sparkSession)
     rows = segments.toDF("user_id", "row_band", "rows")
     columns = segments.toDF("user_id", "column_band", "columns")
     meetings = rows.join(columns, "user_id").where("row_band <= column_band")
@@ -82,45 +132,48 @@ def _tile_sums(entries: DataFrame, tiling: _Tiling) -> DataFrame:
     tile = F.expr("column_band * (column_band + 1) div 2 + row_band")
     piece = tile * tiling.shards + F.pmod(F.xxhash64("user_id"), F.lit(tiling.shards))
     dealt = meetings.withColumn("task", (piece % tasks).cast("int")).drop("user_id")
+    return dealt.repartitionById(tasks, "task")
 
-    def sum_tile(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        yield _sum_tile(tiling, key[1].as_py(), key[2].as_py(), batches)
 
-    pieces = dealt.repartitionById(tasks, "task").groupBy("task", "row_band", "column_band")
-    sums = pieces.applyInArrow(sum_tile, "a long, b long, n_common long, cosine double")
+def _candidates(dealt: DataFrame, tiling: _Tiling) -> DataFrame:
+    """``(own, other, n_common, cosine)``: each item position's ``k`` best in every band."""
+    height = math.ceil(tiling.slots / tiling.shards)
+
+    def sum_tile(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        for strip in _sum_tile(tiling.slots, height, key[1].as_py(), key[2].as_py(), batches):
+            yield strip.best(tiling) if tiling.shards == 1 else strip.pack()
+
+    def add_shards(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+        common, cosine = (np.zeros((height, tiling.slots), kind) for kind in (np.int64, float))
+        for packed in (row for batch in batches for row in batch.to_pylist()):
+            cells = np.frombuffer(packed["cells"], np.intp)
+            common.ravel()[cells] += np.frombuffer(packed["common"], np.int64)
+            cosine.ravel()[cells] += np.frombuffer(packed["cosine"])
+        yield _Strip(*(part.as_py() for part in key), common, cosine).best(tiling)
+
+    pieces = dealt.groupBy("task", "row_band", "column_band")
     if tiling.shards == 1:
-        return sums
-    return sums.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in ("n_common", "cosine")))
+        return pieces.applyInArrow(sum_tile, _BEST)
+    strips = pieces.applyInArrow(sum_tile, _PACKED)
+    return strips.groupBy(*_STRIP_KEY).applyInArrow(add_shards, _BEST)
 
 
 def _sum_tile(
-    tiling: _Tiling, row_band: int, column_band: int, batches: Batches
-) -> pa.RecordBatch:
-    shape = tiling.slots, tiling.slots
-    common, cosine = np.zeros(shape, dtype=np.int64), np.zeros(shape)
+    slots: int, height: int, row_band: int, column_band: int, batches: Batches
+) -> Iterator[_Strip]:
+    """The strips of a tile and of its mirror image."""
+    common, cosine = np.zeros((slots, slots), dtype=np.int64), np.zeros((slots, slots))
     for batch in batches:
-        for cells, products in _products(batch["rows"], batch["columns"], tiling.slots):
+        for cells, products in _products(batch["rows"], batch["columns"], slots):
             np.add.at(common.ravel(), cells, 1)
             np.add.at(cosine.ravel(), cells, products)
     if row_band == column_band:
         np.fill_diagonal(common, 0)
-    wanted = common > 0
-    if tiling.shards == 1 and tiling.slots > tiling.k:
-        # The sums are final, so only what is among the best of its row or column has to leave.
-        wanted &= common >= tiling.min_common
-        ranked = np.where(wanted, cosine.round(_DECIMALS), -np.inf)
-        row_floor = np.partition(ranked, -tiling.k, axis=1)[:, [-tiling.k]]
-        column_floor = np.partition(ranked, -tiling.k, axis=0)[[-tiling.k]]
-        wanted &= (ranked >= row_floor) | (ranked >= column_floor)
-    row, column = (np.triu(wanted) if row_band == column_band else wanted).nonzero()
-    return pa.record_batch(
-        {
-            "a": row * tiling.bands + row_band,
-            "b": column * tiling.bands + column_band,
-            "n_common": common[row, column],
-            "cosine": cosine[row, column],
-        }
-    )
+    for first in range(0, slots, height):
+        own = slice(first, first + height)
+        yield _Strip(row_band, first, column_band, common[own], cosine[own])
+        if row_band != column_band:
+            yield _Strip(column_band, first, row_band, common.T[own], cosine.T[own])
 
 
 def _products(rows: pa.ListArray, columns: pa.ListArray, slots: int):

@@ -1,18 +1,20 @@
 """Ranked lists of items for users and of users for items, and the reasons behind a prediction."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.ridge import triangle
-from tastegrid.functions.vectors import componentwise, dot, vector_bytes
+from tastegrid.functions.vectors import dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, AlsParams, Model
-from tastegrid.operators.equations import normal_equations
+from tastegrid.operators.equations import sum_equations
+from tastegrid.operators.factors import checked_factors
 from tastegrid.operators.least_squares import ridge_for, solve, update_user_factors
 from tastegrid.operators.profile import rater_counts
-from tastegrid.operators.search import top_matches
-from tastegrid.operators.skew import lookup
+from tastegrid.operators.search import rounded, top_matches
+from tastegrid.operators.skew import grid_join, lookup, salted_join, top_per_group
+from tastegrid.settings import group_rows
 from tastegrid.sources.storage import cut_lineage
 
 
@@ -85,46 +87,38 @@ def explain_predictions(
     """For each request, the ``k`` rated items that add most to its prediction.
 
     A user's vector is ``inverse(A)`` times the sum of ``rating * x`` over their ratings, so the
-    prediction for an item y is a sum of one term ``rating * x' inverse(A) y`` per rating. The
-    greatest terms are a search for ``inverse(A) y`` among the user's own ``rating * x``.
+    prediction for an item y is a sum of one term ``rating * x' inverse(A) y`` per rating. So
+    ``inverse(A) y`` is solved once per requested pair, and joined to the items that the user rated.
 
     Returns:
         The requests' columns, ``place``, ``because_item_id``, ``contribution`` and ``prediction``.
         Requests for an item without a vector or a user without ratings give no rows.
     """
-    askers = cut_lineage(requests.select("user_id").distinct())
-    history = lookup(ratings, askers, "user_id", "left_semi")
-    queries = _request_directions(requests, history, item_factors, params)
-    terms = _rated_terms(history, item_factors, params.width)
-    greatest = top_matches(queries, terms, params.width, k, within="owner", decimals=6)
-
-    reason = F.expr("struct(place, because_item_id, score AS contribution, prediction)")
-    reasons = cut_lineage(greatest.groupBy(*PAIR).agg(F.collect_list(reason).alias("reasons")))
-    explained = lookup(requests, reasons, PAIR, "inner", vector_bytes(6 * k))
-    return explained.select(*requests.columns, F.inline("reasons"))
+    width = params.width
 
+    def with_vectors(pairs: DataFrame) -> DataFrame:
+        items = checked_factors(item_factors.select("item_id", "features"), width)
+        return cut_lineage(lookup(pairs, items, "item_id", "inner", vector_bytes(width)))
 
-def _request_directions(
-    requests: DataFrame, history: DataFrame, item_factors: DataFrame, params: AlsParams
-) -> DataFrame:
-    """Per distinct requested pair: ``inverse(A) y`` as ``features``, and the ``prediction``."""
-    width = params.width
-    pairs = requests.select(*PAIR).dropna().distinct()
-    wanted = item_factors.select("item_id", F.col("features").alias("rhs"))
-    asked = lookup(pairs, wanted, "item_id", "inner", vector_bytes(width))
-    equations = normal_equations(history, item_factors, "user", width)
-    equations = cut_lineage(equations.withColumnRenamed("rhs", "rated"))
-    systems = lookup(asked, equations, "user_id", "inner", vector_bytes(triangle(width) + width))
+    asked = with_vectors(requests.select(*PAIR).dropna().distinct())
+    history = lookup(ratings, asked.select("user_id").distinct(), "user_id", "left_semi")
+    sums = F.count("*").alias("n"), F.sum("rating").alias("target")
+    rated = with_vectors(history.groupBy(*PAIR).agg(*sums))
+
+    equations = sum_equations(rated.withColumn("weight", F.expr("double(n)")), "user_id", width)
+    equations = equations.withColumnRenamed("rhs", "rated")
+    systems = salted_join(asked.withColumnRenamed("features", "rhs"), equations, "user_id", "inner")
     prediction = dot("features", "rated", width).alias("prediction")
-    solved = solve(systems, ridge_for(params, "user")).select(*PAIR, prediction, "features")
-    return cut_lineage(solved).withColumn("owner", F.col("user_id"))
-
-
-def _rated_terms(history: DataFrame, item_factors: DataFrame, width: int) -> DataFrame:
-    """Per rated pair: the sum of ``rating * x`` as ``features``."""
-    totals = cut_lineage(history.groupBy(*PAIR).agg(F.sum("rating").alias("total")))
-    return lookup(totals, item_factors, "item_id", "inner", vector_bytes(width)).select(
-        F.col("user_id").alias("owner"),
-        F.col("item_id").alias("because_item_id"),
-        componentwise("total * features[{j}]", width).alias("features"),
-    )
+    solved = solve(systems, ridge_for(params, "user"))
+    solved = cut_lineage(solved.select(*PAIR, prediction, F.col("features").alias("direction")))
+
+    # A user's rows multiply in this join, so far fewer of them make the user hot.
+    hot_rows = math.isqrt(16 * group_rows(requests.sparkSession))
+    rated = rated.withColumnRenamed("item_id", "because_item_id")
+    terms = grid_join(solved, rated, ["user_id"], hot_rows)
+    terms = terms.withColumn("contribution", F.col("target") * dot("direction", "features", width))
+    greatest = top_per_group(terms, PAIR, [rounded("contribution", 6).desc(), "because_item_id"], k)
+    reason = F.struct("place", "because_item_id", "contribution", "prediction")
+    reasons = greatest.groupBy(*PAIR).agg(F.collect_list(reason).alias("reasons"))
+    explained = salted_join(requests, reasons, PAIR, "inner")
+    return explained.select(*requests.columns, F.inline("reasons"))

@@ -108,13 +108,33 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    above: int | None = None,
 ) -> DataFrame:
     """Join by shuffling both sides, with the keys that are hot among ``rows`` salted."""
-    hot = HotKeys.find(rows, *([on] if isinstance(on, str) else on))
+    hot = HotKeys.find(rows, *([on] if isinstance(on, str) else on), above=above)
     return hot.split(rows).join(hot.replicate(table), hot.columns, how).drop(hot.salt)
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], above: int | None = None
+) -> DataFrame:
+    """The inner join of two stored tables that may both have hot keys.
+
+    Each side cuts its hot keys into pieces, and every two pieces meet under their own two salts.
+    """
+    sides, on = [left, right], list(keys)
+    for own, hot in enumerate([HotKeys.find(side, *keys, above=above) for side in sides]):
+        if hot:
+            sides[own], sides[1 - own] = hot.split(sides[own]), hot.replicate(sides[1 - own])
+            on.append(f"{hot.salt}_{own}")
+            sides = [side.withColumnRenamed(hot.salt, on[-1]) for side in sides]
+    return sides[0].join(sides[1], on).drop(*on[len(keys) :])
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -125,13 +145,14 @@ def lookup(
     """Join rows to a table with one row per key, however skewed the rows are.
 
     The table is broadcast if it is counted to be small. Otherwise both sides are shuffled with hot
-    keys salted. As the table is read more than once, it should be stored or checkpointed.
+    keys salted. As the table is read more than once, it should be stored or checkpointed. A stream
+    cannot be sampled for hot keys, so it has to meet a large table batch by batch.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, row_bytes):
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
-        return rows.join(table, keys, how)
+        raise ValueError("the table is too large to broadcast; join it inside foreachBatch")
     return salted_join(rows, table, keys, how)
 
 
