@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import Batches
 from tastegrid.model import PAIR
+from tastegrid.settings import task_count
 
 
 def is_valid_rating() -> Column:
@@ -32,16 +31,13 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     """
     if not feed.isStreaming:
         return feed.dropDuplicates(["event_id"])
-    # On a stream Spark would shuffle every copy, and a much repeated event would swamp one task.
-    thinned = feed.mapInArrow(_drop_copies_within_batches, feed.schema)
+    # A stream has no map-side combine, so a much repeated event would swamp one task. Its copies
+    # are first thinned out in several lanes, at the price of a second entry in the state.
+    lanes = feed.withColumn("lane", F.spark_partition_id() % task_count(feed.sparkSession))
+    thinned = lanes.dropDuplicates(["event_id", "arrived_at", "lane"]).drop("lane")
     return thinned.dropDuplicates(["event_id", "arrived_at"])
 
 
-def _drop_copies_within_batches(batches: Batches) -> Batches:
-    for batch in batches:
-        yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
-
-
 def latest_ratings(ratings: DataFrame, order: Sequence[str] = ("ts", "rating")) -> DataFrame:
     """One row per pair: the greatest by ``order``. Repeats are reduced before the shuffle."""
     winners = ratings.groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("winner"))

@@ -71,10 +71,14 @@ def sum_equations(
     n, rhs = F.sum("n").alias("n"), componentwise("sum(target * features[{j}])", width)
     pieces = terms.groupBy(key if clustered_by is None else clustered_by.columns)
     sums = pieces.agg(n, gram_sum(width, "weight"), rhs.alias("rhs"))
-    if clustered_by:
-        gram = componentwise("sum(gram[{j}])", triangle(width)).alias("gram")
-        sums = sums.groupBy(key).agg(n, gram, componentwise("sum(rhs[{j}])", width).alias("rhs"))
-    return sums
+    return add_equations(sums, key, width) if clustered_by else sums
+
+
+def add_equations(equations: DataFrame, key: str, width: int) -> DataFrame:
+    """Add up the equations that have the same key."""
+    gram = componentwise("sum(gram[{j}])", triangle(width)).alias("gram")
+    rhs = componentwise("sum(rhs[{j}])", width).alias("rhs")
+    return equations.groupBy(key).agg(F.sum("n").alias("n"), gram, rhs)
 
 
 def _from_terms(width: int, batch: pa.RecordBatch) -> Iterator[_Sums]:

@@ -1,5 +1,7 @@
 """Predicted ratings, and pairing them with actual ones."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from tastegrid.functions.vectors import dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, Model, id_column
 from tastegrid.operators.factors import checked_factors, offset_tail
 from tastegrid.operators.search import all_scores
-from tastegrid.operators.skew import lookup, repeat_rows
+from tastegrid.operators.skew import fits_broadcast, lookup, repeat_rows
+from tastegrid.sources.storage import Store
 
 
 def predict(model: Model, rows: DataFrame, cold_start: str = "null") -> DataFrame:
-    """Add ``prediction`` to a table or stream with ``user_id`` and ``item_id``. Nothing is clipped.
+    """Add ``prediction`` to a table with ``user_id`` and ``item_id``. Nothing is clipped.
 
     Where an id is null or has no vector, ``cold_start`` decides: "null" predicts null, "drop"
     leaves the row out, and "neutral" predicts from the mean and whichever offset is known.
@@ -32,6 +35,20 @@ def predict(model: Model, rows: DataFrame, cold_start: str = "null") -> DataFram
     return joined.select(*rows.columns, prediction.alias("prediction"))
 
 
+def vectors_for(rows: DataFrame, factors: DataFrame, width: int, store: Store) -> DataFrame:
+    """Of ``(id, features)`` too many to broadcast, those that ``rows`` need, after one scan."""
+    if fits_broadcast(factors, vector_bytes(width)):
+        return factors
+    key = factors.columns[0]
+    return store(lookup(factors, rows.select(key).distinct(), key, "left_semi"))
+
+
+def predict_batch(model: Model, batch: DataFrame, store: Store) -> DataFrame:
+    """Like :func:`predict` for a stored table with few ids; other vectors are never shuffled."""
+    users, items = (vectors_for(batch, model.factors(s), model.params.width, store) for s in SIDES)
+    return predict(replace(model, user_factors=users, item_factors=items), batch)
+
+
 def score_all_items(model: Model, users: DataFrame) -> DataFrame:
     """``(user_id, item_id, prediction)`` for the whole catalogue and each known user on a list."""
     listed = model.factors("user").join(users.select("user_id").distinct(), "user_id", "left_semi")

@@ -1,7 +1,7 @@
 """The streaming jobs, run over stored tables.
 
 Each job gets its whole input in three deliveries, is stopped after each and resumed from its
-checkpoint, and returns its final table.
+checkpoint, and returns its final table. Both are kept in ``output``, which must be a new folder.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,8 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL, PARSED_LINES_SQL
-from tastegrid.sources.storage import new_folder
+from tastegrid.plans.common import CLEANED_TABLES_SQL, DOT_SQL, PARSED_LINES_SQL, output_folder
 from tastegrid.sources.tables import Tables
 from tastegrid.streaming import ingest, learning, monitoring
 from tastegrid.streaming.replay import Replay
@@ -24,9 +23,11 @@ def _replay_feed(
     replay.run(lambda: start(feed))
 
 
-def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_rating_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the archive's text files as they land in a folder, each line exactly once."""
-    replay, output = Replay(spark), new_folder(spark, "stream")
+    replay, output = Replay(spark), output_folder(spark, output)
     landing = replay.files(Tables(spark, data_dir).raw("rating_lines"))
     replay.run(lambda: ingest.ingest_files(spark, landing, output))
     return ingest.ingested_ratings(spark, output)
@@ -35,9 +36,9 @@ def stream_ingest_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 INGESTED_RATINGS_SQL = f"{PARSED_LINES_SQL} SELECT * EXCLUDE (line_no) FROM parsed"
 
 
-def stream_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each event once as on time or late, quarantine invalid ones, and return them all."""
-    output = new_folder(spark, "stream")
+    output = output_folder(spark, output)
     _replay_feed(spark, data_dir, lambda feed: ingest.clean_feed(feed, output))
     quarantined = ingest.cleaned_events(spark, output, "quarantine")
     return ingest.cleaned_events(spark, output).union(quarantined)
@@ -51,9 +52,11 @@ FROM rating_feed
 """
 
 
-def stream_upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_ratings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table of each user's current rating per item up to date from the feed."""
-    output = new_folder(spark, "stream")
+    output = output_folder(spark, output)
     _replay_feed(spark, data_dir, lambda feed: ingest.upsert_feed(feed, output))
     return ingest.current_ratings(spark, output).read()
 
@@ -65,11 +68,13 @@ QUALIFY row_number() OVER (
 """
 
 
-def stream_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_by_hour(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Follow the stored model's coverage and error on the feed, hour by hour."""
-    model, output = Tables(spark, data_dir).model(), new_folder(spark, "stream")
+    model, output = Tables(spark, data_dir).model(), output_folder(spark, output)
     _replay_feed(spark, data_dir, lambda feed: monitoring.watch_error(feed, model, output))
-    return monitoring.hourly_errors(spark, output).read()
+    return monitoring.hourly_errors(spark, output)
 
 
 HOURLY_ERROR_SQL = f"""{CLEANED_TABLES_SQL},
@@ -83,9 +88,11 @@ FROM errors GROUP BY hour_start
 """
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_items(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every six hours, the ten most rated items of a day, whether the model knows them or not."""
-    output = new_folder(spark, "stream")
+    output = output_folder(spark, output)
     _replay_feed(spark, data_dir, lambda feed: monitoring.count_recent_ratings(feed, output))
     return monitoring.trending_items(spark, output)
 
@@ -103,9 +110,11 @@ FROM windows GROUP BY window_start, item_id QUALIFY place <= 10
 """
 
 
-def stream_join_actual_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_actual_predicted(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score requests as they come, and pair each with the ratings that follow within a day."""
-    tables, replay, output = Tables(spark, data_dir), Replay(spark), new_folder(spark, "stream")
+    tables, replay, output = Tables(spark, data_dir), Replay(spark), output_folder(spark, output)
     requests = replay.table(tables.raw("score_requests"), "asked_at")
     feed = replay.table(tables.raw("rating_feed"), "arrived_at")
     replay.run(lambda: monitoring.match_requests(requests, feed, tables.model(), output))
@@ -120,15 +129,17 @@ WHERE epoch_us(arrived_at) - epoch_us(asked_at) BETWEEN 0 AND 24 * 3600 * 1e6
 """
 
 
-def stream_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each user's vector solved for their events so far, with the stored items held fixed."""
-    items, output = Tables(spark, data_dir).model().item_factors, new_folder(spark, "stream")
+    items, output = Tables(spark, data_dir).model().item_factors, output_folder(spark, output)
     _replay_feed(spark, data_dir, lambda feed: learning.follow_users(feed, items, output))
     return learning.user_vectors(spark, output).read()
 
 
-def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_training(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Let the stored user and item vectors learn from the feed, and count each one's events."""
-    online = learning.OnlineModel(Tables(spark, data_dir).model(), new_folder(spark, "stream"))
+    online = learning.OnlineModel(Tables(spark, data_dir).model(), output_folder(spark, output))
     _replay_feed(spark, data_dir, online.start)
     return online.current().as_table()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "spark.tastegrid.batchBytes"
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 GROUP_ROWS = "spark.tastegrid.groupRows"
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -13,6 +14,11 @@ PARTITIONS = "spark.sql.shuffle.partitions"
 _configuring = threading.RLock()
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that a stream of files takes in one batch; by default 128 MB per task."""
+    return int(spark.conf.get(BATCH_BYTES, str(task_count(spark) * (128 << 20))))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that may be copied to every executor. Larger tables are shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,22 @@ class ScratchTable:
         path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+Store = Callable[[DataFrame], DataFrame]
+
+
+@contextmanager
+def scratch_space() -> Iterator[Store]:
+    """A function that stores a table in shared storage until the ``with`` block ends."""
+    with ExitStack() as cleanup:
+
+        def store(table: DataFrame) -> DataFrame:
+            stored = ScratchTable(table)
+            cleanup.callback(stored.remove)
+            return stored.rows
+
+        yield store
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of a report as a table that is read without starting any task."""
     struct = StructType.fromDDL(schema)

@@ -6,6 +6,6 @@ losing or doubling anything. By default a job works through what has arrived and
 example ``trigger={"processingTime": "1 minute"}`` to keep it running.
 
 No job drops late data by itself, so state grows with the number of events. If first deliveries are
-never more than some time out of order, give the feed a watermark on ``arrived_at`` (and requests
-one on ``asked_at``), and older state is dropped.
+never more than some time out of order, give the feed a watermark on ``arrived_at``, and older state
+is dropped.
 """

@@ -12,6 +12,7 @@ from tastegrid.operators.cleaning import (
     valid_ratings,
 )
 from tastegrid.operators.parsing import bad_lines, parse_ratings
+from tastegrid.settings import batch_bytes
 from tastegrid.sources.text import name_lines
 from tastegrid.streaming.sinks import MergedTable, Trigger, append_to, for_each_batch
 
@@ -19,17 +20,13 @@ _RATING = "user_id long, item_id long, rating double, ts long"
 
 
 def ingest_files(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    trigger: Trigger = None,
-    batch_bytes: int = 256 << 30,
+    spark: SparkSession, landing: str, output: str, trigger: Trigger = None
 ) -> list[StreamingQuery]:
     """Append the lines of new text files to ``<output>/ratings`` or ``<output>/quarantine``.
 
     Files must appear in ``landing`` complete, for example by a rename.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
     lines = name_lines(reader.text(landing, recursiveFileLookup=True))
     return [
         append_to(parse_ratings(lines, strict=False), output, "ratings", trigger),

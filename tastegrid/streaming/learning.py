@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastegrid.functions.ridge import triangle
-from tastegrid.functions.vectors import componentwise
+from tastegrid.functions.vectors import componentwise, vector_bytes
 from tastegrid.model import PAIR, SIDES, AlsParams, Model, id_column, one_side, stack_sides
 from tastegrid.operators.cleaning import distinct_events, valid_ratings
-from tastegrid.operators.equations import normal_equations
+from tastegrid.operators.equations import add_equations, normal_equations
 from tastegrid.operators.factors import init_factors, merge_factors
 from tastegrid.operators.least_squares import ridge_for, solve
-from tastegrid.operators.skew import lookup
-from tastegrid.sources.storage import cut_lineage
-from tastegrid.streaming.sinks import MergedTable, Trigger, drain, for_each_batch
-
+from tastegrid.operators.scoring import vectors_for
+from tastegrid.operators.skew import fits_broadcast, lookup
+from tastegrid.sources.buckets import add_bucketed, read_bucketed
+from tastegrid.sources.storage import Store
+from tastegrid.sources.versions import Version, Versions
+from tastegrid.streaming.sinks import MergedTable, Trigger, fold_into, for_each_batch
+
+_EQUATIONS = "n long, gram array<double>, rhs array<double>"
 _KEY = ["side", "id"]
 
 
@@ -30,17 +34,32 @@ def follow_users(
     """Keep each user's vector equal to the exact solution for all of their events so far.
 
     The state is the user's normal equations, whose size does not depend on the number of ratings.
-    Each batch solves only the users that it touches.
+    Each batch solves only the users that it touches. The equations are in Spark's state if the
+    items can be broadcast, and otherwise in a table, so that each batch's join can be salted.
     """
-    events = distinct_events(valid_ratings(feed))
-    table = user_vectors(feed.sparkSession, output)
+    spark, width = feed.sparkSession, params.width
+    events, table = distinct_events(valid_ratings(feed)), user_vectors(spark, output)
+    items = item_factors.select("item_id", "features")
 
     def merge_solutions(equations: DataFrame, batch_id: int) -> None:
         solved = solve(equations, ridge_for(params, "user"))
         table.merge(solved.selectExpr("user_id", "n AS n_ratings", "features"), batch_id)
 
-    equations = normal_equations(events, item_factors, "user", params.width)
-    return [for_each_batch(equations, merge_solutions, output, trigger)]
+    if fits_broadcast(items, vector_bytes(width)):
+        equations = normal_equations(events, items, "user", width)
+        return [for_each_batch(equations, merge_solutions, output, trigger)]
+
+    key = ["user_id"]
+    sums = MergedTable(spark, f"{output}/equations", key, f"user_id long, {_EQUATIONS}", key)
+
+    def new_sums(batch: DataFrame, batch_id: int, store: Store) -> DataFrame:
+        added = normal_equations(batch, vectors_for(batch, items, width, store), "user", width)
+        both = added.unionByName(sums.read(batch.select(key).distinct()))
+        totals = store(add_equations(both, "user_id", width))
+        merge_solutions(totals, batch_id)
+        return totals
+
+    return [fold_into(sums, events.select(*PAIR, "rating"), new_sums, output, trigger)]
 
 
 def user_vectors(spark: SparkSession, output: str) -> MergedTable:
@@ -57,6 +76,9 @@ class OnlineModel:
     penalty pulls towards the stored vector instead of zero. A new id starts from its side's mean
     vector.
 
+    The first start copies the stored vectors. That copy and the learned table are laid out by id,
+    so a batch reads only the files that can hold its ids.
+
     Args:
         stored: The model to start from. It is never changed.
         output: Where the learned vectors and the stream's checkpoint are kept.
@@ -66,19 +88,16 @@ class OnlineModel:
     def __init__(self, stored: Model, output: str, stiffness: float = 20.0):
         self._stored, self._output, self._stiffness = stored, output, float(stiffness)
         self._width = stored.params.width
-        vectors = "gram array<double>, rhs array<double>, features array<double>"
-        self._learned = MergedTable(
-            stored.user_factors.sparkSession,
-            f"{output}/learned",
-            _KEY,
-            f"side string, id long, n long, {vectors}",
-        )
+        self._spark = stored.user_factors.sparkSession
+        schema = f"side string, id long, {_EQUATIONS}, features array<double>"
+        self._learned = MergedTable(self._spark, f"{output}/learned", _KEY, schema, found_by=_KEY)
 
     def start(self, feed: DataFrame, trigger: Trigger = None) -> list[StreamingQuery]:
         """Learn from each event of the feed exactly once."""
         events = distinct_events(valid_ratings(feed))
-        centred = events.select(*PAIR, (F.col("rating") - self._stored.mean).alias("rating"))
-        return [for_each_batch(centred, self._learn, self._output, trigger)]
+        ids = (F.col(key).cast("long") for key in PAIR)
+        centred = events.select(*ids, (F.col("rating") - self._stored.mean).alias("rating"))
+        return [fold_into(self._learned, centred, self._learn, self._output, trigger)]
 
     def current(self) -> Model:
         """The stored model with what was learned. ``n_events`` counts each id's events."""
@@ -91,37 +110,35 @@ class OnlineModel:
         return Model(*map(vectors, SIDES), self._stored.params, self._stored.mean)
 
     @cached_property
-    def _stored_vectors(self) -> DataFrame:
-        return stack_sides(*map(self._stored.factors, SIDES))
-
-    @cached_property
-    def _mean_vectors(self) -> dict[str, list[float]]:
-        mean = componentwise("avg(features[{j}])", self._width)
-        return dict(self._stored_vectors.groupBy("side").agg(mean).collect())
-
-    def _learn(self, batch: DataFrame, batch_id: int) -> None:
-        if self._learned.has_batch(batch_id):
-            drain(batch)
-            return
-        batch = cut_lineage(batch)
-        before = cut_lineage(self._state_before(batch))
-        state = {side: one_side(before, side) for side in SIDES}
-        state["user"] = cut_lineage(self._step(batch, "user", state["user"], state["item"]))
-        state["item"] = self._step(batch, "item", state["item"], state["user"])
-        self._learned.merge(stack_sides(state["user"], state["item"]), batch_id)
+    def _copy(self) -> Version:
+        """The stored vectors by id, with each side's mean vector as a note."""
+        versions = Versions(self._spark, f"{self._output}/stored")
+        if versions.last_number():
+            return versions.get()
+        vectors = stack_sides(*map(self._stored.factors, SIDES))
+        vectors = vectors.withColumn("id", F.col("id").cast("long"))
+        means = vectors.groupBy("side").agg(componentwise("avg(features[{j}])", self._width))
+        return add_bucketed(versions, vectors, _KEY, {"means": dict(means.collect())})
+
+    def _learn(self, batch: DataFrame, _batch_id: int, store: Store) -> DataFrame:
+        touched = store(stack_sides(*(self._newcomers(batch, side) for side in SIDES)))
+        before = store(self._state_before(touched))
+        users, items = (one_side(before, side) for side in SIDES)
+        users = store(self._step(batch, "user", users, items))
+        return stack_sides(users, store(self._step(batch, "item", items, users)))
 
     def _newcomers(self, batch: DataFrame, side: str) -> DataFrame:
         """The batch's ids of one side, with the vector that they start from if they are new."""
-        ids = batch.select(id_column(side)).distinct()
-        if side in self._mean_vectors:
-            return ids.withColumn("features", F.lit(self._mean_vectors[side]))
+        ids, means = batch.select(id_column(side)).distinct(), self._copy.notes["means"]
+        if side in means:
+            return ids.withColumn("features", F.lit(means[side]))
         return init_factors(ids, side, self._stored.params)
 
-    def _state_before(self, batch: DataFrame) -> DataFrame:
-        """``n``, ``gram``, ``rhs`` and ``features`` of the batch's ids. No other id is shuffled."""
-        touched = cut_lineage(stack_sides(*(self._newcomers(batch, side) for side in SIDES)))
+    def _state_before(self, touched: DataFrame) -> DataFrame:
+        """``n``, ``gram``, ``rhs`` and ``features`` of the touched ids. No other id is shuffled."""
         keys = touched.select(*_KEY)
-        stored = lookup(self._stored_vectors, keys, _KEY, "left_semi").toDF(*_KEY, "stored")
+        (stored,) = read_bucketed([self._copy], keys)
+        stored = lookup(stored, keys, _KEY, "left_semi").toDF(*_KEY, "stored")
         anchors = touched.join(stored, _KEY, "left").select(
             *_KEY, F.coalesce("stored", "features").alias("anchor")
         )

@@ -4,28 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.model import PAIR, Model
+from tastegrid.model import PAIR, RATING_COLUMNS, Model
 from tastegrid.operators.cleaning import distinct_events, valid_ratings
-from tastegrid.operators.metrics import error_columns
-from tastegrid.operators.scoring import predict
-from tastegrid.operators.skew import top_per_group
-from tastegrid.streaming.sinks import MergedTable, Trigger, append_to, for_each_batch
+from tastegrid.operators.metrics import error, error_columns
+from tastegrid.operators.scoring import predict_batch
+from tastegrid.operators.skew import grid_join, top_per_group
+from tastegrid.sources.storage import Store
+from tastegrid.streaming.sinks import MergedTable, Trigger, fold_into, for_each_batch
 
 
 def watch_error(
     feed: DataFrame, model: Model, output: str, trigger: Trigger = None
 ) -> list[StreamingQuery]:
     """Keep the model's coverage and error per hour of ``ts``. Late events revise their own hour."""
-    scored = predict(model, distinct_events(valid_ratings(feed)))
-    hour = F.try_subtract("ts", F.pmod("ts", F.lit(3600))).alias("hour_start")
-    hours = scored.groupBy(hour).agg(*error_columns("n_ratings", "n_scored", "mean_error", "mse"))
-    return [for_each_batch(hours, hourly_errors(feed.sparkSession, output).merge, output, trigger)]
+    table = _hourly_sums(feed.sparkSession, output)
+
+    def revised_hours(batch: DataFrame, _batch_id: int, store: Store) -> DataFrame:
+        hour = F.expr("ts div 3600 - int(ts % 3600 < 0) AS hour")
+        added = predict_batch(model, batch, store).groupBy(hour).agg(
+            *error_columns("n_ratings", "n_scored"),
+            F.sum(error()).alias("error"),
+            F.sum(error() * error()).alias("squared_error"),
+        )
+        added = store(added)
+        both = added.unionByName(table.read(added.select("hour")))
+        return both.groupBy("hour").agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
+
+    events = distinct_events(valid_ratings(feed)).select(*RATING_COLUMNS)
+    return [fold_into(table, events, revised_hours, output, trigger)]
+
+
+def hourly_errors(spark: SparkSession, output: str) -> DataFrame:
+    """The hours that :func:`watch_error` has seen so far."""
+    sums = _hourly_sums(spark, output).read()
+    return sums.selectExpr(
+        "try_multiply(hour, 3600) AS hour_start",
+        "n_ratings",
+        "n_scored",
+        "try_divide(error, n_scored) AS mean_error",
+        "try_divide(squared_error, n_scored) AS mse",
+    )
 
 
-def hourly_errors(spark: SparkSession, output: str) -> MergedTable:
-    """The table that :func:`watch_error` keeps."""
-    schema = "hour_start long, n_ratings long, n_scored long, mean_error double, mse double"
-    return MergedTable(spark, f"{output}/hours", ["hour_start"], schema)
+def _hourly_sums(spark: SparkSession, output: str) -> MergedTable:
+    schema = "hour long, n_ratings long, n_scored long, error double, squared_error double"
+    return MergedTable(spark, f"{output}/hours", ["hour"], schema)
 
 
 def count_recent_ratings(
@@ -68,27 +91,58 @@ def match_requests(
     """Score requests, and append each with every rating of its pair that follows in time.
 
     A rating matches from the moment of the request to ``within_hours`` later, both included.
+
+    Spark's own stream join would keep all of a pair in one task. Here both streams go into a table
+    that is laid out by pair, and each batch is joined, with its hot pairs salted, to the stored
+    rows of its own pairs and times.
     """
+    spark, reach = feed.sparkSession, within_hours * 3600 * 10**6
+    schema = "user_id long, item_id long, is_request boolean, id long, micros long, value double"
+    seen = MergedTable(spark, f"{output}/seen", (), schema, found_by=PAIR)
+    matches = _matches(spark, output)
+
+    def match_batch(batch: DataFrame, batch_id: int, store: Store) -> DataFrame:
+        scored = predict_batch(model, batch.where("is_request").drop("value"), store)
+        scored = scored.withColumnRenamed("prediction", "value")
+        new = store(batch.where("NOT is_request").unionByName(scored))
+        first, last = new.agg(F.min("micros"), F.max("micros")).fillna(0).first()
+        old = seen.read(new.select(*PAIR).distinct())
+        old = store(old.where(F.col("micros").between(first - reach, last + reach)))
+        matches.merge(new_matches(new, old, reach), batch_id)
+        return new
+
+    asked = requests.dropna(subset=PAIR).selectExpr(
+        *PAIR, "true AS is_request", "request_id AS id", "unix_micros(asked_at) AS micros"
+    )
+    rated = distinct_events(valid_ratings(feed)).selectExpr(
+        *PAIR, "false", "event_id", "unix_micros(arrived_at)", "rating"
+    )
+    both = asked.withColumn("value", F.lit(None).cast("double")).union(rated)
+    return [fold_into(seen, both, match_batch, output, trigger)]
 
-    def period(time: str):
-        return F.floor(F.unix_seconds(time) / (3600 * within_hours))
-
-    # The period in the key spreads a busy pair over tasks and keeps each lookup to nearby times.
-    periods = F.array(period("asked_at"), period("asked_at") + 1)
-    asked = predict(model, requests.dropna(subset=PAIR)).withColumn("period", F.explode(periods))
-    rated = distinct_events(valid_ratings(feed)).withColumn("period", period("arrived_at"))
-    conditions = [asked[key] == rated[key] for key in (*PAIR, "period")] + [
-        F.expr("arrived_at >= asked_at"),
-        F.expr(f"arrived_at <= asked_at + INTERVAL {within_hours} HOURS"),
-    ]
-    matches = asked.join(rated, conditions).select(
-        "request_id", "event_id", *(asked[key] for key in PAIR), "rating", "prediction"
+
+def new_matches(new: DataFrame, old: DataFrame, reach: int) -> DataFrame:
+    """Requests with their ratings at most ``reach`` microseconds later, unless both are old."""
+    rows = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+    rows = rows.withColumn("period", F.expr(f"micros div {reach + 1}"))
+    rated = rows.where("NOT is_request").selectExpr(
+        *PAIR, "period", "is_new", "id AS event_id", "micros AS rated_at", "value AS rating"
+    )
+    # A request looks in its own period and the next, at new ratings, and if it is new at old ones.
+    asked = rows.where("is_request")
+    asked = asked.withColumn("period", F.expr("explode(array(period, period + 1))"))
+    asked = asked.withColumn("is_new", F.expr("explode(array_distinct(array(true, NOT is_new)))"))
+    joined = grid_join(asked, rated, [*PAIR, "period", "is_new"])
+    return joined.where(f"rated_at - micros BETWEEN 0 AND {reach}").selectExpr(
+        "id AS request_id", "event_id", *PAIR, "rating", "value AS prediction"
     )
-    return [append_to(matches, output, "matches", trigger)]
 
 
 def matched_requests(spark: SparkSession, output: str) -> DataFrame:
     """The matches that :func:`match_requests` has stored."""
+    return _matches(spark, output).read()
+
+
+def _matches(spark: SparkSession, output: str) -> MergedTable:
     ids = "request_id long, event_id long, user_id long, item_id long"
-    schema = f"{ids}, rating double, prediction double"
-    return spark.read.schema(schema).parquet(f"{output}/matches")
+    return MergedTable(spark, f"{output}/matches", (), f"{ids}, rating double, prediction double")

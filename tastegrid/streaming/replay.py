@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tastegrid.settings import PARTITIONS, configured, task_count
+from tastegrid.settings import PARTITIONS, batch_bytes, configured, task_count
 from tastegrid.sources.storage import Folder, new_folder
 from tastegrid.sources.text import restore_files
 
@@ -25,6 +25,7 @@ class Replay:
     """Cuts whole tables into deliveries, unchanged, and lands them one after another.
 
     The job is started for each delivery and stops after it, just as when it is run on a schedule.
+    It takes a large delivery in as many batches of bounded size as that needs.
     """
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
@@ -41,7 +42,8 @@ class Replay:
         waiting, landing = self._add_folders()
         delivery = F.coalesce(period, F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        return self._spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes(self._spark))
+        return reader.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
 
     def files(self, lines: DataFrame) -> str:
         """The folder in which the text files of a line archive are going to land."""

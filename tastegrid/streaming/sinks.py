@@ -7,10 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tastegrid.operators.skew import lookup, top_per_group
 from tastegrid.settings import configured
-from tastegrid.sources.storage import small_table
+from tastegrid.sources.buckets import add_bucketed, read_bucketed
+from tastegrid.sources.storage import Store, scratch_space, small_table
 from tastegrid.sources.versions import ROWS, Versions
 
 Trigger = Mapping[str, Any] | None
@@ -30,12 +32,26 @@ class MergedTable:
     Every batch adds a version, and a reader takes each key's newest row. Every ``fan_in``-th
     version absorbs those since the last such one, every ``fan_in ** 2``-th likewise, and so on.
     Both the versions to read and the times that a row is rewritten grow only logarithmically.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        keys: The columns that identify a row. Without any, rows are only ever appended.
+        schema: The columns, as DDL.
+        found_by: Lay the files out by these columns, for :meth:`read` to skip most of them.
+        fan_in: The versions that are merged at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, fan_in: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str,
+        found_by: Sequence[str] = (),
+        fan_in: int = 8,
     ):
-        self._versions = Versions(spark, path)
+        self._versions, self._found_by = Versions(spark, path), list(found_by)
         self._keys, self._schema, self._fan_in = list(keys), schema, fan_in
 
     def has_batch(self, batch_id: int) -> bool:
@@ -50,14 +66,26 @@ class MergedTable:
             return
         number = self._versions.last_number() + 1
         absorbed = self._pieces(number - 1, number - self._span(number))
-        self._versions.add({ROWS: self._newest([changes, *absorbed])}, {"batch_id": batch_id})
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of a table of distinct ``keys``."""
-        pieces = self._pieces(self._versions.last_number(), 0)
+        rows, notes = self._newest([self._typed(changes), *absorbed]), {"batch_id": batch_id}
+        if self._found_by:
+            add_bucketed(self._versions, rows, self._found_by, notes)
+        else:
+            self._versions.add({ROWS: rows}, notes)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that match a table of distinct ``wanted`` values."""
+        hashed = None
+        if wanted is not None and self._found_by:
+            hashed = self._typed(wanted).select(*self._found_by)
+        pieces = self._pieces(self._versions.last_number(), 0, hashed)
         if not pieces:
             return small_table(self._versions.spark, [], self._schema)
-        return self._newest(pieces, keys)
+        return self._newest(pieces, wanted)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """Some of the table's columns in their declared types, on which their hashes depend."""
+        fields = (field for field in StructType.fromDDL(self._schema) if field.name in rows.columns)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
     def _span(self, number: int) -> int:
         """How many batches a version covers."""
@@ -66,19 +94,19 @@ class MergedTable:
             span *= self._fan_in
         return span
 
-    def _pieces(self, last: int, after: int) -> list[DataFrame]:
-        pieces = []
+    def _pieces(self, last: int, after: int, hashed: DataFrame | None = None) -> list[DataFrame]:
+        live = []
         while last > after:
-            pieces.append(self._versions.get(last).read())
+            live.append(self._versions.get(last))
             last -= self._span(last)
-        return pieces
+        return read_bucketed(live, hashed) if self._found_by else [piece.read() for piece in live]
 
-    def _newest(self, pieces: Sequence[DataFrame], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(self, pieces: Sequence[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
         aged = (piece.withColumn("age", F.lit(age)) for age, piece in enumerate(pieces))
         rows = reduce(DataFrame.unionByName, aged)
-        if keys is not None:
-            rows = lookup(rows, keys, self._keys, "left_semi")
-        if len(pieces) > 1:
+        if wanted is not None:
+            rows = lookup(rows, wanted, wanted.columns, "left_semi")
+        if self._keys and len(pieces) > 1:
             rows = top_per_group(rows, self._keys, ["age"], 1).drop("place")
         return rows.drop("age")
 
@@ -105,6 +133,27 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, f"{output}/checkpoints/batches", trigger)
 
 
+def fold_into(
+    table: MergedTable,
+    rows: DataFrame,
+    changes: Callable[[DataFrame, int, Store], DataFrame],
+    output: str,
+    trigger: Trigger = None,
+) -> StreamingQuery:
+    """Merge into a table what ``changes(batch, batch_id, store)`` makes of each batch, once.
+
+    The batch, and whatever is passed to ``store``, stays in shared storage until it is merged.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space() as store:
+            batch = store(batch)
+            if not table.has_batch(batch_id):
+                table.merge(changes(batch, batch_id, store), batch_id)
+
+    return for_each_batch(rows, handle, output, trigger)
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:

@@ -32,6 +32,12 @@ def test_train(ratings_file, capsys):
     assert float(report["mse"]) < 1e-20
 
 
+def test_validate(ratings_file, capsys):
+    assert main(["validate", ratings_file, "--parallelism", "4"]) == 0
+    (report,) = shown(capsys)
+    assert (report["first_bad_line_no"], report["accepted"]) == ("11", "false")
+
+
 def test_preview(ratings_file, capsys):
     assert main(["preview", ratings_file, *QUICK, "--rows", "3"]) == 0
     rows = [(row["user_id"], row["item_id"], row["n_lines"]) for row in shown(capsys)]
@@ -96,6 +102,18 @@ def test_a_table_job_stores_its_output_and_result(spark, odd, tmp_path):
     assert spark.read.parquet(result).count() == len(odd.ratings)
 
 
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("cut_nested_subsets", {"tiers", "quarantine"}),
+        ("stream_upsert_ratings", {"ratings", "checkpoints"}),
+    ],
+)
+def test_all_that_a_job_stores_is_in_its_output(spark, odd, tmp_path, job, stored):
+    assert main(["run", job, odd.folder, "--output", str(tmp_path)]) == 0
+    assert {path.name for path in tmp_path.iterdir()} == stored
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["run", "--help"])

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tastegrid.operators.als import Fit
 from tastegrid.plans import (
     archive,
     backfills,
@@ -113,7 +114,7 @@ NEED_RATINGS = [
     training.resume_fit_after_stop,
     steps.fit_als,
 ]
-# Ten iterations are slow on the shuffling path; test_als compares both paths on shorter fits.
+# Ten iterations are slow on the shuffling path, so there these are cut short.
 FULL_FITS = [
     *(job for job in BRUTE_FORCED if job.__module__ in (archive.__name__, training.__name__)),
     serving.train_and_recommend,
@@ -163,6 +164,18 @@ def test_result(checks, job, tables):
     checks[job, tables].result()
 
 
+def test_fitting_jobs_give_the_same_without_broadcasts(spark, odd, monkeypatch):
+    def compare(job):
+        session = spark.newSession()
+        for name, value in LARGE.items():
+            session.conf.set(name, value)
+        assert_same_rows(job(session, odd.folder), job(spark, odd.folder))
+
+    monkeypatch.setattr(Fit, "done", property(lambda fit: fit.iteration >= 1))
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(compare, FULL_FITS))
+
+
 @pytest.mark.parametrize("job", NEED_RATINGS)
 def test_refuses_to_fit_nothing(spark, empty, job):
     with pytest.raises(ValueError, match="no ratings"):

@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tastegrid.operators.corating import similar_items_by_ratings
+from tastegrid.operators import corating
 from tastegrid.operators.graph import connected_components, dense_core
+from tastegrid.operators.scoring import predict_batch
 from tastegrid.operators.skew import HotKeys, fits_broadcast, lookup, number_rows, repeat_rows
-from tastegrid.plans.serving import CORATED_ITEMS_SQL
+from tastegrid.plans.serving import CORATED_ITEMS_SQL, explain_predictions
 from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, PARTITIONS, configured
-from tastegrid.sources.storage import small_table
+from tastegrid.sources.storage import cut_lineage, small_table
 from tastegrid.sources.tables import Tables
+from tastegrid.streaming.monitoring import new_matches
 from tests.support import brute
 from tests.support.compare import assert_same_rows
-from tests.support.data import write_tables
-from tests.support.session import plan_of, table
+from tests.support.data import START, write_tables
+from tests.support.session import largest_share, plan_of, table
 
 
 @pytest.fixture
@@ -29,11 +31,6 @@ def skewed(spark, large):
         yield spark.range(0, 6000, 1, 30).selectExpr(key, "if(id % 3 = 0, 0, id) AS value")
 
 
-def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_broadcasts_stop_exactly_at_the_limit(spark):
     with configured(spark, {BROADCAST_BYTES: 1000}):
         assert fits_broadcast(spark.range(10), row_bytes=100)
@@ -110,10 +107,63 @@ def test_pruning_follows_a_cascade_to_its_end(spark, any_size):
     assert_same_rows(dense_core(table(spark, "ratings", rows), 2, 2), expected)
 
 
-def test_item_similarity_adds_up_over_bands_and_shards(spark, tmp_path):
-    drawn = np.random.default_rng(2).integers([0, 0, -2], [300, 14, 6], size=(1500, 3)).tolist()
+@pytest.mark.parametrize("tasks", [8, 40])
+def test_item_similarity_keeps_all_tasks_busy_and_makes_no_row_per_pair(
+    spark, tmp_path, monkeypatch, tasks
+):
+    drawn = np.random.default_rng(2).integers([0, 0, -2], [300, 24, 6], size=(3000, 3)).tolist()
     data = write_tables(tmp_path, ratings=[(u, i, float(stars), 0) for u, i, stars in drawn])
-    with configured(spark, {GROUP_ROWS: 1}):
-        found = similar_items_by_ratings(Tables(spark, data.folder).ratings())
-    assert "partial_sum(n_common" in plan_of(found)
-    assert_same_rows(found, data.query(CORATED_ITEMS_SQL))
+    candidates, observed = corating._candidates, []
+
+    def observing(dealt, tiling):
+        busy = dealt.select(F.spark_partition_id()).distinct().count()
+        observed.extend([busy, tiling.bands, tiling.shards, candidates(dealt, tiling).count()])
+        return candidates(dealt, tiling)
+
+    monkeypatch.setattr(corating, "_candidates", observing)
+    with configured(spark, {GROUP_ROWS: 9, PARTITIONS: tasks}):
+        found = corating.similar_items_by_ratings(Tables(spark, data.folder).ratings(), k=2)
+    assert_same_rows(found, data.query(f"FROM ({CORATED_ITEMS_SQL}) WHERE place <= 2"))
+    busy, bands, shards, n_rows = observed
+    assert busy >= tasks and bands == 2 and shards > 1
+    assert n_rows == 24 * bands * 2
+
+
+def test_a_batch_with_a_hot_user_is_scored_in_balanced_tasks(spark, odd, skewed):
+    batch = skewed.selectExpr("key AS user_id", "value % 997 AS item_id")
+    scored = predict_batch(Tables(spark, odd.folder).model(), batch, cut_lineage)
+    assert re.search(r"SortMergeJoin \[user_id#\w+, user_id_salt", plan_of(scored))
+    assert scored.count() == 6000 and largest_share(scored) < 0.25
+
+
+@pytest.mark.parametrize("is_request", ["id % 1000 = 0", "id % 1000 > 0", "id % 4 = 0"])
+def test_a_hot_pair_is_matched_in_balanced_tasks(spark, skewed, is_request):
+    rows = spark.range(0, 2000, 1, 2).selectExpr(
+        "if(id % 2 = 0, 0, id) AS user_id",
+        "7L AS item_id",
+        f"{is_request} AS is_request",
+        "id",
+        "id AS micros",
+        "1D AS value",
+    )
+    matches = new_matches(rows.where("id % 3 > 0"), rows.where("id % 3 = 0"), 900)
+    asked = {row.id for row in rows.where("is_request AND user_id = 0").collect()}
+    later = ((a, b) for a in asked for b in range(a, min(a + 901, 2000), 2) if b not in asked)
+    expected = [(a, b) for a, b in later if a % 3 or b % 3]
+    assert sorted(matches.select("request_id", "event_id").collect()) == sorted(expected)
+    assert largest_share(matches) < 0.3
+
+
+def test_a_hot_users_predictions_are_ranked_on_the_jvm(spark, tmp_path, large):
+    draw = np.random.default_rng(6)
+    users = draw.integers(40, size=900) * (draw.random(900) > 0.4)
+    pairs = list(zip(users.tolist(), draw.integers(90, size=900).tolist()))
+    data = write_tables(
+        tmp_path,
+        ratings=[(user, item, 1.0 + (user + item) % 5, 0) for user, item in pairs[:600]],
+        score_requests=[(n, *pair, START) for n, pair in enumerate(pairs[600:])],
+        item_factors=list(enumerate(draw.normal(size=(90, 10)).tolist())),
+    )
+    explained = explain_predictions(spark, data.folder)
+    assert "user_id_salt_1" in plan_of(explained) and "Arrow" not in plan_of(explained)
+    assert_same_rows(explained, brute.explain_predictions(data))

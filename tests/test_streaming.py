@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastegrid.operators.metrics import error_summary
 from tastegrid.operators.scoring import predict
 from tastegrid.plans import backfills
+from tastegrid.settings import BATCH_BYTES, GROUP_ROWS, configured
 from tastegrid.sources.storage import small_table
 from tastegrid.sources.tables import SCHEMAS, Tables
 from tastegrid.streaming import ingest, learning, monitoring
@@ -19,6 +20,7 @@ from tastegrid.streaming.sinks import MergedTable
 from tests.support import brute
 from tests.support.compare import assert_same_rows
 from tests.support.data import START, arrow_table
+from tests.support.session import scratch_tables
 
 
 class RoughDelivery:
@@ -100,7 +102,7 @@ def test_upserts(spark, odd, delivery, feed):
 
 def test_hourly_error(spark, odd, delivery, feed, model):
     delivery.run(lambda: monitoring.watch_error(feed, model, delivery.output))
-    hours = monitoring.hourly_errors(spark, delivery.output).read()
+    hours = monitoring.hourly_errors(spark, delivery.output)
     assert_same_rows(hours, odd.query(backfills.HOURLY_ERROR_SQL))
 
 
@@ -117,7 +119,7 @@ def test_matching_requests(spark, odd, delivery, feed, model):
     assert_same_rows(matches, odd.query(backfills.MATCHED_REQUESTS_SQL))
 
 
-def test_user_vectors(spark, odd, delivery, feed, model):
+def test_user_vectors(spark, odd, delivery, feed, model, any_size):
     delivery.run(lambda: learning.follow_users(feed, model.item_factors, delivery.output))
     vectors = learning.user_vectors(spark, delivery.output).read()
     assert_same_rows(vectors, brute.stream_user_factors(odd))
@@ -133,6 +135,42 @@ def test_online_training_learns_a_repeated_batch_only_once(odd, delivery, feed,
     assert sum(row.n_events for row in before) == 2 * len(odd.events)
 
 
+def test_a_long_stream_runs_in_bounded_batches_and_leaves_no_scratch(spark, odd, model, tmp_path):
+    online, replay = learning.OnlineModel(model, str(tmp_path)), Replay(spark)
+    events = Tables(spark, odd.folder).raw("rating_feed").repartition(4)
+    with configured(spark, {BATCH_BYTES: 1}):
+        feed = replay.table(events, "arrived_at")
+    before = scratch_tables(spark)
+    replay.run(lambda: online.start(feed))
+    assert len(list(tmp_path.glob("learned/manifests/*.json"))) >= 10
+    assert scratch_tables(spark) == before
+    assert sum(row.n_events for row in online.current().as_table().collect()) == 2 * len(odd.events)
+
+
+def test_a_few_keys_are_found_in_a_few_files(spark, tmp_path):
+    merged = MergedTable(spark, str(tmp_path), ["key"], "key long, value long", ["key"])
+    with configured(spark, {GROUP_ROWS: 1600}):
+        merged.merge(spark.range(3000).selectExpr("id AS key", "0 AS value"), 0)
+        merged.merge(spark.range(700).selectExpr("id AS key", "1 AS value"), 1)
+    found = merged.read(small_table(spark, [(5,), (2000,), (-1,)], "key int"))
+    assert_same_rows(found, [(5, 1), (2000, 0)])
+    assert len(found.inputFiles()) <= 0.25 * len(merged.read().inputFiles())
+    assert merged.read(small_table(spark, [], "key long")).isEmpty()
+
+
+def test_a_flood_of_one_event_is_thinned_in_several_lanes_on_the_jvm(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "output")
+    landing.mkdir()
+    for name in range(8):
+        copies = arrow_table("rating_feed", [(1, 1, 1, 3.0, 0, START)] * 100)
+        pq.write_table(copies, landing / f"{name}.parquet")
+    feed = spark.readStream.schema(SCHEMAS["rating_feed"]).parquet(str(landing))
+    with configured(spark, {"spark.sql.files.minPartitionNum": 8}):
+        await_all(queries := ingest.clean_feed(feed, output))
+    assert ingest.cleaned_events(spark, output).count() == 1
+    assert [state.numRowsTotal for state in queries[0].lastProgress.stateOperators] == [1, 8]
+
+
 def test_online_training_predicts_the_following_week_better(spark, data_root, tmp_path):
     tables, replay = Tables(spark, str(data_root / "sf0.1")), Replay(spark)
     events = tables.raw("rating_feed").withColumn("second", F.unix_seconds("arrived_at"))
