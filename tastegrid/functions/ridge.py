@@ -150,7 +150,7 @@ def _solve_nonnegative(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarr
     identity = np.eye(len(b))[..., None]
     solved, free, left = np.empty(b.shape), np.ones(b.shape, dtype=bool), np.arange(b.shape[1])
     for attempt in count():
-        x = _solve_definite(np.where(free & free[:, None], a, identity), b * free, penalty)
+        x = _solve_definite(np.where(free & free[:, None], a, identity), b * free, penalty) * free
         solved[:, left] = np.abs(x)
         slope = np.einsum("ikn,kn->in", a, x) - b
         wrong = np.where(free, x < 0, slope < -_SINGULAR * np.abs(b).max(axis=0))
@@ -158,7 +158,7 @@ def _solve_nonnegative(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarr
             # Swapping whole blocks can cycle; swapping only the first component cannot.
             wrong &= wrong.cumsum(axis=0) == 1
         if attempt >= _SWAPS * len(b):
-            wrong = x < 0
+            wrong &= free
         again = wrong.any(axis=0)
         if not again.any():
             return solved
