@@ -1,6 +1,8 @@
 """Token ids of whole documents, by a tokenizer in the JSON format of the ``tokenizers`` library."""
 
 import os
+import re
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -19,8 +21,13 @@ _BATCH_BYTES, _CALL_STRINGS = 8 << 20, 256
 _CACHE_BYTES = 64 << 20
 # A tokenizer that gives this text the ids of its single words ignores white space.
 _PROBE = " It's 1  2\tdays,\n\n. old\r\x0b\x0cnow "
+# Most words are ASCII letters and then perhaps punctuation. For a tokenizer that lower-cases the
+# letters and splits them off, as the probes tell, they can go straight to its model.
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?]*)")
+_PLAIN_PROBES = [string.ascii_letters, "A", "I.", "mixedCase,", "WHAT?!:;", "s...", "ab" * 300]
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_IDS = pa.list_(pa.uint32())
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 class Encoder:
@@ -32,14 +39,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, single = (self._call(pa.array(texts)) for texts in ([_PROBE], _PROBE.split()))
-        self._by_word = whole.flatten().equals(single.flatten())
-        self._words, self._ids = pa.array([], pa.string()), whole[:0]
+        self._tokenize = self._tokenizer.model.tokenize
+        self._by_word = self._call([_PROBE]) == [list(chain(*self._call(_PROBE.split())))]
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._has_shortcut = not any(_PLAIN_WORD.fullmatch(f"a{content}") for content in added)
+        self._has_shortcut &= self._call(_PLAIN_PROBES) == list(map(self._shortcut, _PLAIN_PROBES))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self._by_word:
-            ids = self._call(texts)
+            ids = pa.array(self._call(texts.to_pylist()), _IDS)
             return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
         words = Words.of(texts)
         ids = self._recall(words.distinct.cast(pa.string())).take(words.codes)
@@ -57,15 +67,26 @@ class Encoder:
         new = words.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._call(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         return self._ids.take(rows)
 
-    def _call(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        lots = (strings[at : at + _CALL_STRINGS] for at in range(0, len(strings), _CALL_STRINGS))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        strings = words.to_numpy(zero_copy_only=False)
+        quick = list(map(self._shortcut, strings)) if self._has_shortcut else [None] * len(strings)
+        others = iter(self._call([word for word, ids in zip(strings, quick) if ids is None]))
+        return pa.array([next(others) if ids is None else ids for ids in quick], _IDS)
+
+    def _shortcut(self, word: str) -> list[int] | None:
+        """The ids of a plain word, at a third of the cost of the whole tokenizer."""
+        if not (parts := _PLAIN_WORD.fullmatch(word)):
+            return None
+        tokens = self._tokenize(parts[1].lower())
+        return [token.id for token in (tokens + self._tokenize(parts[2]) if parts[2] else tokens)]
+
+    def _call(self, texts: list[str]) -> list[list[int]]:
+        lots = (texts[at : at + _CALL_STRINGS] for at in range(0, len(texts), _CALL_STRINGS))
         encode = self._tokenizer.encode_batch_fast
-        encodings = (encode(lot, add_special_tokens=False) for lot in lots)
-        return pa.array([one.ids for one in chain.from_iterable(encodings)], pa.list_(pa.uint32()))
+        return [one.ids for lot in lots for one in encode(lot, add_special_tokens=False)]
 
 
 def cut_into_pieces(
@@ -104,4 +125,4 @@ def cut_into_pieces(
                 }
             )
 
-    return readable_texts(docs).mapInArrow(cut, PIECES)
+    return readable_texts(docs).mapInArrow(cut, _PIECES)
