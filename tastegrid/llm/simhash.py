@@ -59,7 +59,10 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     """
     members = _members(docs, shingle_words, max_distance)
     firsts = members.groupBy("label").agg(F.min("key.doc_id").alias("component_id"))
-    return salted_join(members, firsts, "label").select("key.doc_id", "fingerprint", "component_id")
+    # A group is split as soon as it exceeds one task's share of the rows.
+    share = min(1 + members.count() // task_count(docs.sparkSession), group_rows(docs.sparkSession))
+    named = salted_join(members, firsts, "label", above=share)
+    return named.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -112,7 +115,7 @@ def link_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
         return F.col("fingerprint").bitwiseAND(F.lit(masks)[F.col("wildcard")])
 
     tasks, batch_rows = task_count(rows.sparkSession), group_rows(rows.sparkSession)
-    distinct = rows.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    distinct = rows.select("fingerprint").distinct().repartition(tasks)
     variants = distinct.withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(BITS - 1))))
     variants = variants.withColumn("variant", masked(signature_bits))
 
