@@ -20,6 +20,7 @@ from tastegrid.plans import (
     training,
     vectors,
 )
+from tastegrid.sources.text import split_over
 from tastegrid.streaming.ingest import ingest_files, ingested_ratings
 from tastegrid.streaming.replay import await_all
 
@@ -98,7 +99,9 @@ def _scaling(spark, args):
 
 def _ingest(spark, args):
     """Append the text files that have landed since the last run to a typed table."""
-    await_all(ingest_files(spark, args.input, args.output))
+    with split_over(spark, args.parallelism):
+        queries = ingest_files(spark, args.input, args.output)
+    await_all(queries)
     return ingested_ratings(spark, args.output).groupBy().count()
 
 
@@ -148,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_validate, source, scan)
     command(_load, source, lines, target)
-    command(_ingest, source, target)
+    command(_ingest, source, scan, target)
     command(_subsets, source, lines, target).add_argument("--tiers", type=_positive, default=5)
     command(_train, source, lines, model)
     command(_fit, source, lines, target, model)

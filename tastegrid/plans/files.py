@@ -5,7 +5,6 @@ quarantine table. In strict mode it then fails if there are any.
 """
 
 import logging
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +17,6 @@ from tastegrid.operators.parsing import bad_lines, count_lines, file_report, jud
 from tastegrid.operators.scoring import expand_pairs, join_actual_predicted, preview_predictions
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.operators.tuning import holdout_errors, subset_errors
-from tastegrid.settings import configured
 from tastegrid.sources import text
 from tastegrid.sources.models import model_of, save_model
 from tastegrid.sources.storage import ScratchTable, cut_lineage, new_folder
@@ -26,8 +24,6 @@ from tastegrid.sources.versions import publish
 
 _log = logging.getLogger(__name__)
 
-_FILES = "spark.sql.files"
-
 
 class BadLineError(ValueError):
     """A strict load met a line that is neither a rating nor the header."""
@@ -54,8 +50,7 @@ class RatingFiles:
     @cached_property
     def _judged(self) -> DataFrame:
         """Every line, parsed into shared storage."""
-        splitting = {f"{_FILES}.minPartitionNum": self.partitions, f"{_FILES}.openCostInBytes": 1}
-        with configured(self.spark, splitting) if self.partitions else nullcontext():
+        with text.split_over(self.spark, self.partitions):
             return ScratchTable(judge_lines(text.scan_lines(self.spark, self.path))).rows
 
     def _numbered(self) -> DataFrame:

@@ -103,6 +103,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(root))
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their bytes."""
+        summary = self._system.getContentSummary(self._to_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds this name."""
         return self._system.exists(self._child(name))

@@ -1,12 +1,13 @@
 """Ratings and predictions as text files."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.lines import LINE_END, prediction_fields, prediction_line, rating_line
-from tastegrid.settings import group_rows
+from tastegrid.settings import configured, group_rows
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -27,16 +28,29 @@ def name_lines(text: DataFrame) -> DataFrame:
     return text.select(_file_name(F.col("_metadata.file_path")), F.col("value").alias("raw_line"))
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``raw_line`` with its file's ``path``, its ``split`` and a rising ``serial``."""
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("raw_line"),
+def place_lines(text: DataFrame) -> DataFrame:
+    """Turn a text scan or stream into each ``raw_line`` with its file's ``path`` and ``split``."""
+    return text.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS raw_line"
     )
 
 
+def with_serials(placed: DataFrame) -> DataFrame:
+    """Add a ``serial`` that rises by one from line to line of a split. No shuffle may precede."""
+    return placed.withColumn("serial", F.monotonically_increasing_id())
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The placed lines, with their serials, of a file or all files below a folder."""
+    return with_serials(place_lines(spark.read.text(path, recursiveFileLookup=True)))
+
+
+def split_over(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
+    """Make scans that start in a ``with`` block cut their files into at least so many splits."""
+    finely = {"spark.sql.files.minPartitionNum": partitions, "spark.sql.files.openCostInBytes": 1}
+    return configured(spark, finely) if partitions else nullcontext()
+
+
 def number_lines(scanned: DataFrame, only: Column | None = None) -> DataFrame:
     """Replace the positions of :func:`scan_lines` by ``file_name`` and ``line_no``, from 1.
 

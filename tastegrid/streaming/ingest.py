@@ -11,9 +11,10 @@ from tastegrid.operators.cleaning import (
     latest_ratings,
     valid_ratings,
 )
-from tastegrid.operators.parsing import bad_lines, parse_ratings
+from tastegrid.operators.parsing import bad_lines, judge_lines, parse_ratings
 from tastegrid.settings import batch_bytes
-from tastegrid.sources.text import name_lines
+from tastegrid.sources import text
+from tastegrid.sources.storage import scratch_space
 from tastegrid.streaming.sinks import MergedTable, Trigger, append_to, for_each_batch
 
 _RATING = "user_id long, item_id long, rating double, ts long"
@@ -24,16 +25,29 @@ def ingest_files(
 ) -> list[StreamingQuery]:
     """Append the lines of new text files to ``<output>/ratings`` or ``<output>/quarantine``.
 
-    Files must appear in ``landing`` complete, for example by a rename.
+    Bad lines get their numbers. Files must appear in ``landing`` complete, for example by a rename.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
-    lines = name_lines(reader.text(landing, recursiveFileLookup=True))
+    scan, quarantine = reader.text(landing, recursiveFileLookup=True), bad_ingested(spark, output)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space() as store:
+            is_bad = F.col("kind") == "bad"
+            judged = store(judge_lines(text.with_serials(batch)).drop(*RATING_COLUMNS))
+            quarantine.merge(bad_lines(text.number_lines(judged, is_bad).where(is_bad)), batch_id)
+
     return [
-        append_to(parse_ratings(lines, strict=False), output, "ratings", trigger),
-        append_to(bad_lines(lines), output, "quarantine", trigger),
+        append_to(parse_ratings(text.name_lines(scan), strict=False), output, "ratings", trigger),
+        for_each_batch(text.place_lines(scan), set_aside, output, trigger),
     ]
 
 
+def bad_ingested(spark: SparkSession, output: str) -> MergedTable:
+    """The quarantine of :func:`ingest_files`."""
+    schema = "file_name string, line_no long, raw_line string, reason string"
+    return MergedTable(spark, f"{output}/quarantine", (), schema)
+
+
 def ingested_ratings(spark: SparkSession, output: str) -> DataFrame:
     """The ratings that :func:`ingest_files` has stored, with their ``file_name``."""
     return spark.read.schema(f"file_name string, {_RATING}").parquet(f"{output}/ratings")

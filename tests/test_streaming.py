@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of delivery, and across crashes."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -84,7 +85,8 @@ def test_files_are_ingested_once(spark, tmp_path):
         await_all(ingest.ingest_files(spark, str(landing), output))
     expected = [(name, 1, 2, 3.0, 4) for name in ("first.csv", "second 2.csv")] * 2
     assert_same_rows(ingest.ingested_ratings(spark, output), expected)
-    assert spark.read.parquet(f"{output}/quarantine").count() == 2
+    bad = [(name, 3, "1,2", "too_few_fields") for name in ("first.csv", "second 2.csv")]
+    assert_same_rows(ingest.bad_ingested(spark, output).read(), bad)
 
 
 def test_cleaning(spark, odd, delivery, feed):
@@ -158,6 +160,25 @@ def test_a_few_keys_are_found_in_a_few_files(spark, tmp_path):
     assert merged.read(small_table(spark, [], "key long")).isEmpty()
 
 
+def test_a_small_batch_reads_a_small_part_of_the_model(spark, model, tmp_path, monkeypatch):
+    users = spark.range(3000).selectExpr("id AS user_id", "array_repeat(1D, 10) AS features")
+    online = learning.OnlineModel(replace(model, user_factors=users), str(tmp_path / "output"))
+    state_before, read = online._state_before, []
+
+    def observed(touched):
+        read.extend(name for name in state_before(touched).inputFiles() if "/stored/" in name)
+        return state_before(touched)
+
+    monkeypatch.setattr(online, "_state_before", observed)
+    (tmp_path / "landing").mkdir()
+    event = arrow_table("rating_feed", [(1, 1, 1, 3.0, 0, START)])
+    pq.write_table(event, tmp_path / "landing" / "event.parquet")
+    feed = spark.readStream.schema(SCHEMAS["rating_feed"]).parquet(str(tmp_path / "landing"))
+    with configured(spark, {GROUP_ROWS: 1600}):
+        await_all(online.start(feed))
+    assert 0 < len(read) <= 0.15 * len(list(tmp_path.glob("output/stored/**/part*.parquet")))
+
+
 def test_a_flood_of_one_event_is_thinned_in_several_lanes_on_the_jvm(spark, tmp_path):
     landing, output = tmp_path / "landing", str(tmp_path / "output")
     landing.mkdir()
