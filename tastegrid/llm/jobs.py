@@ -17,16 +17,25 @@ from tastegrid.llm.quality import assess_quality
 from tastegrid.llm.simhash import group_near_copies
 from tastegrid.llm.suffix_dedup import find_repeated_spans
 from tastegrid.llm.tokenizing import cut_into_pieces
-from tastegrid.sources.storage import cut_lineage, new_folder
+from tastegrid.sources.storage import Folder, cut_lineage, new_folder
 
 # The tokenizer of training sequences, the id that ends a document, and the vocabulary for counts.
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
+# Tables that are worth several tasks, yet within the usual size of a Parquet row group.
+_SPREAD_BYTES = range(1 << 20, 128 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the corpus tables.
+
+    A small file is often a single row group, which one task would read alone. As a row costs far
+    more here than its bytes suggest, a few such files are spread over all cores.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table, (n_files, n_bytes) = spark.read.parquet(path), Folder(spark, path).extent()
+    return table.repartition(cores) if n_files < cores and n_bytes in _SPREAD_BYTES else table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
