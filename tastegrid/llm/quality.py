@@ -26,6 +26,8 @@ from tastegrid.sources.storage import cut_lineage
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 
 _MOST_RULES = 12
+# The key of a document in a broadcast hash table.
+_KEY_BYTES = 160
 # What is believed before any document is seen: the share of good documents, a rule's accuracy on
 # good and on bad ones, and how many documents that belief weighs. Junk comes in many kinds, and a
 # rule knows only some.
@@ -142,7 +144,7 @@ def drop_low_quality(
     """The rows that :func:`assess_quality` keeps."""
     rejected = _assess(docs, rules, min_probability).where("NOT kept").select("key").distinct()
     rows = docs.select(identity(), whole_row())
-    return lookup(rows, cut_lineage(rejected), "key", "left_anti").select("row.*")
+    return lookup(rows, cut_lineage(rejected), "key", "left_anti", _KEY_BYTES).select("row.*")
 
 
 def _assess(docs: DataFrame, rules: Sequence[Rule], min_probability: float) -> DataFrame:

@@ -60,7 +60,7 @@ def write_archives(
     Args:
         pages: The pages.
         path: The new folder.
-        min_revisit_bytes: Smaller payloads are stored again, as a reference would save nothing.
+        min_revisit_bytes: Smaller payloads are stored again, as a revisit would save nothing.
         archive_bytes: The size of the records in an archive, before compression.
         captured_at: The date of all records; by default now.
     """
