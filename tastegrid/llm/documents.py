@@ -43,7 +43,10 @@ def by_bytes(batches: Batches, limit: int, column: str = "text") -> Batches:
     """Cut batches into ones with at most ``limit`` bytes in a column, besides their first row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        yield from (batch.slice(start, size) for start, size in zip(*runs(ends // limit)))
+        for start, size in zip(*runs(ends // limit)):
+            yield batch.slice(start, size)
+            # Arrow would keep the batch's working memory, even while the worker idles.
+            pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
