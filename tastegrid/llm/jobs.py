@@ -58,8 +58,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of the documents in sequences of 2048 tokens, with a checksum of their ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers), END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", "ids", "doc_tokens")
+    return pack_pieces(pieces, summarize=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

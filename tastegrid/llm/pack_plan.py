@@ -4,32 +4,52 @@ This is the non-negative least squares packing of Krell et al. (2021). Its cost
 number of different sizes and not on the number of pieces.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-# The sizes of the pieces in one sequence, from the largest down.
+# The sizes of the pieces in one sequence.
 Combination = tuple[int, ...]
 
 # Slopes and values below this share of the largest count are rounding noise.
 _TOLERANCE = 1e-9
 
 
-def plan_sequences(histogram: np.ndarray, depth: int = 3) -> Counter[Combination]:
-    """How often to use each combination so that every piece gets exactly one place.
+def plan_sequences(histogram: np.ndarray, sizes: int = 256, depth: int = 3) -> Counter[Combination]:
+    """How often to use each combination of lengths so that every piece gets exactly one place.
 
     Args:
-        histogram: The number of pieces by size. Its last index is the capacity of a sequence.
+        histogram: The number of pieces by length. Its last index is the capacity of a sequence.
+        sizes: For the solver, lengths are rounded up to this many steps of the capacity. Leftovers
+            are packed by their exact lengths, also into the room that this rounding leaves.
         depth: The most pieces in the combinations that are solved for. Leftovers go deeper.
     """
-    plan, left = Counter(), histogram.copy()
-    for combination, repeats in solve_repeats(histogram, depth).most_common():
-        needed = np.bincount(combination, minlength=len(left))
-        if count := min(round(repeats), int((left[needed > 0] // needed[needed > 0]).min())):
-            plan[combination] = count
-            left -= count * needed
-    return plan + best_fit(left)
+    capacity = len(histogram) - 1
+    step = math.ceil(capacity / sizes)
+    lengths_of = np.split(np.arange(capacity + 1), 1 + step * np.arange(capacity // step))
+    rounded = np.array([histogram[lengths].sum() for lengths in lengths_of])
+    plan, left = Counter(), histogram.tolist()
+    for combination, repeats in solve_repeats(rounded, depth).most_common():
+        wanted, choices = round(repeats), [lengths_of[size].tolist() for size in combination]
+        while wanted and (needed := _longest_left(choices, left)):
+            count = min(wanted, *(left[length] // each for length, each in needed.items()))
+            plan[tuple(needed.elements())] += count
+            wanted -= count
+            for length in needed.elements():
+                left[length] -= count
+    return best_fit(left, plan)
+
+
+def _longest_left(choices: Sequence[Sequence[int]], left: Sequence[int]) -> Counter[int] | None:
+    """From each list of lengths, the longest piece that is left; None once a list has run out."""
+    chosen = Counter()
+    for lengths in choices:
+        if not (available := [length for length in lengths if left[length] > chosen[length]]):
+            return None
+        chosen[max(available)] += 1
+    return chosen
 
 
 def full_combinations(room: int, depth: int, largest: int) -> Iterator[Combination]:
@@ -79,17 +99,40 @@ def nonnegative_least_squares(vectors: np.ndarray, target: np.ndarray) -> np.nda
     return x
 
 
-def best_fit(histogram: np.ndarray) -> Counter[Combination]:
+def best_fit(
+    histogram: Sequence[int], begun: Counter[Combination] | None = None
+) -> Counter[Combination]:
     """Put pieces, largest first, into the fullest sequences with room; equal ones all at once."""
-    capacity, plan = len(histogram) - 1, Counter()
+    capacity, by_room = len(histogram) - 1, [Counter() for _ in histogram]
+    for combination, repeats in (begun or {}).items():
+        by_room[capacity - sum(combination)][combination] = repeats
     for size in range(capacity, 0, -1):
-        left = int(histogram[size])
+        left, room = int(histogram[size]), size
         while left:
-            fitting = (sizes for sizes in +plan if sum(sizes) + size <= capacity)
-            host = max(fitting, key=sum, default=())
-            each = min(left, (capacity - sum(host)) // size)
-            count = min(left // each, plan[host]) if host else left // each
-            plan[host] -= count
-            plan[host + (size,) * each] += count
+            room = next((free for free in range(room, capacity) if by_room[free]), capacity)
+            host, repeats = by_room[room].popitem() if room < capacity else ((), left)
+            each = min(left, room // size)
+            count = min(left // each, repeats)
+            if host and count < repeats:
+                by_room[room][host] = repeats - count
+            by_room[room - each * size][host + (size,) * each] += count
             left -= count * each
-    return +plan
+    return Counter({host: repeats for hosts in by_room for host, repeats in hosts.items()})
+
+
+def give_up_loosest(
+    plan: Counter[Combination], capacity: int, max_padding: float
+) -> tuple[Counter[Combination], Counter[int]]:
+    """The fullest sequences whose padding stays within a share of all tokens, and the other pieces.
+
+    Some lengths cannot fill a sequence in any combination, such as those just over half of it.
+    """
+    allowance = int(max_padding * sum(sum(sizes) * repeats for sizes, repeats in plan.items()))
+    tight, loose = Counter(), Counter()
+    for combination in sorted(plan, key=sum, reverse=True):
+        padding, repeats = capacity - sum(combination), plan[combination]
+        tight[combination] = kept = min(repeats, allowance // padding) if padding else repeats
+        allowance -= kept * padding
+        for size in combination:
+            loose[size] += repeats - kept
+    return +tight, +loose

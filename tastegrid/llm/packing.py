@@ -2,78 +2,120 @@
 
 Only a histogram of lengths leaves the executors. The plan made from it (see ``pack_plan``) assigns
 ranges of equally long pieces to ranges of sequences, and each piece finds its place by its rank.
+Pieces that would leave too much padding are laid end to end instead, and cut where a sequence ends.
 """
 
-import math
 import struct
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.documents import whole_row
-from tastegrid.llm.pack_plan import Combination, plan_sequences
-from tastegrid.operators.skew import number_rows
-from tastegrid.sources.storage import ScratchTable, small_table
+from tastegrid.llm.pack_plan import Combination, give_up_loosest, plan_sequences
+from tastegrid.operators.skew import lookup, number_rows
+from tastegrid.sources.storage import ScratchTable, cut_lineage, small_table
+
+# Ids are stored as unsigned 32-bit numbers.
+_ID_BYTES = 4
 
 
 def pack_pieces(
-    pieces: DataFrame, window: int = 2048, sizes: int = 256, depth: int = 3, seed: int = 42
+    pieces: DataFrame,
+    window: int = 2048,
+    sizes: int = 256,
+    depth: int = 3,
+    seed: int = 42,
+    max_padding: float = 0.005,
+    summarize: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, without gaps.
 
-    Every row gets a place of its own, repeated ones too. Pieces are not cut any further, so a
-    corpus of only pieces just over half the window cannot be packed tightly.
+    Every row gets a place of its own, repeated ones too, and no row gives no sequence. A piece that
+    has to be cut becomes two rows, each with its own ``start``, ``length`` and ``ids``.
 
     Args:
-        pieces: ``doc_id``, ``start``, a ``length`` from 1 to ``window``, and any other columns.
+        pieces: ``doc_id``, ``start``, a ``length`` from 1 to ``window``, that many ``ids``, and any
+            other columns.
         window: The most tokens in a sequence.
-        sizes: For planning, lengths are rounded up to this many steps of the window.
+        sizes: For the solver, lengths are rounded up to this many steps of the window.
         depth: The most pieces per sequence that the plan is solved for.
-        seed: Selects which pieces of a size meet which others.
+        seed: Selects which pieces of a length meet which others.
+        max_padding: The most padding before the last sequence, as a share of all tokens. Pieces are
+            cut only to meet it.
+        summarize: What to return in place of ``ids``. A checksum saves shuffling them.
     """
-    step = math.ceil(window / sizes)
-    capacity = window // step
     refusal = F.raise_error(f"found a piece that does not have 1 to {window} tokens")
     length = F.when(F.col("length").between(1, window), F.col("length")).otherwise(refusal)
     stored = ScratchTable(
         pieces.select(
             F.monotonically_increasing_id().alias("piece"),
             length.alias("length"),
-            F.least(F.ceil(length / step), F.lit(capacity)).alias("steps"),
-            F.xxhash64(F.lit(seed), "doc_id", "start", "length").alias("draw"),
-            whole_row(),
+            F.xxhash64(F.lit(seed), "doc_id", "start", "ids").alias("draw"),
+            whole_row().dropFields("sequence_id", "offset").alias("row"),
         )
     ).rows
-    histogram = np.zeros(capacity + 1, dtype=np.int64)
-    for steps, count in stored.groupBy("steps").count().collect():
-        histogram[steps] = count
+    histogram = np.zeros(window + 1, dtype=np.int64)
+    for tokens, count in stored.groupBy("length").count().collect():
+        histogram[tokens] = count
 
-    slots = _slots(pieces.sparkSession, plan_sequences(histogram, depth))
-    ranked = number_rows(stored.drop("row"), ["steps"], ["draw", "piece"])
-    placed = ranked.join(F.broadcast(slots), "steps").where("position BETWEEN first AND last")
-    placed = placed.withColumn("sequence_id", F.expr("first_id + (position - first) % repeats"))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("steps"), "position")
-    offset = (F.sum("length").over(in_sequence) - F.col("length")).alias("offset")
-    places = placed.select("piece", "sequence_id", offset)
-    rows = stored.select("piece", F.col("row").dropFields("sequence_id", "offset").alias("row"))
-    return rows.join(places, "piece").select("row.*", "sequence_id", "offset")
+    tight, loose = give_up_loosest(plan_sequences(histogram, sizes, depth), window, max_padding)
+    slots = _slots(pieces.sparkSession, tight, loose, window)
+    places, rows = _places(stored.drop("row"), slots, window), stored.select("piece", "row")
+    summary = F.col("row").withField("ids", summarize(F.col("row.ids")))
+    fits = F.col("offset") + F.col("length") <= window
+    whole = rows.withColumn("row", summary).join(places.where(fits), "piece")
+    cut = _cut_in_two(lookup(rows, places.where(~fits), "piece", "inner"), window)
+    placed = whole.select(cut.columns).union(cut.withColumn("row", summary))
+    return placed.select("row.*", "sequence_id", "offset")
 
 
-def _slots(spark: SparkSession, plan: Counter[Combination]) -> DataFrame:
-    """For each size in each combination, which ranks are dealt over which sequences.
+def _slots(
+    spark: SparkSession, tight: Counter[Combination], loose: Counter[int], window: int
+) -> DataFrame:
+    """For each length in each combination, which ranks are dealt over how many sequences.
 
-    A plan has at most a few combinations per size, whatever the number of pieces.
+    ``origin`` is the place of the first, in tokens from the start of all sequences. The loose
+    pieces come last, like one combination that runs over many sequences. A plan has a few
+    combinations per length, whatever the number of pieces.
     """
-    rows, dealt, first_id = [], Counter(), 0
-    for combination, repeats in sorted(plan.items(), reverse=True):
-        for steps, each in Counter(combination).items():
-            rows.append((steps, dealt[steps], dealt[steps] + each * repeats - 1, first_id, repeats))
-            dealt[steps] += each * repeats
-        first_id += repeats
-    schema = "steps long, first long, last long, first_id long, repeats long"
-    return small_table(spark, rows, schema)
+    layouts = [(Counter(combination), repeats) for combination, repeats in sorted(tight.items())]
+    rows, dealt, sequences = [], Counter(), 0
+    for lengths, repeats in [*layouts, (loose, 1)]:
+        origin = sequences * window
+        for length, each in lengths.items():
+            rows.append((length, dealt[length], dealt[length] + each * repeats, origin, repeats))
+            dealt[length] += each * repeats
+            origin += each * length
+        sequences += repeats
+    return small_table(spark, rows, "length long, first long, end long, origin long, repeats long")
+
+
+def _places(pieces: DataFrame, slots: DataFrame, window: int) -> DataFrame:
+    """Each ``piece`` with its ``length``, and the ``sequence_id`` and ``offset`` of its start."""
+    ranked = number_rows(pieces, ["length"], ["draw", "piece"])
+    slotted = ranked.join(F.broadcast(slots), "length").where("position BETWEEN first AND end - 1")
+    sequence, turn = "(position - first) % repeats", "(position - first) div repeats"
+    place = f"(origin + ({sequence}) * {window} + ({turn}) * length)"
+    columns = f"{place} div {window} AS sequence_id", f"{place} % {window} AS offset"
+    return cut_lineage(slotted.selectExpr("piece", "length", *columns))
+
+
+def _cut_in_two(placed: DataFrame, window: int) -> DataFrame:
+    """Of pieces that overrun their sequence, the part that fits and the one that opens the next."""
+    room, sequence = window - F.col("offset"), F.col("sequence_id")
+
+    def part(skipped: Column, length: Column, sequence_id: Column, offset: Column) -> Column:
+        ids = F.substr("row.ids", _ID_BYTES * skipped + 1, _ID_BYTES * length)
+        row = F.col("row").withField("start", F.col("row.start") + skipped)
+        row = row.withField("length", length).withField("ids", ids)
+        return F.struct(row.alias("row"), sequence_id.alias("sequence_id"), offset.alias("offset"))
+
+    head = part(F.lit(0), room, sequence, F.col("offset"))
+    tail = part(room, F.col("length") - room, sequence + 1, F.lit(0))
+    return placed.select(F.inline(F.array(head, tail)))
 
 
 def assemble_sequences(packed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -88,6 +130,6 @@ def assemble_sequences(packed: DataFrame, window: int = 2048, pad_id: int = 0) -
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, 4 * window, F.lit(struct.pack("<I", pad_id)))
+    padded = F.rpad(ids, _ID_BYTES * window, F.lit(struct.pack("<I", pad_id)))
     offsets = F.col("pieces.offset").alias("offsets")
     return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))

@@ -15,6 +15,7 @@ from tastegrid.llm import jobs, tokenizing
 from tastegrid.llm.pack_plan import (
     best_fit,
     full_combinations,
+    give_up_loosest,
     nonnegative_least_squares,
     plan_sequences,
 )
@@ -38,18 +39,48 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
-def test_the_job_places_every_id_once(spark, any_corpus):
-    pieces = jobs.packed_pieces(spark, any_corpus).collect()
-    expected, encode = [], tokenizer().encode
-    for doc_id, text, *_ in rows_of(any_corpus):
+def assert_cover(pieces, rows):
+    """The pieces chain up to exactly the ids of each ``(doc_id, text)``, and none is left over."""
+    starting_at, encode = defaultdict(list), tokenizer().encode
+    for piece in pieces:
+        starting_at[piece.doc_id, piece.doc_tokens, piece.start].append(piece)
+    for doc_id, text, *_ in rows:
         ids = np.array([*encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
-        for start in range(0, len(ids), 2048):
-            piece = ids[start : start + 2048]
-            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
-    assert_same_rows([piece[:5] for piece in pieces], expected)
+        start = 0
+        while start < len(ids):
+            offered = starting_at[doc_id, len(ids), start]
+            right = [p for p in offered if p.ids_crc32 == zlib.crc32(ids[start : start + p.length])]
+            assert right, f"no piece holds the ids of document {doc_id} from {start}"
+            offered.remove(right[0])
+            start += right[0].length
+        assert start == len(ids)
+    assert not any(starting_at.values())
+
+
+def assert_tight(pieces):
     lengths = sequence_lengths(pieces)
     assert all(length <= 2048 for length in lengths)
-    assert sum(lengths) >= 0.99 * 2048 * (len(lengths) - 1)
+    assert sum(lengths) >= 0.995 * 2048 * (len(lengths) - 1)
+
+
+def test_the_job_places_every_id_once(spark, any_corpus):
+    pieces = jobs.packed_pieces(spark, any_corpus).collect()
+    assert_cover(pieces, rows_of(any_corpus))
+    assert_tight(pieces)
+
+
+def test_pieces_just_over_half_a_sequence_are_cut_to_fill_it(spark):
+    rows = [(n % 50, prose(n % 4, 520)) for n in range(120)]
+    pieces = jobs.place_pieces(documents(spark, rows)).collect()
+    assert all(1024 < piece.doc_tokens < 1400 for piece in pieces)
+    assert_cover(pieces, rows)
+    assert_tight(pieces)
+
+
+def test_tiny_pieces_fill_sequences_without_a_cut(spark):
+    rows = [(n, "a b" if n % 2 else None) for n in range(4096)]
+    pieces = jobs.place_pieces(documents(spark, rows)).collect()
+    assert len(pieces) == len(rows) and sequence_lengths(pieces) == [2048] * 4
 
 
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
@@ -98,15 +129,26 @@ def test_least_squares_meets_the_conditions_of_an_optimum(seed):
     assert x.min() >= 0 and slopes.max() < 1e-8 and abs(x @ slopes) < 1e-8
 
 
-@given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=24))
+@given(
+    st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, max_size=24),
+    st.sampled_from([1, 5, 256]),
+    st.sampled_from([0, 0.01, 100]),
+)
 @settings(deadline=None)
-def test_a_plan_has_one_place_per_piece(counts):
-    plan, places = plan_sequences(np.array([0, *counts])), Counter()
-    for combination, repeats in plan.items():
-        assert 0 < sum(combination) <= len(counts)
+def test_a_plan_has_one_place_per_piece_and_bounded_padding(counts, sizes, max_padding):
+    capacity, plan = len(counts), plan_sequences(np.array([0, *counts]), sizes)
+    assert all(0 < sum(combination) <= capacity for combination in plan)
+    tight, places = give_up_loosest(plan, capacity, max_padding)
+    for combination, repeats in tight.items():
         for size in combination:
             places[size] += repeats
-    assert [places[size + 1] for size in range(len(counts))] == counts
+    assert [places[size + 1] for size in range(capacity)] == counts
+
+    def padding(sequences):
+        return sum((capacity - sum(sizes)) * repeats for sizes, repeats in sequences.items())
+
+    allowed = max_padding * sum(size * count for size, count in places.items())
+    assert padding(tight) <= allowed and (tight == plan) == (padding(plan) <= allowed)
 
 
 def test_the_plan_finds_a_perfect_packing_that_best_fit_misses():
