@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 HEADER = "userId,movieId,rating,timestamp"
 LINE_END = "\r\n"
 PREDICTION_FORMAT = "((%s,%s),(%s,%s))"
+# What other exports put in front of a file, and between fields.
+BYTE_ORDER_MARK = "\ufeff"
+SEPARATORS = ",|\t|::"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_QUOTED = r'\A"([^ ]*)"\z'
 
 # Nearly every line looks like this and cannot overflow, so one match spares it the field checks.
 _PLAIN_RATING = r"\A[0-9]{1,18},[0-9]{1,18},[0-9]\.[0-9],[0-9]{1,18}\z"
@@ -62,6 +66,16 @@ def rating_fields(line: str) -> list[Column]:
     return _typed_fields(line, user_id="long", item_id="long", rating="double", ts="long")
 
 
+def mended(line: str) -> Column:
+    """The line with commas for all :data:`SEPARATORS`, and each field trimmed and then unquoted.
+
+    Quotes stay around a field that is padded inside them, which is neither a number nor a name.
+    """
+    fields = F.split(line, SEPARATORS)
+    bare = F.transform(fields, lambda field: F.regexp_replace(F.trim(field), _QUOTED, "$1"))
+    return F.array_join(bare, ",")
+
+
 def rating_line() -> Column:
     """A rating as ``user,item,rating,ts``, with all the digits needed to read it back exactly."""
     return F.concat_ws(",", "user_id", "item_id", "rating", "ts")

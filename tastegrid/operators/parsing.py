@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.lines import HEADER, is_bad, is_rating, rating_fields, rejection
+from tastegrid.functions.lines import (
+    BYTE_ORDER_MARK,
+    HEADER,
+    is_bad,
+    is_rating,
+    mended,
+    rating_fields,
+    rejection,
+)
 
 _LINE = "raw_line"
 
@@ -52,6 +60,33 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return judged.withColumn(_LINE, F.when(F.col("kind") == "bad", F.col(_LINE)))
 
 
+def repair_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``status`` and, if it is a rating or can be made one, the four fields.
+
+    Byte-order marks are ignored. A line is "valid" if it is a rating as it stands, "repaired" if it
+    is one with other separators and quotes mended, a "header" if it is then the header in any case,
+    and otherwise "bad". Only bad lines keep their ``raw_line``, and get a ``reason``.
+    """
+    lines = lines.withColumn("bare", F.replace(_LINE, F.lit(BYTE_ORDER_MARK)))
+    lines = lines.withColumn("is_valid", is_rating("bare"))
+    lines = lines.withColumn("best", F.when(lines.is_valid, lines.bare).otherwise(mended("bare")))
+    status = (
+        F.when(F.col("is_valid"), "valid")
+        .when(is_rating("best"), "repaired")
+        .when(F.col("best").rlike(rf"(?i)\A{HEADER}\z"), "header")
+        .otherwise("bad")
+    )
+    is_lost, is_usable = F.col("status") == "bad", F.col("status").isin("valid", "repaired")
+    judged = lines.withColumn("status", status).withColumns(
+        {
+            _LINE: F.when(is_lost, F.col(_LINE)),
+            "reason": F.when(is_lost, rejection("best")),
+            "best": F.when(is_usable, F.col("best")),
+        }
+    )
+    return judged.select("*", *rating_fields("best")).drop("bare", "is_valid", "best")
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Count each file's numbered lines by kind, and tell whether a strict load would accept it.
 

@@ -58,6 +58,44 @@ def load_rating_files(spark: SparkSession, data_dir: str, output: str | None = N
 LOADED_RATINGS_SQL = f"{PARSED_LINES_SQL} SELECT user_id, item_id, rating, ts FROM parsed"
 
 
+def repair_rating_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mend the files into ``<output>/ratings``, and tell what became of every line."""
+    return files.repair(spark, unpack(spark, data_dir).path, output_folder(spark, output))
+
+
+REPAIRED_LINES_SQL = r"""
+WITH bare AS (
+    SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS position,
+        replace(raw_line, chr(65279), '') AS line
+    FROM rating_lines
+), readings AS (
+    SELECT *, 'valid' AS reading,
+        list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS texts
+    FROM bare
+    UNION ALL SELECT *, 'repaired', list_transform(regexp_split_to_array(line, ',|\t|::'),
+        lambda x: regexp_replace(trim(x, ' '), '^"(.*)"$', '\1'))
+    FROM bare
+), typed AS (
+    SELECT *, list_transform(texts[1:4], lambda x:
+            if(regexp_full_match(x, '[+-]?[0-9]+'), try_cast(x AS BIGINT), NULL)) AS numbers,
+        CASE WHEN regexp_full_match(texts[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN try_cast(texts[3] AS DOUBLE) END AS stars,
+        numbers[1] IS NOT NULL AND numbers[2] IS NOT NULL AND numbers[4] IS NOT NULL
+            AND coalesce(isfinite(stars), false) AS is_rating
+    FROM readings
+)
+SELECT file_name, position, CASE
+        WHEN is_rating THEN reading
+        WHEN lower(array_to_string(texts, ',')) = 'userid,movieid,rating,timestamp'
+            AND strlen(line) = length(line) THEN 'header'
+        ELSE 'bad' END AS status,
+    if(is_rating, numbers[1], NULL) AS user_id, if(is_rating, numbers[2], NULL) AS item_id,
+    if(is_rating, stars, NULL) AS rating, if(is_rating, numbers[4], NULL) AS ts
+FROM typed WHERE is_rating OR reading = 'repaired'
+QUALIFY row_number() OVER (PARTITION BY file_name, position ORDER BY reading DESC) = 1
+"""
+
+
 def cut_nested_subsets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append five nested data sets, cut by user id range, as text folders to ``<output>/tiers``."""
     output = output_folder(spark, output)

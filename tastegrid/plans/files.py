@@ -13,17 +13,26 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR, RATING_COLUMNS, AlsParams, Model
 from tastegrid.operators.als import Fit, RatingMatrix, Trial, fit_als, fit_and_evaluate, open_matrix
-from tastegrid.operators.parsing import bad_lines, count_lines, file_report, judge_lines
+from tastegrid.operators.parsing import (
+    bad_lines,
+    count_lines,
+    file_report,
+    judge_lines,
+    repair_lines,
+)
 from tastegrid.operators.scoring import expand_pairs, join_actual_predicted, preview_predictions
 from tastegrid.operators.splits import user_prefix_subsets
 from tastegrid.operators.tuning import holdout_errors, subset_errors
 from tastegrid.sources import text
 from tastegrid.sources.models import model_of, save_model
-from tastegrid.sources.storage import ScratchTable, cut_lineage, new_folder
+from tastegrid.sources.storage import Folder, ScratchTable, cut_lineage, new_folder
 from tastegrid.sources.versions import publish
 
 _log = logging.getLogger(__name__)
 
+# The file in which a repair's output folder records the lines that it was made from.
+_INPUT_CHECKSUM = "_input_checksum"
+
 
 class BadLineError(ValueError):
     """A strict load met a line that is neither a rating nor the header."""
@@ -81,6 +90,51 @@ def load(files: RatingFiles, table: str) -> DataFrame:
     return publish(files.read(), table)
 
 
+def repair(spark: SparkSession, path: str, output: str, partitions: int | None = None) -> DataFrame:
+    """Rewrite files with other separators, quotes or stray headers so that a strict load works.
+
+    The ratings go to ``<output>/ratings`` as text, in a folder per input file. Lines beyond repair
+    go to the Parquet table ``<output>/quarantine``. Each appears whole or not at all, and a rerun
+    adds only what is missing. A folder that holds anything else is refused with a ValueError.
+
+    Args:
+        spark: The session.
+        path: A file, a folder or a glob.
+        output: A new or empty folder, or that of an earlier run on the same lines.
+        partitions: The least number of tasks to split the text over.
+
+    Returns:
+        Every line's ``file_name``, ``position`` from 1, ``status`` and four fields; see
+        :func:`~tastegrid.operators.parsing.repair_lines`.
+    """
+    with text.split_over(spark, partitions):
+        judged = ScratchTable(repair_lines(text.scan_lines(spark, path))).rows
+    lines = text.number_lines(judged).withColumnRenamed("line_no", "position")
+    folder = _claim(Folder(spark, output), lines)
+
+    is_bad = F.col("status") == "bad"
+    named = text.number_lines(judged, only=is_bad)
+    ratings = named.where("status IN ('valid', 'repaired')")
+    bad = named.where(is_bad).selectExpr("file_name", "line_no AS position", "raw_line", "reason")
+    folder.write_once("quarantine", bad.write.parquet)
+    folder.write_once("ratings", lambda draft: text.write_ratings(ratings, draft, ["file_name"]))
+    return lines.select("file_name", "position", "status", *RATING_COLUMNS)
+
+
+def _claim(folder: Folder, lines: DataFrame) -> Folder:
+    """Tie an empty folder to these lines, or check that it is tied to them."""
+    n_lines, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    checksum = f"{n_lines} lines, hash {digest}"
+    if folder.has(_INPUT_CHECKSUM):
+        if folder.read_text(_INPUT_CHECKSUM) != checksum:
+            raise ValueError(f"{folder.path} holds the repair of other lines; name a new folder")
+    elif all(name.startswith("_") for name in folder.names()):
+        folder.write_text(_INPUT_CHECKSUM, checksum)
+    else:
+        raise ValueError(f"{folder.path} is not empty; name a new folder")
+    return folder
+
+
 def cut_subsets(files: RatingFiles, output: str, tiers: int = 5) -> DataFrame:
     """Append each nested subset to ``<output>/tier=<n>`` as text, and return what is there now."""
     text.write_ratings(user_prefix_subsets(files.read(), tiers), output, ["tier"])

@@ -130,6 +130,13 @@ class Folder:
             stream.close()
         self.move_in(f"{self.path}/{draft}", name)
 
+    def write_once(self, name: str, write: Callable[[str], None]) -> None:
+        """Unless ``name`` is there, have ``write`` fill a hidden folder and give it that name."""
+        if not self.has(name):
+            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+            write(draft)
+            self.move_in(draft, name)
+
     def move_in(self, source: str, name: str) -> None:
         """Rename ``source`` to a name in this folder that is not taken yet."""
         if self.has(name):

@@ -6,11 +6,15 @@ from contextlib import AbstractContextManager, nullcontext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.lines import LINE_END, prediction_fields, prediction_line, rating_line
+from tastegrid.functions.lines import (
+    BYTE_ORDER_MARK,
+    LINE_END,
+    prediction_fields,
+    prediction_line,
+    rating_line,
+)
 from tastegrid.settings import configured, group_rows
 
-_BYTE_ORDER_MARK = "\ufeff"
-
 
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -93,8 +97,8 @@ def restore_files(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
     line = F.col("raw_line")
     # Readers drop one mark at the very start of a file, so a mark that belongs to the line needs
     # another in front of it.
-    is_exposed = (F.row_number().over(in_order) == 1) & line.startswith(_BYTE_ORDER_MARK)
-    text = F.when(is_exposed, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    is_exposed = (F.row_number().over(in_order) == 1) & line.startswith(BYTE_ORDER_MARK)
+    text = F.when(is_exposed, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     parts = lines.withColumn("part", F.expr(f"line_no div {group_rows(lines.sparkSession)}"))
     parts.select(*folders, text.alias("value")).write.partitionBy(*folders).text(path)
 
