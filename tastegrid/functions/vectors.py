@@ -4,6 +4,7 @@ Sums are written out component by component. Unlike ``zip_with`` and ``aggregate
 inside whole-stage code generation. Arguments are column names.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +37,13 @@ def dot(left: str, right: str, width: int) -> Column:
     return F.expr(" + ".join(f"{left}[{j}] * {right}[{j}]" for j in range(width)))
 
 
+def times_matrix(vector: str, matrix: np.ndarray) -> Column:
+    """The product of a row vector and a small matrix of finite numbers."""
+    columns = map(enumerate, matrix.T.tolist())
+    sums = (" + ".join(f"{vector}[{j}] * {value!r}D" for j, value in column) for column in columns)
+    return F.expr(f"array({', '.join(sums)})")
+
+
 def distance(left: str, right: str, width: int) -> Column:
     """The Euclidean distance."""
     return F.sqrt(F.expr(" + ".join(f"pow({left}[{j}] - {right}[{j}], 2)" for j in range(width))))

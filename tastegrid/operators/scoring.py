@@ -13,6 +13,16 @@ from tastegrid.operators.skew import fits_broadcast, lookup, repeat_rows
 from tastegrid.sources.storage import Store
 
 
+def with_vectors(model: Model, rows: DataFrame, how: str = "left") -> DataFrame:
+    """Join ``user_vector`` and ``item_vector`` to a table with ``user_id`` and ``item_id``."""
+    width = model.params.width
+    for side in SIDES:
+        factors = checked_factors(model.factors(side), width)
+        factors = factors.withColumnRenamed("features", f"{side}_vector")
+        rows = lookup(rows, factors, id_column(side), how, vector_bytes(width))
+    return rows
+
+
 def predict(model: Model, rows: DataFrame, cold_start: str = "null") -> DataFrame:
     """Add ``prediction`` to a table with ``user_id`` and ``item_id``. Nothing is clipped.
 
@@ -21,16 +31,12 @@ def predict(model: Model, rows: DataFrame, cold_start: str = "null") -> DataFram
     """
     if cold_start not in ("null", "drop", "neutral"):
         raise ValueError(f"cold_start must be 'null', 'drop' or 'neutral', got {cold_start!r}")
-    params, joined = model.params, rows
-    how = "inner" if cold_start == "drop" else "left"
-    for side in SIDES:
-        key, vector = id_column(side), f"{side}_vector"
-        factors = checked_factors(model.factors(side), params.width)
-        factors = factors.select(key, F.col("features").alias(vector))
-        joined = lookup(joined, factors, key, how, vector_bytes(params.width))
-        if cold_start == "neutral":
+    params = model.params
+    joined = with_vectors(model, rows, "inner" if cold_start == "drop" else "left")
+    if cold_start == "neutral":
+        for side in SIDES:
             neutral = F.lit([0.0] * params.rank + offset_tail(params, side))
-            joined = joined.withColumn(vector, F.coalesce(vector, neutral))
+            joined = joined.withColumn(f"{side}_vector", F.coalesce(f"{side}_vector", neutral))
     prediction = model.mean + dot("user_vector", "item_vector", params.width)
     return joined.select(*rows.columns, prediction.alias("prediction"))
 

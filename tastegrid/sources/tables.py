@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.model import RATING_COLUMNS, AlsParams, Model
 from tastegrid.operators.cleaning import distinct_events, valid_ratings
 from tastegrid.operators.factors import usable_factors
+from tastegrid.sources.versions import Version
 
 _RATING = "user_id long, item_id long, rating double, ts long"
 
@@ -53,3 +54,14 @@ class Tables:
             usable_factors(items, STORED_RANK),
             AlsParams(rank=STORED_RANK),
         )
+
+
+class VersionTables(Tables):
+    """The same access to tables that a job wrote together as one version."""
+
+    def __init__(self, version: Version):
+        super().__init__(version.spark, version.folder)
+        self._version = version
+
+    def raw(self, name: str) -> DataFrame:
+        return self._version.read(name)
