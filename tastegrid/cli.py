@@ -18,6 +18,7 @@ from tastegrid.plans import (
     serving,
     steps,
     training,
+    upkeep,
     vectors,
 )
 from tastegrid.sources.text import split_over
@@ -29,7 +30,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that run on a folder of tables, by name."""
-    modules = archive, preparation, vectors, training, serving, evaluation, backfills, steps
+    modules = archive, preparation, vectors, training, serving, evaluation, upkeep, backfills, steps
     return {
         name: function
         for module in modules
@@ -55,6 +56,12 @@ def _validate(spark, args):
     return report.orderBy("accepted", "file_name")
 
 
+def _repair(spark, args):
+    """Rewrite text files with other separators, quotes or stray headers for a strict load."""
+    lines = files.repair(spark, args.input, args.output, args.parallelism)
+    return lines.groupBy("status").count().orderBy("status")
+
+
 def _load(spark, args):
     """Load text files into a typed table."""
     return files.load(_files(spark, args), args.output).groupBy().count()
@@ -150,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--seed", type=int, default=AlsParams.seed)
 
     command(_validate, source, scan)
+    command(_repair, source, scan, target)
     command(_load, source, lines, target)
     command(_ingest, source, scan, target)
     command(_subsets, source, lines, target).add_argument("--tiers", type=_positive, default=5)

@@ -276,6 +276,35 @@ def refresh_touched_users(data):
     return refreshed + [row for row in kept if row[0] not in touched]
 
 
+def erase_users(data):
+    listed = {row["user_id"] for row in data.rows("target_users")} - {None}
+    is_erased = data.ratings.user_id.isin(listed)
+    n_erased = Counter(data.ratings.item_id[is_erased].tolist())
+    left = {row[0]: row[1:] for row in solved_rows(data.ratings[~is_erased], "item", data.users)}
+    stored = {row["item_id"]: row["features"] for row in data.rows("item_factors")}
+    for item in stored.keys() | n_erased.keys():
+        n_left, vector = left.get(item, (0, None))
+        if n_erased[item]:
+            yield item, n_erased[item], n_left, "solved" if n_left else "removed", vector
+        else:
+            yield item, 0, n_left, "kept", stored[item]
+
+
+def reduce_model_rank(data):
+    if not data.users or not data.items:
+        return [(rank, None, 0, None) for rank in range(1, 11)]
+    predictions = np.array([*data.users.values()]) @ np.array([*data.items.values()]).T
+    left, strengths, right = np.linalg.svd(predictions, full_matrices=False)
+
+    def report(rank: int) -> tuple:
+        users = dict(zip(data.users, left[:, :rank] * strengths[:rank]))
+        errors = squared_errors(data.ratings, users, dict(zip(data.items, right[:rank].T)))
+        kept_share = (strengths[:rank] ** 2).sum() / (predictions**2).sum()
+        return rank, kept_share, len(errors), mean(errors)
+
+    return [report(rank) for rank in range(1, 11)]
+
+
 def top_lists(queries: Vectors, candidates: Vectors, k=10, seen=None, decimals=None):
     """``(query, place, candidate, score)`` from scoring every pair."""
     ids = np.array(sorted(candidates), dtype=np.int64)

@@ -13,6 +13,7 @@ from tastegrid.plans import (
     serving,
     steps,
     training,
+    upkeep,
     vectors,
 )
 from tests.support import brute
@@ -23,6 +24,7 @@ SQL = {
     archive.validate_rating_files: archive.FILE_REPORT_SQL,
     archive.quarantine_bad_lines: archive.BAD_LINES_SQL,
     archive.load_rating_files: archive.LOADED_RATINGS_SQL,
+    archive.repair_rating_files: archive.REPAIRED_LINES_SQL,
     archive.cut_nested_subsets: archive.NESTED_SUBSETS_SQL,
     preparation.matrix_shape: preparation.MATRIX_SHAPE_SQL,
     preparation.audit_repeated_pairs: preparation.REPEATED_PAIRS_SQL,
@@ -47,6 +49,7 @@ SQL = {
     evaluation.prediction_calibration: evaluation.CALIBRATION_SQL,
     evaluation.baseline_errors: evaluation.BASELINE_ERRORS_SQL,
     evaluation.detect_rating_attacks: evaluation.SUSPICIOUS_ACCOUNTS_SQL,
+    upkeep.audit_stored_model: upkeep.VECTOR_AUDIT_SQL,
     backfills.stream_ingest_rating_files: backfills.INGESTED_RATINGS_SQL,
     backfills.stream_clean_feed: backfills.EVENT_STATUS_SQL,
     backfills.stream_upsert_ratings: backfills.WINNING_EVENTS_SQL,
@@ -100,6 +103,8 @@ BRUTE_FORCED = [
     evaluation.ranking_metrics,
     evaluation.recommendation_exposure,
     evaluation.recommendation_churn,
+    upkeep.reduce_model_rank,
+    upkeep.erase_users,
     backfills.stream_user_factors,
     steps.fit_als,
     steps.best_params,
