@@ -8,6 +8,10 @@ allow, which keeps chance meetings rare.
 
 Equal fingerprints are collapsed first. The equality join runs over sorted signatures inside tasks,
 which verify the pairs there and let only a spanning forest of the links become rows.
+
+In a very large corpus, chance alone gives a signature thousands of fingerprints. These are not all
+compared: two close ones are also equal in one of ``d + 1`` parts of the bits outside their segment,
+and are matched on that part.
 """
 
 from collections.abc import Iterator
@@ -35,6 +39,8 @@ HASH_SEED = 42
 _SHINGLES = 1 << 15
 # The fingerprints from which the comparisons within one signature are spread over tasks.
 _BUCKET_ROWS = 2048
+# Up to this many in a bucket, comparing them is quicker than sorting them by their other bits.
+_FEW_ROWS = 64
 
 
 def simhash(data: bytes, shingle_words: int) -> int:
@@ -107,6 +113,14 @@ def wildcard_masks(max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     return signature, bits
 
 
+def outside_parts(max_distance: int) -> np.ndarray:
+    """``max_distance + 1`` rows of masks that, per wildcard, share out the other segments' bits."""
+    bits = np.left_shift(1, np.arange(BITS, dtype=np.int64))
+    segments = wildcard_masks(max_distance)[0] | bits
+    splits = (np.array_split(bits[bits & segment == 0], max_distance + 1) for segment in segments)
+    return np.array([list(map(np.bitwise_or.reduce, parts)) for parts in splits]).T
+
+
 def link_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the values of ``fingerprint`` exactly as all their links do."""
     signature_bits, side_bits = wildcard_masks(max_distance)
@@ -137,25 +151,53 @@ def link_fingerprints(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _spanning_forests(max_distance: int, batch_rows: int, batches: Batches) -> Batches:
+    parts = outside_parts(max_distance)
     for batch in rebatch(batches, batch_rows, ["variant", "wildcard", "tile"]):
-        nodes, node_of = np.unique(batch["fingerprint"], return_inverse=True)
-        root = np.arange(len(nodes))
-        for pairs in _close_pairs(batch, max_distance):
-            root = unite(root, node_of[pairs])
+        prints = batch["fingerprint"].to_numpy()
+        nodes, node_of = np.unique(prints, return_inverse=True)
+        root, sides = np.arange(len(nodes)), batch["side"].to_numpy()
+        for rows, sizes in _candidate_groups(batch, parts):
+            for pairs in _close_pairs(prints[rows], sides[rows], sizes, max_distance):
+                root = unite(root, node_of[rows[pairs]])
         linked = root != np.arange(len(nodes))
         yield pa.record_batch({"a": nodes[root[linked]], "b": nodes[linked]})
 
 
-def _close_pairs(batch: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
-    """Compare each row with the later sides of its bucket, all rows with one partner at a time."""
-
-    def ends_of_runs(*names: str) -> np.ndarray:
-        starts, sizes = runs(*(batch[name].to_numpy() for name in names))
-        return np.repeat(starts + sizes, sizes)
+def _candidate_groups(
+    batch: pa.RecordBatch, parts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows, group after group, and the groups' sizes. Every close pair of a bucket shares a group.
 
-    prints = batch["fingerprint"].to_numpy().view(np.uint64)
-    bucket_end = ends_of_runs("variant", "wildcard", "tile")
-    pairs = np.stack([np.arange(len(prints)), ends_of_runs("variant", "wildcard", "tile", "side")])
-    while (pairs := pairs[:, pairs[1] < bucket_end[pairs[0]]]).size:
-        yield pairs[:, np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= max_distance]
+    A bucket is grouped by each of the outside ``parts`` if that halves the pairs to compare, and
+    is otherwise one group.
+    """
+    sizes = runs(*(batch[name].to_numpy() for name in ("variant", "wildcard", "tile")))[1]
+    bucket_of = np.repeat(np.arange(len(sizes)), sizes)
+    crowded = np.flatnonzero(sizes[bucket_of] > _FEW_ROWS)
+    prints, wildcards = (batch[name].to_numpy()[crowded] for name in ("fingerprint", "wildcard"))
+    groupings, pairs_left = [], np.zeros(len(sizes))
+    for values in (prints & masks[wildcards] for masks in parts):
+        order = np.lexsort((values, bucket_of[crowded]))
+        rows = crowded[order]
+        starts, group_sizes = runs(bucket_of[rows], values[order])
+        groupings.append((rows, group_sizes, bucket_of[rows[starts]]))
+        pairs_left += np.bincount(bucket_of[rows[starts]], group_sizes**2, len(sizes))
+
+    is_split = (sizes > _FEW_ROWS) & (2 * pairs_left < sizes**2)
+    yield np.flatnonzero(~is_split[bucket_of]), sizes[~is_split]
+    for rows, group_sizes, buckets in groupings:
+        yield rows[is_split[bucket_of[rows]]], group_sizes[is_split[buckets]]
+
+
+def _close_pairs(
+    prints: np.ndarray, sides: np.ndarray, sizes: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """Compare each row with the later sides of its group, all rows with one partner at a time."""
+    prints, group_end = prints.view(np.uint64), np.repeat(np.cumsum(sizes), sizes)
+    starts, side_sizes = runs(group_end, sides)
+    pairs = np.stack([np.arange(len(prints)), np.repeat(starts + side_sizes, side_sizes)])
+    while (pairs := pairs.compress(pairs[1] < group_end[pairs[0]], axis=1)).size:
+        is_close = np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= max_distance
+        if is_close.any():
+            yield pairs.compress(is_close, axis=1)
         pairs[1] += 1

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tastegrid.llm import jobs
+from tastegrid.llm import jobs, simhash
 from tastegrid.llm.simhash import drop_near_copies, link_fingerprints, wildcard_masks
 from tastegrid.sources.storage import small_table
 from tests.llm.corpus import odd_rows, rows_of
@@ -69,6 +71,25 @@ def test_chains_and_crowds_are_connected_exactly(spark, any_size, distance):
     assert components(prints, links) == components(prints, all_links(prints, distance))
 
 
+@pytest.mark.parametrize("distance", [2, 4, 5])
+def test_links_are_found_among_strangers_that_share_a_segment(spark, distance):
+    draw, shared = random.Random(distance), -(-64 // (distance // 2 + 1))
+    strangers = [draw.getrandbits(64 - shared) << shared | draw.getrandbits(1) for _ in range(500)]
+    noise = (sum(1 << bit for bit in draw.sample(range(shared, 64), distance)) for _ in range(300))
+    prints = {value - 2**63 for value in (*strangers, *map(int.__xor__, strangers, noise))}
+    table = small_table(spark, [(value,) for value in prints], "fingerprint long")
+    links = link_fingerprints(table, distance).collect()
+    assert components(prints, links) == components(prints, all_links(prints, distance))
+
+
+def test_few_pairs_of_a_bucket_of_strangers_are_compared():
+    prints = np.random.default_rng(0).integers(0, 2**42, 2000) << 22
+    bucket = dict.fromkeys(["variant", "wildcard", "tile"], 0 * prints)
+    batch = pa.record_batch({"fingerprint": prints, **bucket})
+    groups = simhash._candidate_groups(batch, simhash.outside_parts(4))
+    assert sum((sizes**2).sum() for _, sizes in groups) < len(prints) ** 2 / 40
+
+
 def test_one_row_of_each_group_stays(spark, odd_corpus):
     docs = jobs.read_table(spark, odd_corpus, "documents")
     kept = drop_near_copies(docs)
