@@ -6,6 +6,9 @@ consecutive ones, and records each term's extremes per block. Weighted by a quer
 bound for the block. Blocks are scored from the greatest bound down, through their own forward
 index, until the bounds fall below the k-th score. Only k rows per query and shard are shuffled.
 
+Many queries go down their own orders side by side, in steps that grow. In a step, a block is read
+once and multiplied with just those queries that have reached it and cannot rule it out.
+
 Bounds prune most blocks of sparse or clustered vectors, and few of dense, evenly spread ones.
 """
 
@@ -17,12 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.batches import count_within, runs
 from tastegrid.operators.skew import top_per_group
 from tastegrid.settings import group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
 
 # Smaller shards keep more cores busy, but reach a high k-th score only late.
 _LEAST_SHARD_ROWS = 2048
+# The bounds of queries and blocks that a task holds at a time, and the hits that await ranking.
+_BOUNDS, _HITS = 4 << 20, 1 << 18
+# By this factor, each step goes deeper into the queries' orders of blocks.
+_GROWTH = 8
 # Number types from the fastest on, and the sums up to which each is exact.
 _EXACT_TYPES = (np.float32, 2**24), (np.float64, 2**52), (np.int64, 2**62), (object, math.inf)
 
@@ -85,6 +93,35 @@ def top_inner_products(
     return lists.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
+class _TopLists:
+    """The best ``k`` rows that each query has met, and the score ``kth`` that a new one needs."""
+
+    def __init__(self, ids: np.ndarray, k: int, skip: np.ndarray):
+        self._ids, self._k, self._skip = ids, k, skip
+        self._hits, self._unranked = [np.empty((3, 0), dtype=np.int64)], 0
+        self._kth_id = np.full(len(skip), np.iinfo(np.int64).max)
+        self.kth = np.full(len(skip), np.iinfo(np.int64).min)
+
+    def add(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        """Note hits that reach ``kth``."""
+        self._hits.append((queries, rows, scores))
+        self._unranked += len(rows)
+        if self._unranked > _HITS:
+            self.rank()
+
+    def rank(self) -> np.ndarray:
+        """Cut the lists to length, raise ``kth``, and return their queries, rows and scores."""
+        queries, rows, scores = hits = np.stack(list(map(np.concatenate, zip(*self._hits))))
+        can_place = (scores > self.kth[queries]) | (self._ids[rows] <= self._kth_id[queries])
+        queries, rows, scores = hits = hits[:, can_place & (rows != self._skip[queries])]
+        hits = hits[:, np.lexsort((self._ids[rows], ~scores, queries))]
+        places = 1 + count_within(runs(hits[0])[1])
+        queries, rows, scores = hits[:, places == self._k]
+        self.kth[queries], self._kth_id[queries] = scores, self._ids[rows]
+        self._hits, self._unranked = [hits[:, places <= self._k]], 0
+        return self._hits[0]
+
+
 class BlockIndex:
     """Documents in blocks, with a forward index and every term's extremes for each block."""
 
@@ -92,32 +129,36 @@ class BlockIndex:
         # Documents with the same strongest term get adjacent numbers, which tightens the bounds.
         strongest = np.abs(terms).argmax(axis=1)
         order = np.lexsort((ids, terms[np.arange(len(terms)), strongest] > 0, strongest))
-        padded = np.pad(order, (0, -len(order) % block_size), mode="edge")
-        self._ids, self._rows = ids, padded.reshape(-1, block_size)
-        self._is_real = (np.arange(len(padded)) < len(order)).reshape(self._rows.shape)
-        self._forward = terms[self._rows]
-        self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
-        self.blocks_scored = 0
-
-    def search(self, query: np.ndarray, k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows other than ``skip``, and their scores."""
+        terms, starts = terms[order], np.arange(0, len(order), block_size)
+        self._ids, self._rows = ids, np.split(order, starts[1:])
+        self._forward = np.split(terms, starts[1:])
+        maxima, minima = np.maximum.reduceat(terms, starts), np.minimum.reduceat(terms, starts)
+        self._extremes = np.hstack([maxima, minima])
+        self.n_blocks, self.blocks_scored = len(starts), 0
+
+    def search(self, queries: np.ndarray, k: int, skip: np.ndarray) -> np.ndarray:
+        """Query numbers, their best rows but for each one's row in ``skip``, and the scores."""
         # For a negative weight, a term contributes most where it is least.
-        bounds = _as_long(self._maxima @ np.maximum(query, 0) + self._minima @ np.minimum(query, 0))
-        waiting, step = np.argsort(bounds)[::-1], k
-        rows, scores = np.empty((2, 0), dtype=np.int64)
-        kth = np.iinfo(np.int64).min
-        # A block whose bound equals the k-th score may still hold a tie with a smaller id.
-        while len(blocks := waiting[:step][bounds[waiting[:step]] >= kth]):
-            scored = _as_long(self._forward[blocks].reshape(-1, len(query)) @ query)
-            met = self._rows[blocks].ravel()
-            good = (scored >= kth) & (met != skip) & self._is_real[blocks].ravel()
-            rows, scores = np.append(rows, met[good]), np.append(scores, scored[good])
-            best = np.lexsort((self._ids[rows], ~scores))[:k]
-            rows, scores = rows[best], scores[best]
-            kth = scores[-1] if len(best) == k else kth
-            self.blocks_scored += len(blocks)
-            waiting, step = waiting[step:], 2 * step
-        return rows, scores
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        bounds = _as_long(self._extremes @ weights.T)
+        falling = np.sort(bounds, axis=0)[::-1]
+        lists, waiting, depth = _TopLists(self._ids, k, skip), np.ones(bounds.shape, bool), k
+        while waiting.any():
+            due = waiting & (bounds >= falling[min(depth, self.n_blocks) - 1])
+            for block in np.flatnonzero(due.any(axis=1)):
+                self._score(block, queries, due[block].nonzero()[0], lists)
+            lists.rank()
+            # A block whose bound equals the k-th score may still hold a tie with a smaller id.
+            waiting &= ~due & (bounds >= lists.kth)
+            depth *= _GROWTH
+        return lists.rank()
+
+    def _score(self, block: int, queries: np.ndarray, due: np.ndarray, lists: _TopLists) -> None:
+        scores = _as_long(self._forward[block] @ queries.take(due, axis=0).T)
+        self.blocks_scored += len(due)
+        if (is_hit := scores >= lists.kth[due]).any():
+            slots, at = is_hit.nonzero()
+            lists.add(due[at], self._rows[block][slots], scores[slots, at])
 
 
 def _as_long(sums: np.ndarray) -> np.ndarray:
@@ -139,8 +180,8 @@ def _search_tile(k: int, skip_own: bool, block_size: int, tile: pa.Table) -> pa.
         terms = terms.astype(next(kind for kind, limit in _EXACT_TYPES if largest < limit))
         index = BlockIndex(ids[offered], terms[offered], block_size)
         own = {serial: at for at, serial in enumerate(serials[offered])} if skip_own else {}
-        for query in asking:
-            rows, scores = index.search(terms[query], k, own.get(serials[query], -1))
-            columns = serials[query], ids[query], ids[offered[rows]], scores
-            found.append(np.broadcast_arrays(*columns))
+        for strip in np.array_split(asking, math.ceil(len(asking) * index.n_blocks / _BOUNDS)):
+            skip = np.array([own.get(serial, -1) for serial in serials[strip]])
+            at, rows, scores = index.search(terms[strip], k, skip)
+            found.append([serials[strip[at]], ids[strip[at]], ids[offered[rows]], scores])
     return pa.table(list(np.hstack(found)), ["row", "query_id", "vec_id", "score"])

@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from tastegrid.llm import jobs
+from tastegrid.llm import block_search, jobs
 from tastegrid.llm.block_search import BlockIndex, quantize, top_inner_products
 from tastegrid.sources.storage import small_table
 from tests.llm.corpus import stored, with_clashes
@@ -55,13 +55,27 @@ def test_huge_scores_are_exact_until_they_saturate(spark):
     assert_same_rows(lists, [(0, 1, 2, 2**61 + 1), (0, 2, 1, 2**61), (0, 3, 3, -(2**63))])
 
 
+def assert_exact_lists(index, ids, terms, n_queries):
+    queries, rows, _ = index.search(terms[:n_queries], 10, np.arange(n_queries))
+    for own in range(n_queries):
+        order = np.lexsort((ids, -terms @ terms[own]))
+        assert rows[queries == own].tolist() == order[order != own][:10].tolist()
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     draw = np.random.default_rng(1)
     centres = draw.integers(-500, 500, (40, 32))
     terms = centres[draw.integers(0, 40, 4001)] + draw.integers(-9, 10, (4001, 32))
     ids = draw.permutation(len(terms))
     index = BlockIndex(ids, terms, 8)
-    for own in range(20):
-        order = np.lexsort((ids, -terms @ terms[own]))
-        assert index.search(terms[own], 10, own)[0].tolist() == order[order != own][:10].tolist()
+    assert_exact_lists(index, ids, terms, 20)
     assert index.blocks_scored < 0.4 * 20 * len(terms) / 8
+
+
+@pytest.mark.parametrize("block_size", [1, 8, 1000])
+def test_a_flood_of_ties_is_ranked_in_bounded_lots(monkeypatch, block_size):
+    monkeypatch.setattr(block_search, "_HITS", 50)
+    draw = np.random.default_rng(2)
+    terms, ids = draw.integers(-2, 3, (601, 4)), draw.permutation(601)
+    terms[::3], terms[1] = 2, 0
+    assert_exact_lists(BlockIndex(ids, terms, block_size), ids, terms, 30)
