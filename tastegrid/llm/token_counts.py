@@ -8,6 +8,7 @@ node at which a word ends holds its token count; no segmentation is ever written
 
 import math
 from collections.abc import Mapping
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,10 @@ UNKNOWN_PENALTY = 10.0
 
 # The text that a task splits into words at a time.
 _BATCH_BYTES = 8 << 20
-# A trie beyond this many nodes, about 100 MB, is started afresh for the next batch.
+# A trie beyond this many nodes, about 100 MB, is started afresh for the next word.
 _TRIE_NODES = 700_000
+# Longer prefixes are not kept for sharing, so that a text without white space needs little memory.
+_DEPTH = 4096
 
 
 class UnigramVocabulary(NamedTuple):
@@ -63,22 +66,43 @@ class PrefixTrie:
         endings = (piece[start:] for piece in pieces for start in range(1, len(piece)))
         self._endings = {**dict.fromkeys(endings, -math.inf), **pieces}
         self._unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
+        self._longest = max(map(len, pieces), default=1)
         self.clear()
 
     def clear(self) -> None:
         """Keep only the root."""
         self._children, self.scores, self.counts = {}, [0.0], [0]
 
+    def measure(self, word: str) -> tuple[int, float]:
+        """The token count and the score of a word's best segmentation."""
+        if len(self.scores) > _TRIE_NODES:
+            self.clear()
+        node = self.insert(word)
+        return self.counts[node], self.scores[node]
+
     def insert(self, word: str) -> int:
         """The node at which a word ends. Only its prefixes that are new get scored."""
         children, node, path = self._children, 0, [0]
-        for character in word:
+        for character in word[:_DEPTH]:
             edge = ord(character) << 32 | node
             node = children.get(edge)
             if node is None:
                 node = children[edge] = self._add_node(word, path)
             path.append(node)
-        return node
+        return node if len(word) <= _DEPTH else self._run_on(word, path)
+
+    def _run_on(self, word: str, path: list[int]) -> int:
+        """Score the rest of a long word, keeping only the nodes that a piece can reach back to."""
+        size = len(self.scores)
+        for start in range(_DEPTH, len(word), _DEPTH):
+            tail = path[-self._longest :]
+            for values in (self.scores, self.counts):
+                values[size:] = [values[node] for node in tail]
+            path = list(range(size, size + len(tail)))
+            stretch = word[start + 1 - len(tail) : start + _DEPTH]
+            while len(path) <= len(stretch):
+                path.append(self._add_node(stretch, path))
+        return path[-1]
 
     def _add_node(self, word: str, path: list[int]) -> int:
         """Score the prefix that follows ``path``. On a tie the longer last piece wins."""
@@ -111,15 +135,10 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     def count(batches: Batches) -> Batches:
         trie = PrefixTrie(vocabulary)
         for batch in by_bytes(batches, _BATCH_BYTES):
-            if len(trie.scores) > _TRIE_NODES:
-                trie.clear()
             words = Words.of(batch["text"])
             pre_tokens = WORD_START + words.distinct.to_numpy(zero_copy_only=False)
-            ends = np.fromiter(map(trie.insert, pre_tokens), int)
-            counts, scores = (
-                words.sum_per_text(np.take(values, ends)[words.codes])
-                for values in (trie.counts, trie.scores)
-            )
+            measured = np.fromiter(chain.from_iterable(map(trie.measure, pre_tokens)), float)
+            counts, scores = map(words.sum_per_text, measured.reshape(-1, 2)[words.codes].T)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -1,6 +1,7 @@
 """Counts equal those of an independent unigram tokenizer and of trying every segmentation."""
 
 import math
+import random
 
 import pytest
 from hypothesis import given
@@ -61,3 +62,19 @@ def test_starting_the_trie_afresh_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "_BATCH_BYTES", 300)
     monkeypatch.setattr(token_counts, "_TRIE_NODES", 50)
     assert_same_rows(count_tokens(docs, UnigramVocabulary(PIECES)), expected)
+
+
+@pytest.mark.parametrize("depth", [1, 3, 50])
+def test_long_words_are_exact_in_a_trie_of_bounded_size(monkeypatch, depth):
+    pieces = {"a": -2.0, "b": -2.5, "ab": -3.0, "bab": -3.5, "aabba": -4.0}
+    vocabulary, draw = UnigramVocabulary(pieces, True), random.Random(depth)
+    words = ["".join(draw.choices("aaabbbé", k=length)) for length in (*range(60), 5000, 5001)]
+    monkeypatch.setattr(token_counts, "_DEPTH", 10**6)
+    expected = list(map(PrefixTrie(vocabulary).measure, words))
+
+    monkeypatch.setattr(token_counts, "_DEPTH", depth)
+    monkeypatch.setattr(token_counts, "_TRIE_NODES", 100)
+    trie = PrefixTrie(vocabulary)
+    for word, measured in zip(words, expected):
+        assert trie.measure(word) == measured
+        assert len(trie.scores) <= 105 + 2 * depth
