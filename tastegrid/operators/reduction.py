@@ -41,12 +41,13 @@ class OrderedModel(NamedTuple):
 def order_components(model: Model) -> OrderedModel:
     """Turn both sides onto the singular vectors of the predictions, with equal weight on each.
 
-    Components that the predictions do not need become zero. Offsets become ordinary components.
+    Components that the predictions do not need become zero, as do those that rounding hides beside
+    one some 1e14 times stronger. Offsets become ordinary components.
     """
     width = model.params.width
     users, items = (_triangle(model.factors(side), width) for side in SIDES)
     left, strengths, right = np.linalg.svd(users @ items.T)
-    magnitude = np.linalg.norm(users, axis=0) @ np.linalg.norm(items, axis=0)
+    magnitude = np.hypot.reduce(np.abs(users)) @ np.hypot.reduce(np.abs(items))
     strengths[strengths <= width * np.finfo(float).eps * magnitude] = 0
     scale = np.divide(1, np.sqrt(strengths), out=np.zeros(width), where=strengths > 0)
     turns = items.T @ right.T * scale, users.T @ left * scale

@@ -67,8 +67,9 @@ def test_every_prefix_of_the_saved_vectors_is_the_best_model_of_its_rank(spark,
         ([[1, 2, 3]], [[1, 0, 2], [0, 1, 5]], [1.0, 1.0, 1.0]),
         ([[0.1, 0.1], [0.7, 0.7]], [[0.3, -0.3], [-0.9, 0.9]], [None, None]),
         ([[0, 0]], [[1, 2]], [None, None]),
+        ([[1e200, 0]], [[1, 2]], [1.0, 1.0]),
     ],
-    ids=["diagonal", "one_user", "orthogonal_sides", "zeros"],
+    ids=["diagonal", "one_user", "orthogonal_sides", "zeros", "squares_overflow"],
 )
 def test_kept_shares_by_hand(spark, users, items, kept_shares):
     model = model_from(spark, users, items)
