@@ -103,7 +103,7 @@ def connected_components(edges: DataFrame, join: Callable[..., DataFrame] = look
         renamed = rename(rename(edges, "a", names), "b", names).where("a != b")
         edges = cut_lineage(renamed.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
         if edges.isEmpty():
-            return labels
+            return labels.select("node", "label")
 
 
 def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:

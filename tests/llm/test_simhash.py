@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from tastegrid.llm import jobs, simhash
 from tastegrid.llm.simhash import drop_near_copies, link_fingerprints, wildcard_masks
+from tastegrid.settings import GROUP_ROWS, configured
 from tastegrid.sources.storage import small_table
-from tests.llm.corpus import odd_rows, rows_of
+from tests.llm.corpus import documents, odd_rows, prose, rows_of
 from tests.support.compare import assert_same_rows
 
 
@@ -98,3 +99,14 @@ def test_one_row_of_each_group_stays(spark, odd_corpus):
     assert all(map(docs.collect().__contains__, rows))
     firsts = {(first, value) for doc_id, value, first in brute_force(odd_rows()) if doc_id == first}
     assert_same_rows([(row.doc_id, f"{fingerprint(row.text):016x}") for row in rows], firsts)
+
+
+def test_a_group_whose_links_span_many_batches_stays_whole(spark):
+    # Near copies of two texts, made up for the test.
+    rows = [(n, f"{prose(n % 2, 150)} ending{n}") for n in range(200)]
+    docs, expected = documents(spark, rows), brute_force(rows)
+    with configured(spark, {GROUP_ROWS: 8, "spark.sql.execution.arrow.maxRecordsPerBatch": 32}):
+        groups = simhash.group_near_copies(docs).collect()
+        kept = sorted(row.doc_id for row in drop_near_copies(docs).collect())
+    assert_same_rows([(n, f"{bits % 2**64:016x}", first) for n, bits, first in groups], expected)
+    assert kept == sorted({first for *_, first in expected})
