@@ -23,6 +23,14 @@ SCORED_CELLS = (
     "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
     " prediction double"
 )
+_CELL_TYPES = {
+    "user_id": np.int64,
+    "item_id": np.int64,
+    "part": np.int32,
+    "n": np.int64,
+    "total": np.float64,
+    "spread": np.float64,
+}
 
 
 def sums_width(width: int) -> int:
@@ -35,8 +43,18 @@ def _split_sums(sums: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, n
     return sums[..., 0], sums[..., 1:-width], sums[..., -width:]
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The values in the smallest type that holds every one of them exactly."""
+    kinds = (np.int8, np.float32) if values.dtype.kind == "f" else (np.int8, np.int16, np.int32)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return next((cast for cast in map(values.astype, kinds) if (cast == values).all()), values)
+
+
 class Block(NamedTuple):
-    """Cells in order of user, as columns. ``user`` and ``item`` are row numbers of vectors."""
+    """Cells in order of user, as columns. ``user`` and ``item`` are row numbers of vectors.
+
+    Each column has the narrowest type that loses nothing, as blocks are read in every iteration.
+    """
 
     user_id: np.ndarray
     item_id: np.ndarray
@@ -60,14 +78,13 @@ class Block(NamedTuple):
         if not np.array_equal(item_ids.take(item, mode="clip"), cells["item_id"]):
             raise ValueError("the ratings changed between two reads; store them before fitting")
         item = item.astype(np.min_scalar_type(len(item_ids)))
-        batch = pa.record_batch(
-            {
-                **{name: cells[name] for name in cells.column_names},
-                "user": np.repeat(np.arange(len(sizes), dtype=np.int32), sizes),
-                "item": item,
-                "by_item": np.argsort(item, kind="stable").astype(np.int32),
-            }
-        )
+        columns = {
+            **{name: cells[name].to_numpy() for name in _CELL_TYPES},
+            "user": np.repeat(np.arange(len(sizes)), sizes),
+            "item": item,
+            "by_item": np.argsort(item, kind="stable"),
+        }
+        batch = pa.record_batch({name: _narrowed(values) for name, values in columns.items()})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema) as writer:
             writer.write_batch(batch)
@@ -81,7 +98,7 @@ class Block(NamedTuple):
 
     def user_ids(self) -> np.ndarray:
         """The id of each user row."""
-        return self.user_id[runs(self.user)[0]]
+        return self.user_id[runs(self.user)[0]].astype(np.int64)
 
     def in_parts(self, parts: Parts) -> np.ndarray:
         """Which cells belong to one of the parts."""
@@ -89,8 +106,7 @@ class Block(NamedTuple):
 
     def cell_columns(self, cells: np.ndarray | slice) -> dict[str, np.ndarray]:
         """Some cells with the columns that they were packed from."""
-        names = "user_id", "item_id", "part", "n", "total", "spread"
-        return {name: getattr(self, name)[cells] for name in names}
+        return {name: getattr(self, name)[cells].astype(kind) for name, kind in _CELL_TYPES.items()}
 
     def solve_users(self, trial: Trial, items: np.ndarray) -> np.ndarray:
         """A vector per user row; NaN for users without ratings in the trial's parts.
@@ -101,7 +117,7 @@ class Block(NamedTuple):
         users, n, gram, rhs = self._sums(trial, cells, self.user, self.item, items)
         if trial.params.implicit:
             gram += gram_of(items)
-        vectors = np.full((self.user[-1] + 1, rhs.shape[1]), np.nan)
+        vectors = np.full((int(self.user[-1]) + 1, rhs.shape[1]), np.nan)
         ids = self.user_ids()[users]
         vectors[users] = ridge_for(trial.params, "user").solve(n, gram, rhs, ids)
         return vectors
@@ -121,9 +137,9 @@ class Block(NamedTuple):
         """Normal equations for each row ``own`` among ``cells``, which are ordered by that row."""
         own, other, n, total = (column.take(cells) for column in (own, other, self.n, self.total))
         starts, sizes = runs(own)
-        weight, target = cell_terms(trial.params, n.astype(float), total)
+        weight, target = cell_terms(trial.params, n.astype(float), total.astype(float))
         gram, rhs = run_sums(sizes, other, weight, target, fixed)
-        return own[starts], np.add.reduceat(n, starts), gram, rhs
+        return own[starts], np.add.reduceat(n, starts, dtype=np.int64), gram, rhs
 
 
 def pack_all(item_ids: Broadcast, cells_per_block: int, batches: Batches) -> Batches:

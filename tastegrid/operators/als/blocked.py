@@ -7,6 +7,9 @@ then a single job:
    sums their share of every item's normal equations.
 2. These partial sums are shuffled by slice of the catalogue, added up and solved.
 
+Every task sends a full set of sums in every iteration. Blocks are therefore made in many small
+partitions, but then gathered into one partition per core, or as few more as their size allows.
+
 Neither ratings nor user vectors ever move again, and an item with a third of all ratings costs the
 shuffle no more than any other. Lineage does not grow: a lost block is rebuilt from the input.
 """
@@ -45,8 +48,6 @@ _PARTITION_RATINGS = (50_000, 8_000_000)
 _BLOCK_VALUES = 25_000_000
 # The partial sums that are worth a task to add up, and the least that is worth a shuffle block.
 _SLICE_BYTES, _PIECE_BYTES = 8 << 20, 64 << 10
-# Every task sends a full set of sums, so on a large input each works through many partitions.
-_TASKS_PER_CORE = 3
 # The items whose start vectors one task works out.
 _HASHED_PER_TASK = 2000
 
@@ -114,23 +115,26 @@ class BlockedMatrix(RatingMatrix):
         self._counts = {name: catalogue[name].to_numpy() for name in catalogue.column_names}
         self._item_ids = np.unique(self._counts["item_id"])
         self._per_pass = _trials_per_pass(self._spark, len(self._item_ids), trials)
-        self._requested_tasks = partitions
-        self._partitions = partitions or self._suitable_partitions()
+        packers, self._tasks = (partitions, partitions) if partitions else self._suitable_tasks()
         width = max(trial.params.width for trial in trials)
         cells_per_block = max(1, min(group_rows(self._spark), _BLOCK_VALUES // width**2))
         self._broadcasts: list[Broadcast] = []
         self._shared_ids = self._broadcast(self._item_ids)
-        self._blocks = (
-            cells_by_user(ratings, self._partitions)
-            .mapInArrow(partial(block.pack_all, self._shared_ids, cells_per_block), block.PACKED)
-            .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        )
-
-    def _suitable_partitions(self) -> int:
-        n_ratings = int(self._counts["n"].sum())
+        pack = partial(block.pack_all, self._shared_ids, cells_per_block)
+        blocks = cells_by_user(ratings, packers).mapInArrow(pack, block.PACKED)
+        if packers > self._tasks:
+            dealt = blocks.withColumn("task", F.spark_partition_id() % self._tasks)
+            blocks = dealt.repartitionById(self._tasks, "task").drop("task")
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+    def _suitable_tasks(self) -> tuple[int, int]:
+        """The tasks that pack the blocks, a multiple of those that then pass over them."""
+        n_ratings, cores = int(self._counts["n"].sum()), self._spark.sparkContext.defaultParallelism
         worthwhile = math.ceil(n_ratings * len(self.trials) / _PARTITION_RATINGS[0])
-        needed = math.ceil(n_ratings / _PARTITION_RATINGS[1])
-        return max(1, needed, min(worthwhile, task_count(self._spark, n_ratings)))
+        needed = max(1, math.ceil(n_ratings / _PARTITION_RATINGS[1]))
+        packers = max(needed, min(worthwhile, task_count(self._spark, n_ratings)))
+        tasks = min(packers, cores * math.ceil(needed / cores))
+        return tasks * math.ceil(packers / tasks), tasks
 
     def _passes(self, fits: Sequence[Fit]) -> list[slice]:
         """The stretches of ``fits`` that share a pass."""
@@ -138,10 +142,7 @@ class BlockedMatrix(RatingMatrix):
 
     def _pass_shape(self, trials: Sequence[Trial]) -> tuple[int, int]:
         """The tasks that sum an iteration, and the slices of the catalogue that they send."""
-        cores, n_items = self._spark.sparkContext.defaultParallelism, len(self._item_ids)
-        # Under dynamic allocation there may be hardly any cores yet.
-        most_tasks = max(_TASKS_PER_CORE * cores, task_count(self._spark))
-        tasks = self._requested_tasks or min(self._partitions, most_tasks)
+        tasks, n_items = self._tasks, len(self._item_ids)
         sent = 8 * n_items * sum(block.sums_width(trial.params.width) for trial in trials)
         slices = math.ceil(min(tasks * sent / _SLICE_BYTES, sent / _PIECE_BYTES))
         return tasks, min(slices, task_count(self._spark), n_items)
