@@ -50,7 +50,8 @@ class MaskedLmParams:
         radius: The neighbours that it sees on each side.
         width: The length of an embedding.
         hidden: The size of the hidden layer.
-        mask_every: Training masks one word in this many, throughout every distinct text.
+        mask_every: Training masks one word in this many; by default each word of each distinct
+            text in turn.
         epochs: The passes over these masked words.
         waves: How often per pass the networks that were trained side by side are averaged.
         shard_windows: The masked words that one network is trained on before that.
@@ -65,7 +66,7 @@ class MaskedLmParams:
     radius: int = 2
     width: int = 16
     hidden: int = 32
-    mask_every: int = 7
+    mask_every: int = 1
     epochs: int = 1
     waves: int = 4
     shard_windows: int = 250_000
@@ -111,22 +112,13 @@ class Vocabulary(NamedTuple):
         words, priors = known["word"].combine_chunks(), totals / totals.sum()
         return cls(words, classes.astype(code), inputs, np.log(shares), priors)
 
-    def windows(
-        self, words: Words, radius: int, masked: np.ndarray | slice = slice(None)
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For the ``masked`` occurrences, their neighbours' embeddings and their own entries."""
-        entries = pc.index_in(words.distinct, self.words).fill_null(len(self.words)).to_numpy()
-        spelling = words.distinct.cast(pa.binary())
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word's embedding, own or shared, and its entry."""
+        entries = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
+        spelling = words.cast(pa.binary())
         last_bytes = b"".join(pc.binary_slice(spelling, -1).to_numpy(zero_copy_only=False))
         shared = 1 + np.frombuffer(last_bytes, np.uint8).astype(self.inputs.dtype)
-        inputs = np.where(self.inputs[entries] > 0, self.inputs[entries], shared)
-
-        places = np.arange(len(words.codes)) + radius * (words.owners() + 1)
-        line = np.zeros(len(places) + radius * (len(words.counts) + 1), dtype=inputs.dtype)
-        line[places] = inputs[words.codes]
-        places, steps = places[masked], (*range(-radius, 0), *range(1, radius + 1))
-        contexts = np.column_stack([line[places + step] for step in steps])
-        return contexts, entries[words.codes[masked]]
+        return np.where(self.inputs[entries] > 0, self.inputs[entries], shared), entries
 
     def rare_words(self, words: Words) -> pa.ListArray:
         """Per text, the occurrences of words that have no entry of their own."""
@@ -136,6 +128,30 @@ class Vocabulary(NamedTuple):
         return pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[places]))
 
 
+class _TokenCode(NamedTuple):
+    """Numbers the pairs of an embedding and a class, so that a word is stored in about two bytes.
+
+    A shared embedding goes with any class, and a word's own embedding with just one.
+    """
+
+    inputs: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary) -> "_TokenCode":
+        shared = np.indices((_SHARED_INPUTS, len(vocabulary.priors))).reshape(2, -1)
+        own = np.stack([vocabulary.inputs, vocabulary.classes])[:, vocabulary.inputs > 0]
+        return cls(*np.hstack([shared, own[:, np.argsort(own[0])]]).astype(own.dtype))
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(len(self.inputs))
+
+    def encode(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        first = np.searchsorted(self.inputs, inputs)
+        return (first + classes - self.classes[first]).astype(self.dtype)
+
+
 class MaskedLm(NamedTuple):
     """A fitted model.
 
@@ -153,13 +169,14 @@ class MaskedLm(NamedTuple):
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """The log of each word's probability given its neighbours, if rare words occurred once."""
-        contexts, entries = self.vocabulary.windows(words, self.params.radius)
+        inputs, entries = (column[words.codes] for column in self.vocabulary.find(words.distinct))
+        contexts = _contexts(inputs, words.counts, self.params.radius)
         of_class = self.network.log_probabilities(contexts, self.vocabulary.classes[entries])
         return of_class + self.vocabulary.log_shares[entries]
 
 
 def fit_masked_lm(docs: DataFrame, params: MaskedLmParams = MaskedLmParams()) -> MaskedLm:
-    """Count the words of all documents, and train the network on every distinct text.
+    """Count the words of all documents, and train on each word of every distinct text.
 
     Texts are dealt into shards by their hash. In each wave, copies of the network learn from one
     shard each and are then averaged (McDonald et al., 2010), so the model does not depend on row
@@ -174,8 +191,8 @@ def fit_masked_lm(docs: DataFrame, params: MaskedLmParams = MaskedLmParams()) ->
     n_shards = max(1, math.ceil(n_windows / params.waves / params.shard_windows))
 
     hashed = texts.withColumn("hash", F.expr(f"xxhash64({params.seed}, text) >>> 1"))
-    masked = hashed.mapInArrow(partial(_mask, vocabulary, params), "hash long, windows binary")
-    dealt = masked.dropDuplicates(["hash"]).withColumns(
+    encoded = hashed.mapInArrow(partial(_encode, vocabulary), "hash long, tokens binary")
+    dealt = encoded.dropDuplicates(["hash"]).withColumns(
         {
             "wave": F.expr(f"hash % {params.waves}"),
             "shard": F.expr(f"(hash div {params.waves}) % {n_shards}"),
@@ -185,7 +202,7 @@ def fit_masked_lm(docs: DataFrame, params: MaskedLmParams = MaskedLmParams()) ->
     for wave in range(n_waves):
         rate = params.rate * (1 - wave / n_waves)
         due = examples.rows.where(F.col("wave") == wave % params.waves)
-        trained = _train_shards(due, network, vocabulary.inputs.dtype, params, rate)
+        trained = _train_shards(due, network, _TokenCode.of(vocabulary), params, rate)
         if (weights := _average(trained, n_shards)) is not None:
             network = network.with_weights(weights)
     examples.remove()
@@ -257,26 +274,42 @@ def _count_words(texts: DataFrame, params: MaskedLmParams) -> tuple[Vocabulary,
     return Vocabulary.of(known, rare_total, params), rare_counts, n_words
 
 
-def _mask(vocabulary: Vocabulary, params: MaskedLmParams, batches: Batches) -> Batches:
-    """Per text, the contexts and classes of every ``mask_every``-th word from a hashed start."""
+def _encode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    """Per text, the tokens of all its words. Windows are far larger, so they are made later."""
+    code = _TokenCode.of(vocabulary)
     for batch in by_bytes(batches, _BATCH_BYTES):
         words = Words.of(batch["text"])
-        phases = np.repeat(batch["hash"].to_numpy() >> 32, words.counts)
-        masked = np.flatnonzero((phases + count_within(words.counts)) % params.mask_every == 0)
-        contexts, entries = vocabulary.windows(words, params.radius, masked)
-        windows = np.column_stack([contexts, vocabulary.classes[entries]])
-        per_text = np.split(windows, np.searchsorted(masked, np.cumsum(words.counts)[:-1]))
-        yield pa.record_batch({"hash": batch["hash"], "windows": [w.tobytes() for w in per_text]})
+        inputs, entries = vocabulary.find(words.distinct)
+        tokens = code.encode(inputs, vocabulary.classes[entries])[words.codes]
+        per_text = np.split(tokens, np.cumsum(words.counts)[:-1])
+        yield pa.record_batch({"hash": batch["hash"], "tokens": [t.tobytes() for t in per_text]})
+
+
+def _contexts(inputs: np.ndarray, counts: np.ndarray, radius: int) -> np.ndarray:
+    """The neighbours of every word, given the ``inputs`` of texts with ``counts`` words."""
+    places = np.arange(len(inputs)) + radius * np.repeat(np.arange(len(counts)) + 1, counts)
+    line = np.zeros(len(inputs) + radius * (len(counts) + 1), dtype=inputs.dtype)
+    line[places] = inputs
+    steps = *range(-radius, 0), *range(1, radius + 1)
+    return np.column_stack([line[places + step] for step in steps])
+
+
+def _mask(texts: pa.Table, code: _TokenCode, params: MaskedLmParams) -> np.ndarray:
+    """A row per masked word of the encoded texts: its context, and then its class."""
+    tokens = np.frombuffer(b"".join(texts["tokens"].to_numpy()), code.dtype)
+    counts = pc.binary_length(texts["tokens"]).to_numpy() // code.dtype.itemsize
+    contexts = _contexts(code.inputs[tokens], counts, params.radius)
+    turns = np.repeat(texts["hash"].to_numpy() >> 32, counts) + count_within(counts)
+    return np.column_stack([contexts, code.classes[tokens]])[turns % params.mask_every == 0]
 
 
 def _train_shards(
-    examples: DataFrame, start: WindowNetwork, code: np.dtype, params: MaskedLmParams, rate: float
+    examples: DataFrame, start: WindowNetwork, code: _TokenCode, params: MaskedLmParams, rate: float
 ) -> DataFrame:
     """Per shard, the weights of a copy of ``start`` that has learned from its ``n`` words."""
 
     def train(shard: pa.Table) -> pa.Table:
-        windows = np.frombuffer(b"".join(shard.sort_by("hash")["windows"].to_numpy()), code)
-        windows = windows.reshape(-1, 2 * params.radius + 1)
+        windows = _mask(shard.sort_by("hash"), code, params)
         windows = windows[np.random.default_rng(params.seed).permutation(len(windows))]
         network = start.with_weights(start.flat())
         for at in range(0, len(windows), params.batch_windows):

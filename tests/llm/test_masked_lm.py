@@ -82,6 +82,19 @@ def test_the_fit_does_not_depend_on_partitions_or_on_how_networks_are_added_up(
     assert again.network.flat() == pytest.approx(model.network.flat(), abs=1e-3)
 
 
+def test_training_masks_every_word_of_every_distinct_text(spark, monkeypatch):
+    learned, average = [], masked_lm._average
+
+    def counting(networks, n_shards):
+        learned.extend(row.n for row in networks.select("n").collect())
+        return average(networks, n_shards)
+
+    monkeypatch.setattr(masked_lm, "_average", counting)
+    texts = [*map(bracketed, range(9)), "a", "", None]
+    fit_masked_lm(documents(spark, enumerate(2 * texts)))
+    assert sum(learned) == sum(len(words_of(text)) for text in texts)
+
+
 def test_a_step_follows_the_numerical_gradient(monkeypatch):
     monkeypatch.setattr(window_network, "_EMBEDDING_BOOST", 1)
     draw, shape = np.random.default_rng(0), WindowNetwork.initial(5, 2, 3, 4, np.ones(3) / 3, 0)
