@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each of their pieces a place in a sequence."""
-    return jobs.place_pieces(docs)
+    """Tokenize the documents and pack their ids into padded sequences, one per row."""
+    return jobs.training_sequences(docs)
 
 
 STAGES = [

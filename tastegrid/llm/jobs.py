@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm import block_search, language, masked_lm, token_counts, warc
 from tastegrid.llm.mixing import Mix, plan_mix
-from tastegrid.llm.packing import pack_pieces
+from tastegrid.llm.packing import assemble_sequences, pack_pieces
 from tastegrid.llm.quality import assess_quality
 from tastegrid.llm.simhash import group_near_copies
 from tastegrid.llm.suffix_dedup import find_repeated_spans
@@ -62,6 +62,14 @@ def place_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pack_pieces(pieces, summarize=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
+def training_sequences(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents' ids in padded sequences of 2048 tokens, each with the list of its pieces."""
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizers), END_ID)
+    origin = "doc_id", "start", "length", "doc_tokens"
+    packed = pack_pieces(pieces.select(*origin, "ids"))
+    return assemble_sequences(packed, describe=[*origin, "offset"])
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Pack the whole corpus into training sequences, and tell where each piece lies."""
     return place_pieces(read_table(spark, data_dir, "documents"), tokenizers)

@@ -7,7 +7,7 @@ Pieces that would leave too much padding are laid end to end instead, and cut wh
 
 import struct
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,18 +118,27 @@ def _cut_in_two(placed: DataFrame, window: int) -> DataFrame:
     return placed.select(F.inline(F.array(head, tail)))
 
 
-def assemble_sequences(packed: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, window: int = 2048, pad_id: int = 0, describe: Sequence[str] = ()
+) -> DataFrame:
     """Join packed pieces that carry their ``ids`` into training examples.
 
     Returns:
         ``sequence_id``, its ``n_tokens``, the ``offsets`` at which pieces start, for attention
-        masks, and ``ids`` padded to ``window``, as little-endian unsigned 32-bit numbers.
+        masks, and ``ids`` padded to ``window``, as little-endian unsigned 32-bit numbers. If
+        ``describe`` names columns, ``pieces`` lists them for each piece, in the sequence's order.
     """
-    sequences = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"),
-        F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"),
-    )
+    about = [F.struct(*describe).alias("about")] if describe else []
+    piece, is_full = F.struct("offset", "length", "ids", *about), F.col("length") == window
+    # A piece that fills a sequence alone need not be shuffled to meet others.
+    alone = packed.where(is_full).select("sequence_id", F.array(piece).alias("pieces"))
+    others = packed.where(~is_full).repartition("sequence_id").groupBy("sequence_id")
+    sequences = alone.union(others.agg(F.sort_array(F.collect_list(piece))))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, _ID_BYTES * window, F.lit(struct.pack("<I", pad_id)))
-    offsets = F.col("pieces.offset").alias("offsets")
-    return sequences.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
+    return sequences.select(
+        "sequence_id",
+        F.expr("aggregate(pieces.length, 0L, (total, n) -> total + n)").alias("n_tokens"),
+        F.col("pieces.offset").alias("offsets"),
+        F.rpad(ids, _ID_BYTES * window, F.lit(struct.pack("<I", pad_id))).alias("ids"),
+        *([F.col("pieces.about").alias("pieces")] if describe else []),
+    )

@@ -2,12 +2,17 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tastegrid.sources.storage import ScratchTable
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.llm.test_packing import sequence_lengths
+from tests.llm.test_packing import sequence_lengths, tokenizer
+
+
+def pieces_of(sequences):
+    return sequences.selectExpr("sequence_id", "inline(pieces)").collect()
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -26,7 +31,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     for _, stage in corpus_pipeline.STAGES:
         assert tables[-1].dtypes == docs.dtypes
         tables.append(ScratchTable(stage(spark, tables[-1], "")).rows)
-    good, distinct, cut, mixed, pieces = (table.collect() for table in tables[1:])
+    good, distinct, cut, mixed = (table.collect() for table in tables[1:-1])
+    pieces = pieces_of(tables[-1])
 
     assert sorted(row.doc_id for row in good) == [*clean, 32, 33, 34]
     assert sorted(row.doc_id for row in distinct) == [*clean, 34]
@@ -42,6 +48,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
 def test_a_whole_run_ends_in_gapless_sequences(spark, request, corpus):
-    pieces = corpus_pipeline.run(spark, request.getfixturevalue(corpus)).collect()
+    pieces = pieces_of(corpus_pipeline.run(spark, request.getfixturevalue(corpus)))
     assert bool(pieces) == (corpus == "odd_corpus")
     assert all(length <= 2048 for length in sequence_lengths(pieces))
+
+
+def test_the_sequences_hold_every_token_of_every_document(spark):
+    texts = {n: prose(n, words) for n, words in enumerate([5000, 900, 900, 700, 300, 80, 1])}
+    docs, found = documents(spark, texts.items()), []
+    for sequence in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert sequence.n_tokens == sum(piece.length for piece in sequence.pieces)
+        assert ids[sequence.n_tokens :] == [0] * (2048 - sequence.n_tokens)
+        found += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
+    for doc_id, text in texts.items():
+        tokens = [token for owner, _, ids in sorted(found) if owner == doc_id for token in ids]
+        assert tokens == [*tokenizer().encode(text, add_special_tokens=False).ids, 1]
