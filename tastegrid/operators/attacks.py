@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR
 from tastegrid.operators.metrics import error
-from tastegrid.sources.storage import cut_lineage
+from tastegrid.operators.skew import clustered
+from tastegrid.sources.storage import cut_lineage, scratch_space
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,9 @@ def suspicious_accounts(scored: DataFrame, rules: AttackRules = AttackRules()) -
     ``most_rated_item_id`` is the likely target of a repeating account. The average that errors are
     compared with gives each account one vote, so that flooding cannot shift it.
     """
-    accounts = cut_lineage(_habits(scored).join(_bursts(scored, rules.burst_seconds), "user_id"))
+    with scratch_space() as store:
+        rows = clustered(store(scored.select(*PAIR, "rating", "ts", "prediction")), "user_id")
+        accounts = cut_lineage(_habits(rows).join(_bursts(rows, rules.burst_seconds), "user_id"))
     judged = F.col("n_scored") >= rules.min_scored
     (usual_mse,) = accounts.where(judged).agg(F.avg("mse")).first()
     misfit = judged & (F.col("mse") > rules.misfit * F.lit(usual_mse))

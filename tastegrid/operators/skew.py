@@ -1,7 +1,7 @@
 """Joins, numbering and repetition that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +15,8 @@ from tastegrid.sources.storage import cut_lineage, small_table
 NARROW_ROW_BYTES = 64
 # Pieces are dealt out by hash, so they are cut smaller than a task's share to even out.
 _PIECES_PER_TASK = 4
+# The most rows that one task should sort or hold in a hash table.
+_TASK_ROWS = 500_000
 
 
 def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
@@ -107,6 +109,27 @@ class HotKeys:
         return self.with_pieces(table, self.salt).withColumn(self.salt, salts)
 
 
+def clustering(rows: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that partitions tables as large and as skewed as ``rows`` alike, by their keys.
+
+    Partitions have a bounded number of rows, and hot keys are split over several. ``rows`` is
+    counted and sampled, so it should be cheap to read.
+    """
+    n_rows, hot = rows.count(), HotKeys.find(rows, *keys)
+    tasks = max(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _TASK_ROWS))
+    return lambda table: hot.split(table).repartition(tasks, *hot.columns).drop(hot.salt)
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by :func:`clustering` before they are grouped into about as many groups.
+
+    Spark would otherwise first group each input split, which takes memory in proportion to the
+    split and saves next to nothing. Groupings that include the keys need no further shuffle unless
+    a key is hot.
+    """
+    return rows if rows.isStreaming else clustering(rows, *keys)(rows)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
