@@ -235,8 +235,9 @@ class _Tiling(NamedTuple):
         ]
         if within is None:
             blocks, shards = (max(1, count) for count in rows.agg(*pieces).first())
-            # With few tiles, smaller blocks give every core one.
-            blocks = max(blocks, task_count(spark) // shards)
+            # With few tiles, smaller blocks give every core one. Each block costs a copy of all
+            # candidates, so there are no more of them than that takes.
+            blocks = max(blocks, spark.sparkContext.defaultParallelism // shards)
             sizes, is_sharded = {"blocks": F.lit(blocks), "shards": F.lit(shards)}, shards > 1
         else:
             large = cut_lineage(rows.groupBy("cell").agg(*pieces).where("blocks > 1 OR shards > 1"))

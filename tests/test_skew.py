@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tastegrid.operators import corating
+from tastegrid.operators import corating, search
 from tastegrid.operators.graph import connected_components, dense_core
 from tastegrid.operators.scoring import predict_batch
 from tastegrid.operators.skew import HotKeys, fits_broadcast, lookup, number_rows, repeat_rows
@@ -167,3 +167,9 @@ def test_a_hot_users_predictions_are_ranked_on_the_jvm(spark, tmp_path, large):
     explained = explain_predictions(spark, data.folder)
     assert "user_id_salt_1" in plan_of(explained) and "Arrow" not in plan_of(explained)
     assert_same_rows(explained, brute.explain_predictions(data))
+
+
+def test_candidates_are_not_copied_once_their_shards_keep_all_cores_busy(spark):
+    queries, candidates = spark.range(10), spark.range(160 * spark.sparkContext.defaultParallelism)
+    with configured(spark, {GROUP_ROWS: 160, PARTITIONS: 2000}):
+        assert search._Tiling.of(queries, candidates).candidates.first().blocks == 1
