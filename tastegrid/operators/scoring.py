@@ -9,7 +9,7 @@ from tastegrid.functions.vectors import dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, Model, id_column
 from tastegrid.operators.factors import checked_factors, offset_tail
 from tastegrid.operators.search import all_scores
-from tastegrid.operators.skew import fits_broadcast, lookup, repeat_rows
+from tastegrid.operators.skew import clustering, fits_broadcast, lookup, repeat_rows
 from tastegrid.sources.storage import Store
 
 
@@ -69,10 +69,11 @@ def join_actual_predicted(ratings: DataFrame, predictions: DataFrame) -> DataFra
     work linear; :func:`expand_pairs` writes them out where that is wanted. A ``copies`` column in
     either input says how many rows each of its rows stands for.
     """
+    by_pair = clustering(ratings, *PAIR)
 
     def counted(table: DataFrame, value: str) -> DataFrame:
         copies = F.sum("copies") if "copies" in table.columns else F.count("*")
-        return table.groupBy(*PAIR, value).agg(copies.alias(f"{value}_copies"))
+        return by_pair(table).groupBy(*PAIR, value).agg(copies.alias(f"{value}_copies"))
 
     joined = counted(ratings, "rating").join(counted(predictions, "prediction"), PAIR)
     copies = F.col("rating_copies") * F.col("prediction_copies")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegrid.operators import attacks, skew
+from tastegrid.operators import attacks, scoring, skew
 from tastegrid.sources.storage import cut_lineage
 from tests.support.compare import assert_same_rows
 from tests.support.session import largest_share, plan_of
@@ -49,3 +49,9 @@ def test_accounts_are_summed_after_the_shuffle(ratings, monkeypatch):
     plans = stored_plans(monkeypatch, attacks)
     attacks.suspicious_accounts(ratings)
     assert_shuffled_first(*plans)
+
+
+def test_ratings_meet_their_predictions_after_one_shuffle_each(ratings):
+    plan = plan_of(scoring.join_actual_predicted(ratings, ratings))
+    assert_shuffled_first(plan)
+    assert plan.count("Exchange hashpartitioning") == 2
