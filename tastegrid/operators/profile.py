@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR, RATING_COLUMNS
-from tastegrid.operators.cleaning import is_valid_rating
-from tastegrid.operators.skew import lookup
+from tastegrid.operators.cleaning import is_valid_rating, valid_ratings
+from tastegrid.operators.skew import clustered, lookup
 from tastegrid.operators.splits import SPLITS, split_number
 from tastegrid.sources.storage import cut_lineage
 
@@ -26,20 +26,18 @@ def id_bounds(ratings: DataFrame) -> DataFrame:
 
 
 def matrix_shape(rows: DataFrame) -> DataFrame:
-    """From one scan of uncleaned rows: how many count, their id bounds and the matrix's density."""
-    # All invalid rows fall into one cell whose ids are null.
-    ids = (F.when(is_valid_rating(), F.col(key)).alias(key) for key in PAIR)
-    cells = rows.groupBy(*ids).count()
+    """From uncleaned rows: how many count, their id bounds and the matrix's density."""
+    cells = clustered(valid_ratings(rows).select(*PAIR), "user_id").groupBy(*PAIR).count()
     shape = cells.agg(
-        F.expr("coalesce(sum(count) FILTER (WHERE user_id IS NULL), 0)").alias("n_skipped"),
-        F.expr("coalesce(sum(count) FILTER (WHERE user_id IS NOT NULL), 0)").alias("n_ratings"),
+        F.coalesce(F.sum("count"), F.lit(0)).alias("n_ratings"),
         *_bounds(),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("item_id").alias("n_items"),
         F.count("user_id").alias("n_cells"),
     )
     size = F.col("n_users").cast("double") * F.col("n_items")
-    return shape.withColumn("density", F.try_divide("n_cells", size))
+    skipped = rows.agg(F.count_if(~is_valid_rating())).scalar().alias("n_skipped")
+    return shape.select(skipped, "*", F.try_divide("n_cells", size).alias("density"))
 
 
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
