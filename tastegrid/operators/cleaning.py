@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.model import PAIR
+from tastegrid.operators.skew import clustered
 from tastegrid.settings import task_count
 
 
@@ -39,8 +40,8 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 
 
 def latest_ratings(ratings: DataFrame, order: Sequence[str] = ("ts", "rating")) -> DataFrame:
-    """One row per pair: the greatest by ``order``. Repeats are reduced before the shuffle."""
-    winners = ratings.groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("winner"))
+    """One row per pair: the greatest by ``order``. Rows are sorted in small partitions."""
+    winners = clustered(ratings, *PAIR).groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("winner"))
     values = [name for name in ratings.columns if name in order]
     return winners.select(*PAIR, *(f"winner.{name}" for name in values))
 
@@ -52,7 +53,7 @@ def upsert_ratings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     same ratings again keeps everything.
     """
     value = F.struct("ts", "rating")
-    old = stored.select(*PAIR, value.alias("old"))
+    old = clustered(stored, *PAIR).select(*PAIR, value.alias("old"))
     new = latest_ratings(arrived).select(*PAIR, value.alias("new"))
     outcome = (
         F.when(F.col("old").isNull(), "inserted")

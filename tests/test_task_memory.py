@@ -2,7 +2,7 @@
 
 import pytest
 
-from tastegrid.operators import attacks, profile, scoring, skew
+from tastegrid.operators import attacks, cleaning, profile, scoring, skew
 from tastegrid.sources.storage import cut_lineage
 from tests.support.compare import assert_same_rows
 from tests.support.session import largest_share, plan_of
@@ -60,3 +60,9 @@ def test_ratings_meet_their_predictions_after_one_shuffle_each(ratings):
 def test_the_cells_of_the_matrix_are_counted_after_the_shuffle(ratings):
     plan = plan_of(profile.matrix_shape(ratings).drop("n_skipped"))
     assert_shuffled_first(plan)
+
+
+def test_an_upsert_sorts_each_side_once(ratings):
+    plan = plan_of(cleaning.upsert_ratings(ratings, ratings))
+    assert_shuffled_first(plan)
+    assert plan.count("Sort [") == 2
