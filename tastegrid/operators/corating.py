@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.batches import Batches, count_within
 from tastegrid.operators.cleaning import latest_ratings
 from tastegrid.operators.search import rounded
-from tastegrid.operators.skew import lookup, number_rows, top_per_group
+from tastegrid.operators.skew import fits_broadcast, lookup, number_rows, top_per_group
 from tastegrid.settings import group_rows, task_count
 from tastegrid.sources.storage import cut_lineage
 
@@ -48,16 +49,18 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     items = cut_lineage(number_rows(comparable, [], ["item_id"]))
     n_items = items.count()
     bands = max(1, math.ceil(n_items / math.isqrt(_tile_cells(spark))))
+    lengths = _shared_lengths(items)
     entries = lookup(latest, items, "item_id", "inner").select(
         "user_id",
         (F.col("position") % bands).alias("band"),
         F.expr(f"int(position div {bands})").alias("slot"),
-        (F.col("rating") / F.col("length")).alias("value"),
+        F.expr("double(rating)" if lengths else "rating / length").alias("value"),
     )
+    entries = entries.repartition(task_count(spark, latest.count()), "user_id", "band")
     segment = F.collect_list(F.struct("slot", "value")).alias("segment")
     segments = cut_lineage(entries.groupBy("user_id", "band").agg(segment))
     slots = max(1, math.ceil(n_items / bands))
-    tiling = _Tiling(bands, slots, _shard_count(segments, bands), k, min_common)
+    tiling = _Tiling(bands, slots, _shard_count(segments, bands), k, min_common, lengths)
 
     order = [rounded("cosine", _DECIMALS).desc(), "other"]
     lists = top_per_group(_candidates(_deal(segments, tiling), tiling), ["own"], order, k)
@@ -66,14 +69,31 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     return lists.select("item_id", "place", "similar_item_id", "n_common", "cosine")
 
 
+def _shared_lengths(items: DataFrame) -> Broadcast | None:
+    """The lengths of the columns by position, unless they are too many or have overflowed.
+
+    With them at hand, sums are scaled last. Plain ratings and their products have few digits, so
+    they take far less room in a shuffle than scaled ones.
+    """
+    if not fits_broadcast(items):
+        return None
+    lengths = items.select("position", "length").toArrow().sort_by("position")["length"].to_numpy()
+    context = items.sparkSession.sparkContext
+    return context.broadcast(lengths) if np.isfinite(lengths).all() else None
+
+
 class _Tiling(NamedTuple):
-    """The item at position p is in band ``p % bands`` and has the slot ``p // bands`` there."""
+    """The item at position p is in band ``p % bands`` and has the slot ``p // bands`` there.
+
+    If there are ``lengths``, summed products have yet to be divided by those of both items.
+    """
 
     bands: int
     slots: int
     shards: int
     k: int
     min_common: int
+    lengths: Broadcast | None
 
 
 class _Strip(NamedTuple):
@@ -86,29 +106,41 @@ class _Strip(NamedTuple):
     cosine: np.ndarray
 
     def pack(self) -> pa.RecordBatch:
-        """One row with the cells that are not empty."""
+        """One row with the cells that are not empty, each given by its step from the last."""
         cells = self.common.nonzero()
-        numbers = np.ravel_multi_index(cells, self.common.shape), self.common[cells]
-        sums = (values.tobytes() for values in (*numbers, self.cosine[cells]))
+        steps = np.diff(np.ravel_multi_index(cells, self.common.shape), prepend=0)
+        sums = map(_to_planes, (steps, self.common[cells], self.cosine[cells]))
         names = [*_STRIP_KEY, "cells", "common", "cosine"]
         return pa.record_batch([[value] for value in (*self[:3], *sums)], names=names)
 
     def best(self, tiling: _Tiling) -> pa.RecordBatch:
         """The ``k`` greatest cosines of each row, ties to the smaller slot."""
         row, column = (self.common >= max(1, tiling.min_common)).nonzero()
-        order = np.lexsort((-self.cosine[row, column].round(_DECIMALS), row))
+        own = (self.first + row) * tiling.bands + self.band
+        other, cosine = column * tiling.bands + self.other_band, self.cosine[row, column]
+        if tiling.lengths:
+            cosine = cosine / tiling.lengths.value[own] / tiling.lengths.value[other]
+        order = np.lexsort((-cosine.round(_DECIMALS), row))
         kept = order[count_within(np.bincount(row)) < tiling.k]
-        row, column = row[kept], column[kept]
         return pa.record_batch(
             {
-                "own": (self.first + row) * tiling.bands + self.band,
-                "other": column * tiling.bands + self.other_band,
-                "n_common": self.common[row, column],
-                "cosine": self.cosine[row, column],
+                "own": own[kept],
+                "other": other[kept],
+                "n_common": self.common[row[kept], column[kept]],
+                "cosine": cosine[kept],
             }
         )
 
 
+def _to_planes(values: np.ndarray) -> bytes:
+    """All first bytes of 8-byte numbers, then all second ones, so that unused bytes compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.ravel().view(kind)
+
+
 def _tile_cells(spark: SparkSession) -> int:
     return 16 * group_rows(spark)
 
@@ -146,15 +178,17 @@ def _candidates(dealt: DataFrame, tiling: _Tiling) -> DataFrame:
     def add_shards(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         common, cosine = (np.zeros((height, tiling.slots), kind) for kind in (np.int64, float))
         for packed in (row for batch in batches for row in batch.to_pylist()):
-            cells = np.frombuffer(packed["cells"], np.intp)
-            common.ravel()[cells] += np.frombuffer(packed["common"], np.int64)
-            cosine.ravel()[cells] += np.frombuffer(packed["cosine"])
+            cells = np.cumsum(_from_planes(packed["cells"], np.int64))
+            common.ravel()[cells] += _from_planes(packed["common"], np.int64)
+            cosine.ravel()[cells] += _from_planes(packed["cosine"], np.float64)
         yield _Strip(*(part.as_py() for part in key), common, cosine).best(tiling)
 
     pieces = dealt.groupBy("task", "row_band", "column_band")
     if tiling.shards == 1:
         return pieces.applyInArrow(sum_tile, _BEST)
     strips = pieces.applyInArrow(sum_tile, _PACKED)
+    # Strips compress so well that Spark would give one task too many if it chose their number.
+    strips = strips.repartition(task_count(dealt.sparkSession), *_STRIP_KEY)
     return strips.groupBy(*_STRIP_KEY).applyInArrow(add_shards, _BEST)
 
 

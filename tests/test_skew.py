@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -173,3 +174,12 @@ def test_candidates_are_not_copied_once_their_shards_keep_all_cores_busy(spark):
     queries, candidates = spark.range(10), spark.range(160 * spark.sparkContext.defaultParallelism)
     with configured(spark, {GROUP_ROWS: 160, PARTITIONS: 2000}):
         assert search._Tiling.of(queries, candidates).candidates.first().blocks == 1
+
+
+def test_the_sums_of_a_strip_take_few_bytes_in_a_shuffle():
+    draw = np.random.default_rng(0)
+    common = draw.poisson(0.5, (200, 2000))
+    strip = corating._Strip(0, 0, 0, common, common * draw.integers(1, 100, common.shape) / 4)
+    (row,) = strip.pack().to_pylist()
+    shuffled = pa.compress(row["cells"] + row["common"] + row["cosine"], "lz4")
+    assert len(shuffled) < 5 * np.count_nonzero(common)
