@@ -78,8 +78,9 @@ def approx_rater_counts(ratings: DataFrame, precision: int = 14) -> DataFrame:
 
 def cold_start_counts(ratings: DataFrame) -> DataFrame:
     """Count held-out ratings by whether train knows their user, their item and their very pair."""
-    counts = (F.count_if(split_number() == n).alias(name) for n, name in enumerate(SPLITS))
-    pairs = cut_lineage(ratings.groupBy(*PAIR).agg(*counts))
+    labelled = clustered(ratings.select(*PAIR, split_number().alias("split")), "user_id")
+    counts = (F.count_if(F.col("split") == n).alias(name) for n, name in enumerate(SPLITS))
+    pairs = cut_lineage(labelled.groupBy(*PAIR).agg(*counts))
     held = pairs.unpivot([*PAIR, "train"], ["validation", "test"], "split", "n").where("n > 0")
     for key in PAIR:
         known = pairs.where("train > 0").select(key, F.lit(True).alias(f"known_{key}")).distinct()

@@ -66,3 +66,9 @@ def test_an_upsert_sorts_each_side_once(ratings):
     plan = plan_of(cleaning.upsert_ratings(ratings, ratings))
     assert_shuffled_first(plan)
     assert plan.count("Sort [") == 2
+
+
+def test_held_out_pairs_are_counted_after_the_shuffle(ratings, monkeypatch):
+    plans = stored_plans(monkeypatch, profile)
+    profile.cold_start_counts(ratings)
+    assert_shuffled_first(plans[0])
