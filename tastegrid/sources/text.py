@@ -15,6 +15,9 @@ from tastegrid.functions.lines import (
 )
 from tastegrid.settings import configured, group_rows
 
+# With a file open per folder, a task need not sort its lines. Beyond this many, it sorts the rest.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -106,7 +109,8 @@ def restore_files(lines: DataFrame, path: str, partition_by: Sequence[str] = ())
 def write_ratings(ratings: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Append headerless ``user,item,rating,ts`` lines with CRLF ends, leaving old files alone."""
     lines = ratings.select(*partition_by, rating_line().alias("value"))
-    lines.write.mode("append").partitionBy(*partition_by).text(path, lineSep=LINE_END)
+    with configured(ratings.sparkSession, _OPEN_FILES) if partition_by else nullcontext():
+        lines.write.mode("append").partitionBy(*partition_by).text(path, lineSep=LINE_END)
 
 
 def read_written_ratings(

@@ -1,8 +1,10 @@
 """No task groups or sorts a whole input split, however large the split is."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tastegrid.operators import attacks, cleaning, profile, scoring, skew
+from tastegrid.operators import attacks, cleaning, profile, scoring, skew, splits
+from tastegrid.sources import text
 from tastegrid.sources.storage import cut_lineage
 from tests.support.compare import assert_same_rows
 from tests.support.session import largest_share, plan_of
@@ -72,3 +74,18 @@ def test_held_out_pairs_are_counted_after_the_shuffle(ratings, monkeypatch):
     plans = stored_plans(monkeypatch, profile)
     profile.cold_start_counts(ratings)
     assert_shuffled_first(plans[0])
+
+
+def test_tiers_are_written_side_by_side_instead_of_sorted(spark, ratings, tmp_path, monkeypatch):
+    open_files, write = [], DataFrameWriter.text
+
+    def recording(*args, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recording)
+    tiers = splits.user_prefix_subsets(ratings)
+    text.write_ratings(tiers, str(tmp_path), ["tier"])
+    assert open_files[0] > 5
+    written = text.read_written_ratings(spark, str(tmp_path), ["tier int"])
+    assert_same_rows(written, tiers.select(written.columns))
