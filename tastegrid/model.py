@@ -1,6 +1,7 @@
 """A factor model and the parameters it is fitted with."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -120,3 +121,7 @@ class Model:
     def as_table(self) -> DataFrame:
         """Both sides as ``(side, id, features)``, followed by any further columns."""
         return stack_sides(self.user_factors, self.item_factors)
+
+
+# Stores a freshly fitted model, and returns it as it is read from there.
+Keep = Callable[[Model], Model]

@@ -1,7 +1,8 @@
 """The tasks of the blocked layout. A block holds the cells of a bounded set of whole users."""
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,7 @@ SCORED_CELLS = (
     "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
     " prediction double"
 )
-_CELL_TYPES = {
-    "user_id": np.int64,
-    "item_id": np.int64,
-    "part": np.int32,
-    "n": np.int64,
-    "total": np.float64,
-    "spread": np.float64,
-}
+_CELL_TYPES = {"part": np.int32, "n": np.int64, "total": np.float64, "spread": np.float64}
 
 
 def sums_width(width: int) -> int:
@@ -50,41 +44,55 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
         return next((cast for cast in map(values.astype, kinds) if (cast == values).all()), values)
 
 
-class Block(NamedTuple):
+def _coded(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them."""
+    encoded = values.dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.take(encoded.indices.to_numpy())
+
+
+@dataclass
+class Block:
     """Cells in order of user, as columns. ``user`` and ``item`` are row numbers of vectors.
 
-    Each column has the narrowest type that loses nothing, as blocks are read in every iteration.
+    ``user_ids`` and ``item_ids`` hold the id of each such row that the block uses.
     """
 
-    user_id: np.ndarray
-    item_id: np.ndarray
+    user_ids: np.ndarray
+    item_ids: np.ndarray
     user: np.ndarray
     item: np.ndarray
     part: np.ndarray
     n: np.ndarray
     total: np.ndarray
     spread: np.ndarray
-    by_item: np.ndarray
 
     @staticmethod
     def pack(cells: pa.RecordBatch, item_ids: np.ndarray) -> bytes:
         """Index cells that are sorted by user, and serialise them as one Arrow stream.
 
         Spark hands such a value to Python with a single copy, instead of converting it row by row
-        in every iteration.
+        in every iteration. As blocks are shuffled and cached, each distinct id and value is stored
+        once, and each array has the narrowest type that loses nothing.
         """
-        sizes = runs(cells["user_id"].to_numpy())[1]
-        item = np.searchsorted(item_ids, cells["item_id"])
-        if not np.array_equal(item_ids.take(item, mode="clip"), cells["item_id"]):
+        user_ids = cells["user_id"].to_numpy()
+        starts, sizes = runs(user_ids)
+        rated, item = _coded(cells["item_id"])
+        rows = np.searchsorted(item_ids, rated)
+        if not np.array_equal(item_ids.take(rows, mode="clip"), rated):
             raise ValueError("the ratings changed between two reads; store them before fitting")
-        item = item.astype(np.min_scalar_type(len(item_ids)))
-        columns = {
-            **{name: cells[name].to_numpy() for name in _CELL_TYPES},
-            "user": np.repeat(np.arange(len(sizes)), sizes),
-            "item": item,
-            "by_item": np.argsort(item, kind="stable"),
+        arrays = {
+            "user_ids": user_ids[starts],
+            "user_sizes": sizes,
+            "item_ids": rated,
+            "item_rows": rows,
+            "item": rows.take(item),
+            "part": cells["part"].to_numpy(),
+            "n": cells["n"].to_numpy(),
         }
-        batch = pa.record_batch({name: _narrowed(values) for name, values in columns.items()})
+        for name in ("total", "spread"):
+            arrays[f"{name}_values"], arrays[name] = _coded(cells[name])
+        batch = pa.record_batch({name: to_lists(_narrowed(a)[None]) for name, a in arrays.items()})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema) as writer:
             writer.write_batch(batch)
@@ -94,11 +102,21 @@ class Block(NamedTuple):
     def unpack(cls, packed: pa.BinaryScalar) -> "Block":
         """The block that :meth:`pack` serialised."""
         batch = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
-        return cls(*(batch[name].to_numpy() for name in cls._fields))
-
-    def user_ids(self) -> np.ndarray:
-        """The id of each user row."""
-        return self.user_id[runs(self.user)[0]].astype(np.int64)
+        arrays = {name: batch[name].values.to_numpy() for name in batch.column_names}
+        item_ids = np.zeros(int(arrays["item_rows"][-1]) + 1, dtype=np.int64)
+        item_ids[arrays["item_rows"]] = arrays["item_ids"]
+        return cls(
+            arrays["user_ids"].astype(np.int64),
+            item_ids,
+            np.arange(len(arrays["user_ids"]), dtype=np.int32).repeat(arrays["user_sizes"]),
+            *(arrays[name] for name in ("item", "part", "n")),
+            *(arrays[f"{name}_values"].take(arrays[name]) for name in ("total", "spread")),
+        )
+
+    @cached_property
+    def by_item(self) -> np.ndarray:
+        """The cells in order of item."""
+        return np.argsort(self.item, kind="stable")
 
     def in_parts(self, parts: Parts) -> np.ndarray:
         """Which cells belong to one of the parts."""
@@ -106,7 +124,11 @@ class Block(NamedTuple):
 
     def cell_columns(self, cells: np.ndarray | slice) -> dict[str, np.ndarray]:
         """Some cells with the columns that they were packed from."""
-        return {name: getattr(self, name)[cells].astype(kind) for name, kind in _CELL_TYPES.items()}
+        return {
+            "user_id": self.user_ids[self.user[cells]],
+            "item_id": self.item_ids[self.item[cells]],
+            **{name: getattr(self, name)[cells].astype(kind) for name, kind in _CELL_TYPES.items()},
+        }
 
     def solve_users(self, trial: Trial, items: np.ndarray) -> np.ndarray:
         """A vector per user row; NaN for users without ratings in the trial's parts.
@@ -117,8 +139,8 @@ class Block(NamedTuple):
         users, n, gram, rhs = self._sums(trial, cells, self.user, self.item, items)
         if trial.params.implicit:
             gram += gram_of(items)
-        vectors = np.full((int(self.user[-1]) + 1, rhs.shape[1]), np.nan)
-        ids = self.user_ids()[users]
+        vectors = np.full((len(self.user_ids), rhs.shape[1]), np.nan)
+        ids = self.user_ids[users]
         vectors[users] = ridge_for(trial.params, "user").solve(n, gram, rhs, ids)
         return vectors
 
@@ -205,7 +227,7 @@ def user_vectors(trial: Trial, fixed: Broadcast, batches: Batches) -> Batches:
     for block in _unpack_all(batches):
         users = block.solve_users(trial, fixed.value)
         solved = ~np.isnan(users[:, 0])
-        columns = {"user_id": block.user_ids()[solved], "features": to_lists(users[solved])}
+        columns = {"user_id": block.user_ids[solved], "features": to_lists(users[solved])}
         yield pa.record_batch(columns)
 
 

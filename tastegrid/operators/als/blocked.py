@@ -84,12 +84,14 @@ def cells_by_user(ratings: DataFrame, partitions: int) -> DataFrame:
     Only hot users' repeats are collapsed before it, which leaves them no more rows than the
     catalogue has.
     """
-    cells = single_cells(ratings)
     if hot := HotKeys.find(ratings, "user_id"):
-        marked = hot.with_pieces(cells, "pieces")
+        marked = hot.with_pieces(single_cells(ratings), "pieces")
         ordinary = marked.where("pieces = 1").drop("pieces")
         cells = ordinary.unionByName(merge_cells(marked.where("pieces > 1")))
-    return merge_cells(cells.repartition(partitions, "user_id")).sortWithinPartitions("user_id")
+        cells = cells.repartition(partitions, "user_id")
+    else:
+        cells = single_cells(ratings.repartition(partitions, "user_id"))
+    return merge_cells(cells).sortWithinPartitions("user_id")
 
 
 class _State(NamedTuple):

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.model import AlsParams, Model
+from tastegrid.model import AlsParams, Keep, Model
 from tastegrid.operators.als import Fit, RatingMatrix, Trial, detach, open_matrix
 from tastegrid.operators.splits import (
     FOLDS,
@@ -89,12 +89,15 @@ class Selection(NamedTuple):
     report: DataFrame
 
 
-def select_best(ratings: DataFrame, grid: Sequence[AlsParams]) -> Selection:
-    """Pick the grid point with the lowest validation error, without fitting it a second time."""
+def select_best(ratings: DataFrame, grid: Sequence[AlsParams], keep: Keep = detach) -> Selection:
+    """Pick the grid point with the lowest validation error, without fitting it a second time.
+
+    ``keep`` stores its model, by default as a checkpoint.
+    """
     with _fitted_on_train(ratings, grid) as (matrix, fits):
         errors = cut_lineage(matrix.errors(fits, [(VALIDATION, TEST)] * len(fits)))
         best = best_params(_grid_table(grid, errors, VALIDATION)).first()
-        model = detach(matrix.model(fits[best.grid_index]))
+        model = keep(matrix.model(fits[best.grid_index]))
     winner = _grid_table(grid, errors, TEST).where(F.col("grid_index") == best.grid_index)
     scores = {"validation_mse": F.lit(best.mse).cast("double"), "test_mse": F.col("mse")}
     return Selection(model, winner.withColumns(scores).drop("n_scored", "mse"))

@@ -13,7 +13,7 @@ from tastegrid.operators import als, lifecycle, stopping, tuning
 from tastegrid.operators.scoring import predict
 from tastegrid.operators.splits import TEST, split_number
 from tastegrid.plans.common import output_folder
-from tastegrid.sources.models import ModelRegistry, load_model, model_of, save_model
+from tastegrid.sources.models import ModelRegistry, load_model, model_of, save_model, saving_to
 from tastegrid.sources.tables import Tables
 
 
@@ -76,9 +76,8 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the grid's model with the lowest validation error, and report its error on test."""
-    model, report = tuning.select_best(Tables(spark, data_dir).ratings(), tuning.parameter_grid())
-    save_model(model, output_folder(spark, output))
-    return report
+    ratings, keep = Tables(spark, data_dir).ratings(), saving_to(output_folder(spark, output))
+    return tuning.select_best(ratings, tuning.parameter_grid(), keep).report
 
 
 def cross_validate(

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tastegrid.model import AlsParams, Model
+from tastegrid.model import AlsParams, Keep, Model
 from tastegrid.sources.versions import Version, Versions
 
 
@@ -26,6 +26,11 @@ def model_of(version: Version) -> Model:
     )
 
 
+def saving_to(path: str) -> Keep:
+    """Have a fit write its model straight to ``path``, instead of to a checkpoint first."""
+    return lambda model: model_of(save_model(model, path))
+
+
 def load_model(spark: SparkSession, path: str, number: int | None = None) -> Model:
     """A model saved at ``path``, by default the newest."""
     return model_of(Versions(spark, path).get(number))
