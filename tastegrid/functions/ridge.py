@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Terms summed and systems solved together. More would fall out of the processor's cache.
-_TERMS, _STRIP = 16000, 2000
+_TERMS, _STRIP = 8000, 4000
 # Without a penalty, a pivot below this share of its diagonal entry is rounding noise.
 _SINGULAR = 1e-10
 # With one, a pivot or eigenvalue this far below the largest values has lost it to rounding.
@@ -30,26 +30,52 @@ def gram_of(vectors: np.ndarray) -> np.ndarray:
     return (vectors.T @ vectors)[np.tril_indices(vectors.shape[1])]
 
 
+class PaddedRuns:
+    """Runs of consecutive terms, laid out once to be summed against many tables of vectors.
+
+    Runs of similar size are padded with a zero vector to one length, so that each such class is a
+    single batched matrix product. Where most weights are 1, only the others are multiplied in.
+    """
+
+    def __init__(self, sizes: np.ndarray, rows: np.ndarray, weight: np.ndarray, target: np.ndarray):
+        self._count, self._classes = len(sizes), []
+        starts = np.cumsum(sizes) - sizes
+        rows, weight, target = np.append(rows, -1), np.append(weight, 1.0), np.append(target, 0.0)
+        for members in _similar_runs(sizes):
+            steps = np.arange(sizes[members].max())
+            terms = np.where(steps < sizes[members, None], starts[members, None] + steps, -1)
+            weights = weight.take(terms).reshape(-1, 1)
+            scaled = np.flatnonzero(weights != 1)
+            if 4 * len(scaled) > len(weights):
+                scaled = slice(None)
+            padded = rows.take(terms), target.take(terms)
+            self._classes.append((members, *padded, scaled, weights[scaled]))
+
+    def sums(self, fixed: np.ndarray) -> np.ndarray:
+        """Per run, the gram of ``weight * x x'`` followed by the sum of ``target * x``.
+
+        A term's ``x`` is ``fixed[row]``.
+        """
+        width = fixed.shape[1]
+        # The extra row is the padding, and the extra column makes room for the targets.
+        table, wanted = np.pad(fixed, (0, 1)), np.flatnonzero(np.tri(width + 1, width))
+        sums = np.empty((self._count, len(wanted)))
+        for members, rows, target, scaled, weights in self._classes:
+            x = table.take(rows, axis=0)
+            weighted = x.copy()
+            weighted.reshape(-1, width + 1)[scaled] *= weights
+            weighted[..., width] = target
+            products = weighted.mT @ x[..., :width]
+            sums[members] = products.reshape(len(members), -1)[:, wanted]
+        return sums
+
+
 def run_sums(
     sizes: np.ndarray, rows: np.ndarray, weight: np.ndarray, target: np.ndarray, fixed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per run of consecutive terms, the sums of ``weight * x x'`` and ``target * x``.
-
-    A term's ``x`` is ``fixed[row]``. Runs of similar size are padded with zero weights to one
-    length, so that each such class is a single batched matrix product.
-    """
-    width = fixed.shape[1]
-    lower, starts = np.flatnonzero(np.tri(width)), np.cumsum(sizes) - sizes
-    gram, rhs = np.empty((len(sizes), len(lower))), np.empty((len(sizes), width))
-    for members in _similar_runs(sizes):
-        steps = np.arange(sizes[members].max())
-        inside = steps < sizes[members, None]
-        terms = starts[members, None] + steps * inside
-        x = fixed.take(rows.take(terms), axis=0)
-        products = (x * (weight.take(terms) * inside)[..., None]).mT @ x
-        gram[members] = products.reshape(len(members), -1).take(lower, axis=1)
-        rhs[members] = ((target.take(terms) * inside)[:, None] @ x)[:, 0]
-    return gram, rhs
+    """The grams and right-hand sides of :class:`PaddedRuns` that are summed only once."""
+    sums, width = PaddedRuns(sizes, rows, weight, target).sums(fixed), fixed.shape[1]
+    return sums[:, :-width], sums[:, -width:]
 
 
 def _similar_runs(sizes: np.ndarray) -> Iterator[np.ndarray]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 from tastegrid.functions.batches import Batches, rebatch, runs, to_lists
-from tastegrid.functions.ridge import explained, gram_of, run_sums, triangle
+from tastegrid.functions.ridge import PaddedRuns, explained, gram_of, triangle
 from tastegrid.operators.als.matrix import Parts, Trial, cell_terms
 from tastegrid.operators.least_squares import ridge_for
 
@@ -67,6 +67,9 @@ class Block:
     total: np.ndarray
     spread: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._weighing, self._laid_out = None, {}
+
     @staticmethod
     def pack(cells: pa.RecordBatch, item_ids: np.ndarray) -> bytes:
         """Index cells that are sorted by user, and serialise them as one Arrow stream.
@@ -135,8 +138,8 @@ class Block:
 
         ``items`` has a row per catalogue item, all zero if the trial does not learn from it.
         """
-        cells = np.flatnonzero(self.in_parts(trial.parts))
-        users, n, gram, rhs = self._sums(trial, cells, self.user, self.item, items)
+        users, n, terms = self._runs(trial, "user")
+        gram, rhs = np.hsplit(terms.sums(items), [-items.shape[1]])
         if trial.params.implicit:
             gram += gram_of(items)
         vectors = np.full((len(self.user_ids), rhs.shape[1]), np.nan)
@@ -149,19 +152,32 @@ class Block:
 
         The extra last row counts the users and sums their outer products.
         """
-        cells = self.by_item[self.in_parts(trial.parts).take(self.by_item)].astype(np.intp)
-        items, *share = self._sums(trial, cells, self.item, self.user, users)
-        sums[items] += np.column_stack(share)
+        items, n, terms = self._runs(trial, "item")
+        sums[items, 0] += n
+        sums[items, 1:] += terms.sums(users)
         solved = users[~np.isnan(users[:, 0])]
         sums[-1, : -users.shape[1]] += np.append(len(solved), gram_of(solved))
 
-    def _sums(self, trial, cells, own, other, fixed):
-        """Normal equations for each row ``own`` among ``cells``, which are ordered by that row."""
-        own, other, n, total = (column.take(cells) for column in (own, other, self.n, self.total))
-        starts, sizes = runs(own)
-        weight, target = cell_terms(trial.params, n.astype(float), total.astype(float))
-        gram, rhs = run_sums(sizes, other, weight, target, fixed)
-        return own[starts], np.add.reduceat(n, starts, dtype=np.int64), gram, rhs
+    def _runs(self, trial: Trial, side: str) -> tuple[np.ndarray, np.ndarray, PaddedRuns]:
+        """The rows of one side that a trial learns, with their numbers of ratings and their terms.
+
+        Consecutive trials that weigh the same cells alike, such as those of a grid, share them.
+        """
+        weighing = trial.parts, trial.params.confidence
+        if weighing != self._weighing:
+            self._weighing, self._laid_out = weighing, {}
+        if side not in self._laid_out:
+            learned = self.in_parts(trial.parts)
+            if side == "user":
+                own, other, cells = self.user, self.item, np.flatnonzero(learned)
+            else:
+                own, other = self.item, self.user
+                cells = self.by_item.compress(learned.take(self.by_item))
+            own, other, n, total = (each.take(cells) for each in (own, other, self.n, self.total))
+            starts, sizes = runs(own)
+            terms = PaddedRuns(sizes, other, *cell_terms(trial.params, n.astype(float), total))
+            self._laid_out[side] = own[starts], np.add.reduceat(n, starts, dtype=np.int64), terms
+        return self._laid_out[side]
 
 
 def pack_all(item_ids: Broadcast, cells_per_block: int, batches: Batches) -> Batches:

@@ -1,9 +1,15 @@
 """Training stores, shuffles and works out no more than it has to."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tastegrid import AlsParams
+from tastegrid.functions import ridge
+from tastegrid.operators import tuning
+from tastegrid.operators.als import Trial
 from tastegrid.operators.als.block import Block
 from tastegrid.plans import training
 from tastegrid.sources.models import load_model
@@ -65,3 +71,17 @@ def test_the_best_model_is_written_once(spark, history, tmp_path, checkpointed):
     train = brute.split(history.ratings, "train")
     expected = brute.fit(train, best.iterations, rank=best.rank, reg=best.reg)
     assert_same_rows(load_model(spark, str(tmp_path)).as_table(), brute.stacked(*expected))
+
+
+def test_grid_points_share_the_layout_of_a_block(cells, monkeypatch):
+    def solved(block: Block, trial: Trial) -> np.ndarray:
+        return block.solve_users(trial, np.random.default_rng(0).random((500, trial.params.width)))
+
+    grid = [Trial(params) for params in tuning.parameter_grid()]
+    others = [Trial(parts=(1, 2)), Trial(AlsParams(confidence=2.0), (1, 2))]
+    alone = [solved(Block.unpack(pa.scalar(packed(cells))), trial) for trial in grid + others]
+    monkeypatch.setattr(ridge, "_similar_runs", layouts := Mock(wraps=ridge._similar_runs))
+    shared = Block.unpack(pa.scalar(packed(cells)))
+    for trial, expected in zip(grid + others, alone):
+        np.testing.assert_allclose(solved(shared, trial), expected, atol=1e-10)
+    assert layouts.call_count == 1 + len(others)
