@@ -107,14 +107,18 @@ def fit_with_offsets(
     ratings: DataFrame,
     regs: Sequence[float] = (8.0, 12.0, 18.0),
     base: AlsParams = AlsParams(rank=8, offset_reg=3.0),
+    keep: Keep = detach,
 ) -> Model:
-    """Fit tastes and offsets around the train split's mean. Validation picks among ``regs``."""
+    """Fit tastes and offsets around the train split's mean. Validation picks among ``regs``.
+
+    ``keep`` stores the model, by default as a checkpoint.
+    """
     ratings = ratings.where(split_number() != TEST)
     train = ratings.where(split_number() == TRAIN)
     (mean,) = train.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()
     centred = ratings.withColumn("rating", F.col("rating") - mean)
     grid = [replace(base, reg=reg) for reg in regs]
-    return replace(select_best(centred, grid).model, mean=mean)
+    return select_best(centred, grid, lambda model: keep(replace(model, mean=mean))).model
 
 
 def cross_validate(ratings: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:

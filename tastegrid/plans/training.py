@@ -111,8 +111,8 @@ def learn_nonnegative_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_biased_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a model with user and item offsets, and predict every test rating with it."""
     ratings = Tables(spark, data_dir).ratings()
-    saved = save_model(tuning.fit_with_offsets(ratings), output_folder(spark, output))
-    return predict(model_of(saved), ratings.where(split_number() == TEST), cold_start="neutral")
+    model = tuning.fit_with_offsets(ratings, keep=saving_to(output_folder(spark, output)))
+    return predict(model, ratings.where(split_number() == TEST), cold_start="neutral")
 
 
 def warm_start_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

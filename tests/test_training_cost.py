@@ -85,3 +85,11 @@ def test_grid_points_share_the_layout_of_a_block(cells, monkeypatch):
     for trial, expected in zip(grid + others, alone):
         np.testing.assert_allclose(solved(shared, trial), expected, atol=1e-10)
     assert layouts.call_count == 1 + len(others)
+
+
+def test_a_model_with_offsets_is_written_once_with_its_mean(spark, history, tmp_path, checkpointed):
+    predicted = training.learn_biased_model(spark, history.folder, str(tmp_path))
+    assert predicted.dropna().count() == len(brute.split(history.ratings, "test"))
+    assert "features" not in checkpointed
+    mean = brute.split(history.ratings, "train").rating.mean()
+    assert load_model(spark, str(tmp_path)).mean == pytest.approx(mean)
