@@ -24,8 +24,15 @@ SCORED_CELLS = (
     "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
     " prediction double"
 )
+ERROR_SUMS = (
+    "fit int, part int, n_ratings long, n_scored long, squared_error double, n_pairs long,"
+    " pair_squared_error double"
+)
 _CELL_TYPES = {"part": np.int32, "n": np.int64, "total": np.float64, "spread": np.float64}
 
+# A fit's index, its trial, and the parts that it is to score; None for all.
+Requests = Sequence[tuple[int, Trial, Parts | None]]
+
 
 def sums_width(width: int) -> int:
     """The length of a row of sums: the count, the gram and the right-hand side."""
@@ -247,19 +254,46 @@ def user_vectors(trial: Trial, fixed: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def score_cells(
-    requests: Sequence[tuple[int, Trial, Parts | None]], items: Broadcast, batches: Batches
-) -> Batches:
-    """Predict cells where they lie, for each ``(fit, trial, parts)`` and its old and new items."""
+def _predictions(
+    requests: Requests, items: Broadcast, batches: Batches
+) -> Iterator[tuple[int, Block, np.ndarray, np.ndarray]]:
+    """Per block and request: the fit's index, the block, the cells and their predictions."""
     for block in _unpack_all(batches):
         for (index, trial, parts), (before, after) in zip(requests, items.value):
-            cells = block.in_parts(parts) if parts else slice(None)
-            users = block.solve_users(trial, before)
-            prediction = np.einsum("nk,nk->n", users[block.user[cells]], after[block.item[cells]])
+            cells = np.flatnonzero(block.in_parts(parts)) if parts else np.arange(len(block.n))
+            users = block.solve_users(trial, before).take(block.user[cells], axis=0)
+            prediction = np.einsum("nk,nk->n", users, after.take(block.item[cells], axis=0))
+            yield index, block, cells, prediction
+
+
+def score_cells(requests: Requests, items: Broadcast, batches: Batches) -> Batches:
+    """Predict cells where they lie, for each request and its old and new items."""
+    for index, block, cells, prediction in _predictions(requests, items, batches):
+        yield pa.record_batch(
+            {
+                "fit": np.full(len(prediction), index, dtype=np.int32),
+                **block.cell_columns(cells),
+                "prediction": pa.array(prediction, mask=np.isnan(prediction)),
+            }
+        )
+
+
+def sum_errors(requests: Requests, items: Broadcast, batches: Batches) -> Batches:
+    """The errors of :func:`score_cells`, summed to one row per block, request and part."""
+    for index, block, cells, prediction in _predictions(requests, items, batches):
+        part, n, known = block.part[cells], block.n[cells].astype(np.int64), ~np.isnan(prediction)
+        error = block.spread[cells] + n * (block.total[cells] / n - prediction) ** 2
+        for number in pa.array(part).unique().to_pylist():
+            scored = np.flatnonzero((part == number) & known)
+            counts, errors, none = n[scored], error[scored], np.array([len(scored) == 0])
             yield pa.record_batch(
                 {
-                    "fit": np.full(len(prediction), index, dtype=np.int32),
-                    **block.cell_columns(cells),
-                    "prediction": pa.array(prediction, mask=np.isnan(prediction)),
+                    "fit": np.int32([index]),
+                    "part": np.int32([number]),
+                    "n_ratings": [n @ (part == number)],
+                    "n_scored": [counts.sum()],
+                    "squared_error": pa.array(errors.sum(keepdims=True), mask=none),
+                    "n_pairs": [counts @ counts],
+                    "pair_squared_error": pa.array((counts * errors).sum(keepdims=True), mask=none),
                 }
             )

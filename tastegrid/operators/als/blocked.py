@@ -15,7 +15,7 @@ shuffle no more than any other. Lineage does not grow: a lost block is rebuilt f
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import cache, partial, reduce
 from typing import NamedTuple
@@ -232,14 +232,21 @@ class BlockedMatrix(RatingMatrix):
         return Model(users, self._spark.createDataFrame(pa.table(items)), fit.trial.params)
 
     def scored_cells(self, fits: Sequence[Fit], parts: Sequence[Parts] | None = None) -> DataFrame:
+        return self._scoring_pass(block.score_cells, block.SCORED_CELLS, fits, parts)
+
+    def _error_terms(self, fits: Sequence[Fit], parts: Sequence[Parts] | None) -> DataFrame:
+        return self._scoring_pass(block.sum_errors, block.ERROR_SUMS, fits, parts)
+
+    def _scoring_pass(
+        self, task: Callable, schema: str, fits: Sequence[Fit], parts: Sequence[Parts] | None
+    ) -> DataFrame:
         def old_and_new_items(fit: Fit) -> np.ndarray:
             fitted = np.where(self._is_rated(fit.trial)[:, None], fit.state.items, np.nan)
             return np.stack([fit.state.before, fitted])
 
         def scored(some: slice) -> DataFrame:
             items = self._broadcast([old_and_new_items(fit) for fit in fits[some]])
-            score = partial(block.score_cells, requests[some], items)
-            return self._blocks.mapInArrow(score, block.SCORED_CELLS)
+            return self._blocks.mapInArrow(partial(task, requests[some], items), schema)
 
         requests = [(index, fit.trial, parts and parts[index]) for index, fit in enumerate(fits)]
         return reduce(DataFrame.union, map(scored, self._passes(fits)))

@@ -178,17 +178,22 @@ class RatingMatrix(ABC):
         ``n_scored`` and ``squared_error`` count each rating with a prediction once. ``n_pairs`` and
         ``pair_squared_error`` count it as often as its (user, item) pair occurs in the part.
         """
+        terms = self._error_terms(fits, parts)
+        sums = (F.sum(name).alias(name) for name in terms.drop("fit", "part").columns)
+        mse = F.try_divide("squared_error", "n_scored")
+        totals = terms.groupBy("fit", "part").agg(*sums).fillna(0, ["n_scored", "n_pairs"])
+        return totals.withColumn("mse", mse)
+
+    def _error_terms(self, fits: Sequence[Fit], parts: Sequence[Parts] | None) -> DataFrame:
+        """Rows that add up to :meth:`errors`."""
         n = F.when(F.col("prediction").isNotNull(), F.col("n"))
         error = F.col("spread") + n * (F.col("total") / n - F.col("prediction")) ** 2
-        return (
-            self.scored_cells(fits, parts)
-            .groupBy("fit", "part")
-            .agg(
-                F.sum("n").alias("n_ratings"),
-                F.coalesce(F.sum(n), F.lit(0)).alias("n_scored"),
-                F.sum(error).alias("squared_error"),
-                F.coalesce(F.sum(n * n), F.lit(0)).alias("n_pairs"),
-                F.sum(n * error).alias("pair_squared_error"),
-            )
-            .withColumn("mse", F.try_divide("squared_error", "n_scored"))
+        return self.scored_cells(fits, parts).select(
+            "fit",
+            "part",
+            F.col("n").alias("n_ratings"),
+            n.alias("n_scored"),
+            error.alias("squared_error"),
+            (n * n).alias("n_pairs"),
+            (n * error).alias("pair_squared_error"),
         )

@@ -9,13 +9,15 @@ import pytest
 from tastegrid import AlsParams
 from tastegrid.functions import ridge
 from tastegrid.operators import tuning
-from tastegrid.operators.als import Trial
+from tastegrid.operators.als import Trial, open_matrix
 from tastegrid.operators.als.block import Block
+from tastegrid.operators.splits import split_number
 from tastegrid.plans import training
 from tastegrid.sources.models import load_model
 from tests.support import brute
 from tests.support.compare import assert_same_rows
 from tests.support.data import write_tables
+from tests.support.session import table
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +95,23 @@ def test_a_model_with_offsets_is_written_once_with_its_mean(spark, history, tmp_
     assert "features" not in checkpointed
     mean = brute.split(history.ratings, "train").rating.mean()
     assert load_model(spark, str(tmp_path)).mean == pytest.approx(mean)
+
+
+def test_errors_leave_a_block_as_one_row_per_fit_and_split(spark, history):
+    # The test split has nothing but an unknown user, and so no error.
+    rows = [*history.ratings.query("ts % 10 < 8").itertuples(index=False), (99, 0, 1.0, 9)]
+    penalties = [AlsParams(3, 0.1, 2, weighted_reg=weighted) for weighted in (False, True)]
+    expected = []
+    for fit, params in enumerate(penalties):
+        train = brute.split(history.ratings, "train")
+        model = brute.fit(train, 2, rank=3, reg=0.1, weighted=params.weighted_reg)
+        for part, name in enumerate(brute.SPLITS[:2]):
+            errors = brute.squared_errors(split := brute.split(history.ratings, name), *model)
+            expected.append((fit, part, len(split), len(errors), brute.mean(errors)))
+        expected.append((fit, 2, 1, 0, None))
+    trials = [Trial(params) for params in penalties]
+    with open_matrix(table(spark, "ratings", rows), trials, split_number(), 1) as matrix:
+        fits = matrix.finish(matrix.start())
+        assert matrix._error_terms(fits, None).count() == len(expected)
+        errors = matrix.errors(fits).select("fit", "part", "n_ratings", "n_scored", "mse")
+        assert_same_rows(errors, expected)
