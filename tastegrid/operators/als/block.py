@@ -10,20 +10,19 @@ from pyspark import Broadcast
 
 from tastegrid.functions.batches import Batches, rebatch, runs, to_lists
 from tastegrid.functions.ridge import PaddedRuns, explained, gram_of, triangle
+from tastegrid.model import PAIR
 from tastegrid.operators.als.matrix import Parts, Trial, cell_terms
 from tastegrid.operators.least_squares import ridge_for
 
 # What the task functions return.
+CELLS = "user_id long, item_id long, part int, n long, total double, spread double"
 PACKED = "block binary"
 PARTIAL_SUMS = "fit int, slice int, sums binary"
 SOLVED_SLICES = (
     "fit long, slice long, vectors binary, explained double, n_users long, user_length double"
 )
 USER_VECTORS = "user_id long, features array<double>"
-SCORED_CELLS = (
-    "fit int, user_id long, item_id long, part int, n long, total double, spread double,"
-    " prediction double"
-)
+SCORED_CELLS = f"fit int, {CELLS}, prediction double"
 ERROR_SUMS = (
     "fit int, part int, n_ratings long, n_scored long, squared_error double, n_pairs long,"
     " pair_squared_error double"
@@ -187,9 +186,25 @@ class Block:
         return self._laid_out[side]
 
 
-def pack_all(item_ids: Broadcast, cells_per_block: int, batches: Batches) -> Batches:
-    """Turn cells that are sorted by user into one row per block."""
+def merge_all(cells_per_block: int, batches: Batches) -> Batches:
+    """Cut cells that are sorted by user into lots of whole users, with one per pair and part."""
     for cells in rebatch(batches, cells_per_block, ["user_id"]):
+        keys = cells.select([*PAIR, "part"])
+        distinct, places = zip(*map(_coded, keys.columns))
+        numbers = np.ravel_multi_index(places, [len(values) for values in distinct])
+        order = np.argsort(numbers, kind="stable")
+        starts, sizes = runs(numbers[order])
+        n, total, spread = (cells[name].to_numpy()[order] for name in ("n", "total", "spread"))
+        merged = {"n": np.add.reduceat(n, starts), "total": np.add.reduceat(total, starts)}
+        mean = np.repeat(merged["total"] / merged["n"], sizes)
+        merged["spread"] = np.add.reduceat(spread + n * (total / n - mean) ** 2, starts)
+        firsts = keys.take(order[starts])
+        yield pa.record_batch(dict(zip(firsts.column_names, firsts.columns)) | merged)
+
+
+def pack_all(item_ids: Broadcast, lots: Batches) -> Batches:
+    """Turn each lot of :func:`merge_all` into one row."""
+    for cells in lots:
         yield pa.record_batch({"block": [Block.pack(cells, item_ids.value)]})
 
 

@@ -26,7 +26,7 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import to_lists, to_matrix
+from tastegrid.functions.batches import Batches, to_lists, to_matrix
 from tastegrid.model import AlsParams, Model
 from tastegrid.operators.als import block
 from tastegrid.operators.als.matrix import (
@@ -78,20 +78,31 @@ def small_catalogue(ratings: DataFrame, trials: Sequence[Trial]) -> pa.Table | N
     return catalogue if is_small else None
 
 
-def cells_by_user(ratings: DataFrame, partitions: int) -> DataFrame:
+def cells_by_user(
+    ratings: DataFrame,
+    partitions: int,
+    lot_rows: int | None = None,
+    finish: Callable[[Batches], Batches] = iter,
+    schema: str = block.CELLS,
+) -> DataFrame:
     """The cells of the ratings, partitioned and sorted by user after a single shuffle.
 
     Only hot users' repeats are collapsed before it, which leaves them no more rows than the
-    catalogue has.
+    catalogue has. All others meet in the sort, so that no hash table has to hold every rating.
+    ``finish`` turns each task's cells, in lots of about ``lot_rows``, into rows of ``schema``.
     """
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+
     if hot := HotKeys.find(ratings, "user_id"):
         marked = hot.with_pieces(single_cells(ratings), "pieces")
         ordinary = marked.where("pieces = 1").drop("pieces")
-        cells = ordinary.unionByName(merge_cells(marked.where("pieces > 1")))
-        cells = cells.repartition(partitions, "user_id")
+        cells = by_user(ordinary.unionByName(merge_cells(marked.where("pieces > 1"))))
     else:
-        cells = single_cells(ratings.repartition(partitions, "user_id"))
-    return merge_cells(cells).sortWithinPartitions("user_id")
+        cells = single_cells(by_user(ratings))
+    lot_rows = lot_rows or group_rows(ratings.sparkSession)
+    return cells.mapInArrow(lambda batches: finish(block.merge_all(lot_rows, batches)), schema)
 
 
 class _State(NamedTuple):
@@ -122,8 +133,8 @@ class BlockedMatrix(RatingMatrix):
         cells_per_block = max(1, min(group_rows(self._spark), _BLOCK_VALUES // width**2))
         self._broadcasts: list[Broadcast] = []
         self._shared_ids = self._broadcast(self._item_ids)
-        pack = partial(block.pack_all, self._shared_ids, cells_per_block)
-        blocks = cells_by_user(ratings, packers).mapInArrow(pack, block.PACKED)
+        pack = partial(block.pack_all, self._shared_ids)
+        blocks = cells_by_user(ratings, packers, cells_per_block, pack, block.PACKED)
         if packers > self._tasks:
             dealt = blocks.withColumn("task", F.spark_partition_id() % self._tasks)
             blocks = dealt.repartitionById(self._tasks, "task").drop("task")

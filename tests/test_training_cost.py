@@ -11,13 +11,17 @@ from tastegrid.functions import ridge
 from tastegrid.operators import tuning
 from tastegrid.operators.als import Trial, open_matrix
 from tastegrid.operators.als.block import Block
+from tastegrid.operators.als.blocked import cells_by_user
+from tastegrid.operators.als.matrix import merge_cells, single_cells
 from tastegrid.operators.splits import split_number
 from tastegrid.plans import training
+from tastegrid.settings import configured
 from tastegrid.sources.models import load_model
+from tastegrid.sources.tables import Tables
 from tests.support import brute
 from tests.support.compare import assert_same_rows
 from tests.support.data import write_tables
-from tests.support.session import table
+from tests.support.session import plan_of, table
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +119,12 @@ def test_errors_leave_a_block_as_one_row_per_fit_and_split(spark, history):
         assert matrix._error_terms(fits, None).count() == len(expected)
         errors = matrix.errors(fits).select("fit", "part", "n_ratings", "n_scored", "mse")
         assert_same_rows(errors, expected)
+
+
+def test_repeats_are_merged_without_a_hash_table_of_all_ratings(spark, history):
+    ratings = Tables(spark, history.folder).ratings().withColumn("part", split_number())
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        merged = cells_by_user(ratings, 3, lot_rows=10)
+        assert "Aggregate" not in plan_of(merged)
+        assert merged.where("n > 2 AND spread > 0").count() > 0
+        assert_same_rows(merged, merge_cells(single_cells(ratings)))
