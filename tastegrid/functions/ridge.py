@@ -140,23 +140,29 @@ class Ridge(NamedTuple):
         return solved
 
 
-def _solve_definite(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarray:
+def _solve_definite(
+    a: np.ndarray, b: np.ndarray, penalty: float, free: np.ndarray | None = None
+) -> np.ndarray:
     """Cholesky solve, with the systems along the last axis; NaN for those that have no solution.
 
-    Vectorising across systems is over twice as fast as one LAPACK call per small matrix. The lower
-    triangles of ``a`` are overwritten.
+    Vectorising across systems is over twice as fast as one LAPACK call per small matrix. Components
+    that are not ``free`` get an infinite pivot, which holds them at zero without a change to ``a``.
     """
-    diagonal, x = a.diagonal().T.copy(), b.copy()
+    diagonal, lower, x = a.diagonal().T, np.empty(a.shape), b.copy()
     floor = (_LOST if penalty else _SINGULAR) * diagonal
     for j in range(len(b)):
-        a[j:, j] -= np.einsum("ikn,kn->in", a[j:, :j], a[j, :j])
-        a[j:, j] /= np.sqrt(np.where(a[j, j] > floor[j], a[j, j], np.nan))
-        x[j] = (x[j] - np.einsum("kn,kn->n", a[j, :j], x[:j])) / a[j, j]
+        column = np.einsum("ikn,kn->in", lower[j:, :j], lower[j, :j])
+        np.subtract(a[j, j:], column, out=column)
+        pivot = np.where(column[0] > floor[j], column[0], np.nan)
+        lower[j, j] = np.sqrt(pivot if free is None else np.where(free[j], pivot, np.inf))
+        np.divide(column[1:], lower[j, j], out=lower[j + 1 :, j])
+        x[j] = (x[j] - np.einsum("kn,kn->n", lower[j, :j], x[:j])) / lower[j, j]
     for j in reversed(range(len(b))):
-        x[j] = (x[j] - np.einsum("kn,kn->n", a[j + 1 :, j], x[j + 1 :])) / a[j, j]
+        x[j] = (x[j] - np.einsum("kn,kn->n", lower[j + 1 :, j], x[j + 1 :])) / lower[j, j]
     if penalty and (lost := np.isnan(x[0]) & np.isfinite(diagonal).all(axis=0)).any():
-        a[np.diag_indices(len(b))] = diagonal
-        x[:, lost] = _solve_by_eigenvalues(a[..., lost].T, b[:, lost].T, penalty).T
+        kept = (np.ones(b.shape, dtype=bool) if free is None else free)[:, lost].T
+        systems = np.where(kept[:, None] & kept[..., None], a[..., lost].T, np.eye(len(b)))
+        x[:, lost] = (_solve_by_eigenvalues(systems, b[:, lost].T * kept, penalty) * kept).T
     return x
 
 
@@ -173,13 +179,13 @@ def _solve_by_eigenvalues(a: np.ndarray, b: np.ndarray, penalty: float) -> np.nd
 
 def _solve_nonnegative(a: np.ndarray, b: np.ndarray, penalty: float) -> np.ndarray:
     """Exact non-negative solutions by block principal pivoting (Kim and Park, 2011)."""
-    identity = np.eye(len(b))[..., None]
     solved, free, left = np.empty(b.shape), np.ones(b.shape, dtype=bool), np.arange(b.shape[1])
     for attempt in count():
-        x = _solve_definite(np.where(free & free[:, None], a, identity), b * free, penalty) * free
-        solved[:, left] = np.abs(x)
-        slope = np.einsum("ikn,kn->in", a, x) - b
-        wrong = np.where(free, x < 0, slope < -_SINGULAR * np.abs(b).max(axis=0))
+        x = _solve_definite(a, b, penalty, free)
+        solved[:, left], wrong = np.abs(x), x < 0
+        if not free.all():
+            slope = np.einsum("ikn,kn->in", a, x) - b
+            wrong |= ~free & (slope < -_SINGULAR * np.abs(b).max(axis=0))
         if attempt >= len(b):
             # Swapping whole blocks can cycle; swapping only the first component cannot.
             wrong &= wrong.cumsum(axis=0) == 1

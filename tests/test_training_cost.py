@@ -128,3 +128,14 @@ def test_repeats_are_merged_without_a_hash_table_of_all_ratings(spark, history):
         assert "Aggregate" not in plan_of(merged)
         assert merged.where("n > 2 AND spread > 0").count() > 0
         assert_same_rows(merged, merge_cells(single_cells(ratings)))
+
+
+def test_components_are_held_at_zero_without_rewriting_the_systems():
+    draw = np.random.default_rng(0)
+    x, b, free = draw.random((50, 8, 5)), draw.random((5, 50)), draw.random((5, 50)) < 0.6
+    a = (x.mT @ x + np.eye(5)).T.copy()
+    a.flags.writeable = False
+    solved = ridge._solve_definite(a, b, 1.0, free)
+    assert not solved[~free].any()
+    for system, rhs, kept, vector in zip(a.T, b.T, free.T, solved.T):
+        np.testing.assert_allclose(vector[kept], np.linalg.solve(system[kept][:, kept], rhs[kept]))
