@@ -38,10 +38,12 @@ class HotKeys:
     Attributes:
         schema: The key columns.
         table: The hash of each hot key and its number of pieces; None if no key is hot.
+        n_rows: About how many rows there are; 0 if they are too few for any key to be hot.
     """
 
     schema: StructType
     table: DataFrame | None
+    n_rows: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str, above: int | None = None) -> "HotKeys":
@@ -53,14 +55,16 @@ class HotKeys:
         spark, keyed = rows.sparkSession, rows.select(*keys)
         above, most_pieces = above or group_rows(spark), _PIECES_PER_TASK * task_count(spark)
         fraction = min(1.0, 100 / above)
-        counts = keyed.sample(fraction, seed=1).groupBy(F.xxhash64(*keys)).count()
+        counts = keyed.sample(fraction, seed=1).rollup(F.xxhash64(*keys)).count()
         hot = counts.where(F.col("count") > fraction * above).orderBy(F.desc("count"))
+        sampled = dict(hot.take(most_pieces + 1))
+        n_rows = round(sampled.pop(None, 0) / fraction)
         pieces = [
             (key, min(most_pieces, math.ceil(_PIECES_PER_TASK * count / (fraction * above))))
-            for key, count in hot.take(most_pieces)
+            for key, count in sampled.items()
         ]
         table = small_table(spark, pieces, "hash long, pieces int") if pieces else None
-        return cls(keyed.schema, table)
+        return cls(keyed.schema, table, n_rows)
 
     def __bool__(self) -> bool:
         return self.table is not None
@@ -137,9 +141,18 @@ def salted_join(
     how: str = "left",
     above: int | None = None,
 ) -> DataFrame:
-    """Join by shuffling both sides, with the keys that are hot among ``rows`` salted."""
+    """Join by shuffling both sides, with the keys that are hot among ``rows`` salted.
+
+    Many rows are sorted in partitions of bounded size. Left to itself, Spark would never make more
+    than the session's number, and would merge those whose rows compress well.
+    """
+    spark = rows.sparkSession
     hot = HotKeys.find(rows, *([on] if isinstance(on, str) else on), above=above)
-    return hot.split(rows).join(hot.replicate(table), hot.columns, how).drop(hot.salt)
+    rows, table = hot.split(rows), hot.replicate(table)
+    if hot.n_rows > _TASK_ROWS * spark.sparkContext.defaultParallelism:
+        tasks = max(task_count(spark), math.ceil(hot.n_rows / _TASK_ROWS))
+        rows, table = (side.repartition(tasks, *hot.columns) for side in (rows, table))
+    return rows.join(table, hot.columns, how).drop(hot.salt)
 
 
 def grid_join(

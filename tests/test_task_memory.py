@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tastegrid.operators import attacks, cleaning, profile, scoring, skew, splits
+from tastegrid import Model
+from tastegrid.operators import attacks, cleaning, metrics, profile, scoring, skew, splits
 from tastegrid.sources import text
 from tastegrid.sources.storage import cut_lineage
 from tests.support.compare import assert_same_rows
@@ -89,3 +90,12 @@ def test_tiers_are_written_side_by_side_instead_of_sorted(spark, ratings, tmp_pa
     assert open_files[0] > 5
     written = text.read_written_ratings(spark, str(tmp_path), ["tier int"])
     assert_same_rows(written, tiers.select(written.columns))
+
+
+def test_ratings_meet_their_vectors_in_bounded_partitions(spark, ratings, large, monkeypatch):
+    monkeypatch.setattr(skew, "_TASK_ROWS", 80)
+    vectors = spark.range(1000).selectExpr("id", "array_repeat(0.5D, 10)")
+    model = Model(vectors.toDF("user_id", "features"), vectors.toDF("item_id", "features"))
+    scored = scoring.predict(model, ratings.drop("prediction"), "drop")
+    assert scored.rdd.getNumPartitions() >= 75 and largest_share(scored) < 0.1
+    assert_same_rows(metrics.mean_squared_error(scored), [(6000, 2.25, 1.5)])
