@@ -1,13 +1,17 @@
 """No task groups or sorts a whole input split, however large the split is."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tastegrid import Model
 from tastegrid.operators import attacks, cleaning, metrics, profile, scoring, skew, splits
+from tastegrid.plans import steps
 from tastegrid.sources import text
 from tastegrid.sources.storage import cut_lineage
 from tests.support.compare import assert_same_rows
+from tests.support.data import write_tables
 from tests.support.session import largest_share, plan_of
 
 
@@ -99,3 +103,13 @@ def test_ratings_meet_their_vectors_in_bounded_partitions(spark, ratings, large,
     scored = scoring.predict(model, ratings.drop("prediction"), "drop")
     assert scored.rdd.getNumPartitions() >= 75 and largest_share(scored) < 0.1
     assert_same_rows(metrics.mean_squared_error(scored), [(6000, 2.25, 1.5)])
+
+
+def test_every_shuffle_of_a_preview_is_sized_by_its_rows(spark, tmp_path, large, monkeypatch):
+    monkeypatch.setattr(skew, "_TASK_ROWS", 10)
+    vectors = [(key, [key / 64] * 10) for key in range(40)]
+    rows = [(n % 40, n % 37, float(n % 5), n) for n in range(700)]
+    data = write_tables(tmp_path, ratings=rows, user_factors=vectors, item_factors=vectors)
+    preview = steps.preview_predictions(spark, data.folder)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(preview))) == {"70"}
+    assert_same_rows(preview, data.query(steps.PREVIEW_SQL))
