@@ -11,7 +11,7 @@ from tastegrid.functions import ridge
 from tastegrid.operators import tuning
 from tastegrid.operators.als import Trial, open_matrix
 from tastegrid.operators.als.block import Block
-from tastegrid.operators.als.blocked import cells_by_user
+from tastegrid.operators.als.blocked import BlockedMatrix, cells_by_user
 from tastegrid.operators.als.matrix import merge_cells, single_cells
 from tastegrid.operators.splits import split_number
 from tastegrid.plans import training
@@ -61,6 +61,25 @@ def checkpointed(spark, monkeypatch) -> list[str]:
     return names
 
 
+@pytest.fixture
+def many_ratings() -> list[tuple]:
+    """6,000 ratings by 200 users with long ids."""
+    return [(2**40 * (1 + n // 30), n % 47, (1 + n % 9) / 2, n) for n in range(6000)]
+
+
+@pytest.fixture
+def laid_out_bytes(monkeypatch) -> list[int]:
+    """A list that receives the size of all blocks of each layout of the ratings."""
+    release, sizes = BlockedMatrix.release, []
+
+    def recording(matrix):
+        sizes.append(matrix._blocks.selectExpr("sum(length(block))").first()[0])
+        release(matrix)
+
+    monkeypatch.setattr(BlockedMatrix, "release", recording)
+    return sizes
+
+
 def packed(cells: pa.RecordBatch) -> bytes:
     return Block.pack(cells, np.unique(cells["item_id"]))
 
@@ -139,3 +158,11 @@ def test_components_are_held_at_zero_without_rewriting_the_systems():
     assert not solved[~free].any()
     for system, rhs, kept, vector in zip(a.T, b.T, free.T, solved.T):
         np.testing.assert_allclose(vector[kept], np.linalg.solve(system[kept][:, kept], rhs[kept]))
+
+
+def test_both_runs_of_a_resumed_fit_move_few_bytes(spark, tmp_path, many_ratings, laid_out_bytes):
+    data, output = write_tables(tmp_path, ratings=many_ratings), str(tmp_path / "output")
+    training.resume_fit_after_stop(spark, data.folder, output, AlsParams(3, 0.1, 2), stop_after=1)
+    assert len(laid_out_bytes) == 2 and max(laid_out_bytes) < 7 * len(many_ratings)
+    expected = brute.stacked(*brute.fit(data.ratings, 2, rank=3, reg=0.1))
+    assert_same_rows(load_model(spark, f"{output}/model").as_table(), expected)
