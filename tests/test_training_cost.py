@@ -166,3 +166,10 @@ def test_both_runs_of_a_resumed_fit_move_few_bytes(spark, tmp_path, many_ratings
     assert len(laid_out_bytes) == 2 and max(laid_out_bytes) < 7 * len(many_ratings)
     expected = brute.stacked(*brute.fit(data.ratings, 2, rank=3, reg=0.1))
     assert_same_rows(load_model(spark, f"{output}/model").as_table(), expected)
+
+
+def test_all_subsets_share_one_layout_of_few_bytes(spark, many_ratings, laid_out_bytes):
+    report = tuning.subset_errors(table(spark, "ratings", many_ratings), AlsParams(3, 0.1, 1))
+    expected = [(tier, 1200 * tier, 40 * tier, 47) for tier in range(1, 6)]
+    assert_same_rows(report.drop("mse"), expected)
+    assert len(laid_out_bytes) == 1 and laid_out_bytes[0] < 7 * len(many_ratings)
