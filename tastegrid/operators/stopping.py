@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tastegrid.model import AlsParams, Model
+from tastegrid.model import AlsParams, Keep, Model
 from tastegrid.operators.als import Fit, RatingMatrix, Trial, detach, open_matrix
 from tastegrid.operators.splits import TEST, TRAIN, VALIDATION, split_number
 from tastegrid.sources.storage import small_table
@@ -18,17 +18,20 @@ class Stopped(NamedTuple):
     curve: DataFrame
 
 
-def _model_at(matrix: RatingMatrix, fit: Fit) -> Model:
+def _model_at(matrix: RatingMatrix, fit: Fit, keep: Keep = detach) -> Model:
     """A fit's model, with parameters that would reproduce it."""
     params = replace(fit.trial.params, iterations=fit.iteration)
-    return detach(replace(matrix.model(fit), params=params))
+    return keep(replace(matrix.model(fit), params=params))
 
 
-def fit_until_converged(ratings: DataFrame, params: AlsParams, ratio: float = 0.98) -> Stopped:
+def fit_until_converged(
+    ratings: DataFrame, params: AlsParams, ratio: float = 0.98, keep: Keep = detach
+) -> Stopped:
     """Stop after the first iteration whose loss exceeds ``ratio`` times the previous one.
 
     The curve is ``(iteration, mse, loss)``, where the loss is the summed squared error plus ``reg``
-    times the summed squared lengths of all vectors. Following it takes no extra pass.
+    times the summed squared lengths of all vectors. Following it takes no extra pass. ``keep``
+    stores the model, by default as a checkpoint.
     """
     if params.implicit or params.weighted_reg or params.has_offsets:
         raise ValueError("the loss is only followed for explicit ratings and the plain penalty")
@@ -42,7 +45,7 @@ def fit_until_converged(ratings: DataFrame, params: AlsParams, ratio: float = 0.
             if previous is not None and loss > ratio * previous:
                 break
             previous = loss
-        model = _model_at(matrix, fit)
+        model = _model_at(matrix, fit, keep)
     schema = "iteration int, mse double, loss double"
     return Stopped(model, small_table(ratings.sparkSession, curve, schema))
 

@@ -53,10 +53,8 @@ def resume_fit_after_stop(
 
 def fit_until_converged(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train until the loss falls by under 2%, at most 30 times, save, and return the curve."""
-    ratings = Tables(spark, data_dir).ratings()
-    model, curve = stopping.fit_until_converged(ratings, AlsParams(iterations=30))
-    save_model(model, output_folder(spark, output))
-    return curve
+    ratings, keep = Tables(spark, data_dir).ratings(), saving_to(output_folder(spark, output))
+    return stopping.fit_until_converged(ratings, AlsParams(iterations=30), keep=keep).curve
 
 
 def fit_with_early_stopping(

@@ -173,3 +173,11 @@ def test_all_subsets_share_one_layout_of_few_bytes(spark, many_ratings, laid_out
     expected = [(tier, 1200 * tier, 40 * tier, 47) for tier in range(1, 6)]
     assert_same_rows(report.drop("mse"), expected)
     assert len(laid_out_bytes) == 1 and laid_out_bytes[0] < 7 * len(many_ratings)
+
+
+def test_a_converged_model_is_written_once(spark, history, tmp_path, checkpointed):
+    curve = training.fit_until_converged(spark, history.folder, str(tmp_path))
+    assert "features" not in checkpointed
+    saved = load_model(spark, str(tmp_path))
+    assert saved.params.iterations == curve.count()
+    assert_same_rows(saved.as_table(), brute.stacked(*brute.fit(history.ratings, curve.count())))
