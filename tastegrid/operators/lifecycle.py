@@ -6,13 +6,13 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.model import SIDES, AlsParams, Model
+from tastegrid.model import PAIR, SIDES, AlsParams, Model
 from tastegrid.operators.als import Trial, fit_als, open_matrix
 from tastegrid.operators.factors import merge_factors
 from tastegrid.operators.metrics import error
 from tastegrid.operators.scoring import predict
 from tastegrid.sources.models import ModelRegistry, model_of, save_model
-from tastegrid.sources.storage import small_table
+from tastegrid.sources.storage import scratch_space, small_table
 from tastegrid.sources.versions import Versions
 
 
@@ -82,10 +82,13 @@ def promote_if_better(registry: ModelRegistry, challenger: Model, recent: DataFr
     if serving is None:
         raise ValueError("the registry has no model in service to compare with")
     number = registry.add(challenger)
-    stored = predict(registry.load(serving), recent, "drop").withColumn("stored_error", error())
-    both = predict(registry.load(number), stored.drop("prediction"), "drop")
-    errors = F.avg(F.col("stored_error") ** 2), F.avg(error() ** 2)
-    n_compared, stored_mse, new_mse = both.agg(F.count("*"), *errors).first()
+    with scratch_space() as store:
+        # A salted join reads its rows twice, and would repeat every shuffle that leads to them.
+        recent = store(recent.select(*PAIR, "rating"))
+        stored = predict(registry.load(serving), recent, "drop").withColumn("stored_error", error())
+        both = predict(registry.load(number), store(stored.drop("prediction")), "drop")
+        errors = F.avg(F.col("stored_error") ** 2), F.avg(error() ** 2)
+        n_compared, stored_mse, new_mse = both.agg(F.count("*"), *errors).first()
     promoted = n_compared > 0 and new_mse < stored_mse
     if promoted:
         registry.promote(number, stored_mse=stored_mse, new_mse=new_mse)

@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tastegrid import AlsParams
+from tastegrid import AlsParams, Model
 from tastegrid.functions import ridge
-from tastegrid.operators import tuning
+from tastegrid.operators import lifecycle, tuning
 from tastegrid.operators.als import Trial, open_matrix
 from tastegrid.operators.als.block import Block
 from tastegrid.operators.als.blocked import BlockedMatrix, cells_by_user
@@ -16,12 +16,12 @@ from tastegrid.operators.als.matrix import merge_cells, single_cells
 from tastegrid.operators.splits import split_number
 from tastegrid.plans import training
 from tastegrid.settings import configured
-from tastegrid.sources.models import load_model
+from tastegrid.sources.models import ModelRegistry, load_model
 from tastegrid.sources.tables import Tables
 from tests.support import brute
 from tests.support.compare import assert_same_rows
 from tests.support.data import write_tables
-from tests.support.session import plan_of, table
+from tests.support.session import plan_of, scratch_tables, table
 
 
 @pytest.fixture(scope="module")
@@ -181,3 +181,23 @@ def test_a_converged_model_is_written_once(spark, history, tmp_path, checkpointe
     saved = load_model(spark, str(tmp_path))
     assert saved.params.iterations == curve.count()
     assert_same_rows(saved.as_table(), brute.stacked(*brute.fit(history.ratings, curve.count())))
+
+
+def test_two_models_are_compared_on_one_reading_of_the_ratings(spark, history, tmp_path, large):
+    def model(value: float) -> Model:
+        vectors = [(key, [value] * 10) for key in range(40)]
+        return Model(table(spark, "user_factors", vectors), table(spark, "item_factors", vectors))
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ratings, rows_read = Tables(spark, history.folder).ratings(), spark.sparkContext.accumulator(0)
+    registry, before = ModelRegistry(spark, str(tmp_path)), scratch_tables(spark)
+    registry.promote(registry.add(model(0.0)))
+    recent = ratings.mapInArrow(counting, ratings.schema)
+    verdict = lifecycle.promote_if_better(registry, model(0.5), recent)
+    errors = (((history.ratings.rating - prediction) ** 2).mean() for prediction in (0, 2.5))
+    assert_same_rows(verdict, [(900, *errors, True)])
+    assert rows_read.value == 900 and scratch_tables(spark) == before
