@@ -9,7 +9,7 @@ from tastegrid.functions.vectors import dot, vector_bytes
 from tastegrid.model import PAIR, SIDES, Model, id_column
 from tastegrid.operators.factors import checked_factors, offset_tail
 from tastegrid.operators.search import all_scores
-from tastegrid.operators.skew import clustering, fits_broadcast, lookup, repeat_rows
+from tastegrid.operators.skew import HotKeys, bounded_tasks, fits_broadcast, lookup, repeat_rows
 from tastegrid.sources.storage import Store
 
 
@@ -68,12 +68,19 @@ def join_actual_predicted(ratings: DataFrame, predictions: DataFrame) -> DataFra
     A pair with m rows on each side has m * m rows in this join. Counting equal rows first keeps the
     work linear; :func:`expand_pairs` writes them out where that is wanted. A ``copies`` column in
     either input says how many rows each of its rows stands for.
+
+    Rows are counted and joined in partitions of bounded size. If a pair is hot, they are first
+    counted in pieces, and those counts are then dealt into such partitions again.
     """
-    by_pair = clustering(ratings, *PAIR)
+    tasks, hot = bounded_tasks(ratings), HotKeys.find(ratings, *PAIR)
 
-    def counted(table: DataFrame, value: str) -> DataFrame:
+    def merged(table: DataFrame, keys: list[str], value: str) -> DataFrame:
         copies = F.sum("copies") if "copies" in table.columns else F.count("*")
-        return by_pair(table).groupBy(*PAIR, value).agg(copies.alias(f"{value}_copies"))
+        return table.repartition(tasks, *keys).groupBy(*keys, value).agg(copies.alias("copies"))
+
+    def counted(table: DataFrame, value: str) -> DataFrame:
+        pieces = merged(hot.split(table), hot.columns, value) if hot else table
+        return merged(pieces, PAIR, value).withColumnRenamed("copies", f"{value}_copies")
 
     joined = counted(ratings, "rating").join(counted(predictions, "prediction"), PAIR)
     copies = F.col("rating_copies") * F.col("prediction_copies")

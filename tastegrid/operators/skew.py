@@ -113,25 +113,23 @@ class HotKeys:
         return self.with_pieces(table, self.salt).withColumn(self.salt, salts)
 
 
-def clustering(rows: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that partitions tables as large and as skewed as ``rows`` alike, by their keys.
-
-    Partitions have a bounded number of rows, and hot keys are split over several. ``rows`` is
-    counted and sampled, so it should be cheap to read.
-    """
-    n_rows, hot = rows.count(), HotKeys.find(rows, *keys)
-    tasks = max(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _TASK_ROWS))
-    return lambda table: hot.split(table).repartition(tasks, *hot.columns).drop(hot.salt)
+def bounded_tasks(rows: DataFrame) -> int:
+    """The number of partitions that keeps the cluster busy and gives none too many of the rows."""
+    n_rows = rows.count()
+    return max(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _TASK_ROWS))
 
 
 def clustered(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows by :func:`clustering` before they are grouped into about as many groups.
+    """Deal rows by key into bounded partitions before they are grouped into about as many groups.
 
     Spark would otherwise first group each input split, which takes memory in proportion to the
     split and saves next to nothing. Groupings that include the keys need no further shuffle unless
-    a key is hot.
+    a key is hot, and so split. ``rows`` is counted and sampled, so it should be cheap to read.
     """
-    return rows if rows.isStreaming else clustering(rows, *keys)(rows)
+    if rows.isStreaming:
+        return rows
+    tasks, hot = bounded_tasks(rows), HotKeys.find(rows, *keys)
+    return hot.split(rows).repartition(tasks, *hot.columns).drop(hot.salt)
 
 
 def salted_join(

@@ -113,3 +113,16 @@ def test_every_shuffle_of_a_preview_is_sized_by_its_rows(spark, tmp_path, large,
     preview = steps.preview_predictions(spark, data.folder)
     assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(preview))) == {"70"}
     assert_same_rows(preview, data.query(steps.PREVIEW_SQL))
+
+
+def test_a_hot_pair_leaves_the_shuffles_of_a_preview_bounded(spark, tmp_path, large, monkeypatch):
+    monkeypatch.setattr(skew, "_TASK_ROWS", 10)
+    vectors = [(key, [key / 64] * 10) for key in range(40)]
+    rows = [(n % 40, n % 37, float(n % 5), n) for n in range(500)]
+    rows += [(3, 3, float(n % 2), n) for n in range(200)]
+    data = write_tables(tmp_path, ratings=rows, user_factors=vectors, item_factors=vectors)
+    preview = steps.preview_predictions(spark, data.folder)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(preview))) == {"70"}
+    assert_same_rows(preview, data.query(steps.PREVIEW_SQL))
+    pairs = steps.join_actual_predicted(spark, data.folder)
+    assert_same_rows(pairs, data.query(steps.COUNTED_PAIRS_SQL))
