@@ -25,14 +25,19 @@ def ridge_for(params: AlsParams, side: str) -> Ridge:
     return Ridge(penalty, params.weighted_reg, params.nonnegative, pinned)
 
 
-def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float = 0.0) -> DataFrame:
-    """Replace ``gram`` and ``rhs`` by their solution, ``features``.
+def solve(
+    equations: DataFrame,
+    ridge: Ridge,
+    shared_gram: np.ndarray | float = 0.0,
+    keep_sums: bool = False,
+) -> DataFrame:
+    """Add the solution of ``gram`` and ``rhs``, ``features``, and drop them unless ``keep_sums``.
 
     ``explained`` is by how much the solution lowers the summed squared error. ``shared_gram`` is
     added to every row's gram first. An error names the row by its first column.
     """
-    width = len(ridge.penalty)
-    kept = equations.drop("gram", "rhs").schema
+    width, dropped = len(ridge.penalty), [] if keep_sums else ["gram", "rhs"]
+    kept = equations.drop(*dropped).schema
 
     def solve_batches(batches: Batches) -> Batches:
         for batch in batches:
@@ -40,7 +45,7 @@ def solve(equations: DataFrame, ridge: Ridge, shared_gram: np.ndarray | float =
             rhs = to_matrix(batch["rhs"], width)
             vectors = ridge.solve(batch["n"].to_numpy(), gram, rhs, batch.column(0))
             yield (
-                batch.drop_columns(["gram", "rhs"])
+                batch.drop_columns(dropped)
                 .append_column("features", to_lists(vectors))
                 .append_column("explained", pa.array(explained(gram, rhs, vectors)))
             )

@@ -21,15 +21,25 @@ def _bucket(by: Sequence[str], count: int) -> Column:
 
 
 def add_bucketed(
-    versions: Versions, rows: DataFrame, by: Sequence[str], notes: Mapping[str, Any]
+    versions: Versions,
+    rows: DataFrame,
+    by: Sequence[str],
+    notes: Mapping[str, Any],
+    unique: bool = False,
 ) -> Version:
-    """Write a version with a folder per bucket; a power of two of them, by the number of rows."""
+    """Write a version with a folder per bucket; a power of two of them, by the number of rows.
+
+    If the values of ``by`` are ``unique``, buckets come out even without a pass to sample the rows.
+    """
     bucket_rows = max(64, group_rows(versions.spark) // 16)
     count = min(_MOST_BUCKETS, 1 << (rows.count() // bucket_rows).bit_length())
     tasks = min(count, task_count(versions.spark))
-    # Ranges can cut through a bucket that a hot value has swollen.
     bucketed = rows.select("*", _bucket(by, count))
-    laid_out = bucketed.repartitionByRange(tasks, "bucket", F.xxhash64(*exact_columns(rows)))
+    if unique:
+        laid_out = bucketed.repartitionById(tasks, F.col("bucket") % tasks)
+    else:
+        # Ranges can cut through a bucket that a hot value has swollen.
+        laid_out = bucketed.repartitionByRange(tasks, "bucket", F.xxhash64(*exact_columns(rows)))
     return versions.add({ROWS: laid_out}, {**notes, "buckets": count}, ["bucket"])
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,17 +62,33 @@ class ScratchTable:
 Store = Callable[[DataFrame], DataFrame]
 
 
+class Scratch:
+    """A ``Store`` whose tables last until its :func:`scratch_space` ends."""
+
+    def __init__(self, cleanup: ExitStack):
+        self._cleanup = cleanup
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        stored = ScratchTable(table)
+        self._cleanup.callback(stored.remove)
+        return stored.rows
+
+    def cache(self, table: DataFrame) -> DataFrame:
+        """Keep a table on the executors' disks, which spares long vectors the Parquet encoding.
+
+        A lost partition is computed again, so the table must derive from stored ones.
+        """
+        cached = table.persist(StorageLevel.DISK_ONLY)
+        self._cleanup.callback(cached.unpersist)
+        cached.count()
+        return cached
+
+
 @contextmanager
-def scratch_space() -> Iterator[Store]:
+def scratch_space() -> Iterator[Scratch]:
     """A function that stores a table in shared storage until the ``with`` block ends."""
     with ExitStack() as cleanup:
-
-        def store(table: DataFrame) -> DataFrame:
-            stored = ScratchTable(table)
-            cleanup.callback(stored.remove)
-            return stored.rows
-
-        yield store
+        yield Scratch(cleanup)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tastegrid.operators.least_squares import ridge_for, solve
 from tastegrid.operators.scoring import vectors_for
 from tastegrid.operators.skew import fits_broadcast, lookup
 from tastegrid.sources.buckets import add_bucketed, read_bucketed
-from tastegrid.sources.storage import Store
+from tastegrid.sources.storage import Scratch, Store
 from tastegrid.sources.versions import Version, Versions
 from tastegrid.streaming.sinks import MergedTable, Trigger, fold_into, for_each_batch
 
@@ -118,13 +118,13 @@ class OnlineModel:
         vectors = stack_sides(*map(self._stored.factors, SIDES))
         vectors = vectors.withColumn("id", F.col("id").cast("long"))
         means = vectors.groupBy("side").agg(componentwise("avg(features[{j}])", self._width))
-        return add_bucketed(versions, vectors, _KEY, {"means": dict(means.collect())})
+        return add_bucketed(versions, vectors, _KEY, {"means": dict(means.collect())}, unique=True)
 
-    def _learn(self, batch: DataFrame, _batch_id: int, store: Store) -> DataFrame:
+    def _learn(self, batch: DataFrame, _batch_id: int, store: Scratch) -> DataFrame:
         touched = store(stack_sides(*(self._newcomers(batch, side) for side in SIDES)))
-        before = store(self._state_before(touched))
+        before = store.cache(self._state_before(touched))
         users, items = (one_side(before, side) for side in SIDES)
-        users = store(self._step(batch, "user", users, items))
+        users = store.cache(self._step(batch, "user", users, items))
         return stack_sides(users, store(self._step(batch, "item", items, users)))
 
     def _newcomers(self, batch: DataFrame, side: str) -> DataFrame:
@@ -164,5 +164,4 @@ class OnlineModel:
         )
         ridge = ridge_for(self._stored.params, side)
         ridge = ridge._replace(penalty=(self._stiffness,) * width, per_rating=False)
-        solved = solve(sums.withColumn("sums", F.struct("gram", "rhs")), ridge)
-        return solved.select(key, "n", "sums.*", "features")
+        return solve(sums, ridge, keep_sums=True).drop("explained")

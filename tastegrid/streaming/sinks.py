@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tastegrid.operators.skew import lookup, top_per_group
 from tastegrid.settings import configured
 from tastegrid.sources.buckets import add_bucketed, read_bucketed
-from tastegrid.sources.storage import Store, scratch_space, small_table
+from tastegrid.sources.storage import Scratch, scratch_space, small_table
 from tastegrid.sources.versions import ROWS, Versions
 
 Trigger = Mapping[str, Any] | None
@@ -22,8 +22,12 @@ _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_DEFAULTS = {
     _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A log of changes makes frequent commits cheap, but every start inserts its rows again one by one.
+# A stream that stops after each delivery therefore saves the files of its state instead.
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# Counting the rows of the state for progress reports costs a second lookup for every new one.
+_COUNT_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 
 class MergedTable:
@@ -68,7 +72,8 @@ class MergedTable:
         absorbed = self._pieces(number - 1, number - self._span(number))
         rows, notes = self._newest([self._typed(changes), *absorbed]), {"batch_id": batch_id}
         if self._found_by:
-            add_bucketed(self._versions, rows, self._found_by, notes)
+            unique = set(self._keys) == set(self._found_by)
+            add_bucketed(self._versions, rows, self._found_by, notes, unique)
         else:
             self._versions.add({ROWS: rows}, notes)
 
@@ -136,13 +141,14 @@ def for_each_batch(
 def fold_into(
     table: MergedTable,
     rows: DataFrame,
-    changes: Callable[[DataFrame, int, Store], DataFrame],
+    changes: Callable[[DataFrame, int, Scratch], DataFrame],
     output: str,
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Merge into a table what ``changes(batch, batch_id, store)`` makes of each batch, once.
 
     The batch, and whatever is passed to ``store``, stays in shared storage until it is merged.
+    Progress reports lack the number of rows in the state, unless the session asks for it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -151,15 +157,19 @@ def fold_into(
             if not table.has_batch(batch_id):
                 table.merge(changes(batch, batch_id, store), batch_id)
 
-    return for_each_batch(rows, handle, output, trigger)
+    spark = rows.sparkSession
+    with configured(spark, {_COUNT_ROWS: spark.conf.get(_COUNT_ROWS, "false")}):
+        return for_each_batch(rows, handle, output, trigger)
 
 
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+    trigger = trigger or {"availableNow": True}
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    changelog = {_CHANGELOG: "false" if trigger.get("availableNow") else "true"}
     # A query copies the session's settings when it starts, so they can be taken back afterwards.
-    defaults = {} if spark.conf.get(_PROVIDER, None) else _STATE_DEFAULTS
+    defaults = {} if spark.conf.get(_PROVIDER, None) else _STATE_DEFAULTS | changelog
     settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
     with configured(spark, settings):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+        return writer.start()

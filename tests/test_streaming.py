@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tastegrid.operators.metrics import error_summary
@@ -149,6 +150,40 @@ def test_a_long_stream_runs_in_bounded_batches_and_leaves_no_scratch(spark, odd,
     assert sum(row.n_events for row in online.current().as_table().collect()) == 2 * len(odd.events)
 
 
+def test_a_batch_writes_its_users_once_and_leaves_no_log_to_replay(
+    spark, odd, delivery, feed, model, monkeypatch
+):
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        write(writer, path, **options)
+        if "gram" in (rows := spark.read.parquet(path)).columns and "item_id" not in rows.columns:
+            written.append(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    online = learning.OnlineModel(model, delivery.output)
+    delivery.run(lambda: online.start(feed), crash=False)
+    assert len(written) == 2 and all("/learned/" in path for path in written)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert not list(Path(delivery.output).rglob("*.changelog"))
+    assert sum(row.n_events for row in online.current().as_table().collect()) == 2 * len(odd.events)
+
+
+def test_unique_keys_are_laid_out_without_a_pass_to_sample_them(spark, tmp_path):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    keys, rows_read = spark.range(1000), spark.sparkContext.accumulator(0)
+    merged = MergedTable(spark, str(tmp_path), ["id"], "id long", ["id"])
+    with configured(spark, {GROUP_ROWS: 1600}):
+        merged.merge(keys.mapInArrow(counting, keys.schema), 0)
+    assert rows_read.value == 1000 * len(["count", "write"])
+    assert_same_rows(merged.read(), keys)
+
+
 def test_a_few_keys_are_found_in_a_few_files(spark, tmp_path):
     merged = MergedTable(spark, str(tmp_path), ["key"], "key long, value long", ["key"])
     with configured(spark, {GROUP_ROWS: 1600}):
