Shuffle less in similar_items_by_ratings

Symptom: similar_items_by_ratings wrote 589 MB and read 678 MB of shuffle for 0.05 GB of input (6 million ratings).
Evidence: The ratings were shuffled by pair (95 MB), by user and band (74 MB) and twice by user (101 MB), then sent to their tiles in 4.8 million short rows of structs (305 MB).
Fix: Partition the ratings by user once and keep that partitioning through the checkpoints; if a user is hot, repeats are still dropped by pair first. Send each tile its segments bundled in plain lists, without the self-pairs and diagonal copies that it does not need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1408 -> 1102 s, shuffle 7.28 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 4998 -> 3736 s, shuffle 38.29 -> 16.13 GB, spill 1.12 -> 0.00 GB, read 8.17 -> 8.17 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 906 -> 437 MB; with hot keys, at 1 GB of input CPU 1127 -> 1092 s, shuffle 6.18 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.74 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -39,9 +39,15 @@ def distinct_events(feed: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["event_id", "arrived_at"])
 
 
-def latest_ratings(ratings: DataFrame, order: Sequence[str] = ("ts", "rating")) -> DataFrame:
-    """One row per pair: the greatest by ``order``. Rows are sorted in small partitions."""
-    winners = clustered(ratings, *PAIR).groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("winner"))
+def latest_ratings(
+    ratings: DataFrame, order: Sequence[str] = ("ts", "rating"), partition_by: str | None = None
+) -> DataFrame:
+    """One row per pair: the greatest by ``order``. Rows are sorted in small partitions.
+
+    The result is partitioned by the id column ``partition_by``, unless one of those ids is hot.
+    """
+    rows = clustered(ratings, *PAIR, prefer=partition_by)
+    winners = rows.groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("winner"))
     values = [name for name in ratings.columns if name in order]
     return winners.select(*PAIR, *(f"winner.{name}" for name in values))
 

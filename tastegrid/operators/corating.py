@@ -17,18 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.batches import Batches, count_within
+from tastegrid.functions.batches import Batches, count_within, runs
 from tastegrid.operators.cleaning import latest_ratings
 from tastegrid.operators.search import rounded
 from tastegrid.operators.skew import fits_broadcast, lookup, number_rows, top_per_group
 from tastegrid.settings import group_rows, task_count
-from tastegrid.sources.storage import cut_lineage
+from tastegrid.sources.storage import cut_lineage, keep_partitioned
 
 # Cosines that agree to this many decimals are ties.
 _DECIMALS = 9
-# The products that a task forms at a time.
-_PRODUCTS = 1 << 19
+# The products that a task forms at a time, and the bytes of segments that it draws them from.
+_PRODUCTS, _SEGMENT_BYTES = 1 << 19, 1 << 20
 
+_PIECE_KEY = "task", "row_band", "column_band"
 _STRIP_KEY = "band", "first", "other_band"
 _PACKED = "band long, first long, other_band long, cells binary, common binary, cosine binary"
 _BEST = "own long, other long, n_common long, cosine double"
@@ -41,7 +42,7 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     full, however many items they rated. Ties go to the smaller id.
     """
     spark = ratings.sparkSession
-    latest = cut_lineage(latest_ratings(ratings).drop("ts"))
+    latest = keep_partitioned(latest_ratings(ratings, partition_by="user_id").drop("ts"))
     columns = latest.groupBy("item_id").agg(
         F.count("*").alias("n"), F.sqrt(F.sum(F.col("rating") ** 2)).alias("length")
     )
@@ -49,17 +50,18 @@ def similar_items_by_ratings(ratings: DataFrame, k: int = 10, min_common: int =
     items = cut_lineage(number_rows(comparable, [], ["item_id"]))
     n_items = items.count()
     bands = max(1, math.ceil(n_items / math.isqrt(_tile_cells(spark))))
+    slots = max(1, math.ceil(n_items / bands))
+    slot_type = "smallint" if slots <= 1 << 15 else "int"
     lengths = _shared_lengths(items)
     entries = lookup(latest, items, "item_id", "inner").select(
         "user_id",
         (F.col("position") % bands).alias("band"),
-        F.expr(f"int(position div {bands})").alias("slot"),
+        F.expr(f"{slot_type}(position div {bands})").alias("slot"),
         F.expr("double(rating)" if lengths else "rating / length").alias("value"),
     )
-    entries = entries.repartition(task_count(spark, latest.count()), "user_id", "band")
-    segment = F.collect_list(F.struct("slot", "value")).alias("segment")
-    segments = cut_lineage(entries.groupBy("user_id", "band").agg(segment))
-    slots = max(1, math.ceil(n_items / bands))
+    # Spark skips this shuffle unless a hot user or a large catalogue has parted users' ratings.
+    entries = entries.repartition(latest.rdd.getNumPartitions(), "user_id")
+    segments = keep_partitioned(_segments(entries))
     tiling = _Tiling(bands, slots, _shard_count(segments, bands), k, min_common, lengths)
 
     order = [rounded("cosine", _DECIMALS).desc(), "other"]
@@ -145,10 +147,17 @@ def _tile_cells(spark: SparkSession) -> int:
     return 16 * group_rows(spark)
 
 
+def _segments(entries: DataFrame) -> DataFrame:
+    """``(user_id, band, slots, values)``. Two lists take less room than one list of structs."""
+    segment = F.collect_list(F.struct("slot", "value")).alias("segment")
+    segments = entries.groupBy("user_id", "band").agg(segment)
+    return segments.selectExpr("user_id", "band", "segment.slot slots", "segment.value values")
+
+
 def _shard_count(segments: DataFrame, bands: int) -> int:
     """Enough shards to give every task a piece, as long as a piece has a product per cell."""
     spark = segments.sparkSession
-    degrees = segments.groupBy("user_id").agg(F.sum(F.size("segment")).alias("degree"))
+    degrees = segments.groupBy("user_id").agg(F.sum(F.size("slots")).alias("degree"))
     products = degrees.agg(F.sum(F.col("degree") ** 2 / 2)).first()[0] or 0
     pieces = min(task_count(spark), products / _tile_cells(spark))
     return max(1, math.ceil(pieces / (bands * (bands + 1) / 2)))
@@ -157,14 +166,40 @@ def _shard_count(segments: DataFrame, bands: int) -> int:
 def _deal(segments: DataFrame, tiling: _Tiling) -> DataFrame:
     """Every two segments of a user, in the task that sums their tile for the user's shard."""
     tasks = task_count(segments.sparkSession)
-    rows = segments.toDF("user_id", "row_band", "rows")
-    columns = segments.toDF("user_id", "column_band", "columns")
-    meetings = rows.join(columns, "user_id").where("row_band <= column_band")
+    rows = segments.toDF("user_id", "row_band", "row_slots", "row_values")
+    columns = segments.toDF("user_id", "column_band", "column_slots", "column_values")
+    # A segment of one rating that meets itself would only compare an item with itself.
+    has_pairs = "row_band < column_band OR row_band = column_band AND size(row_slots) > 1"
+    meetings = rows.join(columns, "user_id").where(has_pairs)
+    # On the diagonal, a tile's rows serve as its columns too.
+    for name in ("column_slots", "column_values"):
+        meetings = meetings.withColumn(name, F.expr(f"if(row_band < column_band, {name}, array())"))
     # Pieces of work are numbered without gaps, so that they can be dealt out to tasks in turn.
     tile = F.expr("column_band * (column_band + 1) div 2 + row_band")
     piece = tile * tiling.shards + F.pmod(F.xxhash64("user_id"), F.lit(tiling.shards))
     dealt = meetings.withColumn("task", (piece % tasks).cast("int")).drop("user_id")
-    return dealt.repartitionById(tasks, "task")
+    bundled = f"{dealt.schema.toDDL()}, row_sizes array<int>, column_sizes array<int>"
+    return dealt.mapInArrow(_bundle, bundled).repartitionById(tasks, "task")
+
+
+def _bundle(batches: Batches) -> Batches:
+    """Per batch, one row for each piece, with its segments end to end and a list of their sizes.
+
+    Most segments are so short that rows of their own would be mainly headers in a shuffle.
+    """
+    for batch in batches:
+        meetings = batch.sort_by([(key, "ascending") for key in _PIECE_KEY])
+        starts, _ = runs(*(meetings[key].to_numpy() for key in _PIECE_KEY))
+        bounds, bundles = np.append(starts, meetings.num_rows), {}
+        for name, column in zip(meetings.column_names, meetings.columns):
+            if name in _PIECE_KEY:
+                bundles[name] = column.take(starts)
+            else:
+                bundles[name] = pa.ListArray.from_arrays(column.offsets.take(bounds), column.values)
+        for side in ("row", "column"):
+            sizes = meetings[f"{side}_slots"].value_lengths()
+            bundles[f"{side}_sizes"] = pa.ListArray.from_arrays(bounds, sizes)
+        yield pa.record_batch(bundles)
 
 
 def _candidates(dealt: DataFrame, tiling: _Tiling) -> DataFrame:
@@ -197,10 +232,13 @@ def _sum_tile(
 ) -> Iterator[_Strip]:
     """The strips of a tile and of its mirror image."""
     common, cosine = np.zeros((slots, slots), dtype=np.int64), np.zeros((slots, slots))
+    sides = "row", "row" if row_band == column_band else "column"
     for batch in batches:
-        for cells, products in _products(batch["rows"], batch["columns"], slots):
-            np.add.at(common.ravel(), cells, 1)
-            np.add.at(cosine.ravel(), cells, products)
+        step = math.ceil(batch.num_rows * _SEGMENT_BYTES / batch.nbytes)
+        for start in range(0, batch.num_rows, step):
+            for cells, products in _products(batch.slice(start, step), sides, slots):
+                np.add.at(common.ravel(), cells, 1)
+                np.add.at(cosine.ravel(), cells, products)
     if row_band == column_band:
         np.fill_diagonal(common, 0)
     for first in range(0, slots, height):
@@ -210,12 +248,16 @@ def _sum_tile(
             yield _Strip(column_band, first, row_band, common.T[own], cosine.T[own])
 
 
-def _products(rows: pa.ListArray, columns: pa.ListArray, slots: int):
+def _products(bundles: pa.RecordBatch, sides: tuple[str, str], slots: int):
     """The outer products of paired segments as (flat tile cell, product), in bounded lots."""
-    row_slot, row_value = (field.to_numpy() for field in rows.flatten().flatten())
-    column_slot, column_value = (field.to_numpy() for field in columns.flatten().flatten())
-    lengths = columns.value_lengths().to_numpy().astype(np.int64)
-    owner = rows.value_parent_indices().to_numpy()
+
+    def both(name: str, kind: type) -> list[np.ndarray]:
+        return [np.asarray(bundles[f"{side}_{name}"].flatten(), kind) for side in sides]
+
+    row_slot, column_slot = both("slots", np.int64)
+    row_value, column_value = both("values", np.float64)
+    row_sizes, lengths = both("sizes", np.int64)
+    owner = np.repeat(np.arange(len(row_sizes)), row_sizes)
     first, partners = (np.cumsum(lengths) - lengths)[owner], lengths[owner]
     cuts = np.searchsorted(np.cumsum(partners), np.arange(_PRODUCTS, partners.sum(), _PRODUCTS))
     for lot in np.split(np.arange(len(owner)), cuts):

@@ -119,16 +119,20 @@ def bounded_tasks(rows: DataFrame) -> int:
     return max(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _TASK_ROWS))
 
 
-def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+def clustered(rows: DataFrame, *keys: str, prefer: str | None = None) -> DataFrame:
     """Deal rows by key into bounded partitions before they are grouped into about as many groups.
 
     Spark would otherwise first group each input split, which takes memory in proportion to the
     split and saves next to nothing. Groupings that include the keys need no further shuffle unless
     a key is hot, and so split. ``rows`` is counted and sampled, so it should be cheap to read.
+
+    Rows are dealt by the one key ``prefer`` alone, if it is given and none of its values is hot.
     """
     if rows.isStreaming:
         return rows
-    tasks, hot = bounded_tasks(rows), HotKeys.find(rows, *keys)
+    tasks, hot = bounded_tasks(rows), HotKeys.find(rows, *([prefer] if prefer else keys))
+    if prefer and hot:
+        hot = HotKeys.find(rows, *keys)
     return hot.split(rows).repartition(tasks, *hot.columns).drop(hot.salt)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.settings import is_local
+from tastegrid.settings import configured, is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +40,13 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def keep_partitioned(table: DataFrame) -> DataFrame:
+    """Cut a table's lineage so that joins and groupings on its partitioning key need no shuffle."""
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    with configured(table.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        return cut_lineage(table)
+
+
 class ScratchTable:
     """A table written once to a new Parquet folder in shared storage, and read back as ``rows``.
 
