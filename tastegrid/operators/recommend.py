Shuffle less in explain_predictions

Symptom: explain_predictions wrote and read 588 MB of shuffle for 0.05 GB of input (6 million ratings, 400,000 requests).
Evidence: Grouping by pair scattered each user's ratings, so 625,000 partial sums of 66 numbers were shuffled (323 MB). Rated and requested pairs were then shuffled with their item vectors attached (152 and 26 MB).
Fix: Partition requests and ratings by user once, into a number of partitions that follows the rows, and sum and join them in place. Vectors of a catalogue within the existing broadcast limit are attached after the shuffles. Hot users are still collapsed by pair and salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 723 s, shuffle 3.50 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.48 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 880 -> 226 MB; at 6 GB of input CPU 2734 -> 2648 s, shuffle 21.40 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 8.83 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 522 -> 369 MB; with hot keys, at 1 GB of input CPU 821 -> 961 s, shuffle 5.74 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.42 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 491 -> 185 MB.

@@ -3,7 +3,7 @@
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import dot, vector_bytes
@@ -13,9 +13,17 @@ from tastegrid.operators.factors import checked_factors
 from tastegrid.operators.least_squares import ridge_for, solve, update_user_factors
 from tastegrid.operators.profile import rater_counts
 from tastegrid.operators.search import rounded, top_matches
-from tastegrid.operators.skew import grid_join, lookup, salted_join, top_per_group
+from tastegrid.operators.skew import (
+    HotKeys,
+    fits_broadcast,
+    grid_join,
+    lookup,
+    matching_shuffles,
+    salted_join,
+    top_per_group,
+)
 from tastegrid.settings import group_rows
-from tastegrid.sources.storage import cut_lineage
+from tastegrid.sources.storage import cut_lineage, keep_partitioned
 
 
 def recommend_items(
@@ -94,28 +102,45 @@ def explain_predictions(
         The requests' columns, ``place``, ``because_item_id``, ``contribution`` and ``prediction``.
         Requests for an item without a vector or a user without ratings give no rows.
     """
-    width = params.width
-
-    def with_vectors(pairs: DataFrame) -> DataFrame:
-        items = checked_factors(item_factors.select("item_id", "features"), width)
-        return cut_lineage(lookup(pairs, items, "item_id", "inner", vector_bytes(width)))
-
-    asked = with_vectors(requests.select(*PAIR).dropna().distinct())
-    history = lookup(ratings, asked.select("user_id").distinct(), "user_id", "left_semi")
-    sums = F.count("*").alias("n"), F.sum("rating").alias("target")
-    rated = with_vectors(history.groupBy(*PAIR).agg(*sums))
-
-    equations = sum_equations(rated.withColumn("weight", F.expr("double(n)")), "user_id", width)
-    equations = equations.withColumnRenamed("rhs", "rated")
-    systems = salted_join(asked.withColumnRenamed("features", "rhs"), equations, "user_id", "inner")
-    prediction = dot("features", "rated", width).alias("prediction")
-    solved = solve(systems, ridge_for(params, "user"))
-    solved = cut_lineage(solved.select(*PAIR, prediction, F.col("features").alias("direction")))
+    spark, width = requests.sparkSession, params.width
+    items = checked_factors(item_factors.select("item_id", "features"), width)
+    is_broadcast = fits_broadcast(items, vector_bytes(width))
+
+    def with_vectors(rows: DataFrame, key: str = "item_id") -> DataFrame:
+        if "features" in rows.columns:
+            return rows
+        return lookup(rows, items.toDF(key, "features"), key, "inner", vector_bytes(width))
+
+    def pairs_by_user(rows: DataFrame, hot: HotKeys, tasks: int, *sums: Column) -> DataFrame:
+        """One row per pair whose item has a vector, stored with each user's pairs together."""
+        # A hot user's repeats must be collapsed first, so those rows are shuffled by pair instead.
+        rows = rows if hot else rows.repartition(tasks, "user_id")
+        pairs = with_vectors(rows.groupBy(*PAIR).agg(*sums) if sums else rows.distinct())
+        # A vector is far larger than a pair. If it is broadcast, it is looked up again when needed.
+        pairs = pairs.drop("features") if is_broadcast else pairs
+        # Spark skips this shuffle if the pairs are still partitioned by user.
+        return keep_partitioned(hot.split(pairs).repartition(tasks, *hot.columns).drop(hot.salt))
+
+    wanted = requests.select(*PAIR).dropna()
+    hot_askers, hot_raters = HotKeys.find(wanted, "user_id"), HotKeys.find(ratings, "user_id")
+    with matching_shuffles(spark, max(hot_askers.n_rows, hot_raters.n_rows)) as tasks:
+        asked = pairs_by_user(wanted, hot_askers, tasks)
+        history = lookup(ratings, asked.select("user_id").distinct(), "user_id", "left_semi")
+        sums = F.count("*").alias("n"), F.sum("rating").alias("target")
+        rated = pairs_by_user(history, hot_raters, tasks, *sums)
+
+        weighted = with_vectors(rated).withColumn("weight", F.expr("double(n)"))
+        equations = sum_equations(weighted, "user_id", width).withColumnRenamed("rhs", "rated")
+        asked = with_vectors(asked).withColumnRenamed("features", "rhs")
+        systems = salted_join(asked, equations, "user_id", "inner")
+        prediction = dot("features", "rated", width).alias("prediction")
+        solved = solve(systems, ridge_for(params, "user"))
+        solved = cut_lineage(solved.select(*PAIR, prediction, F.col("features").alias("direction")))
 
     # A user's rows multiply in this join, so far fewer of them make the user hot.
-    hot_rows = math.isqrt(16 * group_rows(requests.sparkSession))
+    hot_rows = math.isqrt(16 * group_rows(spark))
     rated = rated.withColumnRenamed("item_id", "because_item_id")
-    terms = grid_join(solved, rated, ["user_id"], hot_rows)
+    terms = with_vectors(grid_join(solved, rated, ["user_id"], hot_rows, tasks), "because_item_id")
     terms = terms.withColumn("contribution", F.col("target") * dot("direction", "features", width))
     greatest = top_per_group(terms, PAIR, [rounded("contribution", 6).desc(), "because_item_id"], k)
     reason = F.struct("place", "because_item_id", "contribution", "prediction")

@@ -1,14 +1,15 @@
 """Joins, numbering and repetition that stay balanced when one key holds much of the data."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, IntegralType, StringType, StructType
 
-from tastegrid.settings import broadcast_bytes, group_rows, task_count
+from tastegrid.settings import PARTITIONS, broadcast_bytes, configured, group_rows, task_count
 from tastegrid.sources.storage import cut_lineage, small_table
 
 # The size of a row of a few numbers in a broadcast hash table.
@@ -119,6 +120,17 @@ def bounded_tasks(rows: DataFrame) -> int:
     return max(task_count(rows.sparkSession, n_rows), math.ceil(n_rows / _TASK_ROWS))
 
 
+@contextmanager
+def matching_shuffles(spark: SparkSession, n_rows: int) -> Iterator[int]:
+    """A number of partitions that bounds ``n_rows``, which all shuffles in a ``with`` block share.
+
+    Tables that are partitioned by the same key then meet without another shuffle.
+    """
+    tasks = max(task_count(spark, n_rows), math.ceil(n_rows / _TASK_ROWS))
+    with configured(spark, {PARTITIONS: tasks}):
+        yield tasks
+
+
 def clustered(rows: DataFrame, *keys: str, prefer: str | None = None) -> DataFrame:
     """Deal rows by key into bounded partitions before they are grouped into about as many groups.
 
@@ -158,11 +170,16 @@ def salted_join(
 
 
 def grid_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], above: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    above: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The inner join of two stored tables that may both have hot keys.
 
     Each side cuts its hot keys into pieces, and every two pieces meet under their own two salts.
+    A number of ``tasks`` stops Spark from merging partitions that are small only before the join.
     """
     sides, on = [left, right], list(keys)
     for own, hot in enumerate([HotKeys.find(side, *keys, above=above) for side in sides]):
@@ -170,6 +187,8 @@ def grid_join(
             sides[own], sides[1 - own] = hot.split(sides[own]), hot.replicate(sides[1 - own])
             on.append(f"{hot.salt}_{own}")
             sides = [side.withColumnRenamed(hot.salt, on[-1]) for side in sides]
+    if tasks:
+        sides = [side.repartition(tasks, *on) for side in sides]
     return sides[0].join(sides[1], on).drop(*on[len(keys) :])
 
 

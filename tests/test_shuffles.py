@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.operators import cleaning, corating
+from tastegrid.operators import cleaning, corating, recommend, skew
 from tastegrid.plans import serving
-from tastegrid.settings import GROUP_ROWS, configured
+from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, configured
+from tests.support import brute
 from tests.support.compare import assert_same_rows
-from tests.support.data import INF, LARGEST, NAN, write_tables
+from tests.support.data import DAMAGED_VECTORS, INF, LARGEST, NAN, START, write_tables
 from tests.support.session import largest_share, plan_of, table
 
 # Made up for the tests: nulls, non-finite values, copies, pairs rated again, an item rated only 0,
@@ -31,6 +32,21 @@ def drawn_ratings(count: int, users: int) -> list[tuple]:
     return [(user, item, stars / 2, ts) for user, item, stars, ts in drawn.tolist()]
 
 
+def item_vectors() -> list[tuple]:
+    """Vectors for most of the rated items, and damaged ones for others."""
+    vectors = np.random.default_rng(5).normal(size=(20, 10)).tolist()
+    return list(enumerate(vectors + DAMAGED_VECTORS))
+
+
+def with_requests(folder, ratings: list[tuple]):
+    """Tables in which some rated pairs, some of them repeatedly, and odd pairs are asked for."""
+    pairs = [row[:2] for row in ratings[::3] + ODD_RATINGS] + [(5000, 1), (1, 5000), (None, None)]
+    requests = [(number, *pair, START) for number, pair in enumerate(pairs)]
+    return write_tables(
+        folder, ratings=ratings + ODD_RATINGS, score_requests=requests, item_factors=item_vectors()
+    )
+
+
 @pytest.fixture
 def plans(spark, monkeypatch):
     """The plan of every table that is checkpointed. Spark broadcasts nothing of its own accord."""
@@ -81,3 +97,33 @@ def test_segments_reach_their_tiles_in_bundles(spark, tmp_path, monkeypatch, hot
     assert_same_rows(similar, data.query(serving.CORATED_ITEMS_SQL))
     ((n_rows, n_segments),) = dealt
     assert n_rows < n_segments / 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 3000], ids=["few users", "many users"])
+def test_explanations_shuffle_each_table_by_user_once(
+    spark, tmp_path, plans, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "_TASK_ROWS", 30)
+    data = with_requests(tmp_path, drawn_ratings(1200, 150))
+    with configured(spark, {BROADCAST_BYTES: broadcast_bytes, GROUP_ROWS: 100}):
+        explained = serving.explain_predictions(spark, data.folder)
+    assert_same_rows(explained, brute.explain_predictions(data))
+    of_requests, of_ratings = shuffles_by_user(*plans)
+    assert of_requests == of_ratings >= 40
+
+
+def test_a_hot_users_ratings_are_stored_in_pieces_and_without_vectors(spark, tmp_path, monkeypatch):
+    data = with_requests(tmp_path, drawn_ratings(300, 40) + drawn_ratings(600, 1))
+    grid_join, joined = recommend.grid_join, []
+
+    def observing(solved, rated, *options):
+        joined.extend([rated, grid_join(solved, rated, *options)])
+        return joined[-1]
+
+    monkeypatch.setattr(recommend, "grid_join", observing)
+    with configured(spark, {GROUP_ROWS: 20}):
+        explained = serving.explain_predictions(spark, data.folder)
+    assert_same_rows(explained, brute.explain_predictions(data))
+    rated, terms = joined
+    assert terms.rdd.getNumPartitions() == rated.rdd.getNumPartitions()
+    assert "features" not in rated.columns and largest_share(rated.where("user_id = 0")) < 0.5
