Shuffle one sum per user in stream_user_factors

Symptom: stream_user_factors wrote and read 263 MB of shuffle for 0.01 GB of input (600,000 events).
Evidence: Dropping copies scatters a user's events over all tasks, and each task shuffled its own 66-number sum per user: 437,000 sums and 212 MB over three batches.
Fix: Bring each user's narrow events into one task before summing. Users who are hot in a batch stay spread and are combined before the shuffle, as before. Existing stream checkpoints resume as they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 832 s, shuffle 2.91 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 2986 -> 2920 s, shuffle 18.17 -> 11.63 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 756 -> 765 s, shuffle 2.19 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, IntegralType, StringType, StructType
 
+from tastegrid.functions.batches import Batches
 from tastegrid.settings import PARTITIONS, broadcast_bytes, configured, group_rows, task_count
 from tastegrid.sources.storage import cut_lineage, small_table
 
@@ -148,6 +151,31 @@ def clustered(rows: DataFrame, *keys: str, prefer: str | None = None) -> DataFra
     return hot.split(rows).repartition(tasks, *hot.columns).drop(hot.salt)
 
 
+def clustered_stream(rows: DataFrame, key: str) -> DataFrame:
+    """Bring each key's rows of a batch into one task, but leave hot keys as spread as they are.
+
+    A stream cannot be sampled, so each task counts the keys in its own part of the batch. It holds
+    that whole part, so that a task which is run again deals it the same way in any order of
+    arrival. The rows should therefore be narrow, and the batches bounded.
+    """
+    tasks = task_count(rows.sparkSession)
+    pieces = _PIECES_PER_TASK * tasks
+
+    def mark_hot(batches: Batches) -> Batches:
+        if not (held := list(batches)):
+            return
+        keys = pa.chunked_array([batch[key] for batch in held])
+        values, counts = keys.value_counts().flatten()
+        hot = values.filter(pc.greater(counts, max(1, len(keys) // pieces)))
+        for batch in held:
+            yield batch.append_column("is_hot", pc.is_in(batch[key], hot))
+
+    marked = rows.mapInArrow(mark_hot, f"{rows.schema.toDDL()}, is_hot boolean")
+    task = F.when(F.col("is_hot"), F.spark_partition_id()).otherwise(F.hash(key))
+    dealt = marked.withColumn("task", F.pmod(task, F.lit(tasks))).drop("is_hot")
+    return dealt.repartitionById(tasks, "task").drop("task")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

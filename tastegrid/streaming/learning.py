@@ -14,7 +14,7 @@ from tastegrid.operators.equations import add_equations, normal_equations
 from tastegrid.operators.factors import init_factors, merge_factors
 from tastegrid.operators.least_squares import ridge_for, solve
 from tastegrid.operators.scoring import vectors_for
-from tastegrid.operators.skew import fits_broadcast, lookup
+from tastegrid.operators.skew import clustered_stream, fits_broadcast, lookup
 from tastegrid.sources.buckets import add_bucketed, read_bucketed
 from tastegrid.sources.storage import Scratch, Store
 from tastegrid.sources.versions import Version, Versions
@@ -46,7 +46,9 @@ def follow_users(
         table.merge(solved.selectExpr("user_id", "n AS n_ratings", "features"), batch_id)
 
     if fits_broadcast(items, vector_bytes(width)):
-        equations = normal_equations(events, items, "user", width)
+        # Every task that has events of a user shuffles a sum that is far larger than an event.
+        ratings = clustered_stream(events.select(*PAIR, "rating"), "user_id")
+        equations = normal_equations(ratings, items, "user", width)
         return [for_each_batch(equations, merge_solutions, output, trigger)]
 
     key = ["user_id"]

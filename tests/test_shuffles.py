@@ -3,15 +3,19 @@
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tastegrid.operators import cleaning, corating, recommend, skew
 from tastegrid.plans import serving
 from tastegrid.settings import BROADCAST_BYTES, GROUP_ROWS, configured
+from tastegrid.sources.tables import SCHEMAS, Tables
+from tastegrid.streaming import learning
+from tastegrid.streaming.replay import await_all
 from tests.support import brute
 from tests.support.compare import assert_same_rows
-from tests.support.data import DAMAGED_VECTORS, INF, LARGEST, NAN, START, write_tables
+from tests.support.data import DAMAGED_VECTORS, INF, LARGEST, NAN, START, arrow_table, write_tables
 from tests.support.session import largest_share, plan_of, table
 
 # Made up for the tests: nulls, non-finite values, copies, pairs rated again, an item rated only 0,
@@ -127,3 +131,48 @@ def test_a_hot_users_ratings_are_stored_in_pieces_and_without_vectors(spark, tmp
     rated, terms = joined
     assert terms.rdd.getNumPartitions() == rated.rdd.getNumPartitions()
     assert "features" not in rated.columns and largest_share(rated.where("user_id = 0")) < 0.5
+
+
+def follow_delivery(spark, data, folder, events: list[tuple]):
+    """Land one file of events, run the stream of user vectors to its end, and return its query."""
+    (landing := folder / "landing").mkdir(exist_ok=True)
+    name = f"{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(arrow_table("rating_feed", events), landing / name)
+    feed = spark.readStream.schema(SCHEMAS["rating_feed"]).parquet(str(landing))
+    items = Tables(spark, data.folder).model().item_factors
+    await_all(queries := learning.follow_users(feed, items, str(folder / "output")))
+    return queries[0]
+
+
+def test_a_batch_shuffles_one_sum_per_user(spark, tmp_path):
+    events = [(n, n % 300, n % 19, 3.0, 0, START) for n in range(6000)]
+    data = write_tables(tmp_path, item_factors=item_vectors())
+    query = follow_delivery(spark, data, tmp_path, events)
+    node = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    assert node.metrics().apply("shuffleRecordsWritten").value() == 300
+
+
+def test_a_stream_of_odd_events_resumes_from_an_unclustered_run(spark, tmp_path, monkeypatch):
+    ratings = drawn_ratings(600, 200) + drawn_ratings(300, 1) + ODD_RATINGS
+    events = [(number, *rating, START) for number, rating in enumerate(ratings)]
+    data = write_tables(tmp_path, rating_feed=events, item_factors=item_vectors())
+    with monkeypatch.context() as patch:
+        patch.setattr(learning, "clustered_stream", lambda rows, key: rows)
+        follow_delivery(spark, data, tmp_path, events[::3])
+    for delivery in (events * 2, events[:5]):
+        follow_delivery(spark, data, tmp_path, delivery)
+    vectors = learning.user_vectors(spark, str(tmp_path / "output")).read()
+    assert_same_rows(vectors, brute.stream_user_factors(data))
+
+
+@pytest.mark.parametrize("hot", ["-1", "NULL"])
+def test_a_streams_hot_key_stays_spread_and_the_others_are_gathered(spark, hot):
+    rows = spark.range(0, 8000, 1, 8).selectExpr(f"if(id % 3 = 0, {hot}, id % 500) AS key", "id")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 64}):
+        dealt = skew.clustered_stream(rows, "key")
+        assert_same_rows(dealt, rows)
+        assert largest_share(dealt) < 0.25
+        places = dealt.select("key", F.spark_partition_id()).distinct()
+        assert places.where("key >= 0").count() == 500
